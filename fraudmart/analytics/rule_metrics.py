@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.operators.frames import count_by_side
 from fraudmart.operators.joins import flag_members, lookup
-from fraudmart.rules.corrected import VERDICT_COLUMNS
+from fraudmart.rules.policy import EVENT_TYPES
+
+_FLAG_COLUMNS = {event_type: event_type.replace(" ", "_") for event_type in EVENT_TYPES}
 
 
 def summary(report: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def riskiest_passports(report: DataFrame, top: int) -> DataFrame:
 def overlap(report: DataFrame, transactions: DataFrame) -> DataFrame:
     """How many transaction ids have each combination of event types, the empty one included."""
     ids = _flags_by_id(report, transactions.select("transaction_id"))
-    return ids.groupBy(*VERDICT_COLUMNS.values()).agg(F.count("*").alias("n_ids"))
+    return ids.groupBy(*_FLAG_COLUMNS.values()).agg(F.count("*").alias("n_ids"))
 
 
 def mode_differences(parity_report: DataFrame, corrected_report: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def precision_and_recall(report: DataFrame, transactions: DataFrame, reviews: Da
             F.count_if(is_fraud & F.col(flag)).alias("caught"),
             F.count_if(is_fraud & ~F.col(flag)).alias("missed"),
         )
-        for event_type, flag in VERDICT_COLUMNS.items()
+        for event_type, flag in _FLAG_COLUMNS.items()
     )
     rules = ids.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
     return rules.selectExpr(
@@ -99,8 +101,8 @@ def draw_for_review(report: DataFrame, per_group: int, seed: int) -> DataFrame:
     return lookup(drawn, ids.groupBy(*group).agg(F.count("*").alias("group_size")), group, nulls_match=True)
 
 
-def _flags_by_id(report: DataFrame, population: DataFrame, *also) -> DataFrame:
+def _flags_by_id(report: DataFrame, population: DataFrame, *also: Column) -> DataFrame:
     """One row per non-null id of either input, with a flag for each event type that it has."""
     rows = report.select("transaction_id", "event_type").unionByName(population, allowMissingColumns=True)
-    flags = (F.bool_or(F.col("event_type").eqNullSafe(name)).alias(flag) for name, flag in VERDICT_COLUMNS.items())
+    flags = (F.bool_or(F.col("event_type").eqNullSafe(name)).alias(flag) for name, flag in _FLAG_COLUMNS.items())
     return rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(*flags, *also)

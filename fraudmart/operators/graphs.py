@@ -11,21 +11,21 @@ from fraudmart.operators.joins import lookup
 from fraudmart.session import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 5
+# With one hop a star loses only half its leaves per step; with more it collapses at once.
+_HOPS_PER_STEP = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``edges`` (``a``, ``b``) with a ``component``: one of its nodes.
 
-    In each step every node merges into the neighbour, or itself, that comes first in a fresh
+    In each step every node merges into the node within a few hops that comes first in a fresh
     pseudo-random order. That removes a constant share of the nodes on average, so even a long chain
     takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component
     analysis", ICDE 2020). The merges are then followed back from the last to the first.
     """
     edges, merges = materialize(edges, "edges"), []
     for step in count():
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        first = F.expr(f"least(struct(xxhash64({step}, node), node AS id), struct(xxhash64({step}, other), other AS id))")
-        merged = materialize(ends.groupBy("node").agg(F.min(first)["id"].alias("component")), "merges")
+        merged = materialize(_first_nearby(edges, seed=step), "merges")
         merges.append(merged)
         for end in "ab":
             edges = lookup(edges, merged, {end: "node"}, "inner").drop(end).withColumnRenamed("component", end)
@@ -43,6 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    offers = arcs.selectExpr("node", "neighbour", f"struct(xxhash64({seed}, node) AS rank, node AS id) AS first")
+    for _ in range(_HOPS_PER_STEP):
+        reached = offers.selectExpr("explode(array(node, neighbour)) AS node", "first")
+        firsts = reached.groupBy("node").agg(F.min("first").alias("first"))
+        offers = lookup(arcs, firsts, "node", "inner")
+    return firsts.selectExpr("node", "first.id AS component")
+
+
 def personalised_rank(links: DataFrame, sources: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Spread a score of 1 from each ``node`` of ``sources`` over distinct undirected ``links`` (``a``, ``b``).
 
@@ -55,11 +65,12 @@ def personalised_rank(links: DataFrame, sources: DataFrame, iterations: int, dam
     nodes = materialize(marked.fillna(0.0, ["base"]), "nodes")
     restarts = nodes.select("node", "degree", (F.col("base") * (1 - damping)).alias("score"))
 
+    totals = F.sum("degree").alias("degree"), F.sum("score").alias("score")
     scores = nodes.withColumnRenamed("base", "score")
     for step in range(1, iterations + 1):
         shares = scores.selectExpr("node", f"{damping!r}D * score / degree AS score")
         received = lookup(arcs, shares, "node", "inner").selectExpr("neighbour AS node", "0L AS degree", "score")
-        scores = received.unionByName(restarts).groupBy("node").sum().toDF("node", "degree", "score")
+        scores = received.unionByName(restarts).groupBy("node").agg(*totals)
         if step % _STEPS_PER_CHECKPOINT == 0 and step < iterations:
             scores = checkpoint(scores)
     return scores.select("node", "score")

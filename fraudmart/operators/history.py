@@ -176,5 +176,11 @@ def join_versions(facts: DataFrame, history: DataFrame, on: Mapping[str, str], a
     return lookup(facts, history, on, where=_holds_at(F.col(at)))
 
 
+def printed_versions(versions: DataFrame) -> DataFrame:
+    """Versions for export: bounds as text, which spares tools the year 2999, and no storage columns."""
+    bounds = {name: F.col(name).cast("string") for name in ("start_dttm", "end_dttm")}
+    return versions.withColumns(bounds).drop("version_id", "closed_on")
+
+
 def _holds_at(moment: Column) -> Column:
     return (F.col("start_dttm") <= moment) & (moment < F.col("end_dttm"))

@@ -3,33 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup
+from fraudmart.session import cached
 from fraudmart.sources.tables import PartitionValue, Table
 
 
-def merge_into(
-    table: Table, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], **notes: Any
-) -> None:
+def merge_into(table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Insert the new keys of ``rows`` and merge the known ones, wherever in the table they are.
 
     ``combine`` reduces rows in the table's columns to one per key. If it ignores order and repeats,
-    so does the merge. Only the key columns of untouched partitions are read.
+    so does the merge. Of untouched partitions only the keys are read, and only in row groups that
+    reach the least new key, which for rising ids spares nearly all history.
     """
-    touched = []
-    if not table.is_empty():
-        touched = partitions_of(table, lookup(table.read(), rows.select(*key).distinct(), key, "left_semi"))
     incoming = rows.select(*table.schema.names)
-    table.replace_partitions(combine(table.read(touched).unionByName(incoming)), touched, **notes)
-
-
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
+    if table.is_empty():
+        table.replace(combine(incoming))
+        return
+    stored_keys = table.read().where(F.col(key) >= rows.agg(F.min(key)).scalar()).select(key, table.partition_by[0])
+    with cached(lookup(stored_keys, rows.select(key).distinct(), key, "left_semi")) as known:
+        touched = partitions_of(table, known)
+        # Known keys are usually few, so Spark copies the other rows of their partitions without a shuffle.
+        others, merging = (lookup(table.read(touched), known.select(key), key, how) for how in ("left_anti", "left_semi"))
+        table.replace_partitions(others.unionByName(combine(merging.unionByName(incoming))), touched)
+
+
+def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Insert or replace ``rows``, one per key, in a table whose partition follows from the key."""
     others = lookup(table.read(partitions_of(table, rows)), rows.select(*key), key, "left_anti")
-    table.replace_partitions(others.unionByName(rows), **notes)
+    table.replace_partitions(others.unionByName(rows))
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[PartitionValue]:

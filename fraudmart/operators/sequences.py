@@ -3,67 +3,83 @@
 A plain window sorts all rows of a key together. Here a hot key is cut along its order into about
 ``sqrt(n)`` slices, each a window partition of its own. A slice gets what it needs from the others
 as a few extra rows, which sort before its own and are dropped afterwards: the last rows before it,
-for lags, and an opening balance, for sums. So no task sees much more than ``sqrt(n)`` rows of the
-key, and the results equal those of the plain window. Without hot keys the plain window is used.
+for lags, and an opening balance, for sums. The results equal those of the plain window, which is
+what runs when no key is hot.
+
+Slices are normally equal stretches of a numeric position, such as the time, which costs no extra
+shuffle. A key that is crowded into a few positions, down to copies of one row, is instead
+range-partitioned on its whole order.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudmart.session import materialize, shuffle_partitions
+
 # Session setting: a key with fewer rows than this is never sliced.
 HOT_KEY_ROWS = "spark.fraudmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 _MIN_BUCKETS = 256
+# A bucket is hot if it holds this many times its fair share of the rows.
 _HOT_FACTOR = 3
+_QUANTILES = 500
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Sequences:
     """How rows form sequences: one per ``key``, sorted by ``order`` ascending, nulls first.
 
-    The first order column must not be null, and rows that tie on the whole order must be
-    interchangeable. ``slice_no`` is null for the rows of keys that are not sliced.
+    The first order column must not be null, ``position`` is a number that never falls along the
+    order, and rows that tie on the whole order must be interchangeable. Make one with :meth:`measure`.
+
+    Keys are tracked by hash bucket, which bounds what is counted and collected however many keys
+    there are. ``lanes`` holds each hot bucket's size in fair shares, and ``widths`` the width of its
+    slices, unless it is crowded.
     """
 
     key: Sequence[str]
     order: Sequence[str]
-    slice_no: Column | None = None
+    position: Column
+    n_buckets: int = _MIN_BUCKETS
+    lanes: Mapping[int, int] = field(default_factory=dict)
+    widths: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], position: Column) -> Sequences:
-        """Find the hot keys of ``rows`` and choose their slices.
+        """Find the hot keys of ``rows`` and choose their slices, reading only keys and positions.
 
-        ``position`` is a number that never falls along the order, such as the time in seconds;
-        rows with the same position stay together. Measuring affects balance only, so ``rows`` may
-        be any cheaper frame with the same keys, such as the input before its joins.
+        This affects balance only, so ``rows`` may be a cheaper frame than the one to be annotated,
+        such as the input before its joins.
         """
-        conf = rows.sparkSession.conf
-        # Counting by hash bucket bounds each task's output and the result, however many keys there are.
-        n_buckets = max(_MIN_BUCKETS, int(conf.get("spark.sql.shuffle.partitions")))
-        bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+        spark = rows.sparkSession
+        n_buckets = max(_MIN_BUCKETS, shuffle_partitions(spark))
+        bucket = _bucket(key, n_buckets)
         sizes = dict(rows.groupBy(bucket).count().collect())
-        floor = int(conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-        threshold = max(floor, _HOT_FACTOR * sum(sizes.values()) / n_buckets)
-        hot = [number for number, size in sizes.items() if size >= threshold]
-        if not hot:
-            return cls(key, order)
-
-        # Deciles, unlike the extremes, are not moved by a few wild values.
-        deciles = F.percentile_approx(position.cast("double"), [0.1, 0.9], 100)
-        buckets_by_width = defaultdict(list)
-        for number, (low, high) in rows.where(bucket.isin(hot)).groupBy(bucket).agg(deciles).collect():
-            width = max((high - low) / math.sqrt(sizes[number]), 1)
-            buckets_by_width[2.0 ** math.ceil(math.log2(width))].append(number)
-        widths = [F.when(bucket.isin(numbers), width) for width, numbers in buckets_by_width.items()]
-        return cls(key, order, F.floor(position / F.coalesce(*widths)))
+        fair_share = sum(sizes.values()) / n_buckets
+        threshold = max(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), _HOT_FACTOR * fair_share)
+        lanes = {number: _power_of_two(size / fair_share) for number, size in sizes.items() if size >= threshold}
+
+        widths = {}
+        if lanes:
+            ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
+            quantiles = F.percentile_approx(position.cast("double"), ranks, 2 * _QUANTILES)
+            for number, points in rows.where(bucket.isin(list(lanes))).groupBy(bucket).agg(quantiles).collect():
+                # Deciles, unlike the extremes, are not moved by a few wild values.
+                span = points[-_QUANTILES // 10] - points[_QUANTILES // 10]
+                width = _power_of_two(span / math.sqrt(sizes[number]))
+                fullest = max(Counter(point // width for point in points).values())
+                if (fullest - 1) / _QUANTILES * sizes[number] < threshold:
+                    widths[number] = width
+        return cls(key, order, position, n_buckets, lanes, widths)
 
     def annotate(
         self,
@@ -71,31 +87,65 @@ class Sequences:
         previous: Mapping[str, tuple[str, int]] | None = None,
         running: Mapping[str, Column] | None = None,
         overall: Mapping[str, Column] | None = None,
+        attach: DataFrame | None = None,
     ) -> DataFrame:
         """Add columns computed along each sequence, in one shuffle and sort.
 
         ``previous`` maps a new name to ``(column, n)``, the value ``n`` rows back. ``running`` maps
         it to a term summed up to and including the row, ``overall`` to one summed over the sequence.
+        ``attach``, with at most one row per key, is left-joined without shuffling the rows again.
         """
         previous, running, overall = previous or {}, running or {}, overall or {}
         rows = rows.withColumns({**running, **overall, "_own": F.lit(True)})
-        partition = list(self.key)
-        if self.slice_no is not None:
-            partition.append("_slice")
-            rows = rows.withColumn("_slice", self.slice_no)
+        partition = join_key = list(self.key)
+        if self.lanes:
+            rows = self._sliced(rows)
             hot = rows.where("_slice IS NOT NULL")
             if previous:
                 rows = rows.unionByName(self._lead_ins(hot, previous), allowMissingColumns=True)
             if running or overall:
                 rows = rows.unionByName(self._balances(hot, list(running), list(overall)), allowMissingColumns=True)
 
-        window = Window.partitionBy(*partition).orderBy(*self.order)
+            # Slices are dealt out to lanes and the attached row is copied to each, so both meet by lane.
+            n_lanes = F.coalesce(self._by_bucket(self.lanes), F.lit(1)).cast("long")
+            join_key = [*self.key, "_lane"]
+            partition = [*join_key, "_slice"]
+            rows = rows.withColumn("_lane", F.pmod(F.zeroifnull("_slice"), n_lanes)).repartition(*join_key)
+            if attach is not None:
+                attach = attach.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+
+        # Carried rows have a null in _own, so they also come before own rows that are copies of them.
+        window = Window.partitionBy(*partition).orderBy(*self.order, *(["_own"] if self.lanes else []))
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {name: F.lag(column, back).over(window) for name, (column, back) in previous.items()}
         columns |= {name: F.sum(name).over(so_far) for name in running}
         columns |= {name: F.sum(name).over(whole) for name in overall}
-        return rows.withColumns(columns).where("_own").drop("_own", "_slice")
+        annotated = rows.withColumns(columns).where("_own")
+        if attach is not None:
+            annotated = annotated.join(attach, join_key, "left")
+        return annotated.drop("_own", "_slice", "_lane")
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, a number that rises along the order of a hot key, and is null for the others."""
+        sliced = rows.withColumn("_slice", F.floor(self.position.cast("double") / self._by_bucket(self.widths)))
+        if crowded := [number for number in self.lanes if number not in self.widths]:
+            is_crowded = _bucket(self.key, self.n_buckets).isin(crowded)
+            # Row numbers and partition numbers are stored, so that a retried task cannot assign others.
+            numbered = materialize(rows.where(is_crowded).withColumn("_copy", F.monotonically_increasing_id()), "crowd")
+            n_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+            ranged = numbered.repartitionByRange(n_slices, *self.key, *self.order, "_copy")
+            stored = materialize(ranged.withColumn("_slice", F.spark_partition_id()).drop("_copy"), "crowd")
+            sliced = sliced.where(~is_crowded).unionByName(stored)
+        return sliced
+
+    def _by_bucket(self, values: Mapping[int, int]) -> Column:
+        """The value for the key's bucket, or null. Values are powers of two, so there are few branches."""
+        buckets_by_value = defaultdict(list)
+        for number, value in values.items():
+            buckets_by_value[value].append(number)
+        bucket = _bucket(self.key, self.n_buckets)
+        return F.coalesce(*(F.when(bucket.isin(numbers), value) for value, numbers in buckets_by_value.items()), F.lit(None))
 
     def _lead_ins(self, hot: DataFrame, previous: Mapping[str, tuple[str, int]]) -> DataFrame:
         """For each slice, the last rows of enough earlier slices to serve the deepest lag."""
@@ -124,3 +174,11 @@ class Sequences:
             *(F.sum(name).over(earlier).alias(name) for name in running),
             *((F.sum(name).over(every) - F.zeroifnull(name)).alias(name) for name in overall),
         )
+
+
+def _bucket(key: Sequence[str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+
+
+def _power_of_two(at_least: float) -> int:
+    return 2 ** math.ceil(math.log2(max(at_least, 1)))

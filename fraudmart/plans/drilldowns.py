@@ -11,17 +11,17 @@ from fraudmart.functions.logic import any_of
 from fraudmart.functions.names import full_name, full_name_given_first
 from fraudmart.functions.operations import is_rejected
 from fraudmart.functions.times import instant, interval, seconds_between
-from fraudmart.operators.frames import union_all
+from fraudmart.operators.frames import days_in, union_all
 from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.plans.inputs import DEFAULT_DAY, Inputs, output_path
-from fraudmart.plans.terminals import terminal_history
 from fraudmart.rules import corrected
 from fraudmart.rules.holders import account_holders, with_listing
 from fraudmart.rules.policy import DEFAULT_LIMITS
 from fraudmart.rules.terminals import BY_TERMINAL, with_every_city
 from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, is_within, timeline, with_event_day
 from fraudmart.sources.tables import save_table
-from fraudmart.warehouse.catalog import CURRENT_TERMINALS_VIEW
+from fraudmart.warehouse.catalog import Warehouse
+from fraudmart.warehouse.loads import load_snapshots
 
 _EVENT = ("transaction_id", "card_num", "transaction_date")
 
@@ -154,9 +154,11 @@ def transactions_at_unknown_terminals(spark: SparkSession, input_dir: str) -> Da
 
 def terminals_by_city(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the terminal history, and count today's terminals by city and type through its SQL view."""
-    terminal_history(spark, input_dir, output_dir)
-    current = spark.table(CURRENT_TERMINALS_VIEW)
-    return current.groupBy("terminal_city", "terminal_type").agg(F.count("*").alias("n_terminals"))
+    snapshots = Inputs(spark, input_dir).snapshots
+    warehouse = Warehouse.create(spark, output_path(spark, output_dir, "warehouse"))
+    load_snapshots(warehouse, snapshots, days_in(snapshots))
+    counts = "SELECT terminal_city, terminal_type, count(*) AS n_terminals FROM {terminals} GROUP BY ALL"
+    return spark.sql(counts, terminals=warehouse.current_terminals())
 
 
 def card_visits(spark: SparkSession, input_dir: str) -> DataFrame:

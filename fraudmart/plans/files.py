@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudmart.operators.history import printed_versions
 from fraudmart.plans.inputs import Inputs, output_path
-from fraudmart.plans.terminals import printed_versions
 from fraudmart.schemas import BLACKLIST, TERMINAL, TRANSACTIONS
 from fraudmart.session import cached, concurrently
 from fraudmart.sources import office_files, workbooks

@@ -11,9 +11,8 @@ from fraudmart.functions.logic import true_labels
 from fraudmart.functions.times import instant
 from fraudmart.modes import Mode
 from fraudmart.operators.frames import labelled_union
-from fraudmart.operators.history import OPEN_END
+from fraudmart.operators.history import OPEN_END, printed_versions
 from fraudmart.plans.inputs import Inputs
-from fraudmart.plans.terminals import printed_versions
 from fraudmart.rules.terminals import ATTRIBUTES, terminal_versioning
 
 

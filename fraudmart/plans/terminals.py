@@ -11,6 +11,7 @@ from fraudmart.analytics import geography
 from fraudmart.functions.times import instant
 from fraudmart.modes import Mode
 from fraudmart.operators.frames import days_in
+from fraudmart.operators.history import printed_versions
 from fraudmart.plans.inputs import Inputs, output_path
 from fraudmart.rules.terminals import ATTRIBUTES, terminal_versioning, with_terminal
 from fraudmart.warehouse.catalog import Warehouse
@@ -75,12 +76,6 @@ def unlisted_terminal_use(spark: SparkSession, input_dir: str) -> DataFrame:
     return geography.unlisted_use(bank.transactions, bank.history)
 
 
-def printed_versions(versions: DataFrame) -> DataFrame:
-    """Versions with their bounds as text, because many tools cannot hold a time in the year 2999."""
-    bounds = {name: F.col(name).cast("string") for name in ("start_dttm", "end_dttm")}
-    return versions.withColumns(bounds).drop("version_id", "closed_on")
-
-
 def _stored_history(bank: Inputs, root: str, mode: Mode) -> DataFrame:
     warehouse = Warehouse.create(bank.spark, root, mode)
     load_snapshots(warehouse, bank.snapshots, days_in(bank.snapshots))

@@ -18,7 +18,6 @@ from fraudmart.operators.joins import lookup
 from fraudmart.rules.holders import with_listing
 from fraudmart.rules.policy import (
     DEFAULT_LIMITS,
-    EVENT_TYPES,
     INVALID_ACCOUNT,
     INVALID_PASSPORT,
     SUSPICIOUS_LOCATION,
@@ -27,8 +26,6 @@ from fraudmart.rules.policy import (
 )
 from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, changes_city_quickly, follows_burst, timeline
 
-VERDICT_COLUMNS = {event_type: event_type.replace(" ", "_") for event_type in EVENT_TYPES}
-
 
 def invalid_passport(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Transactions made after the holder's passport expired, or from the day on which it is blacklisted."""
@@ -73,31 +70,16 @@ def all_rules(
     history: DataFrame,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The hits of all four rules, from one sort of the transactions and one holder lookup."""
-    judged = verdicts(transactions, holders, blacklist, history, limits)
-    flags = {label: F.col(flag) for label, flag in VERDICT_COLUMNS.items()}
-    hits = judged.where(any_of(flags.values())).withColumn("event_type", F.explode(true_labels(flags)))
-    return hits.drop(*VERDICT_COLUMNS.values())
-
-
-def verdicts(
-    transactions: DataFrame,
-    holders: DataFrame,
-    blacklist: DataFrame,
-    history: DataFrame,
-    limits: Limits = DEFAULT_LIMITS,
-) -> DataFrame:
-    """Every transaction with a card and a time, with its holder and one flag per rule, never null."""
-    ordered = timeline(card_events(transactions), history, {**CITY_LAGS, **burst_lags(limits.burst_length)})
-    # The lags are reduced to flags before the lookup, so that it moves narrow rows.
-    judged = ordered.select(
-        *transactions.columns,
-        _flag(changes_city_quickly(limits), SUSPICIOUS_LOCATION),
-        _flag(follows_burst(limits), SUSPICIOUS_SUM),
-    )
-    return lookup(judged, with_listing(holders, blacklist), "card_num").select(
-        "*", _flag(_passport_is_invalid(), INVALID_PASSPORT), _flag(_account_is_invalid(), INVALID_ACCOUNT)
-    )
+    """The hits of all four rules, from one shuffle and sort of the transactions by card."""
+    lags = {**CITY_LAGS, **burst_lags(limits.burst_length)}
+    judged = timeline(card_events(transactions), history, lags, attach=with_listing(holders, blacklist))
+    tests = {
+        INVALID_PASSPORT: _passport_is_invalid(),
+        INVALID_ACCOUNT: _account_is_invalid(),
+        SUSPICIOUS_LOCATION: changes_city_quickly(limits),
+        SUSPICIOUS_SUM: follows_burst(limits),
+    }
+    return judged.where(any_of(tests.values())).withColumn("event_type", F.explode(true_labels(tests)))
 
 
 def as_report(hits: DataFrame, run_date: date) -> DataFrame:
@@ -121,7 +103,3 @@ def _passport_is_invalid() -> Column:
 
 def _account_is_invalid() -> Column:
     return F.expr("to_date(transaction_date) > account_valid_to")
-
-
-def _flag(condition: Column, event_type: str) -> Column:
-    return condition.eqNullSafe(True).alias(VERDICT_COLUMNS[event_type])

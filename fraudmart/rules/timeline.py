@@ -42,14 +42,17 @@ def timeline(
     previous: Lags | None = None,
     running: Mapping[str, Column] | None = None,
     owner: str = "card_num",
+    attach: DataFrame | None = None,
 ) -> DataFrame:
     """Put each ``owner``'s timed ``events`` in order and add lags and running sums.
 
-    With a terminal ``history`` each event first gets its ``city``.
+    With a terminal ``history`` each event first gets its ``city``. ``attach`` adds the columns of
+    the owner's row in another table.
     """
     order = [name for name in ORDER if name != owner]
     sequences = Sequences.measure(events, [owner], order, epoch_seconds("transaction_date"))
-    return sequences.annotate(events if history is None else with_city(events, history), previous, running)
+    rows = events if history is None else with_city(events, history)
+    return sequences.annotate(rows, previous, running, attach=attach)
 
 
 def burst_lags(length: int) -> Lags:

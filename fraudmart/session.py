@@ -21,6 +21,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # The daily job runs the same few hundred generated classes for every day; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # One application has one user, so tasks need no class loader, and no compiled code, per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -32,6 +38,11 @@ def session_builder(app_name: str = "fraudmart") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

@@ -1,4 +1,4 @@
-"""Loose files as tables of ``(file_path, content)``, with paths relative to their folder."""
+"""Loose files as DataFrames, with paths relative to the folder that holds them at any depth."""
 
 from __future__ import annotations
 
@@ -7,23 +7,34 @@ from pyspark.sql import functions as F
 
 from fraudmart.sources.filesystem import Folder
 
+# A file stream otherwise ignores a file that was modified a week before the newest one.
+ANY_AGE = "36500d"
+
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files under ``folder``, at any depth, whose names match the glob ``pattern``."""
+    """``(file_path, content)`` of the files whose names match the glob ``pattern``."""
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(relative_path(spark, folder).alias("file_path"), "content")
+    return files.select(_relative_path(spark, folder), "content")
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Like :func:`read_binary_files`, with the content decoded as UTF-8."""
-    return read_binary_files(spark, folder, pattern).withColumn("content", decoded("content"))
+    return read_binary_files(spark, folder, pattern).select("file_path", _decoded())
+
+
+def stream_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``(file_path, content)`` of UTF-8 files as they land, however old their modification times are."""
+    files = spark.readStream.load(
+        folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=pattern, recursiveFileLookup=True, maxFileAge=ANY_AGE
+    )
+    return files.select(_relative_path(spark, folder), _decoded())
 
 
-def decoded(column: str) -> Column:
-    """Bytes as UTF-8 text; an invalid sequence becomes the replacement character."""
-    return F.make_valid_utf8(F.col(column).cast("string"))
+def _decoded() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string")).alias("content")
 
 
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """The ``path`` column of Spark's binary file source, without the leading ``folder``."""
-    return F.substr("path", F.lit(len(Folder(spark, folder).qualified()) + 2))
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    return F.substr("path", F.lit(len(Folder(spark, folder).qualified()) + 2)).alias("file_path")

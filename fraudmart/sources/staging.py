@@ -11,6 +11,9 @@ from fraudmart import schemas
 from fraudmart.sources.files import read_binary_files, read_text_files
 from fraudmart.sources.filesystem import Folder
 
+TRANSACTION_FILE_NAMES = "transactions_*.txt"
+WORKBOOK_NAMES = "*.xlsx"
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -55,13 +58,13 @@ class Staging:
     def transaction_files(self) -> DataFrame:
         if self._holds("transaction_files"):
             return self._read("transaction_files", schemas.TEXT_FILES)
-        return read_text_files(self.spark, self.folder, "transactions_*.txt")
+        return read_text_files(self.spark, self.folder, TRANSACTION_FILE_NAMES)
 
     @property
     def workbook_files(self) -> DataFrame:
         if self._holds("workbook_files"):
             return self._read("workbook_files", schemas.BINARY_FILES)
-        return read_binary_files(self.spark, self.folder, "*.xlsx")
+        return read_binary_files(self.spark, self.folder, WORKBOOK_NAMES)
 
     def _holds(self, table: str) -> bool:
         return Folder(self.spark, self.folder).holds(f"{table}.parquet")

@@ -69,7 +69,9 @@ class Table:
         manifest = Ledger(spark, f"{path}/_manifest").read()
         if not manifest:
             raise FileNotFoundError(f"no table at {path}")
-        return Table(spark, path, StructType.fromJson(manifest["schema"]), manifest["partition_by"])
+        partition_by = [name for name in manifest["partition_by"] if name != "quarantined"]
+        kind = Table if partition_by == manifest["partition_by"] else ScreenedTable
+        return kind(spark, path, StructType.fromJson(manifest["schema"]), partition_by)
 
     def create(self) -> None:
         """Declare the table, empty, unless it exists."""

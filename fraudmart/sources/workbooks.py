@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from fraudmart.schemas import COUNT, FLAG, TEXT, declare
+from fraudmart.session import shuffle_partitions
 from fraudmart.sources import xlsx
 from fraudmart.sources.records import is_data
 
@@ -56,7 +57,7 @@ def sheet_records(files: DataFrame) -> DataFrame:
         yield from pa.Table.from_pylist(records, schema).to_batches()
 
     # Decoding costs far more than moving a compressed workbook, so even a small input is spread out.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(files.sparkSession)
     return files.select("file_path", "content").repartition(tasks, "file_path").mapInArrow(decode, SHEET_RECORDS)
 
 

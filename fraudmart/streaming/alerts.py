@@ -8,22 +8,23 @@ micro-batch opens only the days that it touches.
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fraudmart.functions.times import is_one_of
-from fraudmart.operators.frames import around, days_in
-from fraudmart.operators.joins import lookup
+from fraudmart.functions.times import day_literal, interval, is_one_of
+from fraudmart.operators.frames import around, days_in, labelled_union
+from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.rules import corrected
 from fraudmart.rules.holders import listings
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.timeline import card_events, in_periods, period_no, periods_near, with_event_day
 from fraudmart.schemas import BLACKLIST, DATE, TEXT, TIME, TRANSACTIONS, declare
-from fraudmart.session import concurrently, materialize
+from fraudmart.session import cached, concurrently, materialize
 from fraudmart.sources.tables import Table
 from fraudmart.streaming.job import StreamJob, append_once
 
@@ -111,17 +112,32 @@ class SequenceAlerts(StreamJob):
         return self.alerts.read().drop("event_dt")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(self.events, batch, batch_id)
-        new, horizon = self.events.read_last_write(), self.horizon
-        days = around(days_in(new, column="event_dt"), after=horizon)
-        nearby = self.events.read(around(days, before=horizon))
-        context = in_periods(nearby, periods_near(new, horizon, before=1, after=1), period_no(horizon))
-        hits = self.detect(context).withColumnRenamed("transaction_date", "event_ts").select(*self.alerts.schema.names)
-
-        redone, period = periods_near(new, horizon, before=0, after=1), period_no(horizon, "event_ts")
-        fresh = in_periods(hits.where(is_one_of("event_dt", days)), redone, period)
-        standing = in_periods(self.alerts.read(days), redone, period, "left_anti")
-        self.alerts.replace_partitions(standing.unionByName(fresh), days)
+        # Alerts are revised after the new rows are written but before they are published. A restart in
+        # between therefore finds the same old and new rows again, and arrives at the same alerts.
+        append_once(self.events, batch, batch_id, check=self._revise)
+
+    def _revise(self, new: DataFrame) -> None:
+        horizon = self.horizon
+        latest_batches = dict(new.groupBy("event_dt").agg(F.max("batch_date")).collect())
+        days = around(latest_batches, after=horizon)
+
+        # Days after the latest batch so far hold next to no old rows, and are judged again whole.
+        settled = date.fromisoformat(self.alerts.notes.get("latest_batch", date.min.isoformat()))
+        is_settled = F.col("event_dt") <= day_literal(settled)
+        late = new.where(is_settled)
+        old = self.events.read(around(days, before=horizon))
+        reaches_on = F.to_date(F.col("transaction_date") + interval(horizon)) > day_literal(settled)
+        near_late = in_periods(old.where(~reaches_on), periods_near(late, horizon, before=1, after=1), period_no(horizon))
+
+        with cached(near_late.unionByName(old.where(reaches_on))) as context:
+            hits = self.detect(new.unionByName(context)).withColumnRenamed("transaction_date", "event_ts")
+            both = labelled_union(
+                {"fresh": hits.select(*self.alerts.schema.names), "stored": self.alerts.read(days)}, "origin"
+            ).withColumn("period", period_no(horizon, "event_ts"))
+            marked = flag_members(both, periods_near(late, horizon, before=0, after=1), ["card_num", "period"], "redone")
+            current = marked.where((F.col("redone") | ~is_settled) == (F.col("origin") == "fresh"))
+            latest_batch = max([settled, *latest_batches.values()]).isoformat()
+            self.alerts.replace_partitions(current.where(is_one_of("event_dt", days)), days, latest_batch=latest_batch)
 
 
 class CityChangeAlerts(SequenceAlerts):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudmart.session import concurrently, scratch_path
+from fraudmart.sources.files import ANY_AGE
 from fraudmart.sources.filesystem import Folder
 from fraudmart.streaming.job import StreamJob
 
@@ -17,7 +18,7 @@ DAYS_PER_DELIVERY = 3
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that appear under ``folder`` as a stream, about ``max_bytes`` per micro-batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(folder)

@@ -16,7 +16,7 @@ from fraudmart.operators.frames import around, days_in
 from fraudmart.rules import corrected, parity
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.timeline import in_periods, period_no, periods_near
-from fraudmart.session import concurrently
+from fraudmart.session import cached, concurrently
 from fraudmart.sources.office_files import named_days
 from fraudmart.sources.staging import Staging
 from fraudmart.warehouse import file_loads, loads
@@ -129,32 +129,27 @@ class DailyCycle:
             warehouse.versioning.known_on(warehouse.history.read(), day),
         )
         if warehouse.mode is Mode.PARITY:
-            transactions = warehouse.transactions.read().where(so_far)
-            rows = parity.as_report(parity.all_rules(transactions, *lookups, self.cutoff or day, self.limits), day)
-        else:
-            hits = corrected.all_rules(self._batch_with_predecessors(day), *lookups, self.limits)
-            rows = corrected.as_report(hits.where(F.col("batch_date") == day_literal(day)), day)
-        warehouse.report.replace_partitions(rows, [day])
+            hits = parity.all_rules(warehouse.transactions.read().where(so_far), *lookups, self.cutoff or day, self.limits)
+            warehouse.report.replace_partitions(parity.as_report(hits, day), [day])
+            return
+        batch = warehouse.transactions.read([day])
+        with cached(self._predecessors(batch, day)) as predecessors:
+            hits = corrected.all_rules(batch.unionByName(predecessors), *lookups, self.limits)
+            warehouse.report.replace_partitions(corrected.as_report(loads.of_days(hits, [day]), day), [day])
 
-    def _batch_with_predecessors(self, day: date) -> DataFrame:
-        """The day's batch, and the rows of earlier batches that lie shortly before one of its rows.
+    def _predecessors(self, batch: DataFrame, day: date) -> DataFrame:
+        """The rows of earlier batches that lie shortly before a row of the day's ``batch``.
 
         Only the event days that the batch touches are opened. Of past days, only rows near a late
         or just-after-midnight row of the same card are kept.
         """
         table, horizon = self.warehouse.transactions, self.limits.horizon
-        batch = table.read([day])
-        earlier_batches = [earlier for earlier in table.days() if earlier < day]
-        if not earlier_batches:
-            return batch
         event_days = around(days_in(batch, column="event_dt"), before=horizon)
-        earlier = table.read(earlier_batches).where(is_one_of("event_dt", event_days))
+        earlier = table.read(other for other in table.days() if other < day).where(is_one_of("event_dt", event_days))
         reaching_back = batch.where(F.col("transaction_date") < instant(datetime.combine(day, time()) + horizon))
         wanted = periods_near(reaching_back, horizon, before=1, after=0)
         is_past = F.col("event_dt") < day_literal(day)
-        return batch.unionByName(earlier.where(~is_past)).unionByName(
-            in_periods(earlier.where(is_past), wanted, period_no(horizon))
-        )
+        return earlier.where(~is_past).unionByName(in_periods(earlier.where(is_past), wanted, period_no(horizon)))
 
 
 def initialise(

@@ -35,7 +35,7 @@ class LatestTransactions:
         keyed = batch.where("transaction_id IS NOT NULL").withColumn("first_batch_date", F.col("batch_date"))
         concurrently(
             self.table.spark,
-            partial(merge_into, self.table, keyed, ["transaction_id"], self._winners),
+            partial(merge_into, self.table, keyed, "transaction_id", self._winners),
             partial(self.without_id.replace_partitions, batch.where("transaction_id IS NULL"), [day]),
         )
 
@@ -49,12 +49,15 @@ class LatestTransactions:
 
 
 class BlacklistRegister:
-    """One row per blacklisted passport. Absence from a later batch removes nothing."""
+    """One row per blacklisted passport. Absence from a later batch removes nothing.
+
+    Batches name passports of every age again, so a merge rewrites the whole register.
+    """
 
     SCHEMA = declare(passport_num=TEXT, listed_from=DATE, first_batch_date=DATE, last_batch_date=DATE)
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, self.SCHEMA, ["first_batch_date"])
+        self.table = Table(spark, path, self.SCHEMA)
 
     def merge(self, blacklist: DataFrame, day: date) -> None:
         """Merge the entries delivered on ``day``."""
@@ -62,7 +65,7 @@ class BlacklistRegister:
         rows = entries.selectExpr(
             "passport_num", "date_bl AS listed_from", "batch_date AS first_batch_date", "batch_date AS last_batch_date"
         )
-        merge_into(self.table, rows, ["passport_num"], self._spans)
+        self.table.replace(self._spans(self.table.read().unionByName(rows)))
 
     def read(self) -> DataFrame:
         """The register; ``backdated`` says that a listing starts before the bank first heard of it."""
