@@ -48,10 +48,10 @@ def expiring_soon(
     """Passports and accounts that expire within ``notice`` of ``cutoff``, with the transactions at stake."""
     is_due = F.col("valid_to").between(F.lit(cutoff), F.lit(cutoff + notice))
     passports = clients.selectExpr("client_id AS owner_key", "passport_valid_to AS valid_to", "phone")
-    contracts = account_holders(clients, accounts).selectExpr(
+    held_accounts = account_holders(clients, accounts).selectExpr(
         "account AS owner_key", "account_valid_to AS valid_to", "phone"
     )
-    documents = labelled_union({"passport": passports, "account": contracts}, "document").where(is_due)
+    documents = labelled_union({"passport": passports, "account": held_accounts}, "document").where(is_due)
 
     by_card = transactions.groupBy("card_num").count().join(cards.select("card_num", "account"), "card_num")
     owners = F.expr("explode(map('passport', client, 'account', account)) AS (document, owner_key)")
@@ -101,7 +101,7 @@ def look_alikes(clients: DataFrame) -> DataFrame:
     shared = names.where("count > 1").selectExpr("date_of_birth", "name AS text_a", "name AS text_b", "0 AS distance")
     pairs = near_texts(names, "name", ["date_of_birth"]).unionByName(shared)
     for side in "ab":
-        bearers = people.selectExpr(f"client_id AS id_{side}", f"passport_num AS passport_{side}", "date_of_birth", "name")
+        bearers = people.withColumnsRenamed({"client_id": f"id_{side}", "passport_num": f"passport_{side}"})
         pairs = lookup(pairs, bearers, {"date_of_birth": "date_of_birth", f"text_{side}": "name"}, "inner")
     return pairs.where("distance > 0 OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS client_a",

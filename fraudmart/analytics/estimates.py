@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -60,14 +60,17 @@ class TerminalCardSketches:
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Per batch and operation type: the number of valid amounts, and the median, 90th and 99th percentile.
 
-    The sketch holds whole kopecks, so each estimate is exactly one of the group's amounts.
+    The sketch holds hundredths as integers, so each estimate is exactly one of the group's amounts.
     """
     group = ["batch_date", "oper_type"]
-    amounts = transactions.select(*group, (amount_value() * 100).cast("long").alias("minor_units"))
-    partial = amounts.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*group, "merge_group")
-    partial = partial.agg(F.count("minor_units").alias("n"), F.kll_sketch_agg_bigint("minor_units", _KLL_SIZE).alias("sketch"))
-    merged = partial.where("n > 0").groupBy(*group)
-    merged = merged.agg(F.sum("n").alias("n_amounts"), F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
+    merged = (
+        transactions.select(*group, (amount_value() * 100).cast("long").alias("units"), _merge_group())
+        .groupBy(*group, "merge_group")
+        .agg(F.count("units").alias("n"), F.kll_sketch_agg_bigint("units", _KLL_SIZE).alias("sketch"))
+        .where("n > 0")
+        .groupBy(*group)
+        .agg(F.sum("n").alias("n_amounts"), F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
+    )
     estimates = (
         f"CAST(CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) AS decimal(20,0)) / 100 AS decimal(18,2)) AS {name}"
         for name, rank in QUANTILES.items()
@@ -75,20 +78,26 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     return merged.selectExpr(*group, "n_amounts", *estimates)
 
 
-def heavy_rejecters(transactions: DataFrame, share: float = 0.001) -> DataFrame:
-    """The cards and the terminals that each carry at least ``share`` of all rejections.
+def heavy_rejecters(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The cards and the terminals that each carry at least one in ``one_in`` of all rejections.
 
     Estimates never undercount, and overcount by less than half that share, so no heavy key is
     missed and none below half the share appears.
     """
-    size = math.ceil(2 * _FREQUENT_ITEMS_ERROR / share)
-    keys = transactions.where(is_rejected()).selectExpr(
-        "stack(2, 'card', card_num, 'terminal', terminal) AS (key_type, key_value)",
-        f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
-    )
-    partial = keys.groupBy("key_type", "merge_group").agg(
-        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key_value, {size}) AS sketch")
+    size = math.ceil(2 * _FREQUENT_ITEMS_ERROR * one_in)
+    return (
+        transactions.where(is_rejected())
+        .selectExpr("stack(2, 'card', card_num, 'terminal', terminal) AS (key_type, key_value)")
+        .select("*", _merge_group())
+        .groupBy("key_type", "merge_group")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key_value, {size}) AS sketch"))
+        .groupBy("key_type")
+        .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"))
+        .selectExpr("key_type", "n", f"inline(approx_top_k_estimate(sketch, {size})) AS (key_value, est_rejects)")
+        .where(f"key_value IS NOT NULL AND est_rejects * {one_in} >= n")
+        .drop("n")
     )
-    merged = partial.groupBy("key_type").agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"))
-    items = merged.selectExpr("key_type", "n", f"inline(approx_top_k_estimate(sketch, {size})) AS (key_value, est_rejects)")
-    return items.where(F.isnotnull("key_value") & (F.col("est_rejects") >= F.col("n") * share * 0.999999)).drop("n")
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -64,11 +64,6 @@ def text_profile(rows: DataFrame) -> DataFrame:
         F.expr("sum(if(value = '', n, 0)) AS n_empty"),
         F.count("value").alias("n_distinct"),
         F.max(F.char_length("value")).alias("max_chars"),
-        F.expr("max(if(value IS NULL, 0, n)) AS top_rows"),
-    )
-    keys = {"batch_date": "batch_date", "column_name": "column_name", "n": "top_rows"}
-    leaders = lookup(counts, profiles, keys, "left_semi")
-    top_values = leaders.groupBy("batch_date", "column_name").agg(F.min("value").alias("top_value"))
-    return profiles.join(top_values, ["batch_date", "column_name"], "left").select(
-        "batch_date", "column_name", "n_null", "n_empty", "n_distinct", "max_chars", "top_value", "top_rows"
+        F.expr("min(struct(-n AS rarity, value)) FILTER (WHERE value IS NOT NULL) AS top"),
     )
+    return profiles.selectExpr("* EXCEPT (top)", "top.value AS top_value", "coalesce(-top.rarity, 0) AS top_rows")

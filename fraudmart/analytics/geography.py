@@ -27,7 +27,8 @@ from fraudmart.session import materialize
 def city_stays(snapshots: DataFrame) -> DataFrame:
     """Each longest run of consecutive snapshots that list a terminal in one city, and the city before it."""
     calendar = snapshots.agg(F.sort_array(F.collect_set("batch_date"))).scalar()
-    listed = terminal_versioning().kept_rows(snapshots).withColumn("place", F.array_position(calendar, F.col("batch_date")))
+    place = F.array_position(calendar, F.col("batch_date"))
+    listed = terminal_versioning().kept_rows(snapshots).withColumn("place", place)
 
     # A terminal has one row per snapshot here, so the calendar bounds these windows.
     by_day = Window.partitionBy("terminal_id").orderBy("batch_date")
@@ -59,9 +60,12 @@ def drift(view: DataFrame, snapshots: DataFrame) -> DataFrame:
 def travelling_cards(transactions: DataFrame, history: DataFrame, parity_history: DataFrame) -> DataFrame:
     """Cards used in more than one city by either terminal history, with both counts."""
     located = with_city(transactions.where("card_num IS NOT NULL"), history).withColumnRenamed("city", "true_city")
-    cards = with_every_city(located, parity_history).groupBy("card_num")
-    counts = cards.agg(F.count_distinct("city").alias("n_cities_parity"), F.count_distinct("true_city").alias("n_cities"))
-    return counts.where("n_cities_parity > 1 OR n_cities > 1")
+    return (
+        with_every_city(located, parity_history)
+        .groupBy("card_num")
+        .agg(F.count_distinct("city").alias("n_cities_parity"), F.count_distinct("true_city").alias("n_cities"))
+        .where("n_cities_parity > 1 OR n_cities > 1")
+    )
 
 
 def unlisted_use(transactions: DataFrame, history: DataFrame) -> DataFrame:
@@ -87,7 +91,8 @@ def moves_between_cities(transactions: DataFrame, history: DataFrame, limits: Li
     route = ["from_city", "to_city"]
     changes = timeline(card_events(transactions), history, CITY_LAGS).where(changes_city())
     gap = seconds_between("previous_ts", "transaction_date").alias("gap")
-    moves = materialize(changes.select("previous_city", "city", "card_num", gap).toDF(*route, "card_num", "gap"), "moves")
+    changes = changes.withColumnsRenamed({"previous_city": "from_city", "city": "to_city"})
+    moves = materialize(changes.select(*route, "card_num", gap), "moves")
     totals = moves.groupBy(*route).agg(
         F.count("*").alias("n_moves"),
         F.count_distinct("card_num").alias("n_cards"),

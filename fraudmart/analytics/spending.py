@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.money import amount_value
 from fraudmart.functions.operations import is_rejected
-from fraudmart.functions.times import epoch_seconds
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.medians import lower_median
-from fraudmart.operators.sequences import Sequences
-from fraudmart.rules.timeline import card_events
+from fraudmart.rules.timeline import card_events, sequences_of
 from fraudmart.session import materialize
 
 
@@ -36,7 +36,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
             transaction_date + INTERVAL 24 HOUR, false, NULL, NULL, NULL, -n, -money
         ) AS (transaction_date, enters, rows_1h, rejects_1h, amount_1h, rows_24h, amount_24h)""",
     )
-    sequences = Sequences.measure(events, ["card_num"], ["transaction_date", "enters"], epoch_seconds("transaction_date"))
+    sequences = replace(sequences_of(events), order=["transaction_date", "enters"])
     sums = ["rows_1h", "rejects_1h", "amount_1h", "rows_24h", "amount_24h"]
     trailing = sequences.annotate(steps, running={name: F.col(name) for name in sums}).where("enters")
     return trailing.selectExpr(

@@ -27,10 +27,9 @@ def day_literal(day: date) -> Column:
     return F.expr(f"DATE '{day}'")
 
 
-def is_one_of(column: str, days: Iterable[date]) -> Column:
+def is_one_of(column: Column | str, days: Iterable[date]) -> Column:
     """Whether a date column holds one of ``days``, in a form that prunes partitions and row groups."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
+    return (F.col(column) if isinstance(column, str) else column).isin([day_literal(day) for day in days])
 
 
 def interval(length: timedelta) -> Column:

@@ -62,7 +62,8 @@ def with_features(transactions: DataFrame, history: DataFrame) -> DataFrame:
 def examples(transactions: DataFrame, history: DataFrame, reviews: DataFrame, day: date) -> DataFrame:
     """One row per id that is labelled or in the batch of ``day``; ``is_old`` if an earlier batch had it."""
     delivered = transactions.where(F.col("batch_date") <= F.lit(day))
-    rows = lookup(with_features(delivered, history).where("transaction_id IS NOT NULL"), labels(reviews), "transaction_id")
+    identified = with_features(delivered, history).where("transaction_id IS NOT NULL")
+    rows = lookup(identified, labels(reviews), "transaction_id")
     # An id is judged by its first delivery, as it was when it came to be scored.
     first_delivery = F.min(F.struct("batch_date", "features"))["features"].alias("features")
     wanted = rows.where(F.isnotnull("is_fraud") | (F.col("batch_date") == F.lit(day)))

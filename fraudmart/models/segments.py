@@ -23,8 +23,8 @@ _TOLERANCE = 0.01
 def card_profiles(transactions: DataFrame) -> DataFrame:
     """Per card: its rows, and the shares of them that are rejected, cash withdrawals and made at night."""
     shares = {"reject_share": is_rejected(), "cash_share": is_cash(), "night_share": is_at_night()}
-    cards = card_events(transactions).groupBy("card_num")
-    return cards.agg(F.count("*").alias("n_rows"), *(F.avg(test.cast("int")).alias(name) for name, test in shares.items()))
+    means = (F.avg(test.cast("int")).alias(name) for name, test in shares.items())
+    return card_events(transactions).groupBy("card_num").agg(F.count("*").alias("n_rows"), *means)
 
 
 def learn_segments(profiles: DataFrame, path: str, n_segments: int = 5, seed: int = 1) -> None:

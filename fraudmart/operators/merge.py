@@ -27,7 +27,8 @@ def merge_into(table: Table, rows: DataFrame, key: str, combine: Callable[[DataF
     with cached(lookup(stored_keys, rows.select(key).distinct(), key, "left_semi")) as known:
         touched = partitions_of(table, known)
         # Known keys are usually few, so Spark copies the other rows of their partitions without a shuffle.
-        others, merging = (lookup(table.read(touched), known.select(key), key, how) for how in ("left_anti", "left_semi"))
+        stored = table.read(touched)
+        others, merging = (lookup(stored, known.select(key), key, how) for how in ("left_anti", "left_semi"))
         table.replace_partitions(others.unionByName(combine(merging.unionByName(incoming))), touched)
 
 

@@ -145,7 +145,8 @@ class Sequences:
         for number, value in values.items():
             buckets_by_value[value].append(number)
         bucket = _bucket(self.key, self.n_buckets)
-        return F.coalesce(*(F.when(bucket.isin(numbers), value) for value, numbers in buckets_by_value.items()), F.lit(None))
+        branches = (F.when(bucket.isin(numbers), value) for value, numbers in buckets_by_value.items())
+        return F.coalesce(*branches, F.lit(None))
 
     def _lead_ins(self, hot: DataFrame, previous: Mapping[str, tuple[str, int]]) -> DataFrame:
         """For each slice, the last rows of enough earlier slices to serve the deepest lag."""

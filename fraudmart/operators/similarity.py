@@ -3,68 +3,81 @@
 Cut the shorter text into segments. Two edits touch at most two of them, so for some choice of two
 segments all the rest also occurs in the longer text: the part before at its start, the part after
 at its end, and the part between them shifted by at most one place. Each text states these remainders
-as hashed signatures, and only texts that share one are compared. This is the pigeonhole filter of
-Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011), with more segments, so that a signature covers two
-thirds of the text and a common word alone brings no texts together.
+as hashed signatures, and only texts that share one are compared.
+
+With three segments this is the pigeonhole filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB
+2011). More segments cost more signatures but leave less of a text open, so that a common word no
+longer brings texts together. Their number therefore grows with the size of the block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup
+from fraudmart.session import shuffle_partitions
 
 MAX_EDITS = 2
 
-_SEGMENTS = 6
+# Segments per text, by the least number of texts in its block.
+SEGMENTS_BY_BLOCK_SIZE = {2: 3, 30: 6, 100_000: 12}
+
+# Which two segments are left open, how much longer the text is, and how far the part between moves.
+Case = tuple[int, int, int, int]
 
 
 def near_texts(rows: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
-    """Each unordered pair of different texts within a ``block``, once: ``text_a``, ``text_b``, ``distance``.
+    """Each pair of different texts within a ``block``, once: ``text_a`` < ``text_b``, and their ``distance``.
 
     ``rows`` holds each text of a block once. Edits insert, delete or replace one code point.
     """
-    texts = rows.select(*block, F.col(text).alias("_text"), F.char_length(text).alias("_length"))
-    cuts = list(combinations(range(_SEGMENTS), 2))
-    shorter = _signatures(texts, block, [(first, second, 0, 0) for first, second in cuts], "text_a")
-    longer = _signatures(texts, block, [(*cut, *alignment) for cut in cuts for alignment in _alignments(*cut)], "text_b")
-    # Spark cannot see that exploding multiplied both sides, so it is told not to broadcast either.
-    candidates = lookup(
-        longer.hint("merge"),
-        shorter,
-        ["_signature", *block],
-        "inner",
-        F.expr("char_length(text_a) < char_length(text_b) OR text_a < text_b"),
-    )
+    tiers = (F.when(F.col("count") >= size, segments) for size, segments in SEGMENTS_BY_BLOCK_SIZE.items())
+    blocks = rows.groupBy(*block).count().where("count > 1").select(*block, F.array_max(F.array(*tiers)).alias("_m"))
+    texts = lookup(rows.select(*block, F.col(text).alias("_text")), blocks, block, "inner")
+    # Spark cannot see that signatures multiply the rows: it is told to spread them and not to broadcast.
+    texts = texts.repartition(shuffle_partitions(rows.sparkSession), "_text", *block).hint("merge")
+
+    shorter = _signatures(texts, block, _as_shorter).withColumnRenamed("_text", "_shorter")
+    longer = _signatures(texts, block, _as_longer)
+    once = F.expr("char_length(_shorter) < char_length(_text) OR _shorter < _text")
     return (
-        candidates.select(*block, F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"))
-        .distinct()
+        lookup(longer, shorter, ["_signature", *block], "inner", once)
+        .selectExpr(*block, "least(_text, _shorter) AS text_a", "greatest(_text, _shorter) AS text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b"))
         .where(F.col("distance") <= MAX_EDITS)
+        .distinct()
     )
 
 
-def _alignments(first: int, second: int) -> list[tuple[int, int]]:
-    """How much longer the other text can be, and how far the part between the two segments then moves."""
-    if second == first + 1:
-        return [(extra, 0) for extra in range(MAX_EDITS + 1)]
-    return [(extra, shift) for extra in range(MAX_EDITS + 1) for shift in (-1, 0, 1) if abs(extra - shift) <= 1]
+def _as_shorter(segments: int) -> list[Case]:
+    return [(first, second, 0, 0) for first, second in combinations(range(segments), 2)]
+
+
+def _as_longer(segments: int) -> list[Case]:
+    return [
+        (first, second, extra, shift)
+        for first, second in combinations(range(segments), 2)
+        for extra in range(MAX_EDITS + 1)
+        for shift in (-1, 0, 1)
+        if (shift == 0 if second == first + 1 else abs(extra - shift) <= 1)
+    ]
 
 
-def _signatures(texts: DataFrame, block: Sequence[str], cases: list[tuple[int, ...]], alias: str) -> DataFrame:
-    listed = ", ".join(f"struct{case}" for case in cases)
-    cut = texts.selectExpr("*", f"inline(array({listed})) AS (_i, _j, _extra, _shift)").where("_length >= _extra")
-    bounds = cut.selectExpr(
-        "*",
-        "_length - _extra AS _n",
-        f"int((_length - _extra) * _i DIV {_SEGMENTS}) AS _head",
-        f"int((_length - _extra) * (_i + 1) DIV {_SEGMENTS}) AS _from",
-        f"int((_length - _extra) * _j DIV {_SEGMENTS}) AS _to",
-        f"int((_length - _extra) * (_j + 1) DIV {_SEGMENTS}) AS _tail",
+def _signatures(texts: DataFrame, block: Sequence[str], cases: Callable[[int], list[Case]]) -> DataFrame:
+    choices = " ".join(
+        f"WHEN {segments} THEN array({', '.join(f'struct{case}' for case in cases(segments))})"
+        for segments in SEGMENTS_BY_BLOCK_SIZE.values()
     )
+    cut = texts.selectExpr("*", f"inline(CASE _m {choices} END) AS (_i, _j, _extra, _shift)")
+    bounds = {"_head": "_i", "_from": "_i + 1", "_to": "_j", "_tail": "_j + 1"}
     remainder = "left(_text, _head), substr(_text, _from + _shift + 1, _to - _from), right(_text, _n - _tail)"
-    return bounds.select(*block, F.col("_text").alias(alias), F.expr(f"xxhash64(_n, _i, _j, {remainder}) AS _signature"))
+    return (
+        cut.withColumn("_n", F.expr("char_length(_text) - _extra"))
+        .where("_n >= 0")
+        .selectExpr("*", *(f"int(bigint(_n) * ({segment}) DIV _m) AS {name}" for name, segment in bounds.items()))
+        .selectExpr(*block, "_text", f"xxhash64(_n, _i, _j, {remainder}) AS _signature")
+    )

@@ -141,8 +141,9 @@ def document_hits(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_
     """The passport and account rules alone, which need neither terminals nor a sort."""
     bank = Inputs(spark, input_dir)
     transactions, holders = bank.transactions, bank.holders
-    rules = corrected.invalid_passport(transactions, holders, bank.blacklist), corrected.invalid_account(transactions, holders)
-    return union_all(corrected.as_report(hits, run_date) for hits in rules)
+    by_passport = corrected.invalid_passport(transactions, holders, bank.blacklist)
+    by_account = corrected.invalid_account(transactions, holders)
+    return union_all(corrected.as_report(hits, run_date) for hits in (by_passport, by_account))
 
 
 def transactions_at_unknown_terminals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -190,8 +191,9 @@ def recent_results(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def gaps_between_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each transaction with the time of the card's previous one, and the whole seconds since."""
-    ordered = timeline(card_events(Inputs(spark, input_dir).transactions), previous={"previous_ts": ("transaction_date", 1)})
-    return ordered.select(*_EVENT, "previous_ts", seconds_between("previous_ts", "transaction_date").alias("gap_seconds"))
+    events = card_events(Inputs(spark, input_dir).transactions)
+    gap = seconds_between("previous_ts", "transaction_date").alias("gap_seconds")
+    return timeline(events, previous={"previous_ts": ("transaction_date", 1)}).select(*_EVENT, "previous_ts", gap)
 
 
 def quick_successions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def load_transaction_files(spark: SparkSession, input_dir: str, output_dir: str
     """Load the transaction files, each whole or not at all, and return the stored transactions."""
     bank, warehouse = Inputs(spark, input_dir), _office_warehouse(spark, output_dir)
     files = bank.transaction_files
-    file_loads.load_transaction_files(warehouse, files, office_files.named_days(files), bank.cards)
+    file_loads.load_transaction_files(warehouse, files, office_files.named_days(files.paths()), bank.cards)
     return warehouse.transactions.read().select("file_path", *TRANSACTIONS.names)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fraudmart.plans.inputs import Inputs
 from fraudmart.session import scratch_path
+from fraudmart.sources.files import PackedText, stream_text_files
+from fraudmart.sources.staging import TRANSACTION_FILE_NAMES
 from fraudmart.streaming import alerts, ingest, monitors
 from fraudmart.streaming.landing import replay
 from fraudmart.warehouse.catalog import Warehouse
@@ -24,7 +26,10 @@ def stream_transaction_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load transaction files as they land, in no particular order, each exactly once."""
     bank = Inputs(spark, input_dir)
     job = ingest.TransactionFileLoader(Warehouse.create(spark, scratch_path(spark, "warehouse")), bank.cards)
-    return replay(job, bank.transaction_files, delivery_no=(F.xxhash64("file_path") >= 0).cast("int"))
+    if isinstance(packed := bank.transaction_files, PackedText):
+        return replay(job, packed.files, delivery_no=(F.xxhash64("file_path") >= 0).cast("int"))
+    job.catch_up(stream_text_files(spark, input_dir, TRANSACTION_FILE_NAMES))
+    return job.result()
 
 
 def stream_distinct_transactions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def terminal_city_stays(spark: SparkSession, input_dir: str) -> DataFrame:
 def join_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each transaction with the terminal details that held when it happened."""
     bank = Inputs(spark, input_dir)
-    return with_terminal(bank.transactions.select("transaction_id", "transaction_date", "card_num", "terminal"), bank.history)
+    transactions = bank.transactions.select("transaction_id", "transaction_date", "card_num", "terminal")
+    return with_terminal(transactions, bank.history)
 
 
 def unlisted_terminal_use(spark: SparkSession, input_dir: str) -> DataFrame:

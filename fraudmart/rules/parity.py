@@ -13,6 +13,7 @@ They differ from the corrected rules on purpose:
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.logic import true_labels
 from fraudmart.functions.names import full_name, full_name_given_first
-from fraudmart.functions.times import day_literal, epoch_seconds
+from fraudmart.functions.times import day_literal
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.sequences import Sequences
 from fraudmart.rules.holders import with_listing
@@ -33,7 +34,7 @@ from fraudmart.rules.policy import (
     Limits,
 )
 from fraudmart.rules.terminals import with_every_city
-from fraudmart.rules.timeline import burst_lags, card_events, changes_city, follows_burst, timeline
+from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, changes_city, follows_burst, sequences_of
 
 
 def invalid_passport(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame, cutoff: date) -> DataFrame:
@@ -48,12 +49,12 @@ def invalid_account(transactions: DataFrame, holders: DataFrame, cutoff: date) -
 
 def city_change(transactions: DataFrame, holders: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct time and city of a card that follows one in another city."""
-    return _with_holder(_city_changes(transactions, history), holders)
+    return _with_holder(_city_changes(*_timed(transactions), history), holders)
 
 
 def reject_burst(transactions: DataFrame, holders: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Transactions that follow a quick run of rejections."""
-    return _with_holder(_after_bursts(transactions, limits), holders)
+    return _with_holder(_after_bursts(*_timed(transactions), limits), holders)
 
 
 def all_rules(
@@ -67,7 +68,8 @@ def all_rules(
     """The hits of all four rules. The document rules share one join, the sequence rules one holder lookup."""
     tests = {**_passport_test(cutoff), **_account_test(cutoff)}
     by_document = _of_suspects(transactions, with_listing(holders, blacklist), tests)
-    by_sequence = _city_changes(transactions, history).unionByName(_after_bursts(transactions, limits))
+    events, cards = _timed(transactions)
+    by_sequence = _city_changes(events, cards, history).unionByName(_after_bursts(events, cards, limits))
     return by_document.unionByName(_with_holder(by_sequence, holders))
 
 
@@ -93,17 +95,20 @@ def _of_suspects(transactions: DataFrame, holders: DataFrame, tests: Mapping[str
     return held.drop("card_num").distinct()
 
 
-def _city_changes(transactions: DataFrame, history: DataFrame) -> DataFrame:
+def _timed(transactions: DataFrame) -> tuple[DataFrame, Sequences]:
+    events = transactions.where("transaction_date IS NOT NULL")
+    return events, sequences_of(events)
+
+
+def _city_changes(events: DataFrame, cards: Sequences, history: DataFrame) -> DataFrame:
     # Repeats of a time and city sort next to each other and show no change, so they need no distinct.
-    events = card_events(transactions)
-    visits = Sequences.measure(events, ["card_num"], ["transaction_date", "city"], epoch_seconds("transaction_date"))
-    moves = visits.annotate(with_every_city(events, history), {"previous_city": ("city", 1)}).where(changes_city())
+    visits = replace(cards, order=["transaction_date", "city"])
+    moves = visits.annotate(with_every_city(card_events(events), history), CITY_LAGS).where(changes_city())
     return moves.select("card_num", "transaction_date", F.lit(SUSPICIOUS_LOCATION).alias("event_type"))
 
 
-def _after_bursts(transactions: DataFrame, limits: Limits) -> DataFrame:
-    timed = transactions.where("transaction_date IS NOT NULL")
-    hits = timeline(timed, previous=burst_lags(limits.burst_length)).where(follows_burst(limits))
+def _after_bursts(events: DataFrame, cards: Sequences, limits: Limits) -> DataFrame:
+    hits = cards.annotate(events, burst_lags(limits.burst_length)).where(follows_burst(limits))
     return hits.select("card_num", "transaction_date", F.lit(SUSPICIOUS_SUM).alias("event_type"))
 
 

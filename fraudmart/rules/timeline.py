@@ -36,6 +36,12 @@ def with_event_day(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("event_dt", F.to_date("transaction_date"))
 
 
+def sequences_of(events: DataFrame, owner: str = "card_num") -> Sequences:
+    """The sequences of each ``owner``'s timed ``events``, with the hot ones sliced by time."""
+    order = [name for name in ORDER if name != owner]
+    return Sequences.measure(events, [owner], order, epoch_seconds("transaction_date"))
+
+
 def timeline(
     events: DataFrame,
     history: DataFrame | None = None,
@@ -49,10 +55,8 @@ def timeline(
     With a terminal ``history`` each event first gets its ``city``. ``attach`` adds the columns of
     the owner's row in another table.
     """
-    order = [name for name in ORDER if name != owner]
-    sequences = Sequences.measure(events, [owner], order, epoch_seconds("transaction_date"))
     rows = events if history is None else with_city(events, history)
-    return sequences.annotate(rows, previous, running, attach=attach)
+    return sequences_of(events, owner).annotate(rows, previous, running, attach=attach)
 
 
 def burst_lags(length: int) -> Lags:
@@ -93,6 +97,7 @@ def periods_near(events: DataFrame, length: timedelta, before: int, after: int)
     return events.select("card_num", F.explode(F.sequence(period - before, period + after)).alias("period")).distinct()
 
 
-def in_periods(rows: DataFrame, periods: DataFrame, period: Column, how: str = "left_semi") -> DataFrame:
-    """The rows whose card and ``period`` are among ``periods``, or with ``how='left_anti'`` the others."""
-    return lookup(rows.withColumn("period", period), periods, ["card_num", "period"], how).drop("period")
+def in_periods(events: DataFrame, periods: DataFrame, length: timedelta) -> DataFrame:
+    """The events that fall in the ``(card_num, period)`` pairs of :func:`periods_near`."""
+    numbered = events.withColumn("period", period_no(length))
+    return lookup(numbered, periods, ["card_num", "period"], "left_semi").drop("period")

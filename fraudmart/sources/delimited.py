@@ -10,36 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.sources.files import TextFiles
+
 SEPARATOR = ";"
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ENCLOSED = '"(?:[^"]++|"")*+"'
-_LINES_PER_BLOCK = 4096
 
 
-def text_records(files: DataFrame) -> DataFrame:
-    """The records of each ``(file_path, content)`` row; the first non-empty line is the header.
+def text_records(files: TextFiles) -> DataFrame:
+    """The records of text files; the first non-empty line of each is its header.
 
     ``record_no`` counts the non-empty lines after the header. Empty fields are null and all other
     text is verbatim. ``odd_quotes`` marks a line, the header too, whose quotes don't pair up, and
     ``odd_header`` every record under such a header.
     """
-    text = F.regexp_replace("content", rf"\A{_BYTE_ORDER_MARK}", "")
-    first = F.get("_lines", 0)
-    lines = (
-        files.select("file_path", F.array_remove(F.split(text, r"\r?\n"), "").alias("_lines"))
-        .withColumns({"header": F.coalesce(split_fields(first), F.array()), "odd_header": _has_odd_quotes(first)})
-        .select("file_path", "header", "odd_header", F.posexplode_outer("_lines").alias("record_no", "line"))
+    first, line = F.col("first_line"), F.col("line")
+    per_file = {"header": F.coalesce(split_fields(first), F.array()), "odd_header": _has_odd_quotes(first)}
+    return files.lines(per_file).select(
+        "file_path",
+        *per_file,
+        F.col("line_no").cast("long").alias("record_no"),
+        F.when(F.col("line_no") > 0, split_fields(line)).alias("fields"),
+        _has_odd_quotes(line).alias("odd_quotes"),
     )
-    # One file may dwarf all others, so its lines are parsed in blocks on many tasks.
-    lines = lines.repartition("file_path", F.expr(f"record_no DIV {_LINES_PER_BLOCK}"))
-    return lines.withColumns(
-        {
-            "record_no": F.zeroifnull("record_no").cast("long"),
-            "fields": F.when(F.col("record_no") > 0, split_fields(F.col("line"))),
-            "odd_quotes": _has_odd_quotes(F.col("line")),
-        }
-    ).drop("line")
 
 
 def split_fields(line: Column) -> Column:

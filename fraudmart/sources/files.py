@@ -1,8 +1,15 @@
-"""Loose files as DataFrames, with paths relative to the folder that holds them at any depth."""
+"""Delivered files as DataFrames, whether they lie loose in a folder or are packed into a table.
+
+Paths of loose files are relative to the folder, which is searched at any depth.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudmart.sources.filesystem import Folder
@@ -11,30 +18,111 @@ from fraudmart.sources.filesystem import Folder
 ANY_AGE = "36500d"
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_LINES_PER_BLOCK = 4096
 
 
-def read_binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(file_path, content)`` of the files whose names match the glob ``pattern``."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(_relative_path(spark, folder), "content")
+@dataclass(frozen=True)
+class PackedText:
+    """Text files that are each one ``(file_path, content)`` row."""
+
+    files: DataFrame
+
+    def paths(self) -> DataFrame:
+        """The ``file_path`` of each file; no content is read."""
+        return self.files.select("file_path")
+
+    def where(self, condition: Column) -> PackedText:
+        """The files whose ``file_path`` meets the condition."""
+        return PackedText(self.files.where(condition))
+
+    def lines(self, per_file: Mapping[str, Column]) -> DataFrame:
+        """Each non-empty ``line`` with its ``line_no`` from 0; a file without any gives one null line.
+
+        A byte-order mark and a CR before LF are dropped. The ``per_file`` columns are computed once
+        from a file's ``first_line``, and come with each of its lines.
+        """
+        lines = F.array_remove(F.split(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
+        files = self.files.select("file_path", lines.alias("lines")).withColumn("first_line", F.get("lines", 0))
+        numbered = F.posexplode_outer("lines").alias("line_no", "line")
+        spread = files.withColumns(per_file).select("file_path", *per_file, numbered)
+        # One file may dwarf all others, so its lines go on in blocks to many tasks.
+        return spread.fillna(0, ["line_no"]).repartition("file_path", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
+
+
+@dataclass(frozen=True)
+class LooseText:
+    """UTF-8 files of any size in a folder, with the methods of :class:`PackedText`. Spark splits large ones."""
 
+    listing: DataFrame
+    raw_lines: DataFrame
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Like :func:`read_binary_files`, with the content decoded as UTF-8."""
-    return read_binary_files(spark, folder, pattern).select("file_path", _decoded())
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, pattern: str) -> LooseText:
+        """The files whose names match the glob ``pattern``."""
+        text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+        path = _relative_path(spark, folder, "_metadata.file_path")
+        block = F.col("_metadata.file_block_start").alias("block")
+        return cls(_listing(text, folder), text.select(path, block, "value"))
+
+    def paths(self) -> DataFrame:
+        return self.listing
+
+    def where(self, condition: Column) -> LooseText:
+        return LooseText(self.listing.where(condition), self.raw_lines.where(condition))
+
+    def lines(self, per_file: Mapping[str, Column]) -> DataFrame:
+        # Rising ids record the order in which a task reads its split of a file.
+        split = ["file_path", "block"]
+        in_split = Window.partitionBy(*split).orderBy("read_no")
+        numbered = self.raw_lines.withColumn("read_no", F.monotonically_increasing_id())
+        opens_file = (F.col("block") == 0) & (F.row_number().over(in_split) == 1)
+        text = F.when(opens_file, F.regexp_replace("value", _BYTE_ORDER_MARK, "")).otherwise(F.col("value"))
+        lines = numbered.withColumn("line", F.regexp_replace(text, r"\r\z", "")).where("line != ''")
+
+        # A file's window holds one row per split, not its lines.
+        in_file = Window.partitionBy("file_path").orderBy("block")
+        splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min_by("line", "read_no").alias("top"))
+        starts = splits.select(
+            *split,
+            F.first("top").over(in_file).alias("first_line"),
+            (F.sum("n").over(in_file) - F.col("n")).alias("lines_before"),
+        )
+        line_no = F.col("lines_before") + F.row_number().over(in_split) - 1
+        placed = lines.join(starts.withColumns(per_file), split).withColumn("line_no", line_no)
+        empty = self.listing.join(splits, "file_path", "left_anti")
+        empty = empty.selectExpr("file_path", "string(NULL) AS first_line", "0 AS line_no").withColumns(per_file)
+        return placed.unionByName(empty, allowMissingColumns=True).select("file_path", *per_file, "line_no", "line")
+
+
+TextFiles = PackedText | LooseText
+
+
+def read_binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``(file_path, content)`` of the files whose names match the glob ``pattern``, empty ones too."""
+    found = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    filled = found.select(_relative_path(spark, folder, "_metadata.file_path"), "content")
+    empty = _listing(found, folder).join(filled, "file_path", "left_anti")
+    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
 def stream_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(file_path, content)`` of UTF-8 files as they land, however old their modification times are."""
+    """``(file_path, content)`` of UTF-8 files of up to 2 GB as they land, however old their times are."""
     files = spark.readStream.load(
         folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=pattern, recursiveFileLookup=True, maxFileAge=ANY_AGE
     )
-    return files.select(_relative_path(spark, folder), _decoded())
+    return files.select(_relative_path(spark, folder, "_metadata.file_path"), F.col("content").cast("string"))
 
 
-def _decoded() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+def _listing(files: DataFrame, folder: str) -> DataFrame:
+    """The paths that Spark has already listed for a scan, which itself skips files of length 0."""
+    spark = files.sparkSession
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    return uris.select(_relative_path(spark, folder, "uri"))
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    return F.substr("path", F.lit(len(Folder(spark, folder).qualified()) + 2)).alias("file_path")
+def _relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
+    # In a file's URI a plus sign stands for itself and not for a space.
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    one_slash = F.regexp_replace(path, r"\A(\w+):///", "$1:/")
+    return F.substr(one_slash, F.lit(len(Folder(spark, folder).qualified()) + 2)).alias("file_path")

@@ -11,6 +11,7 @@ from fraudmart.functions.logic import first_label
 from fraudmart.schemas import quoted
 from fraudmart.session import concurrently, scratch_path
 from fraudmart.sources.delimited import SEPARATOR, is_bad_line, text_records
+from fraudmart.sources.files import TextFiles
 from fraudmart.sources.records import is_data
 from fraudmart.sources.tables import save_table
 
@@ -21,17 +22,17 @@ _DECIMAL = r"\A-?[0-9]+(?:[.][0-9]+)?\z"
 MAX_LAYOUTS = 1_000
 
 
-def import_delimited(files: DataFrame, root: str, max_layouts: int = MAX_LAYOUTS) -> DataFrame:
-    """Store ``(file_path, content)`` rows as typed tables under ``root``, and return their stored description.
+def import_delimited(files: TextFiles, root: str, max_layouts: int = MAX_LAYOUTS) -> DataFrame:
+    """Store text files as typed tables under ``root``, and return their stored description.
 
     Files with the same header names, in any order, form the table ``root/<table_name>``, which
     replaces an earlier one. A column is ``bigint`` or ``double`` only if all its values are. Broken
     lines are skipped, and so are files whose header has an empty or repeated name.
     """
-    spark = files.sparkSession
+    aligned = _aligned(text_records(files))
+    spark = aligned.sparkSession
     # Lines are parsed once and filed by layout, so that each table's job reads only its own rows.
     staged_at = scratch_path(spark, "layouts")
-    aligned = _aligned(text_records(files))
     aligned.write.partitionBy("table_name").parquet(staged_at)
     staged = spark.read.schema(aligned.schema).parquet(staged_at)
 
@@ -43,7 +44,8 @@ def import_delimited(files: DataFrame, root: str, max_layouts: int = MAX_LAYOUTS
     def store(table_name: str, typed: list[tuple[str, str]]) -> None:
         names = _distinct_ignoring_case([name for name, _ in typed])
         casts = (f"CAST(fields[{place}] AS {kind}) AS {quoted(names[place])}" for place, (_, kind) in enumerate(typed))
-        save_table(staged.where((F.col("table_name") == table_name) & is_data()).selectExpr(*casts), f"{root}/{table_name}")
+        rows = staged.where((F.col("table_name") == table_name) & is_data())
+        save_table(rows.selectExpr(*casts), f"{root}/{table_name}")
 
     concurrently(spark, *(partial(store, *table) for table in tables.collect()))
     return columns
@@ -69,9 +71,9 @@ def describe_columns(aligned: DataFrame) -> DataFrame:
 
 def _aligned(records: DataFrame) -> DataFrame:
     """The usable records, with header and fields reordered by header name."""
-    has_names = F.expr("array_size(header) > 0 AND array_size(array_distinct(array_compact(header))) = array_size(header)")
-    usable = records.where(has_names & ~F.col("odd_header") & ~is_bad_line()).withColumn("names", F.sort_array("header"))
-    return usable.selectExpr(
+    has_names = F.expr("array_size(header) > 0 AND header = array_distinct(array_compact(header))")
+    usable = records.where(has_names & ~F.col("odd_header") & ~is_bad_line())
+    return usable.withColumn("names", F.sort_array("header")).selectExpr(
         "concat('layout_', md5(to_json(names))) AS table_name",
         "names AS header",
         "record_no",

@@ -14,6 +14,7 @@ from fraudmart.operators.frames import days_in
 from fraudmart.operators.joins import flag_members
 from fraudmart.schemas import OPERATION, TERMINAL
 from fraudmart.sources.delimited import is_bad_line, text_records
+from fraudmart.sources.files import TextFiles
 from fraudmart.sources.records import field, is_data, judge_files, lacks_headers, of_accepted_files
 from fraudmart.sources.workbooks import sheet_records
 
@@ -23,12 +24,12 @@ TERMINAL_FEED = "terminals"
 BLACKLIST_HEADERS = ("date", "passport")
 
 
-def named_days(*files: DataFrame) -> list[date]:
-    """The days that any of the files is named for, in order. Only the paths are read."""
-    return days_in(*(listing.select(file_day().alias("batch_date")) for listing in files))
+def named_days(*listings: DataFrame) -> list[date]:
+    """The days that any ``file_path`` of the listings is named for, in order."""
+    return days_in(*(listing.select(file_day().alias("batch_date")) for listing in listings))
 
 
-def transaction_records(files: DataFrame) -> DataFrame:
+def transaction_records(files: TextFiles) -> DataFrame:
     """Records of transaction files, with the seven feed columns bound as text."""
     return text_records(files).withColumns({name: field(name) for name in OPERATION.names})
 
@@ -102,7 +103,7 @@ def accepted_snapshots(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     return of_accepted_files(records, verdicts).select(file_office().alias("office"), *TERMINAL.names, "batch_date")
 
 
-def invalid_times(transaction_files: DataFrame, workbook_files: DataFrame) -> DataFrame:
+def invalid_times(transaction_files: TextFiles, workbook_files: DataFrame) -> DataFrame:
     """Where each time or date text that is not a real one stands, in refused and accepted files alike."""
     times = transaction_records(transaction_files).where("NOT odd_quotes")
     times = times.where(is_uncastable(F.col("transaction_date"), parse_timestamp)).selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fraudmart import schemas
-from fraudmart.sources.files import read_binary_files, read_text_files
+from fraudmart.sources.files import LooseText, PackedText, TextFiles, read_binary_files
 from fraudmart.sources.filesystem import Folder
 
 TRANSACTION_FILE_NAMES = "transactions_*.txt"
@@ -55,10 +55,10 @@ class Staging:
         return self._read("fraud_reviews", schemas.REVIEWS)
 
     @property
-    def transaction_files(self) -> DataFrame:
+    def transaction_files(self) -> TextFiles:
         if self._holds("transaction_files"):
-            return self._read("transaction_files", schemas.TEXT_FILES)
-        return read_text_files(self.spark, self.folder, TRANSACTION_FILE_NAMES)
+            return PackedText(self._read("transaction_files", schemas.TEXT_FILES))
+        return LooseText.read(self.spark, self.folder, TRANSACTION_FILE_NAMES)
 
     @property
     def workbook_files(self) -> DataFrame:

@@ -38,13 +38,14 @@ class ExpiredAccountAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, holders: DataFrame):
         super().__init__(spark, root)
-        expiring = holders.where("account_valid_to IS NOT NULL").select("card_num", "account", "account_valid_to", "phone")
-        self._holders = materialize(expiring, "holders")
+        expiring = holders.where("account_valid_to IS NOT NULL")
+        self._holders = materialize(expiring.select("card_num", "account", "account_valid_to", "phone"), "holders")
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         hits = corrected.invalid_account(transactions, self._holders)
         alerts = hits.withColumnsRenamed({"transaction_date": "event_ts", "account_valid_to": "valid_to"})
-        return self._checkpointed(alerts.select(*self.SCHEMA.names)).format("parquet").option("path", f"{self.root}/alerts")
+        sink = self._checkpointed(alerts.select(*self.SCHEMA.names))
+        return sink.format("parquet").option("path", f"{self.root}/alerts")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/alerts")
@@ -79,8 +80,10 @@ class BlacklistAlerts(StreamJob):
         new_events, new_entries = self.events.read_last_write(), self.entries.read_last_write()
         starts = days_in(new_events, new_entries.selectExpr("date_bl AS event_dt"), column="event_dt")
         days = [day for day in self.events.days() if starts and day >= starts[0]]
-        hits = self._covered(new_events, self.entries.read()).unionByName(self._covered(self.events.read(days), new_entries))
-        unseen = lookup(hits.distinct(), self.alerts.read(days), ALERT.names, "left_anti", nulls_match=True)
+        on_arrival = self._covered(new_events, self.entries.read())
+        in_hindsight = self._covered(self.events.read(days), new_entries)
+        hits = on_arrival.unionByName(in_hindsight).distinct()
+        unseen = lookup(hits, self.alerts.read(days), ALERT.names, "left_anti", nulls_match=True)
         append_once(self.alerts, unseen, batch_id)
 
     def _covered(self, events: DataFrame, entries: DataFrame) -> DataFrame:
@@ -92,7 +95,8 @@ class SequenceAlerts(StreamJob):
     """Alerts of a rule that looks at most ``horizon`` back along a card's transactions.
 
     Time is cut into periods of that length. A new row can change the alerts of its card in its own
-    period and the next, so only those are judged again, and their stored alerts replaced.
+    period and the next. So on *settled* days, those up to the latest batch seen before, only these
+    periods are judged again. Later days hold next to no old rows, and are judged whole.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, horizon: timedelta):
@@ -117,27 +121,32 @@ class SequenceAlerts(StreamJob):
         append_once(self.events, batch, batch_id, check=self._revise)
 
     def _revise(self, new: DataFrame) -> None:
-        horizon = self.horizon
         latest_batches = dict(new.groupBy("event_dt").agg(F.max("batch_date")).collect())
-        days = around(latest_batches, after=horizon)
-
-        # Days after the latest batch so far hold next to no old rows, and are judged again whole.
+        days = around(latest_batches, after=self.horizon)
         settled = date.fromisoformat(self.alerts.notes.get("latest_batch", date.min.isoformat()))
         is_settled = F.col("event_dt") <= day_literal(settled)
         late = new.where(is_settled)
-        old = self.events.read(around(days, before=horizon))
-        reaches_on = F.to_date(F.col("transaction_date") + interval(horizon)) > day_literal(settled)
-        near_late = in_periods(old.where(~reaches_on), periods_near(late, horizon, before=1, after=1), period_no(horizon))
-
-        with cached(near_late.unionByName(old.where(reaches_on))) as context:
-            hits = self.detect(new.unionByName(context)).withColumnRenamed("transaction_date", "event_ts")
-            both = labelled_union(
-                {"fresh": hits.select(*self.alerts.schema.names), "stored": self.alerts.read(days)}, "origin"
-            ).withColumn("period", period_no(horizon, "event_ts"))
-            marked = flag_members(both, periods_near(late, horizon, before=0, after=1), ["card_num", "period"], "redone")
-            current = marked.where((F.col("redone") | ~is_settled) == (F.col("origin") == "fresh"))
-            latest_batch = max([settled, *latest_batches.values()]).isoformat()
-            self.alerts.replace_partitions(current.where(is_one_of("event_dt", days)), days, latest_batch=latest_batch)
+
+        with cached(self._neighbours(late, days, settled)) as neighbours:
+            hits = self.detect(new.unionByName(neighbours)).withColumnRenamed("transaction_date", "event_ts")
+            versions = {"fresh": hits.select(*self.alerts.schema.names), "stored": self.alerts.read(days)}
+            alerts = flag_members(
+                labelled_union(versions, "origin").withColumn("period", period_no(self.horizon, "event_ts")),
+                periods_near(late, self.horizon, before=0, after=1),
+                ["card_num", "period"],
+                "near_late_row",
+            )
+            is_redone = F.col("near_late_row") | ~is_settled
+            current = alerts.where(is_one_of("event_dt", days) & (is_redone == (F.col("origin") == "fresh")))
+            latest_batch = max([settled, *latest_batches.values()])
+            self.alerts.replace_partitions(current, days, latest_batch=latest_batch.isoformat())
+
+    def _neighbours(self, late: DataFrame, days: list[date], settled: date) -> DataFrame:
+        """The stored rows needed to judge the periods of ``late`` rows and the days after ``settled``."""
+        stored = self.events.read(around(days, before=self.horizon))
+        reaches_on = F.to_date(F.col("transaction_date") + interval(self.horizon)) > day_literal(settled)
+        wanted = periods_near(late, self.horizon, before=1, after=1)
+        return stored.where(reaches_on).unionByName(in_periods(stored.where(~reaches_on), wanted, self.horizon))
 
 
 class CityChangeAlerts(SequenceAlerts):

@@ -14,6 +14,7 @@ from fraudmart.operators.merge import partitions_of
 from fraudmart.rules.timeline import with_event_day
 from fraudmart.schemas import BLACKLIST, COUNT, DATE, OPERATION, SNAPSHOTS, TEXT, TRANSACTIONS, declare
 from fraudmart.sources import office_files
+from fraudmart.sources.files import PackedText
 from fraudmart.sources.tables import Table
 from fraudmart.streaming.job import StreamJob, append_once
 from fraudmart.warehouse.catalog import Warehouse
@@ -42,7 +43,8 @@ class DistinctTransactions(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.table.read([] if self.table.is_empty() else partitions_of(self.table, batch))
-        append_once(self.table, lookup(batch.distinct(), stored, OPERATION.names, "left_anti", nulls_match=True), batch_id)
+        unseen = lookup(batch.distinct(), stored, OPERATION.names, "left_anti", nulls_match=True)
+        append_once(self.table, unseen, batch_id)
 
 
 class TransactionFileLoader(StreamJob):
@@ -65,7 +67,7 @@ class TransactionFileLoader(StreamJob):
     def _process(self, files: DataFrame, batch_id: int) -> None:
         log = self.warehouse.transaction_file_log
         cards = self.warehouse.cards.read() if self._cards is None else self._cards
-        records = office_files.transaction_records(files)
+        records = office_files.transaction_records(PackedText(files))
         append_once(log, office_files.judge_transaction_files(records, cards), batch_id)
         accepted = office_files.accepted_transactions(records, log.read_last_write())
         append_once(self.warehouse.transactions, as_stored_transactions(accepted), batch_id)

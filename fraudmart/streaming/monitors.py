@@ -52,7 +52,9 @@ class UpsertedAggregate(StreamJob):
 class TerminalRejectRates(UpsertedAggregate):
     """Rows and rejections per terminal and clock hour."""
 
-    SCHEMA = declare(terminal=TEXT, window_start=TIME, n_rows=COUNT, rejects=COUNT, reject_rate=DoubleType(), event_dt=DATE)
+    SCHEMA = declare(
+        terminal=TEXT, window_start=TIME, n_rows=COUNT, rejects=COUNT, reject_rate=DoubleType(), event_dt=DATE
+    )
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root, Table(spark, f"{root}/hours", self.SCHEMA, ["event_dt"]), ["terminal", "window_start"])
@@ -84,7 +86,9 @@ class CardStatus(UpsertedAggregate):
     def aggregate(self, transactions: DataFrame) -> DataFrame:
         cards = card_events(transactions).groupBy("card_num")
         cards = cards.agg(
-            F.max(F.struct(*ORDER)).alias("last"), F.count("*").alias("n_rows"), F.count_if(is_rejected()).alias("rejects")
+            F.max(F.struct(*ORDER)).alias("last"),
+            F.count("*").alias("n_rows"),
+            F.count_if(is_rejected()).alias("rejects"),
         )
         return cards.selectExpr(
             "card_num",

@@ -15,8 +15,9 @@ from fraudmart.modes import Mode
 from fraudmart.operators.frames import around, days_in
 from fraudmart.rules import corrected, parity
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
-from fraudmart.rules.timeline import in_periods, period_no, periods_near
+from fraudmart.rules.timeline import in_periods, periods_near
 from fraudmart.session import cached, concurrently
+from fraudmart.sources.files import TextFiles
 from fraudmart.sources.office_files import named_days
 from fraudmart.sources.staging import Staging
 from fraudmart.warehouse import file_loads, loads
@@ -55,7 +56,7 @@ class StagedFeeds:
 class OfficeFiles:
     """The three daily feeds as text files and workbooks with the day in their names."""
 
-    transaction_files: DataFrame
+    transaction_files: TextFiles
     workbook_files: DataFrame
 
     @classmethod
@@ -64,7 +65,7 @@ class OfficeFiles:
 
     def days(self) -> list[date]:
         """The days that any file is named for."""
-        return named_days(self.transaction_files, self.workbook_files)
+        return named_days(self.transaction_files.paths(), self.workbook_files)
 
     def load(self, warehouse: Warehouse, days: Sequence[date]) -> None:
         """Store the acceptable files of ``days``, and log the others."""
@@ -129,7 +130,8 @@ class DailyCycle:
             warehouse.versioning.known_on(warehouse.history.read(), day),
         )
         if warehouse.mode is Mode.PARITY:
-            hits = parity.all_rules(warehouse.transactions.read().where(so_far), *lookups, self.cutoff or day, self.limits)
+            transactions = warehouse.transactions.read().where(so_far)
+            hits = parity.all_rules(transactions, *lookups, self.cutoff or day, self.limits)
             warehouse.report.replace_partitions(parity.as_report(hits, day), [day])
             return
         batch = warehouse.transactions.read([day])
@@ -149,7 +151,7 @@ class DailyCycle:
         reaching_back = batch.where(F.col("transaction_date") < instant(datetime.combine(day, time()) + horizon))
         wanted = periods_near(reaching_back, horizon, before=1, after=0)
         is_past = F.col("event_dt") < day_literal(day)
-        return earlier.where(~is_past).unionByName(in_periods(earlier.where(is_past), wanted, period_no(horizon)))
+        return earlier.where(~is_past).unionByName(in_periods(earlier.where(is_past), wanted, horizon))
 
 
 def initialise(

@@ -9,22 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from fraudmart.functions.paths import file_day
 from fraudmart.functions.times import is_one_of
 from fraudmart.session import cached
 from fraudmart.sources import office_files
+from fraudmart.sources.files import TextFiles
 from fraudmart.warehouse.catalog import Warehouse
 from fraudmart.warehouse.loads import as_stored_transactions, load_blacklist, load_snapshots
 
 
 def load_transaction_files(
-    warehouse: Warehouse, files: DataFrame, days: Sequence[date], cards: DataFrame | None = None
+    warehouse: Warehouse, files: TextFiles, days: Sequence[date], cards: DataFrame | None = None
 ) -> None:
     """Store the transactions of the acceptable files. ``cards`` defaults to the warehouse's own."""
-    records = office_files.transaction_records(_dated(files, days))
+    records = office_files.transaction_records(files.where(_is_due(days)))
     verdicts = office_files.judge_transaction_files(records, warehouse.cards.read() if cards is None else cards)
     warehouse.transaction_file_log.replace_partitions(verdicts, days)
     accepted = office_files.accepted_transactions(records, warehouse.transaction_file_log.read(days))
@@ -33,7 +33,7 @@ def load_transaction_files(
 
 def load_blacklist_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequence[date]) -> None:
     """Store the entries of the acceptable blacklist workbooks."""
-    with cached(office_files.blacklist_records(_dated(files, days))) as records:
+    with cached(office_files.blacklist_records(files.where(_is_due(days)))) as records:
         warehouse.blacklist_file_log.replace_partitions(office_files.judge_blacklist_workbooks(records), days)
         accepted = office_files.accepted_blacklist(records, warehouse.blacklist_file_log.read(days))
         load_blacklist(warehouse, accepted, days)
@@ -43,11 +43,11 @@ def load_terminal_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequen
     """Merge the acceptable terminal workbooks into their offices' histories; a refused one deletes nothing."""
     if not warehouse.by_office:
         raise ValueError("each terminal workbook lists one office only: create the warehouse with by_office=True")
-    with cached(office_files.terminal_records(_dated(files, days))) as records:
+    with cached(office_files.terminal_records(files.where(_is_due(days)))) as records:
         warehouse.terminal_file_log.replace_partitions(office_files.judge_terminal_workbooks(records), days)
         accepted = office_files.accepted_snapshots(records, warehouse.terminal_file_log.read(days))
         load_snapshots(warehouse, accepted, days)
 
 
-def _dated(files: DataFrame, days: Sequence[date]) -> DataFrame:
-    return files.withColumn("day", file_day()).where(is_one_of("day", days) | F.isnull("day")).drop("day")
+def _is_due(days: Sequence[date]) -> Column:
+    return is_one_of(file_day(), days) | file_day().isNull()

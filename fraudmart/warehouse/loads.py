@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,27 +21,37 @@ from fraudmart.operators.constraints import is_too_long, orphans
 from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.rules.holders import cardholders
 from fraudmart.schemas import text_columns
-from fraudmart.session import materialize
+from fraudmart.session import cached, concurrently, materialize
 from fraudmart.sources.tables import LOADED
 from fraudmart.warehouse.catalog import Warehouse
 
 
 def load_dimensions(warehouse: Warehouse, clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> None:
-    """Replace the three dimensions, parents first, so that stored keys are unique and have no orphans."""
-    warehouse.clients.replace(screen_dimension(clients.select(*schemas.CLIENTS.names), "client_id"))
-    owners = warehouse.clients.read().selectExpr("client_id AS client")
-    warehouse.accounts.replace(screen_dimension(accounts.select(*schemas.ACCOUNTS.names), "account", owners))
-    issuers = warehouse.accounts.read().select("account")
-    warehouse.cards.replace(screen_dimension(cards.select(*schemas.CARDS.names), "card_num", issuers))
-    warehouse.cardholders.replace(
-        cardholders(warehouse.clients.read(), warehouse.accounts.read(), warehouse.cards.read())
-    )
-
-
-def screen_dimension(rows: DataFrame, key: str, parents: DataFrame | None = None) -> DataFrame:
+    """Replace the three dimensions and the cardholder lookup. Stored keys are unique and have no orphans."""
+    is_loaded = F.col("status") == LOADED
+    clients, accounts = clients.select(*schemas.CLIENTS.names), accounts.select(*schemas.ACCOUNTS.names)
+    cards = cards.select(*schemas.CARDS.names)
+    with (
+        cached(screen_dimension(clients, "client_id")) as clients,
+        cached(screen_dimension(accounts, "account", clients.where(is_loaded), ("client", "client_id"))) as accounts,
+        cached(screen_dimension(cards, "card_num", accounts.where(is_loaded), ("account", "account"))) as cards,
+    ):
+        holders = cardholders(clients.where(is_loaded), accounts.where(is_loaded), cards.where(is_loaded))
+        concurrently(
+            warehouse.spark,
+            partial(warehouse.clients.replace, clients),
+            partial(warehouse.accounts.replace, accounts),
+            partial(warehouse.cards.replace, cards),
+            partial(warehouse.cardholders.replace, holders),
+        )
+
+
+def screen_dimension(
+    rows: DataFrame, key: str, parents: DataFrame | None = None, link: tuple[str, str] | None = None
+) -> DataFrame:
     """The distinct rows, each with its number of ``source_rows`` and a ``status``.
 
-    ``parents`` has one column, named like the one of ``rows`` whose non-null values it must hold.
+    ``link`` names a column of ``rows`` and the column of ``parents`` that must hold its non-null values.
     """
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("source_rows"))
     contested = variants.groupBy(key).agg(F.count("source_rows").alias("_variants")).where("_variants > 1")
@@ -51,9 +62,8 @@ def screen_dimension(rows: DataFrame, key: str, parents: DataFrame | None = None
         "too long": is_too_long(text_columns(rows.schema)),
     }
     if parents is not None:
-        (link,) = parents.columns
-        screened = flag_members(screened, parents, link, "_has_parent")
-        faults["no parent"] = F.isnotnull(link) & ~F.col("_has_parent")
+        screened = flag_members(screened, parents, dict([link]), "_has_parent")
+        faults["no parent"] = F.isnotnull(link[0]) & ~F.col("_has_parent")
     return screened.select(*variants.columns, first_label(faults, LOADED).alias("status"))
 
 

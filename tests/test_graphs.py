@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from fraudmart.operators.graphs import connected_components, personalised_rank
-from fraudmart.operators.similarity import near_texts
+from fraudmart.operators.similarity import SEGMENTS_BY_BLOCK_SIZE, near_texts
 from fraudmart.schemas import COUNT, TEXT, declare
 from tests.support import bag, frame
 
@@ -58,7 +58,9 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_near_texts_finds_every_pair_once(spark):
+@pytest.mark.parametrize("segments", SEGMENTS_BY_BLOCK_SIZE.values())
+def test_near_texts_finds_every_pair_once(spark, monkeypatch, segments):
+    monkeypatch.setattr("fraudmart.operators.similarity.SEGMENTS_BY_BLOCK_SIZE", {2: segments})
     rng, letters = random.Random(3), "abя\N{GRINNING FACE}"
 
     def edited(text: str) -> str:

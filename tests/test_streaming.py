@@ -31,7 +31,7 @@ JOBS = {
     "stream_card_status": lambda b, root: (monitors.CardStatus(b.spark, root), b.transactions),
     "stream_transaction_files": lambda b, root: (
         ingest.TransactionFileLoader(Warehouse.create(b.spark, root), b.cards),
-        b.transaction_files,
+        b.transaction_files.files,
     ),
 }
 

@@ -11,6 +11,7 @@ from datetime import date
 from fraudmart.plans import files
 from fraudmart.schemas import CARDS, OPERATION, TEXT_FILES
 from fraudmart.sources.delimited import text_records
+from fraudmart.sources.files import LooseText, PackedText, read_binary_files
 from fraudmart.sources.layouts import import_delimited
 from fraudmart.sources.tables import Table
 from fraudmart.warehouse.catalog import Warehouse
@@ -19,6 +20,27 @@ from tests.odd_bank import FILES
 from tests.support import HEADER, bag, frame, march
 
 
+def packed(spark, contents) -> PackedText:
+    return PackedText(frame(spark, TEXT_FILES, contents))
+
+
+def test_loose_files_cut_into_many_splits_read_like_packed_ones(spark, tmp_path):
+    contents = {**FILES, "a+b 100%/transactions_1.txt": "\n" * 99 + "".join(f"{no};я\r\n" for no in range(200))}
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_bytes(content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+
+    def records(delivered):
+        return bag(text_records(delivered).selectExpr("to_json(struct(*))"))
+
+    assert records(LooseText.read(session, str(tmp_path), "*.txt")) == records(packed(spark, list(contents.items())))
+    whole = read_binary_files(spark, str(tmp_path), "*.txt")
+    assert dict(whole.collect()) == {path: content.encode() for path, content in contents.items()}
+
+
 def test_each_file_gets_the_verdict_it_is_named_for(spark, odd_dir):
     verdicts = files.audit_transaction_files(spark, odd_dir)
     assert bag(verdicts, "file_path", "status") == Counter((path, path.split("/")[0]) for path in FILES)
@@ -42,7 +64,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
     rows.append([';"' * 50_000, "x" * 100_000, "", ""])
     text = io.StringIO()
     csv.writer(text, delimiter=";").writerows([list("abcd"), *rows])
-    records = text_records(frame(spark, TEXT_FILES, [("f", text.getvalue())])).where("record_no > 0")
+    records = text_records(packed(spark, [("f", text.getvalue())])).where("record_no > 0")
     found = [record.fields for record in records.orderBy("record_no").collect()]
     assert found == [[value or None for value in row] for row in rows]
 
@@ -63,18 +85,18 @@ def test_invalid_times_are_located(spark, odd_dir):
 def test_loading_a_day_again_replaces_it_even_with_nothing(spark, tmp_path):
     warehouse, cards = Warehouse.create(spark, str(tmp_path)), frame(spark, CARDS, [("K1",)])
     good = [("transactions_01032021.txt", f"{HEADER}\n1;;;K1"), ("transactions_02032021.txt", f"{HEADER}\n2")]
-    load_transaction_files(warehouse, frame(spark, TEXT_FILES, good), [march(1), march(2)], cards)
+    load_transaction_files(warehouse, packed(spark, good), [march(1), march(2)], cards)
     bad = [("transactions_01032021.txt", f"{HEADER}\n1;;;K1\n3;;;K2")]
-    load_transaction_files(warehouse, frame(spark, TEXT_FILES, bad), [march(1)], cards)
+    load_transaction_files(warehouse, packed(spark, bad), [march(1)], cards)
     assert bag(warehouse.transactions.read(), "transaction_id") == {("2",): 1}
     log = bag(warehouse.transaction_file_log.read(), "batch_date", "status", "data_lines")
     assert log == {(march(1), "unknown card", 2): 1, (march(2), "accepted", 1): 1}
 
 
 def test_each_layout_becomes_a_typed_table_that_replaces_the_last(spark, tmp_path):
-    import_delimited(frame(spark, TEXT_FILES, [("old", "n;N;a.b;`c`\nx;x;x;x")]), str(tmp_path))
+    import_delimited(packed(spark, [("old", "n;N;a.b;`c`\nx;x;x;x")]), str(tmp_path))
     delivered = [("1", "n;N;a.b;`c`\n007;1.5;1,5\n1;2;3;4;5"), ("2", "`c`;a.b;N;n\n;2;-2;-3"), ("3", "other\n1")]
-    columns = import_delimited(frame(spark, TEXT_FILES, delivered), str(tmp_path))
+    columns = import_delimited(packed(spark, delivered), str(tmp_path))
     name = columns.where("column_name = 'n'").first().table_name
     table = Table.open(spark, f"{tmp_path}/{name}").read()
     assert table.dtypes == [("N", "double"), ("`c`", "string"), ("a.b", "string"), ("n_", "bigint")]
