@@ -9,17 +9,11 @@ from fraudmart.functions.logic import first_label
 from fraudmart.functions.money import amount_value, money_total
 from fraudmart.functions.operations import is_rejected, is_successful
 from fraudmart.functions.times import seconds_between
+from fraudmart.operators.frames import count_by_side
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.medians import lower_median
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
-from fraudmart.rules.terminals import (
-    ATTRIBUTES,
-    BY_TERMINAL,
-    terminal_versioning,
-    with_city,
-    with_every_city,
-    with_terminal,
-)
+from fraudmart.rules.terminals import ATTRIBUTES, BY_TERMINAL, terminal_versioning, with_city, with_every_city
 from fraudmart.rules.timeline import CITY_LAGS, card_events, changes_city, timeline
 from fraudmart.session import materialize
 
@@ -59,23 +53,23 @@ def drift(view: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def travelling_cards(transactions: DataFrame, history: DataFrame, parity_history: DataFrame) -> DataFrame:
     """Cards used in more than one city by either terminal history, with both counts."""
-    located = with_city(transactions.where("card_num IS NOT NULL"), history).withColumnRenamed("city", "true_city")
-    return (
-        with_every_city(located, parity_history)
-        .groupBy("card_num")
-        .agg(F.count_distinct("city").alias("n_cities_parity"), F.count_distinct("true_city").alias("n_cities"))
-        .where("n_cities_parity > 1 OR n_cities > 1")
-    )
+    carded = transactions.where("card_num IS NOT NULL")
+    places = {"n_cities_parity": with_every_city(carded, parity_history), "n_cities": with_city(carded, history)}
+    cities = {name: rows.select("card_num", "city").dropna().distinct() for name, rows in places.items()}
+    return count_by_side(cities, ["card_num"]).where("n_cities_parity > 1 OR n_cities > 1")
 
 
 def unlisted_use(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Transactions at terminals that were not in the register at the time, by terminal and ``reason``."""
     placed = transactions.where("terminal IS NOT NULL AND transaction_date IS NOT NULL")
-    unlisted = with_terminal(placed, history).where("terminal_state != 'live'")
-    first_listings = history.groupBy("terminal_id").agg(F.min("start_dttm").alias("listed_at"))
-    reasons = {"never listed": F.isnull("listed_at"), "not yet listed": F.expr("transaction_date < listed_at")}
+    # A terminal's first and last version stand in for the time before and after its history.
+    by_start = Window.partitionBy("terminal_id").orderBy("start_dttm")
+    reach = {"since": F.lag("end_dttm").over(by_start), "until": F.lead("start_dttm").over(by_start)}
+    is_nearest = F.expr("(transaction_date < since OR transaction_date >= until) IS NOT TRUE")
+    reasons = {"never listed": F.isnull("start_dttm"), "not yet listed": F.expr("transaction_date < start_dttm")}
     return (
-        lookup(unlisted, first_listings, BY_TERMINAL)
+        lookup(placed, history.withColumns(reach), BY_TERMINAL, where=is_nearest)
+        .where("(deleted_flg = 0 AND start_dttm <= transaction_date AND transaction_date < end_dttm) IS NOT TRUE")
         .groupBy("terminal", first_label(reasons, "deleted").alias("reason"))
         .agg(
             F.count("*").alias("n_rows"),

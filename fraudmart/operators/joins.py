@@ -20,7 +20,7 @@ def lookup(
     where: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` so that adaptive execution can always split a hot key.
+    """Join ``rows`` to ``table`` so that adaptive execution can split a hot key.
 
     ``on`` names the shared key columns, or maps those of ``rows`` to those of ``table``; the
     table's key columns are dropped. ``where`` adds to the join condition.
@@ -28,7 +28,8 @@ def lookup(
     Spark splits a skewed join only when both sides come straight from a shuffle and no later step
     reuses the join's partitioning. A table just aggregated by its key, or a grouping by that key
     afterwards, silently switches the split off. Comparing null-safely gives the join hash keys of
-    its own, so neither can happen. Spark still broadcasts a table that it finds small enough.
+    its own, which only a second lookup on the same key would share: merge such tables first. Spark
+    still broadcasts a table that it finds small enough.
     """
     pairs = _key_pairs(on)
     if not nulls_match:

@@ -20,39 +20,36 @@ _ENCLOSED = '"(?:[^"]++|"")*+"'
 def text_records(files: TextFiles) -> DataFrame:
     """The records of text files; the first non-empty line of each is its header.
 
-    ``record_no`` counts the non-empty lines after the header. Empty fields are null and all other
-    text is verbatim. ``odd_quotes`` marks a line, the header too, whose quotes don't pair up, and
-    ``odd_header`` every record under such a header.
+    ``record_no`` counts the non-empty lines after the header. Fields lose their enclosing quotes
+    and are otherwise verbatim. ``odd_quotes`` marks a line, the header too, whose quotes don't pair
+    up, and ``odd_header`` every record under such a header.
     """
-    first, line = F.col("first_line"), F.col("line")
-    per_file = {"header": F.coalesce(split_fields(first), F.array()), "odd_header": _has_odd_quotes(first)}
-    return files.lines(per_file).select(
+    lines = files.lines({"_head": _parsed("first_line")}).withColumn("_line", _parsed("line"))
+    return lines.selectExpr(
         "file_path",
-        *per_file,
-        F.col("line_no").cast("long").alias("record_no"),
-        F.when(F.col("line_no") > 0, split_fields(line)).alias("fields"),
-        _has_odd_quotes(line).alias("odd_quotes"),
+        "coalesce(_head.fields, array()) AS header",
+        "_head.odd_quotes AS odd_header",
+        "bigint(line_no) AS record_no",
+        "if(line_no > 0, _line.fields, NULL) AS fields",
+        "_line.odd_quotes",
     )
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line. Double quotes may enclose a field, and are doubled inside it."""
-    careful = F.regexp_extract_all(
-        F.concat(line, F.lit(SEPARATOR)), F.lit(f"({_ENCLOSED}|[^{SEPARATOR}]*+){SEPARATOR}"), 1
-    )
-    return F.transform(F.when(line.contains('"'), careful).otherwise(F.split(line, SEPARATOR)), _field_value)
-
-
 def is_bad_line() -> Column:
     """Whether a record has unpaired quotes or more fields than its header."""
     return F.expr("odd_quotes OR (array_size(fields) > array_size(header)) IS TRUE")
 
 
-def _has_odd_quotes(line: Column) -> Column:
-    return ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).eqNullSafe(1)
+def _parsed(column: str) -> Column:
+    """The ``fields`` of a line, and ``odd_quotes``. Double quotes may enclose a field, and are doubled inside it."""
+    line = F.col(column)
+    raw = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(f"({_ENCLOSED}|[^{SEPARATOR}]*+){SEPARATOR}"), 1)
+    fields = F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, SEPARATOR))
+    odd_quotes = F.expr(f"""(octet_length({column}) - octet_length(replace({column}, '"'))) % 2 <=> 1""")
+    # Spark copies a projected expression into every filter that uses it, but not a generated one.
+    return F.explode(F.array(F.struct(fields.alias("fields"), odd_quotes.alias("odd_quotes"))))
 
 
-def _field_value(raw: Column) -> Column:
+def _unquoted(raw: Column) -> Column:
     inside = F.replace(F.substr(raw, F.lit(2), F.char_length(raw) - 2), F.lit('""'), F.lit('"'))
-    is_enclosed = raw.startswith('"') & raw.rlike(rf"\A{_ENCLOSED}\z")
-    return F.when(raw.isin("", '""'), None).when(is_enclosed, inside).otherwise(raw)
+    return F.when(raw.startswith('"') & raw.rlike(rf"\A{_ENCLOSED}\z"), inside).otherwise(raw)

@@ -71,13 +71,13 @@ def describe_columns(aligned: DataFrame) -> DataFrame:
 
 def _aligned(records: DataFrame) -> DataFrame:
     """The usable records, with header and fields reordered by header name."""
-    has_names = F.expr("array_size(header) > 0 AND header = array_distinct(array_compact(header))")
+    has_names = F.expr("array_size(header) > 0 AND header = array_distinct(array_remove(header, ''))")
     usable = records.where(has_names & ~F.col("odd_header") & ~is_bad_line())
     return usable.withColumn("names", F.sort_array("header")).selectExpr(
         "concat('layout_', md5(to_json(names))) AS table_name",
         "names AS header",
         "record_no",
-        "transform(names, name -> get(fields, int(array_position(header, name)) - 1)) AS fields",
+        "transform(names, name -> nullif(get(fields, int(array_position(header, name)) - 1), '')) AS fields",
     )
 
 

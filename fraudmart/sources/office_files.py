@@ -15,7 +15,7 @@ from fraudmart.operators.joins import flag_members
 from fraudmart.schemas import OPERATION, TERMINAL
 from fraudmart.sources.delimited import is_bad_line, text_records
 from fraudmart.sources.files import TextFiles
-from fraudmart.sources.records import field, is_data, judge_files, lacks_headers, of_accepted_files
+from fraudmart.sources.records import field, is_data, judge_files, lacks_headers, of_accepted_files, place_of
 from fraudmart.sources.workbooks import sheet_records
 
 # File name stems of the two workbook feeds, and the headers of a blacklist workbook.
@@ -64,8 +64,11 @@ def accepted_transactions(records: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def blacklist_records(files: DataFrame) -> DataFrame:
     """Records of the blacklist workbooks among ``files``, with ``date_bl`` and ``passport_num``."""
-    records = sheet_records(files.where(is_daily_workbook(BLACKLIST_FEED))).withColumns(
-        {"date_text": field("date"), "date_is_serial": field("date", of="numeric"), "passport_num": field("passport")}
+    records = sheet_records(files.where(is_daily_workbook(BLACKLIST_FEED))).select(
+        "*",
+        field("date").alias("date_text"),
+        F.get("numeric", place_of("date")).alias("date_is_serial"),
+        field("passport").alias("passport_num"),
     )
     text = F.col("date_text")
     return records.withColumn("date_bl", F.when(F.col("date_is_serial"), serial_date(text)).otherwise(parse_date(text)))

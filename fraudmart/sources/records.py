@@ -26,9 +26,14 @@ def is_data() -> Column:
     return F.expr("record_no > 0")
 
 
-def field(name: str, of: str = "fields") -> Column:
-    """The entry under the first header called ``name``; null if there is none or the record is short."""
-    return F.get(of, F.array_position("header", name).cast("int") - 1)
+def field(name: str) -> Column:
+    """The text under the first header called ``name``; null if it is empty or missing."""
+    return F.nullif(F.get("fields", place_of(name)), F.lit(""))
+
+
+def place_of(name: str) -> Column:
+    """The index of the first header called ``name``, or -1."""
+    return F.array_position("header", name).cast("int") - 1
 
 
 def lacks_headers(names: Sequence[str]) -> Column:

@@ -23,11 +23,12 @@ from tests.support import bag, read_table, run_sql, write_bank
 def large_dir(spark, tmp_path_factory):
     """200,000 rejections with a long tail of cards, and amounts that a double could not tell apart."""
     folder = write_bank(tmp_path_factory.mktemp("large"), skip=["card_transactions"])
+    long_tail = "string(bigint(exp(pmod(hash(id, 2), 1000000) / 4e4)))"
     rows = spark.range(200_000).selectExpr(
         "string(id) AS transaction_id",
         "TIMESTAMP_NTZ '2021-03-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS transaction_date",
         "concat('99999999999', 10000 + pmod(hash(id), 90000), ',', pmod(hash(id, 1), 100)) AS amount",
-        "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE string(bigint(exp(pmod(hash(id, 2), 1000000) / 4e4))) END AS card_num",
+        f"CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE {long_tail} END AS card_num",
         "if(id % 50 = 0, NULL, 'PAYMENT') AS oper_type",
         "'REJECT' AS oper_result",
         "string(bigint(1000 / (1 + pmod(hash(id, 3), 1000)))) AS terminal",
@@ -63,12 +64,13 @@ def test_sketches_ignore_repeats_and_how_batches_are_added(spark, large_dir, tmp
     for day in ("2021-03-04", "2021-03-03", "2021-03-04"):
         batch = transactions.where(F.col("batch_date") == day)
         sketches.add(batch.union(batch).repartition(3))
-    assert bag(sketches.estimates().drop("n_rows")) == bag(activity.approx_terminal_cards(spark, large_dir).drop("n_rows"))
+    at_once = activity.approx_terminal_cards(spark, large_dir)
+    assert bag(sketches.estimates().drop("n_rows")) == bag(at_once.drop("n_rows"))
 
 
 def test_amount_quantiles(spark, folder):
-    amounts = {}
-    for day, kind, amount in Inputs(spark, folder).transactions.select("batch_date", "oper_type", amount_value()).collect():
+    amounts, transactions = {}, Inputs(spark, folder).transactions
+    for day, kind, amount in transactions.select("batch_date", "oper_type", amount_value()).collect():
         if amount is not None:
             amounts.setdefault((day, kind), []).append(amount)
     found = activity.approx_amount_quantiles(spark, folder).collect()
@@ -76,15 +78,16 @@ def test_amount_quantiles(spark, folder):
     for row in found:
         group = sorted(amounts[row.batch_date, row.oper_type])
         assert row.n_amounts == len(group) and row.p50 <= row.p90 <= row.p99
+        slack = 0.001 * len(group) + 1
         for name, rank in estimates.QUANTILES.items():
-            first, last, slack = bisect_left(group, row[name]) + 1, bisect_right(group, row[name]), 0.001 * len(group) + 1
+            first, last = bisect_left(group, row[name]) + 1, bisect_right(group, row[name])
             assert first <= last and first - slack <= rank * len(group) <= last + slack
 
 
 def test_heavy_hitters(spark, folder):
     rejections = [row for row in read_table(folder, "card_transactions") if row["oper_result"] == "REJECT"]
-    kinds = {"card": "card_num", "terminal": "terminal"}
-    exact = Counter((kind, row[column]) for row in rejections for kind, column in kinds.items() if row[column] is not None)
+    keys = (key for row in rejections for key in (("card", row["card_num"]), ("terminal", row["terminal"])))
+    exact = Counter(key for key in keys if None not in key)
     found = {(kind, key): estimate for kind, key, estimate in activity.approx_heavy_hitters(spark, folder).collect()}
     assert found.keys() >= {key for key, count in exact.items() if count * 1000 >= len(rejections)}
     for key, estimate in found.items():
@@ -101,8 +104,8 @@ def test_bloom_filter_keeps_all_members_and_few_others(spark, tmp_path):
 
 
 def test_blacklist_screen(spark, odd_dir):
-    listed = "SELECT DISTINCT client_id, passport_num FROM bank_clients SEMI JOIN passport_blacklist USING (passport_num)"
-    _, expected = run_sql(odd_dir, f"{listed} WHERE client_id IS NOT NULL")
+    listed = "bank_clients SEMI JOIN passport_blacklist USING (passport_num) WHERE client_id IS NOT NULL"
+    _, expected = run_sql(odd_dir, f"SELECT DISTINCT client_id, passport_num FROM {listed}")
     found = bag(customers.approx_blacklist_screen(spark, odd_dir))
     assert expected and found >= Counter(expected) and found.total() <= len(expected) + 1
 
@@ -113,7 +116,8 @@ def test_review_sample_draws_the_right_number_of_flagged_ids(spark, odd_dir):
     sizes = Counter(hit[:2] for hit in flagged)
     drawn = bag(investigations.review_sample(spark, odd_dir))
     assert {row[:3] for row in drawn} <= flagged and set(drawn.values()) == {1}
-    assert Counter((*row[:2], row[3]) for row in drawn) == {(*group, size): min(size, 20) for group, size in sizes.items()}
+    expected = {(*group, size): min(size, 20) for group, size in sizes.items()}
+    assert Counter((*row[:2], row[3]) for row in drawn) == expected
 
 
 def test_review_sample_depends_on_the_seed_alone_and_ignores_repeats(spark):

@@ -125,4 +125,5 @@ def test_any_dimension_can_be_versioned(spark):
     schema = declare(bank=TEXT, branch=TEXT, manager=TEXT, batch_date=DATE)
     rows = [("a", "1", "x", march(1)), ("b", "1", "x", march(1)), ("a", "1", "y", march(2)), ("b", None, "x", march(2))]
     history = Versioning(keys=["bank", "branch"], tracked=["manager"]).build(frame(spark, schema, rows))
-    assert set(bag(history, "bank", "manager", "deleted_flg")) == {("a", "x", 0), ("a", "y", 0), ("b", "x", 0), ("b", "x", 1)}
+    versions = set(bag(history, "bank", "manager", "deleted_flg"))
+    assert versions == {("a", "x", 0), ("a", "y", 0), ("b", "x", 0), ("b", "x", 1)}

@@ -15,7 +15,8 @@ def test_null_keys_match_only_on_request(spark):
     on = {"key": "name"}
     assert set(bag(lookup(rows, table, on))) == {("a", None), ("", "empty"), (None, None)}
     assert set(bag(lookup(rows, table, on, nulls_match=True))) == {("a", None), ("", "empty"), (None, "null")}
-    assert bag(flag_members(rows, table.union(table), on, "found")) == {("a", False): 1, ("", True): 1, (None, False): 1}
+    flagged = flag_members(rows, table.union(table), on, "found")
+    assert bag(flagged) == {("a", False): 1, ("", True): 1, (None, False): 1}
 
 
 def test_a_hot_key_is_split_where_a_plain_join_keeps_it_whole(spark):
@@ -28,7 +29,8 @@ def test_a_hot_key_is_split_where_a_plain_join_keeps_it_whole(spark):
     }
     for key, value in settings.items():
         session.conf.set(f"spark.sql.{key}", value)
-    rows = session.range(40_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 999) AS key", "md5(string(id)) AS load")
+    rows = session.range(40_000, numPartitions=8)
+    rows = rows.selectExpr("if(id % 2 = 0, 0, id % 999) AS key", "md5(string(id)) AS load")
     table = session.range(5000).groupBy(F.expr("id % 999 AS key")).count()
 
     def is_split(joined) -> bool:

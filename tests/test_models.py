@@ -24,8 +24,8 @@ def verdicts(folder: str) -> dict[str, bool]:
 
 
 def new_ids(folder: str) -> set[str]:
-    latest = "(SELECT max(batch_date) FROM card_transactions)"
-    _, rows = run_sql(folder, f"SELECT transaction_id FROM card_transactions GROUP BY 1 HAVING min(batch_date) = {latest}")
+    is_new = "min(batch_date) = (SELECT max(batch_date) FROM card_transactions)"
+    _, rows = run_sql(folder, f"SELECT transaction_id FROM card_transactions GROUP BY 1 HAVING {is_new}")
     return {row[0] for row in rows} - {None}
 
 
@@ -80,7 +80,8 @@ def test_cards_lie_nearest_to_their_own_segment(spark, request, tmp_path, bank):
 
 @pytest.mark.parametrize("results", [["SUCCESS"] * 3, ["SUCCESS", "SUCCESS", "REJECT"]])
 def test_equal_cards_share_a_segment(spark, tmp_path, results):
-    rows = [("1", march(1, "10:00:00"), "1", f"K{no}", None, result, None, march(1)) for no, result in enumerate(results)]
+    moment = march(1, "10:00:00")
+    rows = [("1", moment, "1", f"K{no}", None, result, None, march(1)) for no, result in enumerate(results)]
     found = bag(learning.card_segments(spark, write_bank(tmp_path, card_transactions=rows)), "segment")
     assert sorted(found.values()) == sorted(Counter(results).values())
 
@@ -95,7 +96,8 @@ def test_anomaly_scores_equal_a_row_by_row_calculation(spark, odd_dir):
     def usual(event, trait, measure) -> float:
         """The mean of a measure over the card's other rows, blended with five average rows."""
         known = [other for other in events if other[trait] is not None]
-        own = [measure(other[trait]) for other in known if other["card_num"] == event["card_num"] and other is not event]
+        on_card = [other for other in known if other["card_num"] == event["card_num"]]
+        own = [measure(other[trait]) for other in on_card if other is not event]
         return (sum(own) + 5 * np.mean([measure(other[trait]) for other in known])) / (len(own) + 5)
 
     def score(event) -> float:

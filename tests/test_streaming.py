@@ -75,7 +75,8 @@ def test_a_day_waits_until_it_is_whole_and_the_day_before_is_done(spark, tmp_pat
     bank = Inputs(spark, worked_example.as_tables(tmp_path / "in"))
     job = ingest.DailyCycleStream(initialise(bank, f"{tmp_path}/warehouse"))
     is_held_back = F.expr("batch_date = '2021-03-02' AND terminal_id < 'T4'")
-    feeds = [bank.transactions, bank.snapshots.where(~is_held_back), bank.blacklist, ingest.seals_of(StagedFeeds.of(bank))]
+    seals = ingest.seals_of(StagedFeeds.of(bank))
+    feeds = [bank.transactions, bank.snapshots.where(~is_held_back), bank.blacklist, seals]
     for number, feed in enumerate(feeds):
         feed.write.parquet(f"{tmp_path}/landing{number}")
     streams = [read_landing(spark, f"{tmp_path}/landing{number}", feed.schema) for number, feed in enumerate(feeds)]

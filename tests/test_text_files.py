@@ -66,12 +66,12 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
     csv.writer(text, delimiter=";").writerows([list("abcd"), *rows])
     records = text_records(packed(spark, [("f", text.getvalue())])).where("record_no > 0")
     found = [record.fields for record in records.orderBy("record_no").collect()]
-    assert found == [[value or None for value in row] for row in rows]
+    assert found == rows
 
 
 def test_invalid_times_are_located(spark, odd_dir):
-    found = {(row.file_path.split("/")[1], row.record_no, row.raw_value) for row in files.check_castable(spark, odd_dir).collect()}
-    assert found == {
+    found = files.check_castable(spark, odd_dir).collect()
+    assert {(row.file_path.split("/")[1], row.record_no, row.raw_value) for row in found} == {
         ("surplus", 2, "yesterday"),
         ("id", 1, "never"),
         ("many", 1, "2021-02-30 10:00:00"),

@@ -108,8 +108,8 @@ def test_restatement_adds_and_withdraws_hits_and_leaves_other_days_alone(spark,
         operation(6, 5, "12:00:00", "K4", "SUCCESS", 5),
         operation(7, 4, "23:59:00", "K8", "SUCCESS", 8),
     ]
-    entries = [(march(5), "P4", march(9))]
-    folder = write_bank(tmp_path / "in", **worked_example.DIMENSIONS, card_transactions=transactions, passport_blacklist=entries)
+    feeds = {"card_transactions": transactions, "passport_blacklist": [(march(5), "P4", march(9))]}
+    folder = write_bank(tmp_path / "in", **worked_example.DIMENSIONS, **feeds)
     bank, restated = Inputs(spark, folder), RestatedReport(spark, f"{tmp_path}/out")
     inputs = with_event_day(bank.transactions), bank.holders, bank.blacklist, bank.history
 

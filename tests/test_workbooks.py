@@ -29,8 +29,9 @@ def test_cells_survive_a_round_trip(spark, tmp_path):
     rng = random.Random(2)
     values = [None, None, "", " a ", 'я<&>"', "007", "two\nlines", 7, -0.25]
     sheets = {str(no): [rng.choices(values, k=rng.randrange(6)) for _ in range(rng.randrange(9))] for no in range(40)}
+    kinds = {str: "text", int: "number", float: "number"}
     expected = Counter(
-        (path, row_no, place + 1, header and str(header) or None, "text" if value == str(value) else "number", str(value))
+        (path, row_no, place + 1, str(header) if header else None, kinds[type(value)], str(value))
         for path, rows in sheets.items()
         for row_no, row in enumerate(rows[1:], 2)
         for place, (value, header) in enumerate(zip(row, rows[0] + [None] * 6))
@@ -38,7 +39,8 @@ def test_cells_survive_a_round_trip(spark, tmp_path):
     )
     # Deliberately damaged files: cut off, empty, and with broken XML.
     broken = {"cut": workbook([["a"], ["b"]])[:200], "empty": b"", "xml": workbook_of_xml("<row><c>")}
-    bank = write_bank(tmp_path, workbook_files=[*((path, workbook(rows)) for path, rows in sheets.items()), *broken.items()])
+    sound = {path: workbook(rows) for path, rows in sheets.items()}
+    bank = write_bank(tmp_path, workbook_files=[*sound.items(), *broken.items()])
     assert bag(files.read_workbooks(spark, bank, str(tmp_path))) == expected
     unreadable = Table.open(spark, f"{tmp_path}/workbooks/unreadable").read()
     assert {row.file_path for row in unreadable.collect()} == set(broken)
@@ -67,7 +69,13 @@ def test_damage_anywhere_makes_a_workbook_unreadable_and_nothing_worse():
 
 def test_blacklist_workbooks_are_loaded_whole_or_not_at_all(spark, tmp_path):
     workbooks = {
-        "accepted": [("note", "passport", "date", "date"), ("x", 4500123456, 44256.75, "?"), (), (None, " P", "2021-02-28"), ("y",)],
+        "accepted": [
+            ("note", "passport", "date", "date"),
+            ("x", 1234567, 44256.75, "?"),
+            (),
+            (None, " P", "2021-03-03"),
+            ("y",),
+        ],
         "accepted/empty": [BLACKLIST_HEADER],
         "missing header": [("Date", "passport"), (44256, "P1")],
         "missing header/late": [(), BLACKLIST_HEADER, (44256, "P1")],
@@ -75,11 +83,13 @@ def test_blacklist_workbooks_are_loaded_whole_or_not_at_all(spark, tmp_path):
         "bad date/huge": [BLACKLIST_HEADER, (1e12, "P1")],
     }
     delivered = [(f"{folder}/passport_blacklist_02032021.xlsx", workbook(rows)) for folder, rows in workbooks.items()]
-    delivered += [("unreadable/passport_blacklist_02032021.xlsx", b"PK"), ("bad name/passport_blacklist_32032021.xlsx", b"")]
+    delivered.append(("unreadable/passport_blacklist_02032021.xlsx", b"PK"))
+    delivered.append(("bad name/passport_blacklist_32032021.xlsx", b""))
     bank = write_bank(tmp_path, workbook_files=[*delivered, ("old_passport_blacklist_02032021.xlsx", delivered[0][1])])
 
-    entries = bag(files.load_blacklist_workbooks(spark, bank, str(tmp_path)), "date_bl", "passport_num", "batch_date")
-    assert entries == {(march(1), "4500123456", march(2)): 1, (date(2021, 2, 28), " P", march(2)): 1, (None, None, march(2)): 1}
+    entries = files.load_blacklist_workbooks(spark, bank, str(tmp_path))
+    assert bag(entries, "date_bl", "passport_num") == {(march(1), "1234567"): 1, (march(3), " P"): 1, (None, None): 1}
+    assert bag(entries, "batch_date") == {(march(2),): 3}
     log = Warehouse(spark, f"{tmp_path}/office_warehouse").blacklist_file_log.read()
     assert bag(log, "file_path", "status") == Counter((path, path.split("/")[0]) for path, _ in delivered)
     assert bag(files.check_castable(spark, bank), "record_no", "raw_value") == {(2, "2021-02-30"): 1, (3, "44256"): 1}
@@ -155,7 +165,7 @@ def test_sample_blacklist_workbooks(spark, medium_dir, scraped_blacklist):
 
 
 def test_sample_terminal_workbooks(spark, medium_dir, scraped_terminals):
-    expected = Counter((office, *version) for office, rows in scraped_terminals.items() for version in modelled_history(rows))
+    expected = [(office, *found) for office, rows in scraped_terminals.items() for found in modelled_history(rows)]
     history = files.load_terminal_workbooks(spark, medium_dir)
     assert bag(history) == {(*version[:5], *map(str, version[5:7]), version[7]): 1 for version in expected}
     listed = Counter(row[:-1] for rows in scraped_terminals.values() for row in rows)
