@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -31,6 +32,8 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, bool: js
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("fraudmart").setLevel(logging.INFO)
     options.command(options)
 
 

@@ -13,6 +13,7 @@ range-partitioned on its whole order.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
@@ -33,6 +34,8 @@ _HOT_FACTOR = 3
 _QUANTILES = 500
 _SLICES_PER_TASK = 4
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -70,6 +73,7 @@ class Sequences:
 
         widths = {}
         if lanes:
+            _log.info("slicing hot values of %s: %d of %d rows", key, sum(map(sizes.get, lanes)), sum(sizes.values()))
             ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
             quantiles = F.percentile_approx(position.cast("double"), ranks, 2 * _QUANTILES)
             for number, points in rows.where(bucket.isin(list(lanes))).groupBy(bucket).agg(quantiles).collect():
@@ -97,7 +101,8 @@ class Sequences:
         """
         previous, running, overall = previous or {}, running or {}, overall or {}
         rows = rows.withColumns({**running, **overall, "_own": F.lit(True)})
-        partition = join_key = list(self.key)
+        within_key, tie_break = [], []
+        n_lanes, lane_no = F.lit(1), F.lit(0)
         if self.lanes:
             rows = self._sliced(rows)
             hot = rows.where("_slice IS NOT NULL")
@@ -105,17 +110,16 @@ class Sequences:
                 rows = rows.unionByName(self._lead_ins(hot, previous), allowMissingColumns=True)
             if running or overall:
                 rows = rows.unionByName(self._balances(hot, list(running), list(overall)), allowMissingColumns=True)
-
-            # Slices are dealt out to lanes and the attached row is copied to each, so both meet by lane.
-            n_lanes = F.coalesce(self._by_bucket(self.lanes), F.lit(1)).cast("long")
-            join_key = [*self.key, "_lane"]
-            partition = [*join_key, "_slice"]
-            rows = rows.withColumn("_lane", F.pmod(F.zeroifnull("_slice"), n_lanes)).repartition(*join_key)
-            if attach is not None:
-                attach = attach.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-
-        # Carried rows have a null in _own, so they also come before own rows that are copies of them.
-        window = Window.partitionBy(*partition).orderBy(*self.order, *(["_own"] if self.lanes else []))
+            # Carried rows have a null in _own, so they also come before own rows that are copies of them.
+            within_key, tie_break = ["_slice"], ["_own"]
+            n_lanes = F.coalesce(self._by_bucket(self.lanes), F.lit(1))
+            lane_no = F.pmod(F.zeroifnull("_slice"), n_lanes).cast("int")
+
+        # A key's slices are dealt out to its lanes, and an attached row is copied to each. Naming a lane
+        # by a hash also speeds up the sort, which would otherwise compare keys with long common prefixes.
+        lane = ["_lane", *self.key]
+        rows = rows.withColumn("_lane", F.xxhash64(*self.key, lane_no)).repartition(*lane)
+        window = Window.partitionBy(*lane, *within_key).orderBy(*self.order, *tie_break)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {name: F.lag(column, back).over(window) for name, (column, back) in previous.items()}
@@ -123,7 +127,8 @@ class Sequences:
         columns |= {name: F.sum(name).over(whole) for name in overall}
         annotated = rows.withColumns(columns).where("_own")
         if attach is not None:
-            annotated = annotated.join(attach, join_key, "left")
+            copies = attach.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+            annotated = annotated.join(copies.withColumn("_lane", F.xxhash64(*self.key, "_lane")), lane, "left")
         return annotated.drop("_own", "_slice", "_lane")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:

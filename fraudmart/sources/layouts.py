@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.logic import first_label
 from fraudmart.schemas import quoted
-from fraudmart.session import concurrently, scratch_path
+from fraudmart.session import MAX_CONCURRENT_JOBS, concurrently, scratch_path
 from fraudmart.sources.delimited import SEPARATOR, is_bad_line, text_records
 from fraudmart.sources.files import TextFiles
 from fraudmart.sources.records import is_data
@@ -18,11 +19,8 @@ from fraudmart.sources.tables import save_table
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _DECIMAL = r"\A-?[0-9]+(?:[.][0-9]+)?\z"
 
-# Each layout becomes a table of its own. More than this many means that the files have no headers.
-MAX_LAYOUTS = 1_000
 
-
-def import_delimited(files: TextFiles, root: str, max_layouts: int = MAX_LAYOUTS) -> DataFrame:
+def import_delimited(files: TextFiles, root: str) -> DataFrame:
     """Store text files as typed tables under ``root``, and return their stored description.
 
     Files with the same header names, in any order, form the table ``root/<table_name>``, which
@@ -38,8 +36,6 @@ def import_delimited(files: TextFiles, root: str, max_layouts: int = MAX_LAYOUTS
 
     columns = save_table(describe_columns(staged), f"{root}/columns")
     tables = columns.groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct("column_name", "inferred_type"))))
-    if (n_layouts := tables.count()) > max_layouts:
-        raise ValueError(f"the files have {n_layouts} different headers, more than max_layouts={max_layouts}")
 
     def store(table_name: str, typed: list[tuple[str, str]]) -> None:
         names = _distinct_ignoring_case([name for name, _ in typed])
@@ -47,7 +43,8 @@ def import_delimited(files: TextFiles, root: str, max_layouts: int = MAX_LAYOUTS
         rows = staged.where((F.col("table_name") == table_name) & is_data())
         save_table(rows.selectExpr(*casts), f"{root}/{table_name}")
 
-    concurrently(spark, *(partial(store, *table) for table in tables.collect()))
+    for some_tables in batched(tables.toLocalIterator(), MAX_CONCURRENT_JOBS):
+        concurrently(spark, *(partial(store, *table) for table in some_tables))
     return columns
 
 

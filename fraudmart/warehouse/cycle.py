@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from fraudmart.warehouse.catalog import Warehouse
 
 DAYS_PER_PASS = 7
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StagedFeeds:
@@ -107,19 +111,21 @@ class DailyCycle:
         """Run all delivered days that are not complete, oldest first, and return them."""
         complete = set(self.warehouse.complete_days())
         pending = [day for day in self.feeds.days() if day not in complete]
-        for start in range(0, len(pending), days_per_pass):
-            self.run_days(pending[start : start + days_per_pass])
+        for days in batched(pending, days_per_pass):
+            self.run_days(days)
         return pending
 
     def load(self, days: Sequence[date]) -> None:
         """First half of a run: store the feeds and update the terminal history."""
         self.warehouse.mark_days(days, complete=False)
         self.feeds.load(self.warehouse, days)
+        _log.info("loaded %s", ", ".join(map(str, days)))
 
     def report(self, days: Sequence[date]) -> None:
         """Second half of a run: store each day's report, and mark the days complete."""
         concurrently(self.warehouse.spark, *(partial(self._store_report, day) for day in days))
         self.warehouse.mark_days(days, complete=True)
+        _log.info("reported %s", ", ".join(map(str, days)))
 
     def _store_report(self, day: date) -> None:
         warehouse = self.warehouse
