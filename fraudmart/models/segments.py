@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.operations import is_at_night, is_cash, is_rejected
 from fraudmart.rules.timeline import card_events
-from fraudmart.session import cached
+from fraudmart.session import materialize
 from fraudmart.sources.filesystem import Ledger
 
 # The coordinates of a card, as expressions over its profile.
@@ -37,11 +37,11 @@ def learn_segments(profiles: DataFrame, path: str, n_segments: int = 5, seed: in
     centres = [[0.0] * len(AXES)]
     if any(axis["factor"] for axis in scaling):
         # Most cards have few rows and so share their point with many others: each point is learnt once.
-        with cached(profiles.groupBy(F.array(*_coordinates(scaling)).alias("point")).count()) as points:
-            # KMeans fails if it starts with fewer than k centres; each initial step finds at least one.
-            k = min(n_segments, points.count())
-            learner = KMeans(k=k, initSteps=k, seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-            model = learner.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+        points = materialize(profiles.groupBy(F.array(*_coordinates(scaling)).alias("point")).count(), "points")
+        # KMeans fails if it starts with fewer than k centres; each initial step finds at least one.
+        k = min(n_segments, points.count())
+        learner = KMeans(k=k, initSteps=k, seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        model = learner.fit(points.withColumn("features", array_to_vector(F.col("point"))))
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     Ledger(profiles.sparkSession, path).update(scaling=scaling, centres=centres)
 

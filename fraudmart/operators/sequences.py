@@ -70,19 +70,21 @@ class Sequences:
         fair_share = sum(sizes.values()) / n_buckets
         threshold = max(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), _HOT_FACTOR * fair_share)
         lanes = {number: _power_of_two(size / fair_share) for number, size in sizes.items() if size >= threshold}
+        if not lanes:
+            return cls(key, order, position)
 
+        _log.info("slicing hot values of %s: %d of %d rows", key, sum(map(sizes.get, lanes)), sum(sizes.values()))
+        ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
+        quantiles = F.percentile_approx(position.cast("double"), ranks, accuracy=4 * _QUANTILES)
         widths = {}
-        if lanes:
-            _log.info("slicing hot values of %s: %d of %d rows", key, sum(map(sizes.get, lanes)), sum(sizes.values()))
-            ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
-            quantiles = F.percentile_approx(position.cast("double"), ranks, 2 * _QUANTILES)
-            for number, points in rows.where(bucket.isin(list(lanes))).groupBy(bucket).agg(quantiles).collect():
-                # Deciles, unlike the extremes, are not moved by a few wild values.
-                span = points[-_QUANTILES // 10] - points[_QUANTILES // 10]
-                width = _power_of_two(span / math.sqrt(sizes[number]))
-                fullest = max(Counter(point // width for point in points).values())
-                if (fullest - 1) / _QUANTILES * sizes[number] < threshold:
-                    widths[number] = width
+        for number, points in rows.where(bucket.isin(list(lanes))).groupBy(bucket).agg(quantiles).collect():
+            # Deciles, unlike the extremes, are not moved by a few wild values.
+            span = points[-_QUANTILES // 10] - points[_QUANTILES // 10]
+            width = _power_of_two(span / math.sqrt(sizes[number]))
+            # A slice with several quantiles in it holds all the rows between them.
+            fullest = max(Counter(point // width for point in points).values()) - 1
+            if fullest / _QUANTILES * sizes[number] < threshold:
+                widths[number] = width
         return cls(key, order, position, n_buckets, lanes, widths)
 
     def annotate(

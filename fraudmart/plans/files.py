@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.operators.history import printed_versions
 from fraudmart.plans.inputs import Inputs, output_path
-from fraudmart.schemas import BLACKLIST, TERMINAL, TRANSACTIONS
+from fraudmart.schemas import BLACKLIST, OPERATION, TERMINAL, TRANSACTIONS
 from fraudmart.session import cached, concurrently
 from fraudmart.sources import office_files, workbooks
 from fraudmart.sources.layouts import import_delimited
@@ -43,7 +43,7 @@ def load_terminal_workbooks(spark: SparkSession, input_dir: str, output_dir: str
 def audit_transaction_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which transaction files can be loaded, and why the others cannot."""
     bank = Inputs(spark, input_dir)
-    return office_files.judge_transaction_files(office_files.transaction_records(bank.transaction_files), bank.cards)
+    return office_files.judge_transaction_files(office_files.checked_lines(bank.transaction_files), bank.cards)
 
 
 def check_castable(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def check_castable(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def read_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every data line of every transaction file in the declared types, so that refused files can be inspected."""
-    return office_files.typed_transactions(office_files.transaction_records(Inputs(spark, input_dir).transaction_files))
+    lines = office_files.checked_lines(Inputs(spark, input_dir).transaction_files)
+    return lines.where(is_data()).select("file_path", "record_no", *OPERATION.names)
 
 
 def read_terminal_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:

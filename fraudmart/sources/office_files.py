@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.paths import file_day, file_office, is_daily_workbook
@@ -15,7 +15,7 @@ from fraudmart.operators.joins import flag_members
 from fraudmart.schemas import OPERATION, TERMINAL
 from fraudmart.sources.delimited import is_bad_line, text_records
 from fraudmart.sources.files import TextFiles
-from fraudmart.sources.records import field, is_data, judge_files, lacks_headers, of_accepted_files, place_of
+from fraudmart.sources.records import field, judge_files, lacks_headers, of_accepted_files, place_of
 from fraudmart.sources.workbooks import sheet_records
 
 # File name stems of the two workbook feeds, and the headers of a blacklist workbook.
@@ -34,32 +34,23 @@ def transaction_records(files: TextFiles) -> DataFrame:
     return text_records(files).withColumns({name: field(name) for name in OPERATION.names})
 
 
-def judge_transaction_files(records: DataFrame, cards: DataFrame) -> DataFrame:
-    """A verdict for each file of :func:`transaction_records`."""
-    faults = {
-        "missing header": lacks_headers(OPERATION.names),
-        "bad line": is_bad_line(),
-        "too long": is_too_long(OPERATION.names),
-        "bad time": is_uncastable(F.col("transaction_date"), parse_timestamp),
-    }
-    # Lines are reduced to flags before they meet the cards, so that the join moves narrow rows.
-    flagged = records.select("file_path", "record_no", "card_num", *(test.alias(name) for name, test in faults.items()))
-    unknown_card = F.expr("card_num IS NOT NULL AND NOT _issued")
-    return judge_files(
-        flag_members(flagged, cards, "card_num", "_issued"),
-        {**{name: F.col(name) for name in faults}, "unknown card": unknown_card},
-    )
+def checked_lines(files: TextFiles) -> DataFrame:
+    """Records of transaction files in the declared types, with a flag for each fault that a line shows by itself."""
+    flags = (test.alias(fault) for fault, test in _line_faults().items())
+    flagged = transaction_records(files).select("file_path", "record_no", *OPERATION.names, *flags)
+    return flagged.withColumn("transaction_date", parse_timestamp(F.col("transaction_date")))
 
 
-def typed_transactions(records: DataFrame) -> DataFrame:
-    """The data lines of :func:`transaction_records` in the declared types; an invalid time is null."""
-    lines = records.where(is_data()).select("file_path", "record_no", *OPERATION.names)
-    return lines.withColumn("transaction_date", parse_timestamp(F.col("transaction_date")))
+def judge_transaction_files(lines: DataFrame, cards: DataFrame) -> DataFrame:
+    """A verdict for each file of :func:`checked_lines`."""
+    faults = {name: F.col(name) for name in _line_faults()}
+    faults["unknown card"] = F.expr("card_num IS NOT NULL AND NOT _issued")
+    return judge_files(flag_members(lines, cards, "card_num", "_issued"), faults)
 
 
-def accepted_transactions(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The typed transactions of the accepted files."""
-    return of_accepted_files(typed_transactions(records), verdicts).drop("record_no")
+def accepted_transactions(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The transactions of the accepted files."""
+    return of_accepted_files(lines, verdicts).select("file_path", *OPERATION.names, "batch_date")
 
 
 def blacklist_records(files: DataFrame) -> DataFrame:
@@ -117,3 +108,13 @@ def invalid_times(transaction_files: TextFiles, workbook_files: DataFrame) -> Da
         "file_path", "record_no", "'date' AS column_name", "date_text AS raw_value"
     )
     return times.unionByName(dates)
+
+
+def _line_faults() -> dict[str, Column]:
+    """Tests on :func:`transaction_records`, gravest first."""
+    return {
+        "missing header": lacks_headers(OPERATION.names),
+        "bad line": is_bad_line(),
+        "too long": is_too_long(OPERATION.names),
+        "bad time": is_uncastable(F.col("transaction_date"), parse_timestamp),
+    }

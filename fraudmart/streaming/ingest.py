@@ -67,10 +67,10 @@ class TransactionFileLoader(StreamJob):
     def _process(self, files: DataFrame, batch_id: int) -> None:
         log = self.warehouse.transaction_file_log
         cards = self.warehouse.cards.read() if self._cards is None else self._cards
-        records = office_files.transaction_records(PackedText(files))
-        append_once(log, office_files.judge_transaction_files(records, cards), batch_id)
-        accepted = office_files.accepted_transactions(records, log.read_last_write())
-        append_once(self.warehouse.transactions, as_stored_transactions(accepted), batch_id)
+        with cached(office_files.checked_lines(PackedText(files))) as lines:
+            append_once(log, office_files.judge_transaction_files(lines, cards), batch_id)
+            accepted = office_files.accepted_transactions(lines, log.read_last_write())
+            append_once(self.warehouse.transactions, as_stored_transactions(accepted), batch_id)
 
 
 class DailyCycleStream(StreamJob):

@@ -57,7 +57,8 @@ class TerminalRejectRates(UpsertedAggregate):
     )
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root, Table(spark, f"{root}/hours", self.SCHEMA, ["event_dt"]), ["terminal", "window_start"])
+        table = Table(spark, f"{root}/hours", self.SCHEMA, ["event_dt"], rebalance=True)
+        super().__init__(root, table, ["terminal", "window_start"])
 
     def aggregate(self, transactions: DataFrame) -> DataFrame:
         return (

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from fraudmart import schemas
 from fraudmart.modes import Mode
@@ -37,28 +37,33 @@ class Warehouse:
         office = declare(office=TEXT) if self.by_office else declare()
         self.versioning = terminal_versioning(self.mode, office.names)
 
-        self.tables: dict[str, Table] = {}
-        self.clients = self._table("clients", declare(schemas.CLIENTS, source_rows=COUNT), screened=True)
-        self.accounts = self._table("accounts", declare(schemas.ACCOUNTS, source_rows=COUNT), screened=True)
-        self.cards = self._table("cards", declare(schemas.CARDS, source_rows=COUNT), screened=True)
-        self.cardholders = self._table("cardholders", schemas.CARDHOLDERS)
+        def table(name: str, schema: StructType, *partition_by: str) -> Table:
+            return Table(spark, f"{self.path}/{name}", schema, partition_by)
+
+        def screened(name: str, schema: StructType, *partition_by: str, rebalance: bool = True) -> ScreenedTable:
+            return ScreenedTable(spark, f"{self.path}/{name}", schema, partition_by, rebalance)
+
+        self.clients = screened("clients", declare(schemas.CLIENTS, source_rows=COUNT))
+        self.accounts = screened("accounts", declare(schemas.ACCOUNTS, source_rows=COUNT))
+        self.cards = screened("cards", declare(schemas.CARDS, source_rows=COUNT))
+        self.cardholders = table("cardholders", schemas.CARDHOLDERS)
 
         # Event days subdivide each batch, so a day's job finds late rows' neighbours without a full scan.
         stored = declare(schemas.TRANSACTIONS, amount_value=MONEY, file_path=TEXT, event_dt=DATE)
-        self.transactions = self._table("transactions", stored, "batch_date", "event_dt", screened=True)
-        self.blacklist = self._table("blacklist", declare(schemas.BLACKLIST, file_path=TEXT), "batch_date")
-        self.snapshots = self._table("snapshots", declare(office, schemas.SNAPSHOTS), "batch_date", screened=True)
+        self.transactions = screened("transactions", stored, "batch_date", "event_dt")
+        self.blacklist = table("blacklist", declare(schemas.BLACKLIST, file_path=TEXT), "batch_date")
+        self.snapshots = screened("snapshots", declare(office, schemas.SNAPSHOTS), "batch_date", rebalance=False)
 
         # Versions are filed under the day that closed them, so a merge never rewrites older ones.
         bounds = dict(start_dttm=TIME, end_dttm=TIME, deleted_flg=IntegerType(), version_id=TEXT, closed_on=DATE)
-        self.history = self._table("terminal_history", declare(office, schemas.TERMINAL, **bounds), "closed_on")
+        self.history = table("terminal_history", declare(office, schemas.TERMINAL, **bounds), "closed_on")
 
         report = schemas.PARITY_REPORT if self.mode is Mode.PARITY else schemas.REPORT
-        self.report = self._table("fraud_report", report, "report_dt")
+        self.report = table("fraud_report", report, "report_dt")
 
-        self.transaction_file_log = self._table("transaction_file_log", VERDICTS, "batch_date")
-        self.blacklist_file_log = self._table("blacklist_file_log", VERDICTS, "batch_date")
-        self.terminal_file_log = self._table("terminal_file_log", VERDICTS, "batch_date")
+        self.transaction_file_log = table("transaction_file_log", VERDICTS, "batch_date")
+        self.blacklist_file_log = table("blacklist_file_log", VERDICTS, "batch_date")
+        self.terminal_file_log = table("terminal_file_log", VERDICTS, "batch_date")
 
     @classmethod
     def create(
@@ -80,6 +85,11 @@ class Warehouse:
         warehouse.define_current_view()
         return warehouse
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """All tables, by the names of their folders."""
+        return {found.path.rpartition("/")[2]: found for found in vars(self).values() if isinstance(found, Table)}
+
     def current_terminals(self) -> DataFrame:
         """The terminal versions that hold when the result is read."""
         return self.versioning.as_of(self.history.read(), F.localtimestamp()).select(
@@ -108,8 +118,3 @@ class Warehouse:
         after = before.union(days) if complete else before.difference(days)
         if after != before:
             self._ledger.update(complete_days=sorted(day.isoformat() for day in after))
-
-    def _table(self, name, schema, *partition_by: str, screened: bool = False):
-        kind = ScreenedTable if screened else Table
-        self.tables[name] = kind(self.spark, f"{self.path}/{name}", schema, partition_by, len(partition_by) > 1)
-        return self.tables[name]

@@ -24,11 +24,11 @@ def load_transaction_files(
     warehouse: Warehouse, files: TextFiles, days: Sequence[date], cards: DataFrame | None = None
 ) -> None:
     """Store the transactions of the acceptable files. ``cards`` defaults to the warehouse's own."""
-    records = office_files.transaction_records(files.where(_is_due(days)))
-    verdicts = office_files.judge_transaction_files(records, warehouse.cards.read() if cards is None else cards)
-    warehouse.transaction_file_log.replace_partitions(verdicts, days)
-    accepted = office_files.accepted_transactions(records, warehouse.transaction_file_log.read(days))
-    warehouse.transactions.replace_partitions(as_stored_transactions(accepted), days)
+    with cached(office_files.checked_lines(files.where(_is_due(days)))) as lines:
+        verdicts = office_files.judge_transaction_files(lines, warehouse.cards.read() if cards is None else cards)
+        warehouse.transaction_file_log.replace_partitions(verdicts, days)
+        accepted = office_files.accepted_transactions(lines, warehouse.transaction_file_log.read(days))
+        warehouse.transactions.replace_partitions(as_stored_transactions(accepted), days)
 
 
 def load_blacklist_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequence[date]) -> None:

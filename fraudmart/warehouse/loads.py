@@ -12,15 +12,15 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fraudmart import schemas
 from fraudmart.functions.logic import first_label
 from fraudmart.functions.money import amount_value
 from fraudmart.functions.times import day_literal, is_one_of
 from fraudmart.operators.constraints import is_too_long, orphans
 from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.rules.holders import cardholders
-from fraudmart.schemas import text_columns
+from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, OPERATION, text_columns
 from fraudmart.session import cached, concurrently, materialize
 from fraudmart.sources.tables import LOADED
 from fraudmart.warehouse.catalog import Warehouse
@@ -29,12 +29,10 @@ from fraudmart.warehouse.catalog import Warehouse
 def load_dimensions(warehouse: Warehouse, clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> None:
     """Replace the three dimensions and the cardholder lookup. Stored keys are unique and have no orphans."""
     is_loaded = F.col("status") == LOADED
-    clients, accounts = clients.select(*schemas.CLIENTS.names), accounts.select(*schemas.ACCOUNTS.names)
-    cards = cards.select(*schemas.CARDS.names)
     with (
-        cached(screen_dimension(clients, "client_id")) as clients,
-        cached(screen_dimension(accounts, "account", clients.where(is_loaded), ("client", "client_id"))) as accounts,
-        cached(screen_dimension(cards, "card_num", accounts.where(is_loaded), ("account", "account"))) as cards,
+        cached(screen_dimension(clients, CLIENTS)) as clients,
+        cached(screen_dimension(accounts, ACCOUNTS, "client", clients.where(is_loaded))) as accounts,
+        cached(screen_dimension(cards, CARDS, "account", accounts.where(is_loaded))) as cards,
     ):
         holders = cardholders(clients.where(is_loaded), accounts.where(is_loaded), cards.where(is_loaded))
         concurrently(
@@ -47,23 +45,24 @@ def load_dimensions(warehouse: Warehouse, clients: DataFrame, accounts: DataFram
 
 
 def screen_dimension(
-    rows: DataFrame, key: str, parents: DataFrame | None = None, link: tuple[str, str] | None = None
+    rows: DataFrame, schema: StructType, link: str | None = None, parents: DataFrame | None = None
 ) -> DataFrame:
     """The distinct rows, each with its number of ``source_rows`` and a ``status``.
 
-    ``link`` names a column of ``rows`` and the column of ``parents`` that must hold its non-null values.
+    A dimension's key is its first column. The non-null values of ``link`` must be keys of ``parents``.
     """
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("source_rows"))
+    key = schema.names[0]
+    variants = rows.groupBy(*schema.names).agg(F.count("*").alias("source_rows"))
     contested = variants.groupBy(key).agg(F.count("source_rows").alias("_variants")).where("_variants > 1")
     screened = lookup(variants, contested, key)
     faults = {
         "null key": F.isnull(key),
         "repeated key": F.isnotnull("_variants"),
-        "too long": is_too_long(text_columns(rows.schema)),
+        "too long": is_too_long(text_columns(schema)),
     }
-    if parents is not None:
-        screened = flag_members(screened, parents, dict([link]), "_has_parent")
-        faults["no parent"] = F.isnotnull(link[0]) & ~F.col("_has_parent")
+    if link:
+        screened = flag_members(screened, parents, {link: parents.columns[0]}, "_has_parent")
+        faults["no parent"] = F.isnotnull(link) & ~F.col("_has_parent")
     return screened.select(*variants.columns, first_label(faults, LOADED).alias("status"))
 
 
@@ -83,7 +82,7 @@ def screen_transactions(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     # Unknown cards are found from the card column alone. Stored, their list has a known size and is
     # nearly always small enough for Spark to broadcast, so the wide rows are not shuffled by card.
     unknown = materialize(orphans(transactions, "card_num", cards, "card_num"), "unknown-cards")
-    faults = {"too long": is_too_long(text_columns(schemas.OPERATION)), "unknown card": F.isnotnull("n_rows")}
+    faults = {"too long": is_too_long(text_columns(OPERATION)), "unknown card": F.isnotnull("n_rows")}
     marked = lookup(transactions, unknown, {"card_num": "missing_key"})
     return marked.select(*transactions.columns, first_label(faults, LOADED).alias("status"))
 
