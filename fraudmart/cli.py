@@ -8,13 +8,14 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.modes import Mode
 from fraudmart.plans.registry import JOBS
+from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.session import session_builder
 from fraudmart.sources.database import SourceDatabase
 from fraudmart.sources.files import stream_text_files
@@ -63,6 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder with the daily feeds")
     run.add_argument("--day", type=date.fromisoformat, help="run only this day, even if it is complete")
     run.add_argument("--cutoff", type=date.fromisoformat, help="expiry cutoff of the parity rules")
+    run.add_argument("--city-gap", type=_minutes, default=DEFAULT_LIMITS.city_gap, metavar="MINUTES")
+    run.add_argument("--burst-length", type=int, default=DEFAULT_LIMITS.burst_length, metavar="REJECTIONS")
+    run.add_argument("--burst-span", type=_minutes, default=DEFAULT_LIMITS.burst_span, metavar="MINUTES")
 
     watch = add("watch", _watch)
     watch.add_argument("--input", required=True, help="folder in which transaction files land")
@@ -96,7 +100,8 @@ def _run(options: argparse.Namespace) -> None:
     """Load and report every delivered day that is not complete, or one given day."""
     warehouse = Warehouse(_spark(), options.warehouse)
     feeds = (OfficeFiles if warehouse.by_office else StagedFeeds).of(Staging(warehouse.spark, options.input))
-    cycle = DailyCycle(warehouse, feeds, options.cutoff)
+    limits = Limits(options.city_gap, options.burst_length, options.burst_span)
+    cycle = DailyCycle(warehouse, feeds, options.cutoff, limits)
     if options.day:
         cycle.run_day(options.day)
     days = [options.day] if options.day else cycle.backfill()
@@ -152,5 +157,9 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()

@@ -7,17 +7,17 @@ was absent. A key has at most one version a day, so the calendar bounds every wi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudmart.functions.logic import any_of, first_label
 from fraudmart.functions.times import day_literal, instant, interval
 from fraudmart.modes import Mode
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import Keys, lookup
 
 # End of a version that still holds.
 OPEN_END = datetime(2999, 12, 31, 23, 59, 59)
@@ -124,6 +124,26 @@ class Versioning:
         end = F.when(self.closed_on() > day_literal(day), instant(OPEN_END)).otherwise(F.col("end_dttm"))
         return history.where(F.col("start_dttm") <= instant(datetime.combine(day, time()))).withColumn("end_dttm", end)
 
+    def across_feeds(self, history: DataFrame) -> DataFrame:
+        """A corrected history with one version at a time per key: where feeds overlap, the newest live one."""
+        if not self.feed:
+            return history
+        moments = history.select(*self.keys, F.col("start_dttm").alias("_at")).distinct()
+        live = join_versions(moments, history.where("deleted_flg = 0"), self.keys, "_at")
+        newest = F.max(F.struct("start_dttm", *self.tracked)).alias("_newest")
+        next_moment = F.lead("_at").over(Window.partitionBy(*self.keys).orderBy("_at"))
+        return (
+            live.groupBy(*self.keys, "_at")
+            .agg(newest)
+            .select(
+                *self.keys,
+                *(f"_newest.{name}" for name in self.tracked),
+                F.col("_at").alias("start_dttm"),
+                F.coalesce(next_moment, instant(OPEN_END)).alias("end_dttm"),
+                F.isnull("_newest.start_dttm").cast("int").alias("deleted_flg"),
+            )
+        )
+
     def closed_on(self) -> Column:
         """The day of the snapshot that closed a version; for an open one, the day of its far end."""
         return F.to_date(F.least(F.col("end_dttm") + self._gap(), instant(OPEN_END)))
@@ -132,7 +152,7 @@ class Versioning:
         """A 128-bit id of a version that every rerun reproduces, and that needs no shared counter."""
         return F.md5(F.to_json(F.struct(*self.identity, "start_dttm")))
 
-    def _by_day(self) -> Window:
+    def _by_day(self) -> WindowSpec:
         return Window.partitionBy(*self.identity).orderBy("batch_date")
 
     def _gap(self) -> Column:
@@ -171,7 +191,7 @@ class Versioning:
         )
 
 
-def join_versions(facts: DataFrame, history: DataFrame, on: Mapping[str, str], at: str) -> DataFrame:
+def join_versions(facts: DataFrame, history: DataFrame, on: Keys, at: str) -> DataFrame:
     """Point-in-time join: give each fact the version, if any, that held at its time column ``at``."""
     return lookup(facts, history, on, where=_holds_at(F.col(at)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup
@@ -36,6 +36,14 @@ def listings(blacklist: DataFrame) -> DataFrame:
     return entries.agg(F.min("date_bl").alias("listed_from"), F.min("batch_date").alias("known_from"))
 
 
+def listed_earlier(blacklist: DataFrame, is_new: Column) -> DataFrame:
+    """Each ``passport`` that the new entries list for the first time, or with an earlier ``listed_from``."""
+    starts = blacklist.groupBy(F.col("passport_num").alias("passport")).agg(
+        F.min("date_bl").alias("listed_from"), F.min(F.when(~is_new, F.col("date_bl"))).alias("_before")
+    )
+    return starts.where("NOT listed_from <=> _before").drop("_before")
+
+
 def with_listing(holders: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Add ``listed_from`` and ``known_from`` to rows with a ``passport``; null where it isn't listed."""
     return lookup(holders, listings(blacklist), "passport")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
+from fraudmart.functions.operations import REJECT
+
 # The event_type that each rule writes to the report.
 INVALID_PASSPORT = "invalid passport"
 INVALID_ACCOUNT = "invalid account"
@@ -20,6 +22,7 @@ class Limits:
     city_gap: timedelta = timedelta(hours=1)
     burst_length: int = 3
     burst_span: timedelta = timedelta(minutes=30)
+    burst_result: str = REJECT
 
     def __post_init__(self):
         if self.burst_length < 1 or min(self.city_gap, self.burst_span) <= timedelta():

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.logic import all_of
-from fraudmart.functions.operations import is_rejected
 from fraudmart.functions.times import epoch_seconds, interval
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.sequences import Sequences
@@ -72,7 +71,7 @@ def is_within(limit: timedelta, of: str) -> Column:
 
 def follows_burst(limits: Limits) -> Column:
     """Over :func:`burst_lags`: whether a quick run of rejections comes just before the transaction."""
-    rejections = (is_rejected(f"result_{back}") for back in range(1, limits.burst_length + 1))
+    rejections = (F.col(f"result_{back}") == limits.burst_result for back in range(1, limits.burst_length + 1))
     return all_of(rejections) & is_within(limits.burst_span, of="first_ts")
 
 

@@ -33,7 +33,7 @@ LOADED = "loaded"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 PartitionValue = date | int | None
-Check = Callable[[DataFrame], None]
+Hook = Callable[[DataFrame], None]
 
 
 class Table:
@@ -44,7 +44,7 @@ class Table:
     before each write, which pays when every task holds a few rows of many partitions.
 
     Each write method takes ``notes``, small values that are published together with the rows, and
-    ``check``, which sees the written rows first and stops their publication by raising.
+    ``before_publish``, which is called with the written rows and can stop them by raising.
     """
 
     def __init__(
@@ -103,21 +103,25 @@ class Table:
         """The rows that the latest write published."""
         return self._scan(self._state().get("last_write", []))
 
-    def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
+    def replace(self, rows: DataFrame, before_publish: Hook | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self._write(rows, check), lambda folder: False, notes)
+        self._publish(self._write(rows, before_publish), lambda folder: False, notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[PartitionValue] = (), check: Check | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        partitions: Iterable[PartitionValue] = (),
+        before_publish: Hook | None = None,
+        **notes: Any,
     ) -> None:
         """Replace the partitions that occur in ``rows``, and empty those of ``partitions`` that don't."""
-        written = self._write(rows, check)
+        written = self._write(rows, before_publish)
         replaced = _partition_names(partitions) | set(map(_partition_of, written))
         self._publish(written, lambda folder: _partition_of(folder) not in replaced, notes)
 
-    def append(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
+    def append(self, rows: DataFrame, before_publish: Hook | None = None, **notes: Any) -> None:
         """Add ``rows`` to the table."""
-        self._publish(self._write(rows, check), lambda folder: True, notes)
+        self._publish(self._write(rows, before_publish), lambda folder: True, notes)
 
     def superseded(self) -> list[str]:
         """Paths of the replaced and the failed writes, of which no part is live. Ask while no job writes."""
@@ -141,7 +145,7 @@ class Table:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.selectExpr(*map(quoted, self.schema.names))
 
-    def _write(self, rows: DataFrame, check: Check | None) -> list[str]:
+    def _write(self, rows: DataFrame, before_publish: Hook | None) -> list[str]:
         name = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         rows = conform(rows, self.schema)
         if self.rebalance:
@@ -150,8 +154,8 @@ class Table:
         written = [name]
         if self.partition_by:
             written = [f"{name}/{part}" for part in Folder(self.spark, f"{self.path}/{name}").names() if "=" in part]
-        if check:
-            check(self._scan(written))
+        if before_publish:
+            before_publish(self._scan(written))
         return written
 
     def _publish(self, written: list[str], stays: Callable[[str], bool], notes: dict[str, Any]) -> None:
@@ -195,8 +199,8 @@ class ScreenedTable(Table):
         """Loaded and refused rows together, with their ``status``."""
         return super().read(partitions).drop("quarantined")
 
-    def _write(self, rows: DataFrame, check: Check | None) -> list[str]:
-        return super()._write(rows.withColumn("quarantined", F.col("status") != LOADED), check)
+    def _write(self, rows: DataFrame, before_publish: Hook | None) -> list[str]:
+        return super()._write(rows.withColumn("quarantined", F.col("status") != LOADED), before_publish)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:

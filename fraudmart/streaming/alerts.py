@@ -20,10 +20,10 @@ from fraudmart.functions.times import day_literal, interval, is_one_of
 from fraudmart.operators.frames import around, days_in, labelled_union
 from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.rules import corrected
-from fraudmart.rules.holders import listings
+from fraudmart.rules.holders import listed_earlier, listings
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.timeline import card_events, in_periods, period_no, periods_near, with_event_day
-from fraudmart.schemas import BLACKLIST, DATE, TEXT, TIME, TRANSACTIONS, declare
+from fraudmart.schemas import BLACKLIST, COUNT, DATE, TEXT, TIME, TRANSACTIONS, declare
 from fraudmart.session import cached, concurrently, materialize
 from fraudmart.sources.tables import Table
 from fraudmart.streaming.job import StreamJob, append_once
@@ -60,7 +60,7 @@ class BlacklistAlerts(StreamJob):
         super().__init__(spark, root)
         self._passports = materialize(holders.select("card_num", "passport").dropna(), "passports")
         self.events = Table(spark, f"{root}/events", self.SCHEMA, ["event_dt"])
-        self.entries = Table(spark, f"{root}/entries", BLACKLIST)
+        self.entries = Table(spark, f"{root}/entries", declare(BLACKLIST, arrival=COUNT))
         self.alerts = Table(spark, f"{root}/alerts", self.SCHEMA, ["event_dt"])
 
     def writer(self, transactions: DataFrame, blacklist: DataFrame) -> DataStreamWriter:
@@ -72,23 +72,26 @@ class BlacklistAlerts(StreamJob):
         return self.alerts.read().drop("event_dt")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        entries = batch.where("passport_num IS NOT NULL").withColumn("arrival", F.lit(batch_id))
         concurrently(
             self.spark,
             partial(append_once, self.events, lookup(batch, self._passports, "card_num", "inner"), batch_id),
-            partial(append_once, self.entries, batch.where("passport_num IS NOT NULL"), batch_id),
+            partial(append_once, self.entries, entries, batch_id),
         )
-        new_events, new_entries = self.events.read_last_write(), self.entries.read_last_write()
-        starts = days_in(new_events, new_entries.selectExpr("date_bl AS event_dt"), column="event_dt")
+        # Entries that only repeat what is known open no stored day.
+        new_events = self.events.read_last_write()
+        news = listed_earlier(self.entries.read(), F.col("arrival") == batch_id)
+        starts = days_in(new_events, news.selectExpr("listed_from AS event_dt"), column="event_dt")
         days = [day for day in self.events.days() if starts and day >= starts[0]]
-        on_arrival = self._covered(new_events, self.entries.read())
-        in_hindsight = self._covered(self.events.read(days), new_entries)
+
+        on_arrival = self._covered(new_events, listings(self.entries.read()))
+        in_hindsight = self._covered(self.events.read(days), news)
         hits = on_arrival.unionByName(in_hindsight).distinct()
         unseen = lookup(hits, self.alerts.read(days), ALERT.names, "left_anti", nulls_match=True)
         append_once(self.alerts, unseen, batch_id)
 
-    def _covered(self, events: DataFrame, entries: DataFrame) -> DataFrame:
-        listed = lookup(events, listings(entries), "passport", "inner")
-        return listed.where("event_dt >= listed_from").select(*self.SCHEMA.names)
+    def _covered(self, events: DataFrame, listed: DataFrame) -> DataFrame:
+        return lookup(events, listed, "passport", "left_semi", F.expr("event_dt >= listed_from"))
 
 
 class SequenceAlerts(StreamJob):
@@ -118,7 +121,7 @@ class SequenceAlerts(StreamJob):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Alerts are revised after the new rows are written but before they are published. A restart in
         # between therefore finds the same old and new rows again, and arrives at the same alerts.
-        append_once(self.events, batch, batch_id, check=self._revise)
+        append_once(self.events, batch, batch_id, before_publish=self._revise)
 
     def _revise(self, new: DataFrame) -> None:
         latest_batches = dict(new.groupBy("event_dt").agg(F.max("batch_date")).collect())

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fraudmart.sources.tables import Check, Table
+from fraudmart.sources.tables import Hook, Table
 
 
 class StreamJob(ABC):
@@ -40,7 +40,7 @@ class StreamJob(ABC):
         return self._checkpointed(rows).foreachBatch(process)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int, check: Check | None = None) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: int, before_publish: Hook | None = None) -> None:
     """Append a micro-batch's rows, unless an attempt before a restart already did."""
     if table.notes.get("stream_batch", -1) < batch_id:
-        table.append(rows, check, stream_batch=batch_id)
+        table.append(rows, before_publish, stream_batch=batch_id)

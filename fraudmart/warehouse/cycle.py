@@ -130,19 +130,16 @@ class DailyCycle:
     def _store_report(self, day: date) -> None:
         warehouse = self.warehouse
         so_far = F.col("batch_date") <= day_literal(day)
-        lookups = (
-            warehouse.cardholders.read(),
-            warehouse.blacklist.read().where(so_far),
-            warehouse.versioning.known_on(warehouse.history.read(), day),
-        )
+        holders, blacklist = warehouse.cardholders.read(), warehouse.blacklist.read().where(so_far)
+        history = warehouse.versioning.known_on(warehouse.history.read(), day)
         if warehouse.mode is Mode.PARITY:
             transactions = warehouse.transactions.read().where(so_far)
-            hits = parity.all_rules(transactions, *lookups, self.cutoff or day, self.limits)
+            hits = parity.all_rules(transactions, holders, blacklist, history, self.cutoff or day, self.limits)
             warehouse.report.replace_partitions(parity.as_report(hits, day), [day])
             return
-        batch = warehouse.transactions.read([day])
+        batch, history = warehouse.transactions.read([day]), warehouse.versioning.across_feeds(history)
         with cached(self._predecessors(batch, day)) as predecessors:
-            hits = corrected.all_rules(batch.unionByName(predecessors), *lookups, self.limits)
+            hits = corrected.all_rules(batch.unionByName(predecessors), holders, blacklist, history, self.limits)
             warehouse.report.replace_partitions(corrected.as_report(loads.of_days(hits, [day]), day), [day])
 
     def _predecessors(self, batch: DataFrame, day: date) -> DataFrame:

@@ -93,5 +93,5 @@ def store_by_event_day(transactions: DataFrame, path: str) -> Table:
         if mismatches := counts.where("expected != written").collect():
             raise RuntimeError(f"row counts differ, so {path} was left as it was: {mismatches}")
 
-    table.replace(rows, check=check_counts)
+    table.replace(rows, before_publish=check_counts)
     return table

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_literal, interval, is_one_of
 from fraudmart.operators.frames import around, count_by_side, days_in
 from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.rules import corrected
+from fraudmart.rules.holders import listed_earlier
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.terminals import terminal_versioning
 from fraudmart.rules.timeline import card_events
@@ -49,7 +50,7 @@ class RestatedReport:
         so_far, is_new = F.col("batch_date") <= day_literal(day), F.col("batch_date") > day_literal(done)
         events = card_events(transactions).where(so_far)
         new_events = events.where(is_new)
-        relisted = lookup(holders, _listed_earlier(blacklist.where(so_far), is_new), "passport", "inner")
+        relisted = lookup(holders, listed_earlier(blacklist.where(so_far), is_new), "passport", "inner")
 
         new_days, listing_days = concurrently(
             self.report.spark,
@@ -78,20 +79,12 @@ class RestatedReport:
         self.report.replace_partitions(
             standing.unionByName(fresh),
             affected,
-            check=lambda after: self.changes.replace_partitions(_difference(before, after, day), [day]),
+            before_publish=lambda after: self.changes.replace_partitions(_difference(before, after, day), [day]),
             through=day.isoformat(),
             event_days=[known.isoformat() for known in known_days],
         )
 
 
-def _listed_earlier(blacklist: DataFrame, is_new: Column) -> DataFrame:
-    """The passports that the new entries list for the first time, or from an earlier day than before."""
-    starts = blacklist.groupBy(F.col("passport_num").alias("passport")).agg(
-        F.min("date_bl").alias("listed_from"), F.min(F.when(~is_new, F.col("date_bl"))).alias("_before")
-    )
-    return starts.where("NOT listed_from <=> _before").drop("_before")
-
-
 def _difference(before: DataFrame, after: DataFrame, day: date) -> DataFrame:
     counts = count_by_side({"before": before, "after": after}, HIT.names)
     return counts.withColumns({"delta": F.expr("after - before"), "batch_date": day_literal(day)}).where("delta != 0")

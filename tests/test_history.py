@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import instant
 from fraudmart.modes import Mode
 from fraudmart.operators.history import OPEN_END, Versioning
-from fraudmart.rules.terminals import terminal_versioning
-from fraudmart.schemas import DATE, SNAPSHOTS, TERMINAL, TEXT, declare
+from fraudmart.rules.terminals import terminal_versioning, with_city
+from fraudmart.schemas import DATE, OPERATION, SNAPSHOTS, TERMINAL, TEXT, declare
 from fraudmart.warehouse.catalog import Warehouse
 from fraudmart.warehouse.loads import load_snapshots, repair_history
 from tests.support import bag, frame, march
@@ -127,3 +127,17 @@ def test_any_dimension_can_be_versioned(spark):
     history = Versioning(keys=["bank", "branch"], tracked=["manager"]).build(frame(spark, schema, rows))
     versions = set(bag(history, "bank", "manager", "deleted_flg"))
     assert versions == {("a", "x", 0), ("a", "y", 0), ("b", "x", 0), ("b", "x", 1)}
+
+
+def test_a_terminal_that_two_offices_list_is_in_one_city_at_a_time(spark):
+    listed = {"a": {1: "North", 2: "North", 3: "North", 4: None}, "b": {2: "South", 3: None, 5: "West"}}
+    rows = [
+        (office, "T1" if city else None, "POS", city, None, march(day))
+        for office, cities in listed.items()
+        for day, city in cities.items()
+    ]
+    versioning = terminal_versioning(feed=["office"])
+    history = versioning.across_feeds(versioning.build(frame(spark, declare(declare(office=TEXT), SNAPSHOTS), rows)))
+    operations = [{"transaction_date": march(day, "12:00:00"), "terminal": "T1"} for day in range(1, 6)]
+    located = with_city(frame(spark, OPERATION, operations), history).orderBy("transaction_date")
+    assert [row.city for row in located.collect()] == ["North", "South", "North", None, "West"]

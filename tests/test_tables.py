@@ -58,7 +58,7 @@ def test_a_failed_write_or_check_changes_nothing(table):
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(table.read().withColumn("value", F.expr("if(value = 2, raise_error('made-up failure'), 0)")))
     with pytest.raises(ValueError, match="refused 3 rows"):
-        table.append(table.read(), check=refuse, source="second")
+        table.append(table.read(), before_publish=refuse, source="second")
     assert values(table.read()) == [1, 2, 3]
     assert table.notes == {"source": "first"}
 
