@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.money import amount_value
@@ -12,33 +12,29 @@ from fraudmart.schemas import OPERATION, TRANSACTIONS, text_columns
 
 def control_totals(transactions: DataFrame) -> DataFrame:
     """Per batch: rows, distinct rows, late, early, undated and resent rows, bad amounts and money."""
-    copies = F.col("copies")
-
-    def rows_where(condition: str):
-        return F.sum(F.when(F.expr(condition), copies).otherwise(0))
-
-    variants = transactions.groupBy(*TRANSACTIONS.names).agg(F.count("*").alias("copies"))
-    totals = {
-        "n_rows": F.sum(copies),
-        "distinct_rows": F.count("*"),
-        "late_rows": rows_where("to_date(transaction_date) < batch_date"),
-        "early_rows": rows_where("to_date(transaction_date) > batch_date"),
-        "undated_rows": rows_where("transaction_date IS NULL"),
-        "resent_rows": F.lit(0),
-        "bad_amounts": rows_where("value IS NULL"),
-        "total_amount": F.sum(F.col("value") * copies.cast("decimal(19,0)")),
+    counted = {
+        "late_rows": "to_date(transaction_date) < batch_date",
+        "early_rows": "to_date(transaction_date) > batch_date",
+        "undated_rows": "transaction_date IS NULL",
+        "resent_rows": "first_batch < batch_date",
+        "bad_amounts": "value IS NULL",
     }
-    batches = variants.withColumn("value", amount_value()).groupBy("batch_date")
-    batches = batches.agg(*(total.alias(name) for name, total in totals.items()))
-
-    # An id has one row per batch here, so the calendar bounds its window.
-    deliveries = transactions.where("transaction_id IS NOT NULL").groupBy("transaction_id", "batch_date").count()
-    first_batch = F.min("batch_date").over(Window.partitionBy("transaction_id"))
-    resends = deliveries.withColumn("first_batch", first_batch).where("batch_date > first_batch")
+    variants = transactions.groupBy(*TRANSACTIONS.names).agg(F.count("*").alias("copies"))
+    resent_ids = (
+        transactions.groupBy("transaction_id")
+        .agg(F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch"))
+        .where("first_batch < last_batch")
+    )
     return (
-        batches.unionByName(resends.selectExpr("batch_date", "count AS resent_rows"), allowMissingColumns=True)
+        lookup(variants, resent_ids, "transaction_id")
+        .withColumn("value", amount_value())
         .groupBy("batch_date")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in totals))
+        .agg(
+            F.sum("copies").alias("n_rows"),
+            F.count("*").alias("distinct_rows"),
+            *(F.expr(f"sum(if({condition}, copies, 0)) AS {name}") for name, condition in counted.items()),
+            F.zeroifnull(F.sum(F.col("value") * F.col("copies"))).alias("total_amount"),
+        )
     )
 
 

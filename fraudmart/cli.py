@@ -68,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--burst-length", type=int, default=DEFAULT_LIMITS.burst_length, metavar="REJECTIONS")
     run.add_argument("--burst-span", type=_minutes, default=DEFAULT_LIMITS.burst_span, metavar="MINUTES")
 
+    for loading in (init, run):
+        loading.add_argument("--strict", action="store_true", help="fail on a faulty row or file; don't set it aside")
+
     watch = add("watch", _watch)
     watch.add_argument("--input", required=True, help="folder in which transaction files land")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else catch up and stop")
@@ -86,7 +89,8 @@ def _parser() -> argparse.ArgumentParser:
 def _init(options: argparse.Namespace) -> None:
     """Create the warehouse unless it exists, and load or refresh its dimensions."""
     spark = _spark()
-    warehouse = Warehouse.create(spark, options.warehouse, Mode(options.mode), options.from_files, options.reset)
+    Warehouse.create(spark, options.warehouse, Mode(options.mode), options.from_files, options.reset)
+    warehouse = Warehouse(spark, options.warehouse, options.strict)
     if options.database:
         properties = json.loads(options.database.read_text())
         import_dimensions(warehouse, SourceDatabase(properties.pop("url"), properties))
@@ -98,7 +102,7 @@ def _init(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Load and report every delivered day that is not complete, or one given day."""
-    warehouse = Warehouse(_spark(), options.warehouse)
+    warehouse = Warehouse(_spark(), options.warehouse, options.strict)
     feeds = (OfficeFiles if warehouse.by_office else StagedFeeds).of(Staging(warehouse.spark, options.input))
     limits = Limits(options.city_gap, options.burst_length, options.burst_span)
     cycle = DailyCycle(warehouse, feeds, options.cutoff, limits)

@@ -7,7 +7,7 @@ card is judged like an average one and a lone oddity cannot excuse itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudmart.functions.money import amount_value, log_amount
@@ -17,14 +17,14 @@ from fraudmart.rules.timeline import card_events
 from fraudmart.session import materialize
 
 _HOURS_PER_BAND = 3
-_BANDS = range(24 // _HOURS_PER_BAND)
+_BANDS = [f"band_{number}" for number in range(24 // _HOURS_PER_BAND)]
 # The habits of all cards weigh as much as this many of a card's own transactions.
 _PRIOR_ROWS = 5.0
 # Amounts follow a Student distribution with these degrees of freedom, so one wild value cannot swamp the rest.
 _FREEDOM = 4.0
 _MIN_VARIANCE = 0.01
 
-_SUMS = ("n", "n_located", "n_sized", "size_sum", "size_squares", *(f"band_{band}" for band in _BANDS))
+_SUMS = ("n", "n_located", "n_sized", "size_sum", "size_squares", *_BANDS)
 
 
 def anomaly_scores(transactions: DataFrame, history: DataFrame) -> DataFrame:
@@ -48,34 +48,40 @@ def anomaly_scores(transactions: DataFrame, history: DataFrame) -> DataFrame:
     cities = places.groupBy("city").agg((F.sum("n") / max(everyone.n_located, 1)).alias("city_share"))
     habits = lookup(lookup(places.selectExpr("card_num", "city", "n AS n_here"), cards, "card_num"), cities, "city")
 
-    def blended(own: str, of: str, prior: str | float) -> str:
-        return f"(({own}) + {_PRIOR_ROWS}D * {prior}) / ({of} - 1 + {_PRIOR_ROWS}D)"
-
-    own_bands = ", ".join(f"band_{band}" for band in _BANDS)
-    all_bands = ", ".join(f"{everyone[f'band_{band}'] / max(everyone.n, 1)!r}D" for band in _BANDS)
-    n_sized = max(everyone.n_sized, 1)
-    mean = blended("size_sum - size", "n_sized", f"{everyone.size_sum / n_sized!r}D")
-    square = blended("size_squares - size * size", "n_sized", f"{everyone.size_squares / n_sized!r}D")
-    z_squared = f"pow(size - {mean}, 2) / greatest({square} - pow({mean}, 2), {_MIN_VARIANCE}D)"
-    surprises = {
-        "place": f"-ln({blended('n_here - 1', 'n_located', 'city_share')})",
-        "hour": f"-ln({blended(f'array({own_bands})[band] - 1', 'n', f'array({all_bands})[band]')})",
-        "amount": f"{(_FREEDOM + 1) / 2}D * log1p({z_squared} / {_FREEDOM}D)",
-    }
-    measured = lookup(events, habits, ["card_num", "city"], nulls_match=True).selectExpr(
-        "transaction_id",
-        "card_num",
-        "event_ts",
-        "city",
-        "amount_value",
-        *(f"coalesce({surprise}, 0D) AS {name}_surprise" for name, surprise in surprises.items()),
+    surprises = {"place": _place_surprise(), "hour": _hour_surprise(everyone), "amount": _amount_surprise(everyone)}
+    measured = lookup(events, habits, ["card_num", "city"], nulls_match=True).select(
+        *events.drop("size", "band").columns,
+        *(F.zeroifnull(surprise).alias(f"{name}_surprise") for name, surprise in surprises.items()),
     )
-    ranked = ", ".join(f"struct({name}_surprise AS surprise, '{name}' AS reason)" for name in surprises)
-    return measured.selectExpr(
-        "*", "place_surprise + hour_surprise + amount_surprise AS score", f"greatest({ranked}).reason AS reason"
+    largest = F.greatest(*(F.expr(f"struct({name}_surprise AS size, '{name}' AS reason)") for name in surprises))
+    return measured.withColumns(
+        {"score": F.expr("place_surprise + hour_surprise + amount_surprise"), "reason": largest["reason"]}
     )
 
 
+def _usual(card_total: Column, own_part: Column | int, card_rows: str, overall_mean: Column | float) -> Column:
+    """The mean over the card's other rows, drawn towards the mean over all cards."""
+    return (card_total - own_part + _PRIOR_ROWS * overall_mean) / (F.col(card_rows) - 1 + _PRIOR_ROWS)
+
+
+def _place_surprise() -> Column:
+    return -F.log(_usual(F.col("n_here"), 1, "n_located", F.col("city_share")))
+
+
+def _hour_surprise(everyone: Row) -> Column:
+    on_card = F.get(F.array(*_BANDS), "band")
+    overall = F.get(F.lit([everyone[band] / max(everyone.n, 1) for band in _BANDS]), "band")
+    return -F.log(_usual(on_card, 1, "n", overall))
+
+
+def _amount_surprise(everyone: Row) -> Column:
+    size, n_sized = F.col("size"), max(everyone.n_sized, 1)
+    mean = _usual(F.col("size_sum"), size, "n_sized", everyone.size_sum / n_sized)
+    square = _usual(F.col("size_squares"), size**2, "n_sized", everyone.size_squares / n_sized)
+    variance = F.greatest(square - mean**2, F.lit(_MIN_VARIANCE))
+    return (_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / _FREEDOM)
+
+
 def _habits_by_place(events: DataFrame) -> DataFrame:
     """Additive statistics per card and city; those of cards, cities and everyone are sums of them."""
     return events.groupBy("card_num", "city").agg(
@@ -84,5 +90,5 @@ def _habits_by_place(events: DataFrame) -> DataFrame:
         F.count("size").alias("n_sized"),
         F.sum("size").alias("size_sum"),
         F.expr("sum(size * size) AS size_squares"),
-        *(F.expr(f"count_if(band = {band}) AS band_{band}") for band in _BANDS),
+        *(F.count_if(F.col("band") == number).alias(name) for number, name in enumerate(_BANDS)),
     )

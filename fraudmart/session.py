@@ -22,6 +22,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Above 2,000 partitions Spark otherwise reports average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The streaming aggregates keep all their groups, so their state must be able to spill.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The daily job runs the same few hundred generated classes for every day; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # One application has one user, so tasks need no class loader, and no compiled code, per session.

@@ -15,17 +15,26 @@ from fraudmart.rules.terminals import terminal_versioning
 from fraudmart.schemas import COUNT, DATE, MONEY, TEXT, TIME, declare
 from fraudmart.session import concurrently
 from fraudmart.sources.filesystem import Ledger
-from fraudmart.sources.records import VERDICTS
-from fraudmart.sources.tables import ScreenedTable, Table
+from fraudmart.sources.records import ACCEPTED, VERDICTS
+from fraudmart.sources.tables import LOADED, ScreenedTable, Table
 
 CURRENT_TERMINALS_VIEW = "current_terminals"
 
 
+class RefusedInput(ValueError):
+    """A strict load met a row or file that it would have to refuse."""
+
+
 class Warehouse:
-    """An existing warehouse under ``root``; :meth:`create` makes one."""
+    """An existing warehouse under ``root``; :meth:`create` makes one.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Loads quarantine faulty rows and skip faulty files. With ``strict`` they fail instead, and leave
+    the table that they were loading as it was.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
         self.spark = spark
+        self.strict = strict
         self._ledger = Ledger(spark, f"{root}/_ledger")
         settings = self._ledger.read()
         if not settings:
@@ -108,6 +117,13 @@ class Warehouse:
             if isinstance(table, ScreenedTable):
                 table.quarantine().createOrReplaceTempView(f"{name}_quarantine")
 
+    def vet(self, screened: DataFrame) -> None:
+        """If strict, raise unless the ``status`` of every row or file says that it can be stored."""
+        if self.strict:
+            faults = screened.where(~F.col("status").isin(LOADED, ACCEPTED)).groupBy("status").count().collect()
+            if faults:
+                raise RefusedInput(", ".join(f"{status}: {count}" for status, count in sorted(faults)))
+
     def complete_days(self) -> list[date]:
         """The batch days whose loads and report are all stored, in order."""
         return [date.fromisoformat(day) for day in self._ledger.read()["complete_days"]]

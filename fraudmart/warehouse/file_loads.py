@@ -16,6 +16,7 @@ from fraudmart.functions.times import is_one_of
 from fraudmart.session import cached
 from fraudmart.sources import office_files
 from fraudmart.sources.files import TextFiles
+from fraudmart.sources.tables import Table
 from fraudmart.warehouse.catalog import Warehouse
 from fraudmart.warehouse.loads import as_stored_transactions, load_blacklist, load_snapshots
 
@@ -24,19 +25,19 @@ def load_transaction_files(
     warehouse: Warehouse, files: TextFiles, days: Sequence[date], cards: DataFrame | None = None
 ) -> None:
     """Store the transactions of the acceptable files. ``cards`` defaults to the warehouse's own."""
+    cards = warehouse.cards.read() if cards is None else cards
     with cached(office_files.checked_lines(files.where(_is_due(days)))) as lines:
-        verdicts = office_files.judge_transaction_files(lines, warehouse.cards.read() if cards is None else cards)
-        warehouse.transaction_file_log.replace_partitions(verdicts, days)
-        accepted = office_files.accepted_transactions(lines, warehouse.transaction_file_log.read(days))
+        verdicts = office_files.judge_transaction_files(lines, cards)
+        logged = _logged(warehouse, warehouse.transaction_file_log, verdicts, days)
+        accepted = office_files.accepted_transactions(lines, logged)
         warehouse.transactions.replace_partitions(as_stored_transactions(accepted), days)
 
 
 def load_blacklist_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequence[date]) -> None:
     """Store the entries of the acceptable blacklist workbooks."""
     with cached(office_files.blacklist_records(files.where(_is_due(days)))) as records:
-        warehouse.blacklist_file_log.replace_partitions(office_files.judge_blacklist_workbooks(records), days)
-        accepted = office_files.accepted_blacklist(records, warehouse.blacklist_file_log.read(days))
-        load_blacklist(warehouse, accepted, days)
+        logged = _logged(warehouse, warehouse.blacklist_file_log, office_files.judge_blacklist_workbooks(records), days)
+        load_blacklist(warehouse, office_files.accepted_blacklist(records, logged), days)
 
 
 def load_terminal_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequence[date]) -> None:
@@ -44,9 +45,16 @@ def load_terminal_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequen
     if not warehouse.by_office:
         raise ValueError("each terminal workbook lists one office only: create the warehouse with by_office=True")
     with cached(office_files.terminal_records(files.where(_is_due(days)))) as records:
-        warehouse.terminal_file_log.replace_partitions(office_files.judge_terminal_workbooks(records), days)
-        accepted = office_files.accepted_snapshots(records, warehouse.terminal_file_log.read(days))
-        load_snapshots(warehouse, accepted, days)
+        logged = _logged(warehouse, warehouse.terminal_file_log, office_files.judge_terminal_workbooks(records), days)
+        load_snapshots(warehouse, office_files.accepted_snapshots(records, logged), days)
+
+
+def _logged(warehouse: Warehouse, log: Table, verdicts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Store the verdicts, also those on which a strict load then fails, and return the stored copy."""
+    log.replace_partitions(verdicts, days)
+    stored = log.read_last_write()
+    warehouse.vet(stored)
+    return stored
 
 
 def _is_due(days: Sequence[date]) -> Column:

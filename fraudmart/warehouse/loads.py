@@ -34,6 +34,8 @@ def load_dimensions(warehouse: Warehouse, clients: DataFrame, accounts: DataFram
         cached(screen_dimension(accounts, ACCOUNTS, "client", clients.where(is_loaded))) as accounts,
         cached(screen_dimension(cards, CARDS, "account", accounts.where(is_loaded))) as cards,
     ):
+        for screened in (clients, accounts, cards):
+            warehouse.vet(screened)
         holders = cardholders(clients.where(is_loaded), accounts.where(is_loaded), cards.where(is_loaded))
         concurrently(
             warehouse.spark,
@@ -74,7 +76,7 @@ def load_transactions(
     ``cards`` defaults to the warehouse's own.
     """
     screened = screen_transactions(of_days(transactions, days), warehouse.cards.read() if cards is None else cards)
-    warehouse.transactions.replace_partitions(as_stored_transactions(screened), days)
+    warehouse.transactions.replace_partitions(as_stored_transactions(screened), days, warehouse.vet)
 
 
 def screen_transactions(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -109,6 +111,7 @@ def load_snapshots(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[da
         return
     versioning, delivered = warehouse.versioning, of_days(snapshots, days)
     kept = versioning.kept_rows(delivered).withColumn("status", F.lit(LOADED))
+    screened = kept.unionByName(versioning.left_out_rows(delivered))
 
     # Both tables count their loads. If the history is behind, an earlier merge failed and is redone too.
     stored, first_day = warehouse.snapshots.notes, min(days)
@@ -116,7 +119,7 @@ def load_snapshots(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[da
         first_day = min(first_day, date.fromisoformat(stored["changed_from"]))
     load_no = stored.get("load_no", 0) + 1
     warehouse.snapshots.replace_partitions(
-        kept.unionByName(versioning.left_out_rows(delivered)), days, load_no=load_no, changed_from=first_day.isoformat()
+        screened, days, warehouse.vet, load_no=load_no, changed_from=first_day.isoformat()
     )
     _redo_history(warehouse, first_day, load_no)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from fraudmart.cli import main
@@ -46,3 +48,5 @@ def test_every_job_is_listed_with_a_description(capsys):
     main(["jobs"])
     listing = capsys.readouterr().out
     assert all(f"{name}(" in listing and job.__doc__ for name, job in JOBS.items())
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert not [name for name in JOBS if f"`{name}`" not in readme]

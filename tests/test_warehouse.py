@@ -12,7 +12,8 @@ from fraudmart.plans.inputs import Inputs
 from fraudmart.rules.timeline import with_event_day
 from fraudmart.schemas import TRANSACTIONS
 from fraudmart.sources.tables import Table
-from fraudmart.warehouse.catalog import Warehouse
+from fraudmart.warehouse import file_loads, loads
+from fraudmart.warehouse.catalog import RefusedInput, Warehouse
 from fraudmart.warehouse.cycle import DailyCycle, StagedFeeds, initialise, run_from_feeds
 from fraudmart.warehouse.registers import BlacklistRegister, LatestTransactions, store_by_event_day
 from fraudmart.warehouse.restatement import RestatedReport
@@ -66,6 +67,25 @@ def test_day_by_day_with_a_crash_and_reruns_equals_one_pass(spark, finished, odd
     assert contents(resumed.warehouse) == contents(finished)
 
 
+def test_strict_loads_store_clean_input_and_nothing_of_faulty_input(spark, odd, tmp_path):
+    Warehouse.create(spark, f"{tmp_path}/warehouse")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", strict=True)
+    faulty_loads = {
+        "null key": lambda: loads.load_dimensions(warehouse, odd.clients, odd.accounts, odd.cards),
+        "unknown card": lambda: loads.load_transactions(warehouse, odd.transactions, DAYS, odd.cards),
+        "repeated key": lambda: loads.load_snapshots(warehouse, odd.snapshots, DAYS),
+        "bad time": lambda: file_loads.load_transaction_files(warehouse, odd.transaction_files, DAYS, odd.cards),
+    }
+    for fault, load in faulty_loads.items():
+        with pytest.raises(RefusedInput, match=fault):
+            load()
+    assert [name for name, table in warehouse.tables.items() if not table.is_empty()] == ["transaction_file_log"]
+
+    clean = Inputs(spark, worked_example.as_tables(tmp_path / "in"))
+    loads.load_transactions(warehouse, clean.transactions, [march(1)], clean.cards)
+    assert warehouse.transactions.read().count() == 10
+
+
 def test_a_warehouse_is_reset_only_on_request(spark, odd, tmp_path):
     root = str(tmp_path)
     Warehouse.create(spark, root).blacklist.append(odd.blacklist.selectExpr("*", "'f' AS file_path"))
