@@ -13,7 +13,7 @@ from fraudmart.functions.operations import is_successful
 from fraudmart.operators.frames import labelled_union
 from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.operators.similarity import near_texts
-from fraudmart.rules.holders import account_holders, with_listing
+from fraudmart.rules.holders import account_holders, by_card, with_listing
 
 
 def clients_to_block(clients: DataFrame, blacklist: DataFrame, cutoff: date) -> DataFrame:
@@ -53,10 +53,10 @@ def expiring_soon(
     )
     documents = labelled_union({"passport": passports, "account": held_accounts}, "document").where(is_due)
 
-    by_card = transactions.groupBy("card_num").count().join(cards.select("card_num", "account"), "card_num")
+    per_card = transactions.groupBy("card_num").count().join(cards.select("card_num", "account"), "card_num")
     owners = F.expr("explode(map('passport', client, 'account', account)) AS (document, owner_key)")
     activity = (
-        lookup(by_card, accounts.select("account", "client"), "account", "inner")
+        lookup(per_card, accounts.select("account", "client"), "account", "inner")
         .select("count", owners)
         .groupBy("document", "owner_key")
         .agg(F.sum("count").alias("n_transactions"))
@@ -75,7 +75,7 @@ def exposure(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame)
     """Per blacklisted passport: the money moved while listed, and the part moved before the bank knew."""
     listed = with_listing(holders, blacklist).select("card_num", "passport", "listed_from", "known_from")
     day, amount = F.to_date("transaction_date"), F.col("value")
-    moved = lookup(transactions.where(is_successful()), listed, "card_num", "inner", day >= F.col("listed_from"))
+    moved = by_card(transactions.where(is_successful()), listed, where=day >= F.col("listed_from"))
     return (
         moved.withColumn("value", amount_value())
         .groupBy("passport", "listed_from", "known_from")

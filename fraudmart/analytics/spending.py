@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.money import amount_value
 from fraudmart.functions.operations import is_rejected
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import salted_lookup
 from fraudmart.operators.medians import lower_median
 from fraudmart.rules.timeline import card_events, sequences_of
 from fraudmart.session import materialize
@@ -61,9 +61,8 @@ def unusual_amounts(transactions: DataFrame, min_rows: int = 10, deviations: int
 
     medians = lower_median(histogram, ["card_num"], "amount_value", "count")
     medians = medians.where(F.col("count") >= min_rows).selectExpr("card_num", "amount_value AS median_amount")
-    distances = lookup(histogram, materialize(medians, "medians"), "card_num", "inner").withColumn(
-        "median_deviation", F.expr("abs(amount_value - median_amount)")
-    )
+    distances = salted_lookup(histogram, materialize(medians, "medians"), "card_num", "amount_value", "inner")
+    distances = distances.withColumn("median_deviation", F.expr("abs(amount_value - median_amount)"))
     usual = lower_median(distances, ["card_num", "median_amount"], "median_deviation", "count").drop("count")
     is_far = F.expr("amount_value - median_amount") > F.col("median_deviation") * deviations
-    return lookup(amounts, usual.where("median_deviation > 0"), "card_num", "inner", is_far)
+    return salted_lookup(amounts, usual.where("median_deviation > 0"), "card_num", "transaction_id", "inner", is_far)

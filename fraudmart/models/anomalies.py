@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudmart.functions.money import amount_value, log_amount
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, salted_lookup
 from fraudmart.rules.terminals import with_city
 from fraudmart.rules.timeline import card_events
 from fraudmart.session import materialize
@@ -42,6 +42,7 @@ def anomaly_scores(transactions: DataFrame, history: DataFrame) -> DataFrame:
         log_amount().alias("size"),
         F.expr(f"int(hour(transaction_date) DIV {_HOURS_PER_BAND}) AS band"),
     )
+    events = materialize(events, "events")
     places = materialize(_habits_by_place(events), "habits")
     everyone = places.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS)).first()
     cards = places.groupBy("card_num").agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -49,7 +50,7 @@ def anomaly_scores(transactions: DataFrame, history: DataFrame) -> DataFrame:
     habits = lookup(lookup(places.selectExpr("card_num", "city", "n AS n_here"), cards, "card_num"), cities, "city")
 
     surprises = {"place": _place_surprise(), "hour": _hour_surprise(everyone), "amount": _amount_surprise(everyone)}
-    measured = lookup(events, habits, ["card_num", "city"], nulls_match=True).select(
+    measured = salted_lookup(events, habits, ["card_num", "city"], salt="event_ts", nulls_match=True).select(
         *events.drop("size", "band").columns,
         *(F.zeroifnull(surprise).alias(f"{name}_surprise") for name, surprise in surprises.items()),
     )

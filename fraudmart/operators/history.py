@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.logic import any_of, first_label
 from fraudmart.functions.times import day_literal, instant, interval
 from fraudmart.modes import Mode
-from fraudmart.operators.joins import Keys, lookup
+from fraudmart.operators.joins import Keys, lookup, salted_lookup
 
 # End of a version that still holds.
 OPEN_END = datetime(2999, 12, 31, 23, 59, 59)
@@ -129,7 +129,7 @@ class Versioning:
         if not self.feed:
             return history
         moments = history.select(*self.keys, F.col("start_dttm").alias("_at")).distinct()
-        live = join_versions(moments, history.where("deleted_flg = 0"), self.keys, "_at")
+        live = lookup(moments, history.where("deleted_flg = 0"), self.keys, where=_holds_at(F.col("_at")))
         newest = F.max(F.struct("start_dttm", *self.tracked)).alias("_newest")
         next_moment = F.lead("_at").over(Window.partitionBy(*self.keys).orderBy("_at"))
         return (
@@ -193,7 +193,7 @@ class Versioning:
 
 def join_versions(facts: DataFrame, history: DataFrame, on: Keys, at: str) -> DataFrame:
     """Point-in-time join: give each fact the version, if any, that held at its time column ``at``."""
-    return lookup(facts, history, on, where=_holds_at(F.col(at)))
+    return salted_lookup(facts, history, on, salt=at, where=_holds_at(F.col(at)))
 
 
 def printed_versions(versions: DataFrame) -> DataFrame:

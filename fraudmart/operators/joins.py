@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.skew import HotKeys
 from fraudmart.schemas import quoted
 
 Keys = str | Sequence[str] | Mapping[str, str]
@@ -33,7 +34,8 @@ def lookup(
     """
     pairs = _key_pairs(on)
     if not nulls_match:
-        table = table.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in pairs.values()))
+        table = _with_keys(table, pairs.values())
+        rows = _with_keys(rows, pairs) if how in ("inner", "left_semi") else rows
     aliases = {name: f"_key_{place}" for place, name in enumerate(pairs.values())}
     condition = F.expr(" AND ".join(f"{quoted(own)} <=> {aliases[other]}" for own, other in pairs.items()))
     if where is not None:
@@ -41,12 +43,40 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    salt: str,
+    how: str = "left",
+    where: Column | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A :func:`lookup` for the largest joins, which splits hot keys whatever the session's settings.
+
+    It first counts the keys of ``rows``, which should be cheap to read. A hot key's rows are dealt
+    out to lanes by the column ``salt``, and its rows of ``table`` are copied to each lane. Both
+    sides' keys must have the same types.
+    """
+    pairs = _key_pairs(on)
+    if not rows.isStreaming and (hot := HotKeys.find(rows, list(pairs))):
+        # The partition number parts even identical rows and, unlike a random salt, is the same on a retry.
+        rows = rows.withColumn("_lane", hot.lane(list(pairs), F.xxhash64(salt, F.spark_partition_id())))
+        table = table.withColumn("_lane", hot.every_lane(list(pairs.values())))
+        pairs["_lane"] = "_lane"
+    return lookup(rows, table, pairs, how, where, nulls_match).drop("_lane")
+
+
 def flag_members(rows: DataFrame, members: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key occurs in ``members``, however often."""
     keys = members.select(*_key_pairs(on).values()).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, keys, on).withColumn(flag, F.isnotnull(flag))
 
 
+def _with_keys(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
+
+
 def _key_pairs(on: Keys) -> dict[str, str]:
     if isinstance(on, Mapping):
         return dict(on)

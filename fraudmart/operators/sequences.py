@@ -13,48 +13,35 @@ range-partitioned on its whole order.
 
 from __future__ import annotations
 
-import logging
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudmart.operators.skew import HotKeys, power_of_two
 from fraudmart.session import materialize, shuffle_partitions
 
-# Session setting: a key with fewer rows than this is never sliced.
-HOT_KEY_ROWS = "spark.fraudmart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
-_MIN_BUCKETS = 256
-# A bucket is hot if it holds this many times its fair share of the rows.
-_HOT_FACTOR = 3
 _QUANTILES = 500
 _SLICES_PER_TASK = 4
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Sequences:
     """How rows form sequences: one per ``key``, sorted by ``order`` ascending, nulls first.
 
     The first order column must not be null, ``position`` is a number that never falls along the
-    order, and rows that tie on the whole order must be interchangeable. Make one with :meth:`measure`.
-
-    Keys are tracked by hash bucket, which bounds what is counted and collected however many keys
-    there are. ``lanes`` holds each hot bucket's size in fair shares, and ``widths`` the width of its
-    slices, unless it is crowded.
+    order, and rows that tie on the whole order must be interchangeable. ``widths`` holds the width
+    of the slices of each ``hot`` bucket that is not crowded. Make one with :meth:`measure`.
     """
 
     key: Sequence[str]
     order: Sequence[str]
     position: Column
-    n_buckets: int = _MIN_BUCKETS
-    lanes: Mapping[int, int] = field(default_factory=dict)
-    widths: Mapping[int, int] = field(default_factory=dict)
+    hot: HotKeys
+    widths: Mapping[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], position: Column) -> Sequences:
@@ -63,29 +50,20 @@ class Sequences:
         This affects balance only, so ``rows`` may be a cheaper frame than the one to be annotated,
         such as the input before its joins.
         """
-        spark = rows.sparkSession
-        n_buckets = max(_MIN_BUCKETS, shuffle_partitions(spark))
-        bucket = _bucket(key, n_buckets)
-        sizes = dict(rows.groupBy(bucket).count().collect())
-        fair_share = sum(sizes.values()) / n_buckets
-        threshold = max(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), _HOT_FACTOR * fair_share)
-        lanes = {number: _power_of_two(size / fair_share) for number, size in sizes.items() if size >= threshold}
-        if not lanes:
-            return cls(key, order, position)
-
-        _log.info("slicing hot values of %s: %d of %d rows", key, sum(map(sizes.get, lanes)), sum(sizes.values()))
-        ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
-        quantiles = F.percentile_approx(position.cast("double"), ranks, accuracy=4 * _QUANTILES)
-        widths = {}
-        for number, points in rows.where(bucket.isin(list(lanes))).groupBy(bucket).agg(quantiles).collect():
-            # Deciles, unlike the extremes, are not moved by a few wild values.
-            span = points[-_QUANTILES // 10] - points[_QUANTILES // 10]
-            width = _power_of_two(span / math.sqrt(sizes[number]))
-            # A slice with several quantiles in it holds all the rows between them.
-            fullest = max(Counter(point // width for point in points).values()) - 1
-            if fullest / _QUANTILES * sizes[number] < threshold:
-                widths[number] = width
-        return cls(key, order, position, n_buckets, lanes, widths)
+        hot, widths = HotKeys.find(rows, key), {}
+        if hot:
+            bucket = hot.bucket(key)
+            ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
+            quantiles = F.percentile_approx(position.cast("double"), ranks, accuracy=4 * _QUANTILES)
+            for number, points in rows.where(bucket.isin(list(hot.sizes))).groupBy(bucket).agg(quantiles).collect():
+                # Deciles, unlike the extremes, are not moved by a few wild values.
+                span = points[-_QUANTILES // 10] - points[_QUANTILES // 10]
+                width = power_of_two(span / math.sqrt(hot.sizes[number]))
+                # A slice with several quantiles in it holds all the rows between them.
+                fullest = max(Counter(point // width for point in points).values()) - 1
+                if fullest / _QUANTILES * hot.sizes[number] < hot.threshold:
+                    widths[number] = width
+        return cls(key, order, position, hot, widths)
 
     def annotate(
         self,
@@ -103,9 +81,8 @@ class Sequences:
         """
         previous, running, overall = previous or {}, running or {}, overall or {}
         rows = rows.withColumns({**running, **overall, "_own": F.lit(True)})
-        within_key, tie_break = [], []
-        n_lanes, lane_no = F.lit(1), F.lit(0)
-        if self.lanes:
+        within_key, tie_break, lane_no = [], [], F.lit(0)
+        if self.hot:
             rows = self._sliced(rows)
             hot = rows.where("_slice IS NOT NULL")
             if previous:
@@ -113,9 +90,7 @@ class Sequences:
             if running or overall:
                 rows = rows.unionByName(self._balances(hot, list(running), list(overall)), allowMissingColumns=True)
             # Carried rows have a null in _own, so they also come before own rows that are copies of them.
-            within_key, tie_break = ["_slice"], ["_own"]
-            n_lanes = F.coalesce(self._by_bucket(self.lanes), F.lit(1))
-            lane_no = F.pmod(F.zeroifnull("_slice"), n_lanes).cast("int")
+            within_key, tie_break, lane_no = ["_slice"], ["_own"], self.hot.lane(self.key, F.zeroifnull("_slice"))
 
         # A key's slices are dealt out to its lanes, and an attached row is copied to each. Naming a lane
         # by a hash also speeds up the sort, which would otherwise compare keys with long common prefixes.
@@ -129,15 +104,16 @@ class Sequences:
         columns |= {name: F.sum(name).over(whole) for name in overall}
         annotated = rows.withColumns(columns).where("_own")
         if attach is not None:
-            copies = attach.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+            copies = attach.withColumn("_lane", self.hot.every_lane(self.key))
             annotated = annotated.join(copies.withColumn("_lane", F.xxhash64(*self.key, "_lane")), lane, "left")
         return annotated.drop("_own", "_slice", "_lane")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, a number that rises along the order of a hot key, and is null for the others."""
-        sliced = rows.withColumn("_slice", F.floor(self.position.cast("double") / self._by_bucket(self.widths)))
-        if crowded := [number for number in self.lanes if number not in self.widths]:
-            is_crowded = _bucket(self.key, self.n_buckets).isin(crowded)
+        width = self.hot.by_bucket(self.key, self.widths)
+        sliced = rows.withColumn("_slice", F.floor(self.position.cast("double") / width))
+        if crowded := [number for number in self.hot.sizes if number not in self.widths]:
+            is_crowded = self.hot.bucket(self.key).isin(crowded)
             # Row numbers and partition numbers are stored, so that a retried task cannot assign others.
             numbered = materialize(rows.where(is_crowded).withColumn("_copy", F.monotonically_increasing_id()), "crowd")
             n_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
@@ -146,15 +122,6 @@ class Sequences:
             sliced = sliced.where(~is_crowded).unionByName(stored)
         return sliced
 
-    def _by_bucket(self, values: Mapping[int, int]) -> Column:
-        """The value for the key's bucket, or null. Values are powers of two, so there are few branches."""
-        buckets_by_value = defaultdict(list)
-        for number, value in values.items():
-            buckets_by_value[value].append(number)
-        bucket = _bucket(self.key, self.n_buckets)
-        branches = (F.when(bucket.isin(numbers), value) for value, numbers in buckets_by_value.items())
-        return F.coalesce(*branches, F.lit(None))
-
     def _lead_ins(self, hot: DataFrame, previous: Mapping[str, tuple[str, int]]) -> DataFrame:
         """For each slice, the last rows of enough earlier slices to serve the deepest lag."""
         depth = max(back for _, back in previous.values())
@@ -182,11 +149,3 @@ class Sequences:
             *(F.sum(name).over(earlier).alias(name) for name in running),
             *((F.sum(name).over(every) - F.zeroifnull(name)).alias(name) for name in overall),
         )
-
-
-def _bucket(key: Sequence[str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(n_buckets))
-
-
-def _power_of_two(at_least: float) -> int:
-    return 2 ** math.ceil(math.log2(max(at_least, 1)))

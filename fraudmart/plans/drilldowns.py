@@ -15,7 +15,7 @@ from fraudmart.operators.frames import days_in, union_all
 from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.plans.inputs import DEFAULT_DAY, Inputs, output_path
 from fraudmart.rules import corrected
-from fraudmart.rules.holders import account_holders, with_listing
+from fraudmart.rules.holders import account_holders, by_card, with_listing
 from fraudmart.rules.policy import DEFAULT_LIMITS
 from fraudmart.rules.terminals import BY_TERMINAL, with_every_city
 from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, is_within, timeline, with_event_day
@@ -127,13 +127,13 @@ def accounts_with_clients(spark: SparkSession, input_dir: str) -> DataFrame:
 def transactions_with_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The transactions on identifiable cards, each with the card's account."""
     bank = Inputs(spark, input_dir)
-    return lookup(bank.transactions, bank.unique_cards, "card_num", "inner").select(*_EVENT, "account")
+    return by_card(bank.transactions, bank.unique_cards).select(*_EVENT, "account")
 
 
 def transactions_with_holders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every transaction with the person whom the report would name for it."""
     bank = Inputs(spark, input_dir)
-    held = lookup(bank.transactions, bank.holders, "card_num")
+    held = by_card(bank.transactions, bank.holders, "left")
     return held.select(*_EVENT, "passport", full_name().alias("fio"), "phone")
 
 

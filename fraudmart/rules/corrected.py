@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.logic import any_of, true_labels
 from fraudmart.functions.names import full_name
 from fraudmart.functions.times import day_literal
-from fraudmart.operators.joins import lookup
-from fraudmart.rules.holders import with_listing
+from fraudmart.rules.holders import by_card, with_listing
 from fraudmart.rules.policy import (
     DEFAULT_LIMITS,
     INVALID_ACCOUNT,
@@ -29,38 +28,41 @@ from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, changes
 
 def invalid_passport(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Transactions made after the holder's passport expired, or from the day on which it is blacklisted."""
-    held = lookup(transactions, with_listing(holders, blacklist), "card_num", "inner", _passport_is_invalid())
+    held = by_card(transactions, with_listing(holders, blacklist), where=_passport_is_invalid())
     return held.withColumn("event_type", F.lit(INVALID_PASSPORT))
 
 
 def invalid_account(transactions: DataFrame, holders: DataFrame) -> DataFrame:
     """Transactions made after the last valid day of the card's account. They may be a stream."""
-    held = lookup(transactions, holders, "card_num", "inner", _account_is_invalid())
+    held = by_card(transactions, holders, where=_account_is_invalid())
     return held.withColumn("event_type", F.lit(INVALID_ACCOUNT))
 
 
-def quick_moves(transactions: DataFrame, history: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def quick_moves(
+    transactions: DataFrame, history: DataFrame, limits: Limits = DEFAULT_LIMITS, holders: DataFrame | None = None
+) -> DataFrame:
     """Transactions made in another city soon after the card's previous one, with that one's time and city."""
-    return timeline(card_events(transactions), history, CITY_LAGS).where(changes_city_quickly(limits))
+    return timeline(card_events(transactions), history, CITY_LAGS, attach=holders).where(changes_city_quickly(limits))
 
 
-def after_bursts(transactions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def after_bursts(
+    transactions: DataFrame, limits: Limits = DEFAULT_LIMITS, holders: DataFrame | None = None
+) -> DataFrame:
     """Transactions, whatever their result, that follow a quick run of rejections starting at ``first_ts``."""
-    return timeline(card_events(transactions), previous=burst_lags(limits.burst_length)).where(follows_burst(limits))
+    ordered = timeline(card_events(transactions), previous=burst_lags(limits.burst_length), attach=holders)
+    return ordered.where(follows_burst(limits))
 
 
 def city_change(
     transactions: DataFrame, holders: DataFrame, history: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The :func:`quick_moves` as hits."""
-    hits = quick_moves(transactions, history, limits).withColumn("event_type", F.lit(SUSPICIOUS_LOCATION))
-    return lookup(hits, holders, "card_num")
+    return quick_moves(transactions, history, limits, holders).withColumn("event_type", F.lit(SUSPICIOUS_LOCATION))
 
 
 def reject_burst(transactions: DataFrame, holders: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The transactions :func:`after_bursts` as hits."""
-    hits = after_bursts(transactions, limits).withColumn("event_type", F.lit(SUSPICIOUS_SUM))
-    return lookup(hits, holders, "card_num")
+    return after_bursts(transactions, limits, holders).withColumn("event_type", F.lit(SUSPICIOUS_SUM))
 
 
 def all_rules(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, salted_lookup
 from fraudmart.schemas import CARDHOLDERS
 
 
@@ -30,6 +30,11 @@ def cardholders(clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> Da
     return lookup(cards, account_holders(clients, accounts), "account").select(*CARDHOLDERS.names)
 
 
+def by_card(transactions: DataFrame, per_card: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+    """Join transactions to a table with one row, or a few, per card. Hot cards are spread over tasks."""
+    return salted_lookup(transactions, per_card, "card_num", "transaction_date", how, where)
+
+
 def listings(blacklist: DataFrame) -> DataFrame:
     """One row per blacklisted ``passport``: the day it is ``listed_from``, and the batch it is ``known_from``."""
     entries = blacklist.where("passport_num IS NOT NULL").groupBy(F.col("passport_num").alias("passport"))

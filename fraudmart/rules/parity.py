@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from fraudmart.functions.logic import true_labels
 from fraudmart.functions.names import full_name, full_name_given_first
 from fraudmart.functions.times import day_literal
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.frames import union_all
 from fraudmart.operators.sequences import Sequences
-from fraudmart.rules.holders import with_listing
+from fraudmart.rules.holders import by_card, with_listing
 from fraudmart.rules.policy import (
     DEFAULT_LIMITS,
     INVALID_ACCOUNT,
@@ -49,12 +49,12 @@ def invalid_account(transactions: DataFrame, holders: DataFrame, cutoff: date) -
 
 def city_change(transactions: DataFrame, holders: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct time and city of a card that follows one in another city."""
-    return _with_holder(_city_changes(*_timed(transactions), history), holders)
+    return _city_changes(*_timed(transactions), holders, history)
 
 
 def reject_burst(transactions: DataFrame, holders: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Transactions that follow a quick run of rejections."""
-    return _with_holder(_after_bursts(*_timed(transactions), limits), holders)
+    return _after_bursts(*_timed(transactions), holders, limits)
 
 
 def all_rules(
@@ -65,12 +65,12 @@ def all_rules(
     cutoff: date,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The hits of all four rules. The document rules share one join, the sequence rules one holder lookup."""
+    """The hits of all four rules. The two document rules share one join."""
     tests = {**_passport_test(cutoff), **_account_test(cutoff)}
     by_document = _of_suspects(transactions, with_listing(holders, blacklist), tests)
     events, cards = _timed(transactions)
-    by_sequence = _city_changes(events, cards, history).unionByName(_after_bursts(events, cards, limits))
-    return by_document.unionByName(_with_holder(by_sequence, holders))
+    by_sequence = _city_changes(events, cards, holders, history), _after_bursts(events, cards, holders, limits)
+    return union_all([by_document, *by_sequence])
 
 
 def as_report(hits: DataFrame, run_date: date) -> DataFrame:
@@ -91,7 +91,7 @@ def _account_test(cutoff: date) -> Mapping[str, Column]:
 def _of_suspects(transactions: DataFrame, holders: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     event_type = F.explode(true_labels(tests)).alias("event_type")
     suspects = holders.select("card_num", "passport", full_name().alias("fio"), "phone", event_type)
-    held = lookup(transactions.select("card_num", "transaction_date"), suspects, "card_num", "inner")
+    held = by_card(transactions.select("card_num", "transaction_date"), suspects)
     return held.drop("card_num").distinct()
 
 
@@ -100,18 +100,18 @@ def _timed(transactions: DataFrame) -> tuple[DataFrame, Sequences]:
     return events, sequences_of(events)
 
 
-def _city_changes(events: DataFrame, cards: Sequences, history: DataFrame) -> DataFrame:
+def _city_changes(events: DataFrame, cards: Sequences, holders: DataFrame, history: DataFrame) -> DataFrame:
     # Repeats of a time and city sort next to each other and show no change, so they need no distinct.
     visits = replace(cards, order=["transaction_date", "city"])
-    moves = visits.annotate(with_every_city(card_events(events), history), CITY_LAGS).where(changes_city())
-    return moves.select("card_num", "transaction_date", F.lit(SUSPICIOUS_LOCATION).alias("event_type"))
+    ordered = visits.annotate(with_every_city(card_events(events), history), CITY_LAGS, attach=holders)
+    return _sequence_hits(ordered.where(changes_city()), SUSPICIOUS_LOCATION)
 
 
-def _after_bursts(events: DataFrame, cards: Sequences, limits: Limits) -> DataFrame:
-    hits = cards.annotate(events, burst_lags(limits.burst_length)).where(follows_burst(limits))
-    return hits.select("card_num", "transaction_date", F.lit(SUSPICIOUS_SUM).alias("event_type"))
+def _after_bursts(events: DataFrame, cards: Sequences, holders: DataFrame, limits: Limits) -> DataFrame:
+    ordered = cards.annotate(events, burst_lags(limits.burst_length), attach=holders)
+    return _sequence_hits(ordered.where(follows_burst(limits)), SUSPICIOUS_SUM)
 
 
-def _with_holder(hits: DataFrame, holders: DataFrame) -> DataFrame:
-    held = lookup(hits, holders, "card_num")
-    return held.select("transaction_date", "passport", full_name_given_first().alias("fio"), "phone", "event_type")
+def _sequence_hits(held: DataFrame, event_type: str) -> DataFrame:
+    fio = full_name_given_first().alias("fio")
+    return held.select("transaction_date", "passport", fio, "phone", F.lit(event_type).alias("event_type"))

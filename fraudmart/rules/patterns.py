@@ -12,9 +12,8 @@ from fraudmart.functions.logic import all_of
 from fraudmart.functions.money import amount_value
 from fraudmart.functions.operations import is_rejected, is_successful
 from fraudmart.functions.times import seconds_between
-from fraudmart.operators.joins import lookup
+from fraudmart.rules.holders import by_card
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
-from fraudmart.rules.terminals import with_city
 from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, changes_city_quickly, follows_burst, timeline
 from fraudmart.session import materialize
 
@@ -41,8 +40,8 @@ def cross_card_moves(
     """Quick changes of city between two cards of one client, which no single card's sequence shows."""
     owners = holders.where("client_id IS NOT NULL").select("card_num", "client_id")
     # Hot clients show only after the join, so its result is stored and not computed again to find them.
-    events = materialize(with_city(lookup(card_events(transactions), owners, "card_num", "inner"), history), "events")
-    ordered = timeline(events, previous={**CITY_LAGS, "previous_card": ("card_num", 1)}, owner="client_id")
+    events = materialize(by_card(card_events(transactions), owners), "events")
+    ordered = timeline(events, history, {**CITY_LAGS, "previous_card": ("card_num", 1)}, owner="client_id")
     return ordered.where(changes_city_quickly(limits) & F.expr("card_num != previous_card")).selectExpr(
         "client_id",
         "transaction_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.logic import first_label
 from fraudmart.modes import Mode
 from fraudmart.operators.history import Versioning, join_versions
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import salted_lookup
 
 ATTRIBUTES = ("terminal_type", "terminal_city", "terminal_address")
 BY_TERMINAL = {"terminal": "terminal_id"}
@@ -40,4 +40,5 @@ def with_city(transactions: DataFrame, history: DataFrame) -> DataFrame:
 
 def with_every_city(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Pair each transaction with each ``city`` in any version of its terminal, whatever the time."""
-    return lookup(transactions, history.selectExpr("terminal_id", "terminal_city AS city").distinct(), BY_TERMINAL)
+    cities = history.selectExpr("terminal_id", "terminal_city AS city").distinct()
+    return salted_lookup(transactions, cities, BY_TERMINAL, salt="transaction_date")

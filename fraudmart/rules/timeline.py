@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.logic import all_of
-from fraudmart.functions.times import epoch_seconds, interval
+from fraudmart.functions.times import day_literal, epoch_seconds, interval
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.sequences import Sequences
 from fraudmart.rules.policy import Limits
@@ -85,6 +85,11 @@ def changes_city_quickly(limits: Limits) -> Column:
     return changes_city() & is_within(limits.city_gap, of="previous_ts")
 
 
+def reaches_past(day: date, horizon: timedelta) -> Column:
+    """Whether a transaction can matter after ``day``: it is later, or within ``horizon`` of the day's end."""
+    return F.to_date(F.col("transaction_date") + interval(horizon)) > day_literal(day)
+
+
 def period_no(length: timedelta, column: str = "transaction_date") -> Column:
     """The number of the period that a time falls in, when time is cut into periods of ``length``."""
     return F.floor(epoch_seconds(column) / math.ceil(length.total_seconds()))

@@ -15,7 +15,7 @@ from fraudmart.operators.joins import flag_members
 from fraudmart.schemas import OPERATION, TERMINAL
 from fraudmart.sources.delimited import is_bad_line, text_records
 from fraudmart.sources.files import TextFiles
-from fraudmart.sources.records import field, judge_files, lacks_headers, of_accepted_files, place_of
+from fraudmart.sources.records import field, is_data, judge_files, lacks_headers, of_accepted_files, place_of
 from fraudmart.sources.workbooks import sheet_records
 
 # File name stems of the two workbook feeds, and the headers of a blacklist workbook.
@@ -44,8 +44,11 @@ def checked_lines(files: TextFiles) -> DataFrame:
 def judge_transaction_files(lines: DataFrame, cards: DataFrame) -> DataFrame:
     """A verdict for each file of :func:`checked_lines`."""
     faults = {name: F.col(name) for name in _line_faults()}
+    # A card meets the list of cards once per file, however many lines name it.
+    uses = lines.groupBy("file_path", "card_num")
+    uses = uses.agg(F.count_if(is_data()).alias("n"), *(F.bool_or(name).alias(name) for name in faults))
     faults["unknown card"] = F.expr("card_num IS NOT NULL AND NOT _issued")
-    return judge_files(flag_members(lines, cards, "card_num", "_issued"), faults)
+    return judge_files(flag_members(uses, cards, "card_num", "_issued"), faults, data_lines=F.sum("n"))
 
 
 def accepted_transactions(lines: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -41,13 +41,17 @@ def lacks_headers(names: Sequence[str]) -> Column:
     return ~is_data() & (F.size(F.array_except(F.lit(list(names)), "header")) > 0)
 
 
-def judge_files(records: DataFrame, faults: Mapping[str, Column], without_data: str = ACCEPTED) -> DataFrame:
+def judge_files(
+    records: DataFrame, faults: Mapping[str, Column], without_data: str = ACCEPTED, data_lines: Column | None = None
+) -> DataFrame:
     """One verdict per file: ``'bad name'``, else the first of ``faults`` that any record has.
 
-    A faultless file is ``'accepted'``, or gets the status ``without_data`` if it has no data.
+    A faultless file is ``'accepted'``, or gets the status ``without_data`` if it has no data. If the
+    records are already grouped, ``data_lines`` is the aggregate that counts a file's lines.
     """
+    data_lines = F.count_if(is_data()) if data_lines is None else data_lines
     found = [F.bool_or(condition).alias(label) for label, condition in faults.items()]
-    files = records.groupBy("file_path").agg(F.count_if(is_data()).alias("data_lines"), *found)
+    files = records.groupBy("file_path").agg(data_lines.alias("data_lines"), *found)
     ranked = {"bad name": F.isnull("batch_date")} | {label: F.col(label) for label in faults}
     status = first_label(ranked | {without_data: F.expr("data_lines = 0")}, ACCEPTED)
     return files.withColumn("batch_date", file_day()).withColumn("status", status).select(*VERDICTS.names)

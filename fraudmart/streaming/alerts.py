@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fraudmart.functions.times import day_literal, interval, is_one_of
+from fraudmart.functions.times import day_literal, is_one_of
 from fraudmart.operators.frames import around, days_in, labelled_union
 from fraudmart.operators.joins import flag_members, lookup
 from fraudmart.rules import corrected
 from fraudmart.rules.holders import listed_earlier, listings
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
-from fraudmart.rules.timeline import card_events, in_periods, period_no, periods_near, with_event_day
+from fraudmart.rules.timeline import card_events, in_periods, period_no, periods_near, reaches_past, with_event_day
 from fraudmart.schemas import BLACKLIST, COUNT, DATE, TEXT, TIME, TRANSACTIONS, declare
 from fraudmart.session import cached, concurrently, materialize
 from fraudmart.sources.tables import Table
@@ -147,7 +147,7 @@ class SequenceAlerts(StreamJob):
     def _neighbours(self, late: DataFrame, days: list[date], settled: date) -> DataFrame:
         """The stored rows needed to judge the periods of ``late`` rows and the days after ``settled``."""
         stored = self.events.read(around(days, before=self.horizon))
-        reaches_on = F.to_date(F.col("transaction_date") + interval(self.horizon)) > day_literal(settled)
+        reaches_on = reaches_past(settled, self.horizon)
         wanted = periods_near(late, self.horizon, before=1, after=1)
         return stored.where(reaches_on).unionByName(in_periods(stored.where(~reaches_on), wanted, self.horizon))
 

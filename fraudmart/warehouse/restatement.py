@@ -7,16 +7,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import day_literal, interval, is_one_of
-from fraudmart.operators.frames import around, count_by_side, days_in
-from fraudmart.operators.joins import flag_members, lookup
+from fraudmart.functions.times import day_literal, is_one_of
+from fraudmart.operators.frames import around, count_by_side, days_in, labelled_union
+from fraudmart.operators.joins import lookup
 from fraudmart.rules import corrected
 from fraudmart.rules.holders import listed_earlier
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.terminals import terminal_versioning
-from fraudmart.rules.timeline import card_events
+from fraudmart.rules.timeline import card_events, reaches_past
 from fraudmart.schemas import COUNT, DATE, REPORT, TEXT, TIME, declare
-from fraudmart.session import concurrently
+from fraudmart.session import cached, concurrently, materialize
 from fraudmart.sources.tables import Table
 
 HIT = declare(transaction_id=TEXT, card_num=TEXT, event_ts=TIME, event_type=TEXT)
@@ -62,27 +62,30 @@ class RestatedReport:
         followers = set(around(new_days, after=self.limits.horizon))
         affected = [known for known in known_days if known >= all_from or known in followers]
 
-        late_cards = new_events.where(F.col("event_dt") <= day_literal(done)).select("card_num")
-        cards = late_cards.unionByName(relisted.select("card_num"))
+        is_settled = F.col("event_dt") <= day_literal(done)
+        cards = new_events.where(is_settled).select("card_num").unionByName(relisted.select("card_num")).distinct()
+        cards = materialize(cards.withColumn("card_is_affected", F.lit(True)), "affected-cards")
         nearby = events.where(is_one_of("event_dt", around(affected, before=self.limits.horizon)))
-        reaches_new_days = F.to_date(F.col("transaction_date") + interval(self.limits.horizon)) > day_literal(done)
-        judged = flag_members(nearby, cards, "card_num", "_redo").where(F.col("_redo") | reaches_new_days)
-        history = terminal_versioning().known_on(history, day)
-        hits = corrected.all_rules(judged, holders, blacklist.where(so_far), history, self.limits)
-
-        is_redone = F.col("_redo") | (F.col("event_dt") > day_literal(done))
-        before = self.report.read(affected)
-        fresh = corrected.as_report(hits.where(is_redone & is_one_of("event_dt", affected)), day)
-        standing = flag_members(before, cards, "card_num", "_redo").where(~is_redone).drop("_redo")
-
-        # The log is stored before the report is published, so a failure in between loses no change.
-        self.report.replace_partitions(
-            standing.unionByName(fresh),
-            affected,
-            before_publish=lambda after: self.changes.replace_partitions(_difference(before, after, day), [day]),
-            through=day.isoformat(),
-            event_days=[known.isoformat() for known in known_days],
-        )
+        reaches_on = reaches_past(done, self.limits.horizon)
+
+        with cached(lookup(nearby.where(~reaches_on), cards, "card_num", "left_semi")) as past:
+            judged = nearby.where(reaches_on).unionByName(past)
+            history = terminal_versioning().known_on(history, day)
+            hits = corrected.all_rules(judged, holders, blacklist.where(so_far), history, self.limits)
+
+            before = self.report.read(affected)
+            both = labelled_union({"fresh": corrected.as_report(hits, day), "stored": before}, "origin")
+            is_redone = F.isnotnull("card_is_affected") | ~is_settled
+            current = lookup(both, cards, "card_num").where(is_redone == (F.col("origin") == "fresh"))
+
+            # The log is stored before the report is published, so a failure in between loses no change.
+            self.report.replace_partitions(
+                current.where(is_one_of("event_dt", affected)),
+                affected,
+                before_publish=lambda after: self.changes.replace_partitions(_difference(before, after, day), [day]),
+                through=day.isoformat(),
+                event_days=[known.isoformat() for known in known_days],
+            )
 
 
 def _difference(before: DataFrame, after: DataFrame, day: date) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from fraudmart.operators.sequences import HOT_KEY_ROWS
+from fraudmart.operators.skew import HOT_KEY_ROWS
 from fraudmart.session import session_builder
 from tests import odd_bank
 from tests.support import write_bank

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fraudmart.operators.sequences import HOT_KEY_ROWS
+from fraudmart.operators.skew import HOT_KEY_ROWS
 from fraudmart.plans.definitions import has_definition
 from fraudmart.plans.registry import JOBS
 from tests.support import assert_as_defined

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from fraudmart.operators.joins import flag_members, lookup
-from fraudmart.schemas import TEXT, declare
+from fraudmart.operators.joins import flag_members, lookup, salted_lookup
+from fraudmart.schemas import COUNT, TEXT, declare
 from tests.support import bag, frame
 
 
@@ -19,6 +22,25 @@ def test_null_keys_match_only_on_request(spark):
     assert bag(flagged) == {("a", False): 1, ("", True): 1, (None, False): 1}
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_row(slicing_spark, how):
+    keys = ["hot", "hot", "unknown", None] * 100 + [f"k{number}" for number in range(400)]
+    rows = frame(slicing_spark, declare(key=TEXT, at=COUNT), [(key, at % 50) for at, key in enumerate(keys)])
+    table = frame(slicing_spark, declare(name=TEXT, since=COUNT), [("hot", 5), ("hot", 30), ("k7", 0), (None, 0)])
+    join = dict(on={"key": "name"}, how=how, where=F.expr("at >= since"))
+    assert bag(salted_lookup(rows, table, salt="at", **join)) == bag(lookup(rows, table, **join))
+
+
+def test_salting_spreads_even_identical_rows_without_adaptive_execution(slicing_spark):
+    slicing_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    slicing_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = slicing_spark.range(4000, numPartitions=40).selectExpr("if(id % 2 = 0, 0, id) AS key", "0 AS at")
+    joined = salted_lookup(rows, slicing_spark.range(100), {"key": "id"}, salt="at")
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    per_task = Counter(task for key, task in placed if key == 0)
+    assert per_task.total() == 2000 and max(per_task.values()) < 800
+
+
 def test_a_hot_key_is_split_where_a_plain_join_keeps_it_whole(spark):
     session = spark.newSession()
     settings = {

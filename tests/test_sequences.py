@@ -49,7 +49,7 @@ def test_sliced_results_equal_a_plain_pass(slicing_spark, shape):
 
     rows = frame(slicing_spark, ROWS, records)
     sequences = measure(rows)
-    assert len(sequences.lanes) >= 2
+    assert len(sequences.hot.sizes) >= 2
     result = sequences.annotate(
         rows,
         previous={"value_1": ("value", 1), "at_3": ("at", 3)},
