@@ -17,12 +17,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fraudmart.functions.times import day_literal, is_one_of
-from fraudmart.operators.frames import around, days_in, labelled_union
-from fraudmart.operators.joins import flag_members, lookup
+from fraudmart.operators.frames import around, days_in
+from fraudmart.operators.joins import lookup
 from fraudmart.rules import corrected
 from fraudmart.rules.holders import listed_earlier, listings
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
-from fraudmart.rules.timeline import card_events, in_periods, period_no, periods_near, reaches_past, with_event_day
+from fraudmart.rules.revision import Revision
+from fraudmart.rules.timeline import card_events, with_event_day
 from fraudmart.schemas import BLACKLIST, COUNT, DATE, TEXT, TIME, TRANSACTIONS, declare
 from fraudmart.session import cached, concurrently, materialize
 from fraudmart.sources.tables import Table
@@ -97,9 +98,8 @@ class BlacklistAlerts(StreamJob):
 class SequenceAlerts(StreamJob):
     """Alerts of a rule that looks at most ``horizon`` back along a card's transactions.
 
-    Time is cut into periods of that length. A new row can change the alerts of its card in its own
-    period and the next. So on *settled* days, those up to the latest batch seen before, only these
-    periods are judged again. Later days hold next to no old rows, and are judged whole.
+    Each micro-batch revises the stored alerts around its own rows. Days up to the latest batch seen
+    before count as settled; later ones hold next to no old rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, horizon: timedelta):
@@ -127,29 +127,12 @@ class SequenceAlerts(StreamJob):
         latest_batches = dict(new.groupBy("event_dt").agg(F.max("batch_date")).collect())
         days = around(latest_batches, after=self.horizon)
         settled = date.fromisoformat(self.alerts.notes.get("latest_batch", date.min.isoformat()))
-        is_settled = F.col("event_dt") <= day_literal(settled)
-        late = new.where(is_settled)
-
-        with cached(self._neighbours(late, days, settled)) as neighbours:
+        revision = Revision(new.where(F.col("event_dt") <= day_literal(settled)), settled, self.horizon)
+        with cached(revision.needed(self.events.read(around(days, before=self.horizon)))) as neighbours:
             hits = self.detect(new.unionByName(neighbours)).withColumnRenamed("transaction_date", "event_ts")
-            versions = {"fresh": hits.select(*self.alerts.schema.names), "stored": self.alerts.read(days)}
-            alerts = flag_members(
-                labelled_union(versions, "origin").withColumn("period", period_no(self.horizon, "event_ts")),
-                periods_near(late, self.horizon, before=0, after=1),
-                ["card_num", "period"],
-                "near_late_row",
-            )
-            is_redone = F.col("near_late_row") | ~is_settled
-            current = alerts.where(is_one_of("event_dt", days) & (is_redone == (F.col("origin") == "fresh")))
+            revised = revision.apply(self.alerts.read(days), hits.where(is_one_of("event_dt", days)))
             latest_batch = max([settled, *latest_batches.values()])
-            self.alerts.replace_partitions(current, days, latest_batch=latest_batch.isoformat())
-
-    def _neighbours(self, late: DataFrame, days: list[date], settled: date) -> DataFrame:
-        """The stored rows needed to judge the periods of ``late`` rows and the days after ``settled``."""
-        stored = self.events.read(around(days, before=self.horizon))
-        reaches_on = reaches_past(settled, self.horizon)
-        wanted = periods_near(late, self.horizon, before=1, after=1)
-        return stored.where(reaches_on).unionByName(in_periods(stored.where(~reaches_on), wanted, self.horizon))
+            self.alerts.replace_partitions(revised, days, latest_batch=latest_batch.isoformat())
 
 
 class CityChangeAlerts(SequenceAlerts):

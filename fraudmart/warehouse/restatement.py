@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_literal, is_one_of
-from fraudmart.operators.frames import around, count_by_side, days_in, labelled_union
+from fraudmart.operators.frames import around, count_by_side, days_in
 from fraudmart.operators.joins import lookup
 from fraudmart.rules import corrected
 from fraudmart.rules.holders import listed_earlier
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
+from fraudmart.rules.revision import Revision
 from fraudmart.rules.terminals import terminal_versioning
-from fraudmart.rules.timeline import card_events, reaches_past
+from fraudmart.rules.timeline import card_events
 from fraudmart.schemas import COUNT, DATE, REPORT, TEXT, TIME, declare
-from fraudmart.session import cached, concurrently, materialize
+from fraudmart.session import cached, materialize
 from fraudmart.sources.tables import Table
 
 HIT = declare(transaction_id=TEXT, card_num=TEXT, event_ts=TIME, event_type=TEXT)
@@ -41,53 +42,41 @@ class RestatedReport:
         """Take in everything delivered since the last call, up to ``day``; a day already taken in is skipped.
 
         The inputs are whole tables, and ``transactions`` has an ``event_dt`` to prune by. Only the
-        affected event days are replaced, and on past days only the affected cards are judged again.
+        affected event days are replaced, and on past days only the affected hours are judged again.
         """
-        notes = self.report.notes
+        notes, horizon = self.report.notes, self.limits.horizon
         done = date.fromisoformat(notes.get("through", date.min.isoformat()))
         if day <= done:
             return
         so_far, is_new = F.col("batch_date") <= day_literal(day), F.col("batch_date") > day_literal(done)
-        events = card_events(transactions).where(so_far)
-        new_events = events.where(is_new)
-        relisted = lookup(holders, listed_earlier(blacklist.where(so_far), is_new), "passport", "inner")
-
-        new_days, listing_days = concurrently(
-            self.report.spark,
-            lambda: days_in(new_events, column="event_dt"),
-            lambda: days_in(relisted, column="listed_from"),
-        )
-        known_days = sorted({*new_days, *map(date.fromisoformat, notes.get("event_days", []))})
-        all_from = min([done + timedelta(days=1), *listing_days])
-        followers = set(around(new_days, after=self.limits.horizon))
-        affected = [known for known in known_days if known >= all_from or known in followers]
-
+        events, blacklist = card_events(transactions).where(so_far), blacklist.where(so_far)
         is_settled = F.col("event_dt") <= day_literal(done)
-        cards = new_events.where(is_settled).select("card_num").unionByName(relisted.select("card_num")).distinct()
-        cards = materialize(cards.withColumn("card_is_affected", F.lit(True)), "affected-cards")
-        nearby = events.where(is_one_of("event_dt", around(affected, before=self.limits.horizon)))
-        reaches_on = reaches_past(done, self.limits.horizon)
+        touched = materialize(_touched(events.where(is_settled), holders, blacklist, is_new), "touched")
+        revision = Revision(touched, done, horizon)
+        # The days after the last call are affected also through new snapshots, whichever batch brought their rows.
+        affected = around(days_in(touched, events.where(~is_settled), column="event_dt"), after=horizon)
 
-        with cached(lookup(nearby.where(~reaches_on), cards, "card_num", "left_semi")) as past:
-            judged = nearby.where(reaches_on).unionByName(past)
+        with cached(revision.needed(events.where(is_one_of("event_dt", around(affected, before=horizon))))) as judged:
             history = terminal_versioning().known_on(history, day)
-            hits = corrected.all_rules(judged, holders, blacklist.where(so_far), history, self.limits)
-
+            hits = corrected.all_rules(judged, holders, blacklist, history, self.limits)
             before = self.report.read(affected)
-            both = labelled_union({"fresh": corrected.as_report(hits, day), "stored": before}, "origin")
-            is_redone = F.isnotnull("card_is_affected") | ~is_settled
-            current = lookup(both, cards, "card_num").where(is_redone == (F.col("origin") == "fresh"))
-
             # The log is stored before the report is published, so a failure in between loses no change.
             self.report.replace_partitions(
-                current.where(is_one_of("event_dt", affected)),
+                revision.apply(before, corrected.as_report(hits, day).where(is_one_of("event_dt", affected))),
                 affected,
                 before_publish=lambda after: self.changes.replace_partitions(_difference(before, after, day), [day]),
                 through=day.isoformat(),
-                event_days=[known.isoformat() for known in known_days],
             )
 
 
+def _touched(past: DataFrame, holders: DataFrame, blacklist: DataFrame, is_new: Column) -> DataFrame:
+    """The events of past days that have just arrived, or that a new listing covers."""
+    relisted = lookup(holders, listed_earlier(blacklist, is_new), "passport", "inner").select("card_num", "listed_from")
+    in_reach = past.where(F.col("event_dt") >= blacklist.where(is_new).agg(F.min("date_bl")).scalar())
+    covered = lookup(in_reach, relisted, "card_num", "left_semi", F.expr("event_dt >= listed_from"))
+    return past.where(is_new).unionByName(covered).select("card_num", "transaction_date", "event_dt")
+
+
 def _difference(before: DataFrame, after: DataFrame, day: date) -> DataFrame:
     counts = count_by_side({"before": before, "after": after}, HIT.names)
     return counts.withColumns({"delta": F.expr("after - before"), "batch_date": day_literal(day)}).where("delta != 0")
