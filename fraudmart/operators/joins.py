@@ -33,14 +33,17 @@ def lookup(
     still broadcasts a table that it finds small enough.
     """
     pairs = _key_pairs(on)
+    aliases = {name: f"_key_{place}" for place, name in enumerate(pairs.values())}
+    same_key = F.expr(" AND ".join(f"{quoted(own)} <=> {aliases[other]}" for own, other in pairs.items()))
+    condition = same_key if where is None else same_key & where
     if not nulls_match:
         table = _with_keys(table, pairs.values())
         rows = _with_keys(rows, pairs) if how in ("inner", "left_semi") else rows
-    aliases = {name: f"_key_{place}" for place, name in enumerate(pairs.values())}
-    condition = F.expr(" AND ".join(f"{quoted(own)} <=> {aliases[other]}" for own, other in pairs.items()))
-    if where is not None:
-        condition &= where
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    table = table.withColumnsRenamed(aliases)
+    if how == "inner" and not nulls_match:
+        # Spark may reorder an inner join or build it from the many rows; a filtered left join it leaves alone.
+        return rows.join(table, condition, "left").where(same_key).drop(*aliases.values())
+    return rows.join(table, condition, how).drop(*aliases.values())
 
 
 def salted_lookup(
@@ -51,15 +54,18 @@ def salted_lookup(
     how: str = "left",
     where: Column | None = None,
     nulls_match: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A :func:`lookup` for the largest joins, which splits hot keys whatever the session's settings.
 
-    It first counts the keys of ``rows``, which should be cheap to read. A hot key's rows are dealt
-    out to lanes by the column ``salt``, and its rows of ``table`` are copied to each lane. Both
-    sides' keys must have the same types.
+    Unless the ``hot`` keys are given it first counts ``rows``, which should be cheap to read. A hot
+    key's rows are dealt out to lanes by the column ``salt``, and its rows of ``table`` are copied to
+    each lane. Both sides' keys must have the same types.
     """
     pairs = _key_pairs(on)
-    if not rows.isStreaming and (hot := HotKeys.find(rows, list(pairs))):
+    if hot is None and not rows.isStreaming:
+        hot = HotKeys.find(rows, list(pairs))
+    if hot:
         # The partition number parts even identical rows and, unlike a random salt, is the same on a retry.
         rows = rows.withColumn("_lane", hot.lane(list(pairs), F.xxhash64(salt, F.spark_partition_id())))
         table = table.withColumn("_lane", hot.every_lane(list(pairs.values())))

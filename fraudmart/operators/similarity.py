@@ -45,7 +45,8 @@ def near_texts(rows: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
     longer = _signatures(texts, block, _as_longer)
     once = F.expr("char_length(_shorter) < char_length(_text) OR _shorter < _text")
     return (
-        lookup(longer, shorter, ["_signature", *block], "inner", once)
+        longer.join(shorter, ["_signature", *block])
+        .where(once)
         .selectExpr(*block, "least(_text, _shorter) AS text_a", "greatest(_text, _shorter) AS text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b"))
         .where(F.col("distance") <= MAX_EDITS)

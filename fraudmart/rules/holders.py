@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup, salted_lookup
+from fraudmart.operators.skew import HotKeys
 from fraudmart.schemas import CARDHOLDERS
 
 
@@ -30,9 +31,15 @@ def cardholders(clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> Da
     return lookup(cards, account_holders(clients, accounts), "account").select(*CARDHOLDERS.names)
 
 
-def by_card(transactions: DataFrame, per_card: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+def by_card(
+    transactions: DataFrame,
+    per_card: DataFrame,
+    how: str = "inner",
+    where: Column | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Join transactions to a table with one row, or a few, per card. Hot cards are spread over tasks."""
-    return salted_lookup(transactions, per_card, "card_num", "transaction_date", how, where)
+    return salted_lookup(transactions, per_card, "card_num", "transaction_date", how, where, hot=hot)
 
 
 def listings(blacklist: DataFrame) -> DataFrame:

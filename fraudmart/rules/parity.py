@@ -24,6 +24,7 @@ from fraudmart.functions.names import full_name, full_name_given_first
 from fraudmart.functions.times import day_literal
 from fraudmart.operators.frames import union_all
 from fraudmart.operators.sequences import Sequences
+from fraudmart.operators.skew import HotKeys
 from fraudmart.rules.holders import by_card, with_listing
 from fraudmart.rules.policy import (
     DEFAULT_LIMITS,
@@ -67,8 +68,8 @@ def all_rules(
 ) -> DataFrame:
     """The hits of all four rules. The two document rules share one join."""
     tests = {**_passport_test(cutoff), **_account_test(cutoff)}
-    by_document = _of_suspects(transactions, with_listing(holders, blacklist), tests)
     events, cards = _timed(transactions)
+    by_document = _of_suspects(transactions, with_listing(holders, blacklist), tests, cards.hot)
     by_sequence = _city_changes(events, cards, holders, history), _after_bursts(events, cards, holders, limits)
     return union_all([by_document, *by_sequence])
 
@@ -88,10 +89,12 @@ def _account_test(cutoff: date) -> Mapping[str, Column]:
     return {INVALID_ACCOUNT: F.col("account_valid_to") < day_literal(cutoff)}
 
 
-def _of_suspects(transactions: DataFrame, holders: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
+def _of_suspects(
+    transactions: DataFrame, holders: DataFrame, tests: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
     event_type = F.explode(true_labels(tests)).alias("event_type")
     suspects = holders.select("card_num", "passport", full_name().alias("fio"), "phone", event_type)
-    held = by_card(transactions.select("card_num", "transaction_date"), suspects)
+    held = by_card(transactions.select("card_num", "transaction_date"), suspects, hot=hot)
     return held.drop("card_num").distinct()
 
 
