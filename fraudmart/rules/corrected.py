@@ -41,14 +41,20 @@ def invalid_account(transactions: DataFrame, holders: DataFrame) -> DataFrame:
 def quick_moves(
     transactions: DataFrame, history: DataFrame, limits: Limits = DEFAULT_LIMITS, holders: DataFrame | None = None
 ) -> DataFrame:
-    """Transactions made in another city soon after the card's previous one, with that one's time and city."""
+    """Transactions made in another city soon after the card's previous one, with that one's time and city.
+
+    The columns of ``holders``, if given, are added in the same pass.
+    """
     return timeline(card_events(transactions), history, CITY_LAGS, attach=holders).where(changes_city_quickly(limits))
 
 
 def after_bursts(
     transactions: DataFrame, limits: Limits = DEFAULT_LIMITS, holders: DataFrame | None = None
 ) -> DataFrame:
-    """Transactions, whatever their result, that follow a quick run of rejections starting at ``first_ts``."""
+    """Transactions, whatever their result, that follow a quick run of rejections starting at ``first_ts``.
+
+    The columns of ``holders``, if given, are added in the same pass.
+    """
     ordered = timeline(card_events(transactions), previous=burst_lags(limits.burst_length), attach=holders)
     return ordered.where(follows_burst(limits))
 

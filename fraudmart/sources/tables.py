@@ -203,10 +203,10 @@ class ScreenedTable(Table):
         return super()._write(rows.withColumn("quarantined", F.col("status") != LOADED), before_publish)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a query result as the whole table at ``path``, and return the stored rows."""
     table = Table(rows.sparkSession, path, declare(rows.schema), partition_by)
-    table.replace(rows, **notes)
+    table.replace(rows)
     return table.read()
 
 

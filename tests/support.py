@@ -79,14 +79,13 @@ def assert_matches_sql(result, folder: str, statement: str) -> None:
     names, expected = run_sql(folder, statement)
     assert result.columns == names
     found = [tuple(row) for row in result.collect()]
-    inexact = [kind == "double" for _, kind in result.dtypes]
 
     def exact_part(row):
-        return tuple(value for value, is_float in zip(row, inexact) if not is_float)
+        return tuple(float if isinstance(value, float) else value for value in row)
 
     def floats(rows):
         ordered = sorted(rows, key=lambda row: repr(exact_part(row)))
-        return [value for row in ordered for value, is_float in zip(row, inexact) if is_float]
+        return [value for row in ordered for value in row if isinstance(value, float)]
 
     assert Counter(map(exact_part, found)) == Counter(map(exact_part, expected))
     assert floats(found) == pytest.approx(floats(expected), rel=1e-9)

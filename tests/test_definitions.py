@@ -15,6 +15,7 @@ from tests.support import assert_as_defined
 SETTINGS = {
     "small_dir": {},
     "odd_dir": {HOT_KEY_ROWS: "40", "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
 }
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

@@ -114,10 +114,10 @@ def test_each_office_has_its_own_history_and_refused_workbooks_delete_nothing(sp
     }
 
 
-def scraped(content: bytes) -> list[dict]:
-    """The data rows of a sample workbook by header, found with regular expressions and no XML parser."""
+def scraped_cells(content: bytes) -> dict[int, dict[str, str]]:
+    """The text of a sample workbook by row and column letter, found with regular expressions and no XML parser."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
-        return []
+        return {}
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts = {name: archive.read(name).decode() for name in archive.namelist()}
     tab = re.search(r'r:id="(\w+)"', parts["xl/workbook.xml"])[1]
@@ -128,10 +128,20 @@ def scraped(content: bytes) -> list[dict]:
         body = shared[int(re.sub("<.*?>", "", body))] if 't="s"' in attributes else body
         if text := unescape(re.sub("<.*?>", "", body)):
             rows.setdefault(int(row), {})[column] = text
+    return rows
+
+
+def scraped(content: bytes) -> list[dict]:
+    """The data rows of a sample workbook by header."""
+    rows = scraped_cells(content)
     header = rows.pop(1, {})
     return [{name: row.get(column) for column, name in header.items()} for row in rows.values()]
 
 
+def as_date(text: str | None) -> date | None:
+    return text and (date.fromisoformat(text) if "-" in text else date(1899, 12, 30) + timedelta(int(float(text))))
+
+
 def day_of(path: str) -> date:
     return datetime.strptime(path[-13:-5], "%d%m%Y").date()
 
@@ -149,9 +159,6 @@ def scraped_terminals(medium_dir) -> dict[str, list[tuple]]:
 
 @pytest.fixture(scope="module")
 def scraped_blacklist(medium_dir) -> list[tuple]:
-    def as_date(text):
-        return text and (date.fromisoformat(text) if "-" in text else date(1899, 12, 30) + timedelta(int(float(text))))
-
     entries = []
     for file in read_table(medium_dir, "workbook_files"):
         with suppress(KeyError, ValueError):
@@ -160,6 +167,30 @@ def scraped_blacklist(medium_dir) -> list[tuple]:
     return entries
 
 
+def test_sample_cells(spark, medium_dir):
+    sheets = {file["file_path"]: scraped_cells(file["content"]) for file in read_table(medium_dir, "workbook_files")}
+    expected = Counter(
+        (path, row_no, ord(letter) - ord("A") + 1, rows.get(1, {}).get(letter), text)
+        for path, rows in sheets.items()
+        for row_no in rows.keys() - {1}
+        for letter, text in rows[row_no].items()
+    )
+    assert bag(files.read_workbooks(spark, medium_dir).drop("cell_type")) == expected
+
+
+def test_sample_invalid_times_and_dates(spark, medium_dir):
+    lines = f"({sql_definition('file_transactions')}) WHERE NOT odd_quotes AND transaction_date IS NULL"
+    _, times = run_sql(medium_dir, f"SELECT file_path, record_no, 'transaction_date', time_text FROM {lines}")
+    expected = Counter(row for row in times if row[-1] is not None)
+    for file in read_table(medium_dir, "workbook_files"):
+        for record_no, row in enumerate(scraped(file["content"]), 1):
+            try:
+                as_date(row.get("date"))
+            except ValueError:
+                expected[file["file_path"], record_no, "date", row["date"]] += 1
+    assert bag(files.check_castable(spark, medium_dir)) == expected
+
+
 def test_sample_blacklist_workbooks(spark, medium_dir, scraped_blacklist):
     assert bag(files.load_blacklist_workbooks(spark, medium_dir).drop("file_path")) == Counter(scraped_blacklist)
 
