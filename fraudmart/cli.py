@@ -23,9 +23,8 @@ from fraudmart.sources.staging import TRANSACTION_FILE_NAMES, Staging
 from fraudmart.streaming.ingest import TransactionFileLoader
 from fraudmart.warehouse import status
 from fraudmart.warehouse.catalog import Warehouse
-from fraudmart.warehouse.cycle import DailyCycle, OfficeFiles, StagedFeeds
+from fraudmart.warehouse.cycle import DailyCycle, OfficeFiles, StagedFeeds, initialise
 from fraudmart.warehouse.database_import import import_dimensions
-from fraudmart.warehouse.loads import load_dimensions
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, bool: json.loads}
 
@@ -88,15 +87,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _init(options: argparse.Namespace) -> None:
     """Create the warehouse unless it exists, and load or refresh its dimensions."""
-    spark = _spark()
-    Warehouse.create(spark, options.warehouse, Mode(options.mode), options.from_files, options.reset)
-    warehouse = Warehouse(spark, options.warehouse, options.strict)
+    settings = options.warehouse, Mode(options.mode), options.from_files, options.reset, options.strict
     if options.database:
         properties = json.loads(options.database.read_text())
+        warehouse = Warehouse.create(_spark(), *settings)
         import_dimensions(warehouse, SourceDatabase(properties.pop("url"), properties))
     else:
-        staging = Staging(spark, options.input)
-        load_dimensions(warehouse, staging.clients, staging.accounts, staging.cards)
+        warehouse = initialise(Staging(_spark(), options.input), *settings)
     status.dimension_keys(warehouse).groupBy("dimension", "status").count().orderBy("dimension", "status").show()
 
 

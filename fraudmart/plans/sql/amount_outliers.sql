@@ -7,7 +7,8 @@ WITH amounts AS (
     FROM amounts GROUP BY card_num HAVING count(*) >= 10
 ), deviations AS (
     SELECT card_num, median_amount,
-           list_sort(list(abs(amount_value::DECIMAL(19, 2) - median_amount)))[(count(*) + 1) // 2]::DECIMAL(19, 2) AS median_deviation
+           list_sort(list(abs(amount_value::DECIMAL(19, 2) - median_amount)))[(count(*) + 1) // 2]::DECIMAL(19, 2)
+               AS median_deviation
     FROM amounts JOIN medians USING (card_num) GROUP BY card_num, median_amount
 )
 SELECT * FROM amounts JOIN deviations USING (card_num)

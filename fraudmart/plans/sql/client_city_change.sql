@@ -1,7 +1,8 @@
 -- Quick changes of city from one card of a client to another.
 -- uses: located, holders
 SELECT client_id, transaction_id, transaction_date AS event_ts, card_num, city,
-       lag(transaction_date) OVER w AS previous_ts, lag(card_num) OVER w AS previous_card, lag(city) OVER w AS previous_city
+       lag(transaction_date) OVER w AS previous_ts, lag(card_num) OVER w AS previous_card,
+       lag(city) OVER w AS previous_city
 FROM located JOIN holders USING (card_num)
 WHERE client_id IS NOT NULL AND transaction_date IS NOT NULL
 WINDOW w AS (PARTITION BY client_id

@@ -24,6 +24,7 @@ WITH so_far AS (
                  ORDER BY transaction_date, transaction_id NULLS FIRST, amount NULLS FIRST, oper_type NULLS FIRST,
                           oper_result NULLS FIRST, terminal NULLS FIRST, batch_date)
     QUALIFY lag(oper_result, 1) OVER w = 'REJECT' AND lag(oper_result, 2) OVER w = 'REJECT'
-        AND lag(oper_result, 3) OVER w = 'REJECT' AND transaction_date < lag(transaction_date, 3) OVER w + INTERVAL 30 MINUTE
+        AND lag(oper_result, 3) OVER w = 'REJECT'
+        AND transaction_date < lag(transaction_date, 3) OVER w + INTERVAL 30 MINUTE
 )
 SELECT transaction_date::DATE AS event_dt, passport, coalesce(fio, '') AS fio, phone, event_type, report_dt FROM hits

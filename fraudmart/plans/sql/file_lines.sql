@@ -5,6 +5,7 @@ FROM (SELECT file_path, record_no, len(regexp_extract_all(line, '"')) % 2 = 1 AS
               FOR f IN regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^;]*);', 1)] AS fields
       FROM (SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS record_no
             FROM (SELECT file_path,
-                         [l FOR l IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') IF l != ''] AS lines
+                         [l FOR l IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+                          IF l != ''] AS lines
                   FROM transaction_files)))
 WINDOW w AS (PARTITION BY file_path ORDER BY record_no)

@@ -1,6 +1,7 @@
 -- The data lines of the transaction files, bound by header name, with the time both as text and parsed.
 -- uses: file_lines
-SELECT *, CASE WHEN strftime(try_cast(time_text AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = time_text AND length(time_text) = 19
+SELECT *, CASE WHEN strftime(try_cast(time_text AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = time_text
+                AND length(time_text) = 19
                 AND time_text >= '0001' THEN try_cast(time_text AS TIMESTAMP) END AS transaction_date
 FROM (SELECT file_path, record_no, odd_quotes,
              fields[list_position(header, 'transaction_id')] AS transaction_id,

@@ -1,7 +1,8 @@
 -- The parity terminal history: the first-seen values again on each day of absence or difference.
 -- uses: kept_terminals, snapshot_days
 SELECT f.terminal_id, f.terminal_type, f.terminal_city, f.terminal_address, d.batch_date::TIMESTAMP AS start_dttm,
-       coalesce(lead(d.batch_date::TIMESTAMP) OVER (PARTITION BY f.terminal_id ORDER BY d.batch_date) - INTERVAL 1 SECOND,
+       coalesce(lead(d.batch_date::TIMESTAMP) OVER (PARTITION BY f.terminal_id ORDER BY d.batch_date)
+                    - INTERVAL 1 SECOND,
                 TIMESTAMP '2999-12-31 23:59:59') AS end_dttm,
        (s.terminal_id IS NULL)::INTEGER AS deleted_flg
 FROM (SELECT * FROM kept_terminals QUALIFY row_number() OVER (PARTITION BY terminal_id ORDER BY batch_date) = 1) f

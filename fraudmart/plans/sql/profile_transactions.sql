@@ -6,6 +6,7 @@ SELECT batch_date, column_name, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGI
        coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_rows
 FROM (SELECT batch_date, column_name, value, count(*) AS n
       FROM card_transactions
-      UNPIVOT INCLUDE NULLS (value FOR column_name IN (transaction_id, amount, card_num, oper_type, oper_result, terminal))
+      UNPIVOT INCLUDE NULLS
+          (value FOR column_name IN (transaction_id, amount, card_num, oper_type, oper_result, terminal))
       GROUP BY ALL)
 GROUP BY batch_date, column_name

@@ -8,5 +8,6 @@ SELECT layout, column_name,
 FROM (SELECT *, if(record_no > 0, fields[list_position(header, column_name)], NULL) AS value
       FROM (SELECT *, array_to_string(list_sort(header), ';') AS layout, unnest(header) AS column_name
             FROM file_lines
-            WHERE list_unique(header) = len(header) AND NOT odd_header AND NOT odd_quotes AND len(fields) <= len(header)))
+            WHERE list_unique(header) = len(header) AND NOT odd_header AND NOT odd_quotes
+              AND len(fields) <= len(header)))
 GROUP BY layout, column_name

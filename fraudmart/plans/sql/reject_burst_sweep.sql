@@ -11,5 +11,6 @@ WITH settings AS (
     HAVING count(*) = run_length
 )
 SELECT s.run_length, span_minutes, count(card_num) AS hits, count(DISTINCT card_num) AS n_cards
-FROM settings s LEFT JOIN runs r ON r.run_length = s.run_length AND transaction_date < first_ts + to_minutes(span_minutes)
+FROM settings s
+LEFT JOIN runs r ON r.run_length = s.run_length AND transaction_date < first_ts + to_minutes(span_minutes)
 GROUP BY ALL

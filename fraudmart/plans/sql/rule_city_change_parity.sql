@@ -6,4 +6,5 @@ FROM (SELECT DISTINCT card_num, transaction_date, terminal_city
       FROM card_transactions LEFT JOIN parity_versions ON terminal_id = terminal
       WHERE card_num IS NOT NULL AND transaction_date IS NOT NULL)
 LEFT JOIN holders USING (card_num)
-QUALIFY terminal_city != lag(terminal_city) OVER (PARTITION BY card_num ORDER BY transaction_date, terminal_city NULLS FIRST)
+QUALIFY terminal_city
+     != lag(terminal_city) OVER (PARTITION BY card_num ORDER BY transaction_date, terminal_city NULLS FIRST)

@@ -8,7 +8,8 @@ WITH judged AS (
     SELECT event_type, count(transaction_id) AS flagged, count(*) FILTER (is_fraud) AS caught,
            (SELECT count(*) FROM judged WHERE is_fraud) AS frauds
     FROM (SELECT unnest(['invalid passport', 'invalid account', 'suspicious location', 'suspicious sum']) AS event_type)
-    LEFT JOIN (SELECT DISTINCT event_type, transaction_id, is_fraud FROM fraud_report JOIN judged USING (transaction_id))
+    LEFT JOIN (SELECT DISTINCT event_type, transaction_id, is_fraud
+               FROM fraud_report JOIN judged USING (transaction_id))
          USING (event_type)
     GROUP BY event_type
 )

@@ -1,7 +1,8 @@
 -- Each snapshot compared with the one before it.
 -- uses: kept_terminals, snapshot_days
 SELECT coalesce(n.batch_date, o.next_day) AS batch_date, coalesce(n.terminal_id, o.terminal_id) AS terminal_id,
-       CASE WHEN o.terminal_id IS NULL THEN 'new' WHEN n.terminal_id IS NULL THEN 'deleted' ELSE 'changed' END AS change_type,
+       CASE WHEN o.terminal_id IS NULL THEN 'new' WHEN n.terminal_id IS NULL THEN 'deleted'
+            ELSE 'changed' END AS change_type,
        o.terminal_type AS old_type, o.terminal_city AS old_city, o.terminal_address AS old_address,
        n.terminal_type AS new_type, n.terminal_city AS new_city, n.terminal_address AS new_address
 FROM kept_terminals n

@@ -5,12 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from fraudmart import schemas
 from fraudmart.sources.files import LooseText, PackedText, TextFiles, read_binary_files
 from fraudmart.sources.filesystem import Folder
 
+TABLES = {
+    "bank_clients": schemas.CLIENTS,
+    "bank_accounts": schemas.ACCOUNTS,
+    "bank_cards": schemas.CARDS,
+    "card_transactions": schemas.TRANSACTIONS,
+    "terminal_snapshots": schemas.SNAPSHOTS,
+    "passport_blacklist": schemas.BLACKLIST,
+    "fraud_reviews": schemas.REVIEWS,
+    "transaction_files": schemas.TEXT_FILES,
+    "workbook_files": schemas.BINARY_FILES,
+}
 TRANSACTION_FILE_NAMES = "transactions_*.txt"
 WORKBOOK_NAMES = "*.xlsx"
 
@@ -28,46 +38,53 @@ class Staging:
 
     @property
     def clients(self) -> DataFrame:
-        return self._read("bank_clients", schemas.CLIENTS)
+        return self._read("bank_clients")
 
     @property
     def accounts(self) -> DataFrame:
-        return self._read("bank_accounts", schemas.ACCOUNTS)
+        return self._read("bank_accounts")
 
     @property
     def cards(self) -> DataFrame:
-        return self._read("bank_cards", schemas.CARDS)
+        return self._read("bank_cards")
 
     @property
     def transactions(self) -> DataFrame:
-        return self._read("card_transactions", schemas.TRANSACTIONS)
+        return self._read("card_transactions")
 
     @property
     def snapshots(self) -> DataFrame:
-        return self._read("terminal_snapshots", schemas.SNAPSHOTS)
+        return self._read("terminal_snapshots")
 
     @property
     def blacklist(self) -> DataFrame:
-        return self._read("passport_blacklist", schemas.BLACKLIST)
+        return self._read("passport_blacklist")
 
     @property
     def reviews(self) -> DataFrame:
-        return self._read("fraud_reviews", schemas.REVIEWS)
+        return self._read("fraud_reviews")
 
     @property
     def transaction_files(self) -> TextFiles:
         if self._holds("transaction_files"):
-            return PackedText(self._read("transaction_files", schemas.TEXT_FILES))
+            return PackedText(self._read("transaction_files"))
         return LooseText.read(self.spark, self.folder, TRANSACTION_FILE_NAMES)
 
     @property
     def workbook_files(self) -> DataFrame:
         if self._holds("workbook_files"):
-            return self._read("workbook_files", schemas.BINARY_FILES)
+            return self._read("workbook_files")
         return read_binary_files(self.spark, self.folder, WORKBOOK_NAMES)
 
+    def require_columns(self, *tables: str) -> None:
+        """Raise if a table lacks a declared column, which would otherwise be read as nulls."""
+        for table in tables:
+            found = {name.lower() for name in self.spark.read.parquet(f"{self.folder}/{table}.parquet").columns}
+            if missing := [name for name in TABLES[table].names if name not in found]:
+                raise ValueError(f"{table} in {self.folder} lacks the columns {missing}")
+
     def _holds(self, table: str) -> bool:
         return Folder(self.spark, self.folder).holds(f"{table}.parquet")
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")

@@ -76,7 +76,13 @@ class Warehouse:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, root: str, mode: Mode = Mode.CORRECTED, by_office: bool = False, reset: bool = False
+        cls,
+        spark: SparkSession,
+        root: str,
+        mode: Mode = Mode.CORRECTED,
+        by_office: bool = False,
+        reset: bool = False,
+        strict: bool = False,
     ) -> Warehouse:
         """Make an empty warehouse, or open the one that is there.
 
@@ -89,7 +95,7 @@ class Warehouse:
             ledger.update(**wanted, generation=found.get("generation", 0) + 1, complete_days=[])
         elif not wanted.items() <= found.items():
             raise ValueError(f"the warehouse at {root} was not created with {wanted}; only a reset can change that")
-        warehouse = cls(spark, root)
+        warehouse = cls(spark, root, strict)
         concurrently(spark, *(table.create for table in warehouse.tables.values()))
         warehouse.define_current_view()
         return warehouse

@@ -40,6 +40,7 @@ class StagedFeeds:
 
     @classmethod
     def of(cls, staging: Staging) -> StagedFeeds:
+        staging.require_columns("card_transactions", "terminal_snapshots", "passport_blacklist")
         return cls(staging.transactions, staging.snapshots, staging.blacklist)
 
     def days(self) -> list[date]:
@@ -103,7 +104,7 @@ class DailyCycle:
         self.run_days([day])
 
     def run_days(self, days: Sequence[date]) -> None:
-        """Like :meth:`run_day` for each of ``days`` in order, but reading each feed once for all of them."""
+        """Like :meth:`run_day` for each of ``days`` in order, but loading all of them in one pass."""
         self.load(days)
         self.report(days)
 
@@ -158,10 +159,16 @@ class DailyCycle:
 
 
 def initialise(
-    staging: Staging, root: str, mode: Mode = Mode.CORRECTED, by_office: bool = False, reset: bool = False
+    staging: Staging,
+    root: str,
+    mode: Mode = Mode.CORRECTED,
+    by_office: bool = False,
+    reset: bool = False,
+    strict: bool = False,
 ) -> Warehouse:
     """Create or open the warehouse at ``root``, and load the staged dimensions into it."""
-    warehouse = Warehouse.create(staging.spark, root, mode, by_office, reset)
+    staging.require_columns("bank_clients", "bank_accounts", "bank_cards")
+    warehouse = Warehouse.create(staging.spark, root, mode, by_office, reset, strict)
     loads.load_dimensions(warehouse, staging.clients, staging.accounts, staging.cards)
     return warehouse
 

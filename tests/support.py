@@ -17,18 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fraudmart import schemas
 from fraudmart.plans.definitions import sql_definition
+from fraudmart.sources.staging import TABLES
 
-TABLES = {
-    "bank_clients": schemas.CLIENTS,
-    "bank_accounts": schemas.ACCOUNTS,
-    "bank_cards": schemas.CARDS,
-    "card_transactions": schemas.TRANSACTIONS,
-    "terminal_snapshots": schemas.SNAPSHOTS,
-    "passport_blacklist": schemas.BLACKLIST,
-    "fraud_reviews": schemas.REVIEWS,
-    "transaction_files": schemas.TEXT_FILES,
-    "workbook_files": schemas.BINARY_FILES,
-}
 HEADER = ";".join(schemas.OPERATION.names)
 
 

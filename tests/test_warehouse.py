@@ -86,6 +86,13 @@ def test_strict_loads_store_clean_input_and_nothing_of_faulty_input(spark, odd,
     assert warehouse.transactions.read().count() == 10
 
 
+def test_a_feed_with_a_renamed_column_is_not_loaded_as_nulls(spark, odd, tmp_path):
+    folder = write_bank(tmp_path / "in", skip=["terminal_snapshots"])
+    odd.snapshots.withColumnRenamed("terminal_id", "id").write.parquet(f"{folder}/terminal_snapshots.parquet")
+    with pytest.raises(ValueError, match="terminal_snapshots .* lacks .*terminal_id"):
+        run_from_feeds(spark, folder, f"{tmp_path}/warehouse")
+
+
 def test_a_warehouse_is_reset_only_on_request(spark, odd, tmp_path):
     root = str(tmp_path)
     Warehouse.create(spark, root).blacklist.append(odd.blacklist.selectExpr("*", "'f' AS file_path"))
