@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregations. No step gathers the neighbours of a node."""
+"""Graph algorithms as joins and aggregations. No step gathers the neighbours of a node, and hubs are salted."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, salted_lookup
+from fraudmart.operators.skew import HotKeys
 from fraudmart.session import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 5
@@ -25,10 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, merges = materialize(edges, "edges"), []
     for step in count():
-        merged = materialize(_first_nearby(edges, seed=step), "merges")
+        arcs, hubs = _arcs(edges)
+        merged = materialize(_first_nearby(arcs, hubs, seed=step), "merges")
         merges.append(merged)
-        for end in "ab":
-            edges = lookup(edges, merged, {end: "node"}, "inner").drop(end).withColumnRenamed("component", end)
+        for end, other in ("ab", "ba"):
+            edges = salted_lookup(edges, merged, {end: "node"}, salt=other, how="inner", hot=hubs)
+            edges = edges.drop(end).withColumnRenamed("component", end)
         remaining = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges = materialize(remaining, "edges")
         if edges.isEmpty():
@@ -36,20 +39,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for step, merged in enumerate(reversed(merges), 1):
-        onward = lookup(merged, components.selectExpr("node AS via", "component AS final"), {"component": "via"})
+        finals = components.selectExpr("node AS via", "component AS final")
+        onward = salted_lookup(merged, finals, {"component": "via"}, salt="node")
         components = onward.selectExpr("node", "coalesce(final, component) AS component")
         if step % _STEPS_PER_CHECKPOINT == 0:
             components = checkpoint(components)
     return components
 
 
-def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _arcs(edges: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Both directions of each edge, and the nodes that have too many for one task."""
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    return arcs, HotKeys.find(arcs, ["node"])
+
+
+def _first_nearby(arcs: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     offers = arcs.selectExpr("node", "neighbour", f"struct(xxhash64({seed}, node) AS rank, node AS id) AS first")
     for _ in range(_HOPS_PER_STEP):
         reached = offers.selectExpr("explode(array(node, neighbour)) AS node", "first")
         firsts = reached.groupBy("node").agg(F.min("first").alias("first"))
-        offers = lookup(arcs, firsts, "node", "inner")
+        offers = salted_lookup(arcs, firsts, "node", salt="neighbour", how="inner", hot=hubs)
     return firsts.selectExpr("node", "first.id AS component")
 
 
@@ -59,7 +68,7 @@ def personalised_rank(links: DataFrame, sources: DataFrame, iterations: int, dam
     In each iteration a node hands ``damping`` of its score to its neighbours in equal parts, and
     each source receives ``1 - damping``. Returns the ``score`` of every linked ``node``.
     """
-    arcs = materialize(links, "links").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    arcs, hubs = _arcs(materialize(links, "links"))
     degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
     marked = lookup(degrees, sources.select("node").distinct().withColumn("base", F.lit(1.0)), "node")
     nodes = materialize(marked.fillna(0.0, ["base"]), "nodes")
@@ -69,7 +78,8 @@ def personalised_rank(links: DataFrame, sources: DataFrame, iterations: int, dam
     scores = nodes.withColumnRenamed("base", "score")
     for step in range(1, iterations + 1):
         shares = scores.selectExpr("node", f"{damping!r}D * score / degree AS score")
-        received = lookup(arcs, shares, "node", "inner").selectExpr("neighbour AS node", "0L AS degree", "score")
+        handed = salted_lookup(arcs, shares, "node", salt="neighbour", how="inner", hot=hubs)
+        received = handed.selectExpr("neighbour AS node", "0L AS degree", "score")
         scores = received.unionByName(restarts).groupBy("node").agg(*totals)
         if step % _STEPS_PER_CHECKPOINT == 0 and step < iterations:
             scores = checkpoint(scores)
