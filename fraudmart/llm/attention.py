@@ -10,17 +10,19 @@ import numpy as np
 
 # Logits are clipped to this size, which is cheaper than subtracting each row's maximum.
 _LOGIT_LIMIT = 30.0
+# Narrow matrices multiply about twice as fast in blocks so small that BLAS does not repack them.
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
 class Shape:
     """The size of the network: tokens per window, features per token, and rows of its input and output layers."""
 
-    context: int = 32
+    context: int = 16
     width: int = 16
-    hidden: int = 32
+    hidden: int = 16
     inputs: int = 1024
-    classes: int = 96
+    classes: int = 64
 
     def layers(self) -> dict[str, tuple[int, ...]]:
         """The shape of each weight array."""
@@ -42,7 +44,9 @@ class Network:
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape, self.weights = shape, weights.copy()
-        self.layers = self._views(self.weights)
+        self._gradient = np.zeros_like(weights)
+        self.layers, self._slopes = self._views(self.weights), self._views(self._gradient)
+        self._cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, shape.width)
         self._causal = np.tri(shape.context, dtype=weights.dtype)
 
     @classmethod
@@ -59,37 +63,36 @@ class Network:
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The natural log probability of ``targets`` at the ``wanted`` flat positions of a batch of windows."""
         odds, totals = self._predict(self._attend(inputs)[0].take(wanted, axis=0))[:2]
-        return np.log(odds[np.arange(len(wanted)), targets] / totals)
+        return np.log(odds.take(np.arange(len(wanted)) * self.shape.classes + targets) / totals)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy over a batch of windows, laid out like ``weights``."""
-        layers, width, flat = self.layers, self.shape.width, np.zeros_like(self.weights)
-        slopes = self._views(flat)
+        """The gradient of the mean cross-entropy over a batch of windows; the next call overwrites it."""
+        layers, slopes, width = self.layers, self._slopes, self.shape.width
         mixed, embedded, (queries, keys, values), attention = self._attend(inputs)
         errors, totals, features, hidden = self._predict(mixed)
 
         # The errors stay multiplied by the softmax totals; dividing the narrow arrays beside them is cheaper.
-        errors[np.arange(targets.size), targets.ravel()] -= totals
+        errors.reshape(-1)[np.arange(targets.size) * self.shape.classes + targets.ravel()] -= totals
         scale = (1 / (totals * targets.size))[:, None]
-        slopes.output[:] = (features * scale).T @ errors
-        d_mixed = errors @ layers.output[:-1].T * scale
-        slopes.contract[:] = hidden.T @ d_mixed
-        d_hidden = d_mixed @ layers.contract.T * (hidden > 0)
-        slopes.expand[:] = mixed.T @ d_hidden
-        d_mixed += d_hidden @ layers.expand.T
+        slopes.output[:] = _correlation(features * scale, errors)
+        d_mixed = _product(errors, layers.output[:-1].T) * scale
+        slopes.contract[:] = _correlation(hidden, d_mixed)
+        d_hidden = _product(d_mixed, layers.contract.T)
+        d_hidden *= hidden > 0
+        slopes.expand[:] = _correlation(mixed, d_hidden)
+        d_mixed += _product(d_hidden, layers.expand.T)
 
         d_read = d_mixed.reshape(values.shape)
         d_scores = d_read @ values.mT
-        d_scores -= np.einsum("ij,ij->i", d_mixed, mixed - embedded).reshape(*inputs.shape, 1)
+        d_scores -= _row_totals(d_mixed * (mixed - embedded)).reshape(*inputs.shape, 1)
         d_scores *= attention
         slopes.positions[:] = d_scores.sum(axis=0)
-        d_embedded = d_mixed.copy()
         for place, slope in enumerate((d_scores @ keys, d_scores.mT @ queries, attention.mT @ d_read)):
             slopes.projections[place] = embedded.T @ slope.reshape(-1, width)
-            d_embedded += slope.reshape(-1, width) @ layers.projections[place].T
-        cells = inputs.reshape(-1, 1) * width + np.arange(width)
-        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
-        return flat
+            d_mixed += _product(slope.reshape(-1, width), layers.projections[place].T)
+        slopes.embedding[:] = 0
+        np.add.at(slopes.embedding.reshape(-1), self._cells.take(inputs.ravel(), axis=0).ravel(), d_mixed.ravel())
+        return self._gradient
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, batches: list[np.ndarray], rate: float) -> None:
         """Take one Adam step on each batch of window numbers, at a rate that falls evenly from ``rate`` to 0."""
@@ -114,10 +117,11 @@ class Network:
         return embedded + (attention @ values).reshape(embedded.shape), embedded, projected, attention
 
     def _predict(self, mixed: np.ndarray):
-        hidden = np.maximum(mixed @ self.layers.expand, 0)
+        hidden = _product(mixed, self.layers.expand)
+        hidden.clip(0, np.inf, out=hidden)
         features = np.ones((len(mixed), self.shape.width + 1), mixed.dtype)
-        features[:, :-1] = mixed + hidden @ self.layers.contract
-        odds = features @ self.layers.output
+        features[:, :-1] = mixed + _product(hidden, self.layers.contract)
+        odds = _product(features, self.layers.output)
         _exponentiate(odds)
         return odds, _row_totals(odds), features, hidden
 
@@ -127,6 +131,20 @@ class Network:
         return SimpleNamespace(**{name: part.reshape(layer) for (name, layer), part in zip(layers.items(), parts)})
 
 
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights``, in blocks."""
+    weights, result = np.ascontiguousarray(weights), np.empty((len(rows), weights.shape[1]), rows.dtype)
+    for first in range(0, len(rows), _BLOCK_ROWS):
+        np.matmul(rows[first : first + _BLOCK_ROWS], weights, out=result[first : first + _BLOCK_ROWS])
+    return result
+
+
+def _correlation(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, in blocks."""
+    blocks = (slice(first, first + _BLOCK_ROWS) for first in range(0, len(left), _BLOCK_ROWS))
+    return sum(left[block].T @ right[block] for block in blocks)
+
+
 def _exponentiate(logits: np.ndarray) -> None:
     np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 

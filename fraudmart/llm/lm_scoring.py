@@ -1,8 +1,8 @@
 """Log probabilities of whole texts under a causal self-attention model that is trained on the corpus.
 
-The network predicts the class of the next subword. The commonest subwords have a class of their own;
-within the other classes, subwords share the probability by their counts in the corpus. Probabilities
-thus add up to one over the whole vocabulary, at the price of a narrow softmax.
+The network predicts the class of the next subword. Subwords that occur in like contexts form a class,
+and share its probability by their counts in the corpus. That covers the whole vocabulary at the
+price of a narrow softmax, which makes it affordable to train on every token.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ from fraudmart.session import shuffle_partitions
 
 SHARD_TOKENS = 1 << 21
 
+# Ids are counted apart by the id before them, hashed into this many contexts.
+_CONTEXTS = 61
+_CLUSTER_STEPS = 3
+_SMOOTHING = 0.1
+
 _BATCH_TOKENS = 2048
 _FIRST_RATE, _LATER_RATE = 0.02, 0.005
 # A corpus too small for this many steps is gone through again, a few times at most.
@@ -62,12 +67,18 @@ def fit_attention_model(
     streams = streams.select(F.xxhash64(F.lit(seed), column(id_col), column(ids_col)).alias("draw"), column(ids_col))
     streams = streams.toDF("draw", "ids")
 
-    def count_ids(batches) -> np.ndarray:
-        return sum((np.bincount(unpack(batch["ids"], dtype)[0], minlength=n_ids) for batch in batches), np.zeros(n_ids))
-
-    counts = summed(streams.select("ids"), count_ids, n_ids)
-    input_rows, classes = _layout(counts, subwords, shape)
-    masses = np.bincount(classes, counts + 0.1, shape.classes)
+    def count_contexts(batches) -> np.ndarray:
+        counts = np.zeros(n_ids * _CONTEXTS, np.int64)
+        for batch in batches:
+            for rows in text_slices(batch["ids"]):
+                ids = unpack(batch["ids"][rows], dtype)[0]
+                np.add.at(counts, ids * np.int64(_CONTEXTS) + np.roll(ids, 1) % _CONTEXTS, 1)
+        return counts
+
+    contexts = summed(streams.select("ids"), count_contexts, n_ids, _CONTEXTS)
+    counts, classes = contexts.sum(axis=1), _cluster(contexts, shape.classes)
+    input_rows = _input_rows(counts, classes, shape)
+    masses = np.bincount(classes, counts + _SMOOTHING, shape.classes)
     weights = Network.untrained(shape, masses / masses.sum(), seed).weights
 
     n_shards = math.ceil(counts.sum() / shard_tokens)
@@ -78,10 +89,10 @@ def fit_attention_model(
         trainer = _Trainer(Network(shape, weights), input_rows, classes, _LATER_RATE if first else _FIRST_RATE)
         weights = _train_side_by_side(sharded.where(F.col("shard").between(0, width - 1)), width, trainer)
         first, width = first + width, width * _GROWTH
-    return AttentionModel(shape, weights, input_rows, classes, np.log((counts + 0.1) / masses[classes]))
+    return AttentionModel(shape, weights, input_rows, classes, np.log((counts + _SMOOTHING) / masses[classes]))
 
 
-def log10_probability(ids: Column, model: AttentionModel, overlap: int = 8) -> Column:
+def log10_probability(ids: Column, model: AttentionModel, overlap: int = 4) -> Column:
     """The log10 probability of each whole stream of ``ids``, its end included.
 
     A long stream is read in windows that share ``overlap`` tokens with the one before. Those only give
@@ -105,22 +116,36 @@ def score_texts(docs: DataFrame, model: AttentionModel, subwords: Subwords, text
     return docs.withColumn("score", log10_probability(subwords.encode(docs.sparkSession, column(text_col)), model))
 
 
-def _layout(counts: np.ndarray, subwords: Subwords, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's input row and class. Rare ids share rows, and share classes with ids that are about as rare."""
-    order = np.argsort(-counts, kind="stable")
-    order = np.concatenate([[subwords.end], order[order != subwords.end]])
-    opens_word = np.zeros(len(counts), np.int64)
-    opens_word[[rank for piece, rank in subwords.ranks.items() if piece.startswith(b" ")]] = 1
-    ranks = np.argsort(order)
-
-    pairs = shape.inputs // 16
-    own_rows = shape.inputs - 2 * pairs
-    input_rows = np.where(ranks < own_rows, ranks, own_rows + 2 * (ranks % pairs) + opens_word)
-    bands = max(shape.classes // 16, 1)
-    own_classes = shape.classes - 2 * bands
-    band = np.log2(np.maximum(ranks / own_classes, 1)).astype(np.int64).clip(max=bands - 1)
-    classes = np.where(ranks < own_classes, ranks, own_classes + 2 * band + opens_word)
-    return input_rows.astype(np.int32), classes.astype(np.int32)
+def _input_rows(counts: np.ndarray, classes: np.ndarray, shape: Shape) -> np.ndarray:
+    """The commonest ids have an input row of their own, and the others that of their class."""
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    own_rows = shape.inputs - shape.classes
+    return np.where(ranks < own_rows, ranks, own_rows + classes).astype(np.int32)
+
+
+def _cluster(contexts: np.ndarray, n_classes: int) -> np.ndarray:
+    """A class for each id, such that those of a class follow the same ids about equally often.
+
+    This is k-means under the likelihood of the counts. Each new class starts from the id that fits its own worst,
+    and classes that end up empty go to the commonest ids.
+    """
+    seen = np.flatnonzero(contexts.any(axis=1))
+    counts, members = contexts[seen], np.zeros(len(seen), np.int64)
+
+    def log_shares(rows: np.ndarray) -> np.ndarray:
+        return np.log((rows + _SMOOTHING) / (rows + _SMOOTHING).sum(axis=1, keepdims=True))
+
+    alone = (counts * log_shares(counts)).sum(axis=1)
+    for size in range(1, n_classes + 1 if len(seen) else 0):
+        for _ in range(_CLUSTER_STEPS):
+            fits = counts @ log_shares(np.eye(size)[members].T @ counts).T
+            members = fits.argmax(axis=1)
+        if size < n_classes:
+            members[np.argmax(alone - fits.max(axis=1))] = size
+    classes = np.zeros(len(contexts), np.int32)
+    used, classes[seen] = np.unique(members, return_inverse=True)
+    classes[np.argsort(-contexts.sum(axis=1), kind="stable")[: n_classes - len(used)]] = range(len(used), n_classes)
+    return classes
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fraudmart.llm.arrays import GOLDEN, offsets_of, row_sums, unpack
+from fraudmart.llm.arrays import GOLDEN, offsets_of, unpack
 
 SPACE = ord(" ")
 
+_WHITE_SPACE = b" \t\n\v\f\r"
+_TO_LOWER = bytes(range(256)).lower()
 _CODE_POINTS = 0x110000
 _UNSEEN = np.uint32(0xFFFFFFFF)
 
@@ -28,27 +30,25 @@ class Words(NamedTuple):
 
 def words_of(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case. A null text has none."""
-    data, offsets = unpack(pc.ascii_lower(texts))
-    inside, starts = _word_starts(data, offsets)
-    letters = data[inside]
-    bounds = np.append(np.flatnonzero(starts[inside]), len(letters))
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
-    coded = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
-    counts = row_sums(starts, offsets, np.int64)
-    return Words(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), offsets_of(counts))
+    data, offsets = unpack(texts)
+    starts, stops = _word_bounds(data, offsets)
+    letters = data.tobytes().translate(_TO_LOWER, _WHITE_SPACE)
+    buffers = [None, pa.py_buffer(offsets_of(stops - starts)), pa.py_buffer(letters)]
+    coded = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+    return Words(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
 def count_words(texts: pa.Array) -> np.ndarray:
     """How many words :func:`words_of` finds in each text."""
     data, offsets = unpack(texts)
-    return row_sums(_word_starts(data, offsets)[1], offsets, np.int64)
+    return np.diff(np.searchsorted(_word_bounds(data, offsets)[0], offsets))
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = (data != SPACE) & ((data < 0x09) | (data > 0x0D))
-    after_gap = np.concatenate([[True], ~inside])
-    after_gap[offsets] = True
-    return inside, inside & after_gap[:-1]
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    gap = (data == SPACE) | (data >= 0x09) & (data <= 0x0D)
+    after_gap, before_gap = np.concatenate([[True], gap]), np.concatenate([gap, [True]])
+    after_gap[offsets] = before_gap[offsets] = True
+    return np.flatnonzero(after_gap[:-1] & ~gap), np.flatnonzero(before_gap[1:] & ~gap) + 1
 
 
 class CharacterMap:

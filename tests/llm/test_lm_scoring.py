@@ -66,7 +66,7 @@ def test_gradient_equals_finite_differences():
 
 
 def test_windows_score_each_token_once_from_its_past_alone(spark, subwords, model):
-    texts = [*ODD_TEXTS, *(" ".join(["and"] * size) for size in (30, 31, 32, 55, 56)), patterned(0.5, 60), prose(0, 50)]
+    texts = [*ODD_TEXTS, *(" ".join(["and"] * size) for size in (14, 15, 16, 27, 28)), patterned(0.5, 60), prose(0, 50)]
     found = by_id(score_texts(documents(spark, enumerate(texts)), model, subwords))
     merger = tiktoken.Encoding("test", pat_str="(?s).+", mergeable_ranks=subwords.ranks, special_tokens={})
     network = Network(model.shape, model.weights)
@@ -74,15 +74,15 @@ def test_windows_score_each_token_once_from_its_past_alone(spark, subwords, mode
         pieces = [piece for word in words(text) for piece in merger.encode_ordinary(f" {word}")]
         ids, total = [subwords.end, *pieces, subwords.end], 0
         for place, target in enumerate(ids[1:]):
-            past = ids[max(place - 8, 0) // 24 * 24 : place + 1]
-            window = model.input_rows[past + [0] * (32 - len(past))][None]
+            past = ids[max(place - 4, 0) // 12 * 12 : place + 1]
+            window = model.input_rows[past + [0] * (16 - len(past))][None]
             total += network.log_probabilities(window, model.classes[[target]], np.array([len(past) - 1]))[0]
             total += model.log_shares[target]
         assert found[doc].score == pytest.approx(total / math.log(10), rel=1e-4)
 
 
 def test_probabilities_add_up_to_one(model):
-    network, window = Network(model.shape, model.weights), np.arange(32)[None]
+    network, window = Network(model.shape, model.weights), np.arange(16)[None]
     logs = network.log_probabilities(window, model.classes, np.full(len(model.classes), 9)) + model.log_shares
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
