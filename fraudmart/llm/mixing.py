@@ -26,7 +26,7 @@ from fraudmart.session import shuffle_partitions
 
 Weights = Mapping[str | None, float]
 
-# A mix names each source, and broadcasts two numbers for it.
+# A mix names each source, and broadcasts three numbers for it.
 MAX_SOURCES = 1_000_000
 
 # The place before each word but the first: cutting there keeps all white space.
