@@ -38,14 +38,16 @@ _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None, text_col: str = "text") -> DataFrame:
-    """Add each text's piece ``ids``, and ``parity``: whether the ``sentencepiece`` library cuts it the same way.
+    """Add each text's piece ``ids`` and two checks, ``parity`` and ``round_trip``.
 
+    They tell whether the ``sentencepiece`` library gives the same ids, and whether those decode to the text.
     Each distinct word of a task is encoded and checked once, in batches that use all the cores
     of the task (``spark.task.cpus``). No start or end id is added, and text that spells a special piece is
     ordinary text. A null text has null ids and an empty one has none. Other columns pass through.
     """
     model_file = _broadcast_model(docs, model_path)
-    encode = text_function(lambda: _Encoder(model_file.value), "ids array<int>, parity boolean", _CHUNK_BYTES)
+    schema = "ids array<int>, parity boolean, round_trip boolean"
+    encode = text_function(lambda: _Encoder(model_file.value), schema, _CHUNK_BYTES)
     return with_fields(docs, encode(column(text_col)))
 
 
@@ -79,7 +81,7 @@ class _Encoder:
         model = PieceModel.parse(model_file)
         self._by_word = model.keeps_words_apart()
         self._tokenizer, self._original = model.tokenizer(), SentencePieceProcessor(model_proto=model_file)
-        self._cache = WordCache(self._encode_and_check)
+        self._cache, self._decode = WordCache(self._encode_and_check), _Decoder(model)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, by_text = _cut_at_spaces(texts, self._by_word)
@@ -88,7 +90,8 @@ class _Encoder:
         ids, by_word = unpack_lists(results.field("ids"))
         ids = pa.ListArray.from_arrays(by_word[by_text].astype(np.int32), ids, mask=texts.is_null())
         faults = row_sums(~results.field("parity").to_numpy(zero_copy_only=False), by_text, np.int64)
-        return pa.record_batch({"ids": ids, "parity": faults == 0}).to_struct_array()
+        round_trip = pc.equal(self._decode(ids), texts).fill_null(True)
+        return pa.record_batch({"ids": ids, "parity": faults == 0, "round_trip": round_trip}).to_struct_array()
 
     def _encode_and_check(self, words: pa.Array) -> pa.Array:
         schema = pa.schema({"ids": pa.list_(pa.int32()), "parity": pa.bool_()})

@@ -12,7 +12,7 @@ from fraudmart.llm.lm_scoring import fit_attention_model, log10_probability
 from fraudmart.llm.mixing import mix_sources
 from fraudmart.llm.near_dedup import find_near_duplicates
 from fraudmart.llm.neighbours import build_index, search_index
-from fraudmart.llm.pieces import decode_pieces, encode_pieces
+from fraudmart.llm.pieces import encode_pieces
 from fraudmart.llm.quality import document_statistics, fit_quality_model, quality_score
 from fraudmart.llm.subwords import Subwords
 from fraudmart.llm.suffix_dedup import remove_repeated_substrings
@@ -32,9 +32,8 @@ def rotating_weights(sources: list[str | None]) -> dict[str | None, int]:
 
 def tokenised(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each document's piece ids, whether they decode to its text, and whether both libraries agree on them."""
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model_path), model_path)
     n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
-    return decoded.select("doc_id", n_tokens, F.expr("decoded <=> text AS round_trip"), "parity", "ids")
+    return encode_pieces(docs, model_path).select("doc_id", n_tokens, "round_trip", "parity", "ids")
 
 
 def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.3) -> DataFrame:

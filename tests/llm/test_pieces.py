@@ -56,6 +56,7 @@ def assert_agrees_with_sentencepiece(spark, path, texts):
         ids = None if text is None else original.encode(text)
         expected = ids, True, None if text is None else original.decode(ids) if ids else ""
         assert (found[doc].ids, found[doc].parity, found[doc].decoded) == expected, repr(text)
+        assert found[doc].round_trip == (found[doc].decoded == text)
 
 
 def test_public_model_agrees_on_odd_texts(spark):
