@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.llm.arrays import CHUNK_BYTES, text_slices
@@ -16,6 +16,7 @@ from fraudmart.session import materialize
 # A document is known by its id and a hash of its text, so that rows with null or reused ids don't get mixed up.
 KEY = ["id", "version"]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,8 +36,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         conf.set(_FREE_SHUFFLE_FILES, before)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python 8 MB at a time, unless the session chooses a size. Workers hold several times a batch."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def keyed(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
     """Only the :data:`KEY` and ``text`` of each row, and ``more``."""
+    limit_batches(docs.sparkSession)
     key = (value.alias(name) for name, value in _key(id_col, text_col).items())
     return docs.select(*key, column(text_col).cast("string").alias("text"), *more)
 
@@ -82,6 +90,7 @@ def text_function(
         for texts in filter(len, batches):
             yield pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, budget)])
 
+    limit_batches(SparkSession.active())
     # Otherwise a filter on the result is pushed below it, and the function runs twice.
     function = F.arrow_udf(apply, returns).asNondeterministic()
     return lambda texts: function(texts.cast("string"))
@@ -98,6 +107,7 @@ def summed(rows: DataFrame, totals: Callable[[Iterator[pa.RecordBatch]], np.ndar
         slots = np.flatnonzero(values)
         yield pa.record_batch({"slot": slots, "value": values[slots]})
 
+    limit_batches(rows.sparkSession)
     parts = rows.mapInArrow(partial, "slot long, value double")
     sums = parts.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
     dense = np.zeros(shape)
