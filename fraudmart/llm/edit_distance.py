@@ -2,53 +2,80 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 
 _ANCHOR = 12
+_COLUMNS_PER_STEP = 256
 
 
 def are_similar(left: str, right: str, threshold: Fraction) -> bool:
-    """Whether one minus the Levenshtein distance over the greater length is at least ``threshold``."""
-    allowed = math.floor((1 - threshold) * max(len(left), len(right)))
+    """Whether one minus the Levenshtein distance over the greater length is at least ``threshold``.
+
+    Two upper bounds confirm most pairs; the exact distance decides all others.
+    """
+    allowed = max(len(left), len(right)) * (threshold.denominator - threshold.numerator) // threshold.denominator
     if abs(len(left) - len(right)) > allowed:
         return False
-    return _edits_at_most(left, right) <= allowed or edit_distance(left, right) <= allowed
+    gaps = list(_differences(left, right))
+    return (
+        sum(max(map(len, gap)) for gap in gaps) <= allowed
+        or sum(edit_distance(*gap, allowed) for gap in gaps) <= allowed
+        or edit_distance(*_trimmed(left, right), allowed) <= allowed
+    )
+
 
+def edit_distance(left: str, right: str, limit: int | None = None) -> int:
+    """The Levenshtein distance, or some greater number if it exceeds ``limit``.
 
-def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance, by the bit-vector method of Myers (JACM 1999)."""
-    if not left:
-        return len(right)
+    This is the bit-vector method of Myers (JACM 1999), on the band of rows that a path within the limit can touch.
+    """
+    surplus = len(left) - len(right)
+    limit = len(left) + len(right) if limit is None else limit
+    if abs(surplus) > limit:
+        return len(left) + len(right)
     places = defaultdict(int)
     for place, character in enumerate(left):
         places[character] |= 1 << place
-    mask = (1 << len(left)) - 1
-    rises, falls = mask, 0
-    for character in right:
-        equal = places[character]
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        gains = (falls | ~(level | rises)) << 1 | 1
-        losses = (level & rises) << 1
-        rises, falls = (losses | ~(level | gains)) & mask, level & gains & mask
-    return len(right) + rises.bit_count() - falls.bit_count()
-
-
-def _edits_at_most(left: str, right: str) -> int:
-    """A quick upper bound: align the strings on pieces that they share, and replace whatever lies between."""
-    edits, gaps = 0, [(left, right)]
+
+    distance, low, high, rises, falls = len(right), 0, 0, 0, 0
+    for first in range(0, len(right), _COLUMNS_PER_STEP):
+        columns = right[first : first + _COLUMNS_PER_STEP]
+        dropped = max(first - (limit - surplus) // 2, 0) - low
+        added = min(first + len(columns) + (limit + surplus) // 2, len(left)) - high
+        rises |= (1 << added) - 1 << high - low
+        distance += (rises % (1 << dropped)).bit_count() - (falls % (1 << dropped)).bit_count()
+        low, high, rises, falls = low + dropped, high + added, rises >> dropped, falls >> dropped
+        mask = (1 << high - low) - 1
+        in_band = {character: places[character] >> low & mask for character in set(columns)}
+        for equal in map(in_band.__getitem__, columns):
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            gains = (falls | (level | rises) ^ mask) << 1 | 1
+            rises, falls = ((level & rises) << 1 | (level | gains) ^ mask) & mask, level & gains & mask
+    return distance + rises.bit_count() - falls.bit_count() + len(left) - high
+
+
+def _differences(left: str, right: str) -> Iterator[tuple[str, str]]:
+    """What lies between the pieces on which the strings can be aligned at a glance."""
+    gaps = [(left, right)]
     while gaps:
-        left, right = gaps.pop()
-        if left == right:
-            continue
-        room = len(left) - _ANCHOR
-        for start in (room // 2, room // 4, 3 * room // 4) if room >= 0 else ():
-            drift = abs(len(left) - len(right)) + _ANCHOR + len(left) // 64
+        left, right = _trimmed(*gaps.pop())
+        room, drift = len(left) - _ANCHOR, abs(len(left) - len(right)) + _ANCHOR + len(left) // 16
+        for start in (room * eighths // 8 for eighths in (4, 2, 6, 3, 5, 1, 7) if room > 0):
             found = right.find(left[start : start + _ANCHOR], max(start - drift, 0), start + _ANCHOR + drift)
             if found >= 0:
                 gaps += [(left[:start], right[:found]), (left[start + _ANCHOR :], right[found + _ANCHOR :])]
                 break
         else:
-            edits += max(len(left), len(right))
-    return edits
+            yield left, right
+
+
+def _trimmed(left: str, right: str) -> tuple[str, str]:
+    """Both strings without their common start and end."""
+    for _ in range(2):
+        size = min(len(left), len(right))
+        differing = int.from_bytes(left[:size].encode("utf-32")) ^ int.from_bytes(right[:size].encode("utf-32"))
+        common = size - (differing.bit_length() + 31) // 32
+        left, right = left[common:][::-1], right[common:][::-1]
+    return left, right

@@ -105,3 +105,12 @@ def test_edit_distance_equals_the_full_table(start, one, other, end):
         distance = levenshtein(left, right)
         assert edit_distance(left, right) == distance
         assert are_similar(left, right, Fraction(4, 5)) == (5 * distance <= max(len(left), len(right)))
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_band_loses_no_path_within_the_limit(seed):
+    left = prose(seed, 150)
+    right = with_typos(left[20 * seed :], seed, 30) + prose(-1.5, 4 * (seed % 3))
+    distance = levenshtein(left, right)
+    for pair in (left, right), (right, left):
+        assert edit_distance(*pair, distance) == distance <= edit_distance(*pair, distance - 1)
