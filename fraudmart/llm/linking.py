@@ -46,7 +46,7 @@ def confirmed_links(
     nodes = spokes.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     payloads = stored(payloads_of(nodes), "payloads")
     verdicts = _compare_with_pivots(spokes, payloads, matcher)
-    seats = _seats(lookup(spokes, verdicts, ["pivot", "node"], "inner"), lane_members)
+    seats = _seats(spokes, verdicts, lane_members)
     direct = verdicts.where("linked").selectExpr("pivot AS a", "node AS b")
     return direct.union(_compare_in_tiles(lookup(seats, payloads, "node", "inner"), matcher))
 
@@ -85,23 +85,25 @@ def _compare_with_pivots(spokes: DataFrame, payloads: DataFrame, matcher: Matche
     return stored(verdicts, "verdicts")
 
 
-def _seats(judged: DataFrame, lane_members: int) -> DataFrame:
+def _seats(spokes: DataFrame, verdicts: DataFrame, lane_members: int) -> DataFrame:
     """The ``tile`` and ``lane`` in which a ``node`` meets others; members linked to the pivot need not meet."""
 
     def lanes(among: Column) -> Column:
         needed = F.greatest(F.count_if(among) / lane_members, F.sum(F.when(among, F.col("bytes"))) / _LANE_BYTES)
         return F.ceil(needed)
 
-    judged = stored(judged, "judged")
-    buckets = judged.groupBy("bucket").agg(
+    apart = lookup(spokes, verdicts, ["pivot", "node"], "inner").withColumn("pooled", F.lit(False))
+    pooled = verdicts.selectExpr("*", "xxhash64(pivot) AS bucket", "true AS pooled")
+    judged = stored(apart.unionByName(pooled), "judged")
+    buckets = judged.groupBy("pivot", "bucket", "pooled").agg(
         lanes(~F.col("linked")).alias("open_lanes"),
         lanes(F.col("linked")).alias("linked_lanes"),
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("pivot", "node")).alias("roster"),
+        F.expr("double(count_if(NOT linked)) * (count(*) - 1) AS comparisons"),
     )
-    # Copies tend to share many buckets, and one bucket with the same members is enough.
-    layout = F.min(F.struct("bucket", "open_lanes", "linked_lanes")).alias("layout")
-    layouts = buckets.where("open_lanes > 0 AND size > 1").groupBy("roster", "size").agg(layout).select("layout.*")
+    # Copies tend to share many buckets. Those of one pivot are pooled where that means fewer comparisons.
+    saving = F.sum(F.expr("if(pooled, -comparisons, comparisons)")).over(Window.partitionBy("pivot"))
+    chosen = buckets.withColumn("saving", saving).where("pooled = (saving > 0) AND comparisons > 0")
+    layouts = chosen.select("bucket", "open_lanes", "linked_lanes")
     placed = salted_lookup(judged, layouts, "bucket", salt="node", how="inner").selectExpr(
         "bucket",
         "node",
