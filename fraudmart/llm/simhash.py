@@ -60,14 +60,15 @@ def neighbourhoods(prints: DataFrame, distance: int, group_size: int = GROUP_SIZ
         lane = hot.lane(["table", "key"], F.xxhash64("simhash"))
         rows = rows.withColumn("facing", hot.every_lane(["table", "key"]))
         tile += [F.least(lane, "facing"), F.greatest(lane, "facing")]
-    rows = rows.select("simhash", "table", F.hash(*tile).alias("tile"))
-    rows = rows.repartition(shuffle_partitions(prints.sparkSession), "tile").sortWithinPartitions("table", "tile")
+    # One integer, with the table in its upper half, lets Spark use its radix sort.
+    rows = rows.select("simhash", (F.col("table") * 2**32 + F.pmod(F.xxhash64(*tile), F.lit(2**32))).alias("tile"))
+    rows = rows.repartition(shuffle_partitions(prints.sparkSession), "tile").sortWithinPartitions("tile")
 
     def search(batches):
-        for batch, _ in whole_groups(batches, "tile"):
-            values, tables, tiles = (batch[name].to_numpy() for name in ("simhash", "table", "tile"))
-            for table in np.unique(tables):
-                chosen = np.flatnonzero(tables == table)
+        for batch, offsets in whole_groups(batches, "tile"):
+            values, tiles = batch["simhash"].to_numpy(), batch["tile"].to_numpy()
+            for table in np.unique(tiles[offsets[:-1]] >> 32):
+                chosen = np.flatnonzero(tiles >> 32 == table)
                 chosen = chosen[np.argsort(values[chosen])]
                 blocks = _blocks(_ALL_BITS ^ masks[table], distance + 1)
                 least = _clusters(values[chosen].view(np.uint64), tiles[chosen], blocks, distance)
