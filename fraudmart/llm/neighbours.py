@@ -3,7 +3,7 @@
 The graph is built as in Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for
 Generic Similarity Measures" (WWW 2011): the neighbours of a node, in both directions, are introduced
 to each other, and each keeps the nearest it has met. There is one graph over all vectors. Its nodes are
-hashed into cells of bounded size, and every step is a join by cell, so no task holds more than a cell.
+hashed into cells of bounded size, by which it is updated and searched, so no task holds more than a cell.
 """
 
 from __future__ import annotations
@@ -17,16 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from fraudmart.llm.arrays import offsets_of, owners, pack_lists, padded, ranges, run_offsets, unpack_lists
+from fraudmart.llm.arrays import offsets_of, owners, pack_lists, padded, ranges, run_offsets, unpack_lists, whole_groups
 from fraudmart.llm.frames import column, is_finite_vector, stored
 from fraudmart.operators.frames import union_all
 from fraudmart.operators.joins import lookup, salted_lookup
+from fraudmart.operators.skew import HotKeys
 from fraudmart.session import shuffle_partitions
 
 _ENTRY_POINTS = 64
 # The first graph links each node to its nearest few in each of several random groups.
 _RANDOM_GROUPS = 4
-_PIVOTS_PER_STEP = 64
 _QUERIES_PER_GROUP = 64
 # A lane holds requests for about this many nodes, a request's own vector counting as some more.
 _LANE_LOAD, _REQUEST_COST = 1 << 20, 64
@@ -166,15 +166,16 @@ def _circles(graph: DataFrame, degree: int) -> DataFrame:
 
 def _descend(graph: DataFrame, circles: DataFrame, n_cells: int, degree: int, per_circle: int) -> tuple[DataFrame, int]:
     """The graph after the members of each circle have met, and the number of links that this replaced."""
-    seats = circles.groupBy(_cell("pivot", n_cells).alias("cell"), "node").agg(
-        F.collect_list(F.struct("pivot", "fresh")).alias("seats")
-    )
-    radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf).cast("float"))
-    guests = lookup(seats, graph.select("node", "vector", radius.alias("radius")), "node", "inner")
-    guests = guests.repartition(shuffle_partitions(graph.sparkSession), "cell").groupBy("cell")
-    offers = guests.applyInArrow(
-        lambda cell: _introduce(cell, degree, per_circle), "node long, neighbours array<long>, distances array<float>"
-    )
+    hubs = HotKeys.find(graph.select(F.explode("neighbours").alias("node")), ["node"])
+    radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf).cast("float")).alias("radius")
+    seats = salted_lookup(circles, graph.select("node", "vector", radius), "node", salt="pivot", hot=hubs)
+    seats = seats.repartition(shuffle_partitions(graph.sparkSession), "pivot").sortWithinPartitions("pivot")
+
+    def introduce(batches):
+        for batch, _ in whole_groups(batches, "pivot"):
+            yield _introduce(batch, per_circle)
+
+    offers = seats.mapInArrow(introduce, "node long, neighbours array<long>, distances array<float>")
     sides = (side.withColumn("cell", _cell("node", n_cells)) for side in (graph, offers))
     updated = _joined_by(["cell"], *sides, partial(_accept, degree=degree), _GRAPH)
     progress = Observation()
@@ -191,41 +192,30 @@ def _nearest(rows: np.ndarray, others: np.ndarray, distances: np.ndarray, k: int
     return places[ranges(0, np.diff(run_offsets(rows[places]))) < k]
 
 
-def _introduce(guests: pa.Table, degree: int, per_circle: int) -> pa.Table:
-    """Compare the members of each circle of one cell, and offer each those that are nearer than its ``radius``."""
-    guests = guests.sort_by("node")
-    nodes, radii = guests["node"].to_numpy(), guests["radius"].to_numpy()
-    vectors = padded(*unpack_lists(guests["vector"]))
-    seats = guests["seats"].combine_chunks()
-    pivots, fresh = (seats.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("pivot", "fresh"))
-    guest = seats.value_parent_indices().to_numpy()
-    order = np.lexsort((~fresh, guest, pivots))
-    order = order[np.append(True, (np.diff(pivots[order]) != 0) | (np.diff(guest[order]) != 0))]
+def _introduce(seats: pa.RecordBatch, per_circle: int) -> pa.RecordBatch:
+    """Compare the members of each circle, and offer each its nearest few that lie within its ``radius``."""
+    pivots, nodes, fresh, radii = (seats[name].to_numpy(False) for name in ("pivot", "node", "fresh", "radius"))
+    vectors = padded(*unpack_lists(seats["vector"]))
+    order = np.lexsort((~fresh, nodes, pivots))
+    order = order[np.append(True, (np.diff(pivots[order]) != 0) | (np.diff(nodes[order]) != 0))]
     offsets = run_offsets(pivots[order])
-    circles, fresh = padded(guest[order], offsets, fill=-1), padded(fresh[order], offsets, fill=False)
+    circles, fresh = padded(order, offsets, fill=-1), padded(fresh[order], offsets, fill=False)
     circles, fresh = circles[fresh.any(axis=1)], fresh[fresh.any(axis=1)]
 
-    found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
-    for first in range(0, len(circles), _PIVOTS_PER_STEP):
-        circle, new = circles[first : first + _PIVOTS_PER_STEP], fresh[first : first + _PIVOTS_PER_STEP]
-        # Measuring from one member keeps the products exact enough for vectors far from the origin.
-        centred = vectors[circle] - vectors[circle[:, :1]]
-        squares = np.einsum("ijk,ijk->ij", centred, centred)
-        squares[circle < 0] = np.inf
-        distances = squares[:, :, None] + squares[:, None] - 2 * (centred @ np.ascontiguousarray(centred.mT))
-        np.einsum("ijj->ij", distances)[:] = np.inf
-        wanted = (distances < radii[circle][:, :, None]) & (new[:, :, None] | new[:, None])
-        if 2 * per_circle <= degree and per_circle < circle.shape[1]:
-            wanted &= distances <= np.partition(distances, per_circle - 1)[:, :, per_circle - 1, None]
-        pivot, own, other = np.nonzero(wanted)
-        found.append((circle[pivot, own].astype(np.int32), circle[pivot, other].astype(np.int32), distances[wanted]))
-    rows, others, distances = map(np.concatenate, zip(*found))
-    distances = distances.clip(min=0)
-    best = _nearest(rows, others, distances, degree)
-    offsets = run_offsets(rows[best])
-    offers = {"neighbours": nodes[others[best]], "distances": distances[best]}
-    offers = {name: pack_lists(values, offsets) for name, values in offers.items()}
-    return pa.table({"node": nodes[rows[best][offsets[:-1]]]} | offers)
+    # Measuring from one member keeps the products exact enough for vectors far from the origin.
+    centred = vectors[circles] - vectors[circles[:, :1]]
+    squares = np.einsum("ijk,ijk->ij", centred, centred)
+    squares[circles < 0] = np.inf
+    distances = squares[:, :, None] + squares[:, None] - 2 * (centred @ np.ascontiguousarray(centred.mT))
+    np.einsum("ijj->ij", distances)[:] = np.inf
+    wanted = (distances < radii[circles][:, :, None]) & (fresh[:, :, None] | fresh[:, None])
+    if per_circle < circles.shape[1]:
+        wanted &= distances <= np.partition(distances, per_circle - 1)[:, :, per_circle - 1, None]
+    circle, _, other = np.nonzero(wanted)
+    n_offers = wanted.sum(axis=2)
+    offers = {"neighbours": nodes[circles[circle, other]], "distances": distances[wanted].clip(min=0)}
+    offers = {name: pack_lists(values, offsets_of(n_offers[n_offers > 0])) for name, values in offers.items()}
+    return pa.record_batch({"node": nodes[circles[n_offers > 0]]} | offers)
 
 
 def _accept(cell: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
