@@ -10,7 +10,7 @@ from fraudmart.functions.money import amount_value, money_total
 from fraudmart.functions.operations import is_rejected, is_successful
 from fraudmart.functions.times import seconds_between
 from fraudmart.operators.frames import count_by_side
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import salted_lookup
 from fraudmart.operators.medians import lower_median
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.terminals import ATTRIBUTES, BY_TERMINAL, terminal_versioning, with_city, with_every_city
@@ -68,7 +68,7 @@ def unlisted_use(transactions: DataFrame, history: DataFrame) -> DataFrame:
     is_nearest = F.expr("(transaction_date < since OR transaction_date >= until) IS NOT TRUE")
     reasons = {"never listed": F.isnull("start_dttm"), "not yet listed": F.expr("transaction_date < start_dttm")}
     return (
-        lookup(placed, history.withColumns(reach), BY_TERMINAL, where=is_nearest)
+        salted_lookup(placed, history.withColumns(reach), BY_TERMINAL, salt="transaction_date", where=is_nearest)
         .where("(deleted_flg = 0 AND start_dttm <= transaction_date AND transaction_date < end_dttm) IS NOT TRUE")
         .groupBy("terminal", first_label(reasons, "deleted").alias("reason"))
         .agg(

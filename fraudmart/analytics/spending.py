@@ -11,7 +11,8 @@ from fraudmart.functions.money import amount_value
 from fraudmart.functions.operations import is_rejected
 from fraudmart.operators.joins import salted_lookup
 from fraudmart.operators.medians import lower_median
-from fraudmart.rules.timeline import card_events, sequences_of
+from fraudmart.operators.skew import HotKeys
+from fraudmart.rules.timeline import card_events, sequences_by
 from fraudmart.session import materialize
 
 
@@ -36,7 +37,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
             transaction_date + INTERVAL 24 HOUR, false, NULL, NULL, NULL, -n, -money
         ) AS (transaction_date, enters, rows_1h, rejects_1h, amount_1h, rows_24h, amount_24h)""",
     )
-    sequences = replace(sequences_of(events), order=["transaction_date", "enters"])
+    sequences = replace(sequences_by(HotKeys.find(events, ["card_num"])), order=["transaction_date", "enters"])
     sums = ["rows_1h", "rejects_1h", "amount_1h", "rows_24h", "amount_24h"]
     trailing = sequences.annotate(steps, running={name: F.col(name) for name in sums}).where("enters")
     return trailing.selectExpr(

@@ -18,6 +18,8 @@ WORDS = declare(word_no=COUNT, bits=COUNT)
 _VALUES_PER_WORD = 3
 _BITS_PER_VALUE = 7
 _MIN_WORDS = 16
+# A filter that is broadcast has this many words at most; more values only make it let more through.
+_BROADCAST_WORDS = 1 << 22
 
 
 def store_filter(rows: DataFrame, column: str, path: str) -> None:
@@ -37,6 +39,14 @@ def possible_members(rows: DataFrame, column: str, path: str) -> DataFrame:
     return lookup(probes, words.read(), "word_no", "left_semi", F.expr("bits & _mask = _mask")).select(*rows.columns)
 
 
+def thin_out(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose value in ``column`` is none of those in ``members``."""
+    word_no = _word_no(column, _BROADCAST_WORDS)
+    words = members.groupBy(word_no.alias("_word_no")).agg(F.bit_or(_mask(column)).alias("_bits"))
+    may_be_member = (word_no == F.col("_word_no")) & (F.bitwise_not("_bits").bitwiseAND(_mask(column)) == 0)
+    return rows.join(F.broadcast(words), may_be_member, "left_semi")
+
+
 def _word_no(column: str, n_words: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_words))
 

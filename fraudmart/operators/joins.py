@@ -63,7 +63,7 @@ def salted_lookup(
     each lane. Both sides' keys must have the same types.
     """
     pairs = _key_pairs(on)
-    if hot is None and not rows.isStreaming:
+    if hot is None:
         hot = HotKeys.find(rows, list(pairs))
     if hot:
         # The partition number parts even identical rows and, unlike a random salt, is the same on a retry.

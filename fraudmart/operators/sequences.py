@@ -4,7 +4,8 @@ A plain window sorts all rows of a key together. Here a hot key is cut along its
 ``sqrt(n)`` slices, each a window partition of its own. A slice gets what it needs from the others
 as a few extra rows, which sort before its own and are dropped afterwards: the last rows before it,
 for lags, and an opening balance, for sums. The results equal those of the plain window, which is
-what runs when no key is hot.
+what runs when no key is hot. The hot rows are stored once and all of this is worked out from that
+copy, so the input is read twice: for them, and for the other rows.
 
 Slices are normally equal stretches of a numeric position, such as the time, which costs no extra
 shuffle. A key that is crowded into a few positions, down to copies of one row, is instead
@@ -33,37 +34,34 @@ class Sequences:
     """How rows form sequences: one per ``key``, sorted by ``order`` ascending, nulls first.
 
     The first order column must not be null, ``position`` is a number that never falls along the
-    order, and rows that tie on the whole order must be interchangeable. ``widths`` holds the width
-    of the slices of each ``hot`` bucket that is not crowded. Make one with :meth:`measure`.
+    order, and rows that tie on the whole order must be interchangeable. Make one with :meth:`measure`.
     """
 
     key: Sequence[str]
     order: Sequence[str]
     position: Column
     hot: HotKeys
-    widths: Mapping[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], position: Column) -> Sequences:
-        """Find the hot keys of ``rows`` and choose their slices, reading only keys and positions.
+        """Find the hot keys of ``rows``, reading only the keys.
 
         This affects balance only, so ``rows`` may be a cheaper frame than the one to be annotated,
         such as the input before its joins.
         """
-        hot, widths = HotKeys.find(rows, key), {}
-        if hot:
-            bucket = hot.bucket(key)
-            ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
-            quantiles = F.percentile_approx(position.cast("double"), ranks, accuracy=4 * _QUANTILES)
-            for number, points in rows.where(bucket.isin(list(hot.sizes))).groupBy(bucket).agg(quantiles).collect():
-                # Deciles, unlike the extremes, are not moved by a few wild values.
-                span = points[-_QUANTILES // 10] - points[_QUANTILES // 10]
-                width = power_of_two(span / math.sqrt(hot.sizes[number]))
-                # A slice with several quantiles in it holds all the rows between them.
-                fullest = max(Counter(point // width for point in points).values()) - 1
-                if fullest / _QUANTILES * hot.sizes[number] < hot.threshold:
-                    widths[number] = width
-        return cls(key, order, position, hot, widths)
+        return cls(key, order, position, HotKeys.find(rows, key))
+
+    def set_apart(self, rows: DataFrame) -> DataFrame:
+        """The same rows, of which the hot ones are now read from a stored copy.
+
+        :meth:`annotate` does this by itself. Do it first to let several of its calls share the copy.
+        """
+        if not self.hot or "_hot" in rows.columns:
+            return rows
+        is_hot = self.hot.is_hot(self.key)
+        # The flag is a constant on each side, so a filter on it makes Spark drop the other side unread.
+        stored = materialize(rows.where(is_hot), "hot-rows").withColumn("_hot", F.lit(True))
+        return rows.where(~is_hot).withColumn("_hot", F.lit(False)).unionByName(stored)
 
     def annotate(
         self,
@@ -80,11 +78,11 @@ class Sequences:
         ``attach``, with at most one row per key, is left-joined without shuffling the rows again.
         """
         previous, running, overall = previous or {}, running or {}, overall or {}
-        rows = rows.withColumns({**running, **overall, "_own": F.lit(True)})
+        rows = self.set_apart(rows).withColumns({**running, **overall, "_own": F.lit(True)})
         within_key, tie_break, lane_no = [], [], F.lit(0)
         if self.hot:
-            rows = self._sliced(rows)
-            hot = rows.where("_slice IS NOT NULL")
+            hot = self._sliced(rows.where("_hot"))
+            rows = hot.unionByName(rows.where("NOT _hot"), allowMissingColumns=True)
             if previous:
                 rows = rows.unionByName(self._lead_ins(hot, previous), allowMissingColumns=True)
             if running or overall:
@@ -106,13 +104,14 @@ class Sequences:
         if attach is not None:
             copies = attach.withColumn("_lane", self.hot.every_lane(self.key))
             annotated = annotated.join(copies.withColumn("_lane", F.xxhash64(*self.key, "_lane")), lane, "left")
-        return annotated.drop("_own", "_slice", "_lane")
+        return annotated.drop("_own", "_hot", "_slice", "_lane")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, a number that rises along the order of a hot key, and is null for the others."""
-        width = self.hot.by_bucket(self.key, self.widths)
+        """Add to hot ``rows`` their ``_slice``, a number that rises along the order of each key."""
+        widths = self._widths(rows)
+        width = self.hot.by_bucket(self.key, widths)
         sliced = rows.withColumn("_slice", F.floor(self.position.cast("double") / width))
-        if crowded := [number for number in self.hot.sizes if number not in self.widths]:
+        if crowded := [number for number in self.hot.sizes if number not in widths]:
             is_crowded = self.hot.bucket(self.key).isin(crowded)
             # Row numbers and partition numbers are stored, so that a retried task cannot assign others.
             numbered = materialize(rows.where(is_crowded).withColumn("_copy", F.monotonically_increasing_id()), "crowd")
@@ -122,6 +121,21 @@ class Sequences:
             sliced = sliced.where(~is_crowded).unionByName(stored)
         return sliced
 
+    def _widths(self, hot: DataFrame) -> dict[int, int]:
+        """The width of the slices of each hot bucket that is not crowded."""
+        ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
+        quantiles = F.percentile_approx(self.position.cast("double"), ranks, accuracy=4 * _QUANTILES)
+        widths = {}
+        for number, size, points in hot.groupBy(self.hot.bucket(self.key)).agg(F.count("*"), quantiles).collect():
+            # Deciles, unlike the extremes, are not moved by a few wild values.
+            span = points[-_QUANTILES // 10] - points[_QUANTILES // 10]
+            width = power_of_two(span / math.sqrt(size))
+            # A slice with several quantiles in it holds all the rows between them.
+            fullest = max(Counter(point // width for point in points).values()) - 1
+            if fullest / _QUANTILES * size < self.hot.threshold:
+                widths[number] = width
+        return widths
+
     def _lead_ins(self, hot: DataFrame, previous: Mapping[str, tuple[str, int]]) -> DataFrame:
         """For each slice, the last rows of enough earlier slices to serve the deepest lag."""
         depth = max(back for _, back in previous.values())

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +42,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         """Count ``rows``, reading only their ``key``."""
-        spark = rows.sparkSession
-        n_buckets = max(_MIN_BUCKETS, shuffle_partitions(spark))
-        counts = dict(rows.groupBy(_bucket(key, n_buckets)).count().collect())
-        fair_share = sum(counts.values()) / n_buckets
-        threshold = max(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), _HOT_FACTOR * fair_share)
-        sizes = {number: count for number, count in counts.items() if count >= threshold}
-        if sizes:
-            _log.info("splitting hot values of %s: %d of %d rows", key, sum(sizes.values()), sum(counts.values()))
-        return cls(n_buckets, fair_share, threshold, sizes)
+        return profile(rows, [key])[0][0]
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -58,6 +51,10 @@ class HotKeys:
         """The number of the key's bucket."""
         return _bucket(key, self.n_buckets)
 
+    def is_hot(self, key: Sequence[str]) -> Column:
+        """Whether the key lies in a hot bucket."""
+        return self.bucket(key).isin(list(self.sizes))
+
     def lane(self, key: Sequence[str], salt: Column) -> Column:
         """The lane that an integer ``salt`` gives a row. A hot key has one lane per fair share, others only 0."""
         return F.pmod(salt, self._n_lanes(key)).cast("int")
@@ -79,6 +76,26 @@ class HotKeys:
         return F.coalesce(self.by_bucket(key, lanes), F.lit(1))
 
 
+def profile(rows: DataFrame, keys: Sequence[Sequence[str]], value: Column | None = None) -> tuple[list[HotKeys], Any]:
+    """The hot values of each of ``keys``, and the greatest ``value``, from one scan of just those columns."""
+    spark = rows.sparkSession
+    n_buckets = max(_MIN_BUCKETS, shuffle_partitions(spark))
+    slot = F.explode(F.array(*(_bucket(key, n_buckets) + place * n_buckets for place, key in enumerate(keys))))
+    slots = rows.select(slot.alias("slot"), (F.lit(0) if value is None else value).alias("value"))
+    found = slots.groupBy("slot").agg(F.count("*"), F.max("value")).collect()
+
+    hot_keys = []
+    for place, key in enumerate(keys):
+        counts = {slot % n_buckets: count for slot, count, _ in found if slot // n_buckets == place}
+        fair_share = sum(counts.values()) / n_buckets
+        threshold = max(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), _HOT_FACTOR * fair_share)
+        sizes = {number: count for number, count in counts.items() if count >= threshold}
+        if sizes:
+            _log.info("splitting hot values of %s: %d of %d rows", key, sum(sizes.values()), sum(counts.values()))
+        hot_keys.append(HotKeys(n_buckets, fair_share, threshold, sizes))
+    return hot_keys, max((greatest for *_, greatest in found if greatest is not None), default=None)
+
+
 def power_of_two(at_least: float) -> int:
     """The least whole power of two that is not below ``at_least``."""
     return 2 ** math.ceil(math.log2(max(at_least, 1)))

@@ -6,6 +6,7 @@ A rule returns *hits*: one row per flagged transaction row, with its holder and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from fraudmart.functions.logic import any_of, true_labels
 from fraudmart.functions.names import full_name
 from fraudmart.functions.times import day_literal
+from fraudmart.operators.bloom import thin_out
+from fraudmart.operators.skew import profile
 from fraudmart.rules.holders import by_card, with_listing
 from fraudmart.rules.policy import (
     DEFAULT_LIMITS,
@@ -24,17 +27,18 @@ from fraudmart.rules.policy import (
     Limits,
 )
 from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, changes_city_quickly, follows_burst, timeline
+from fraudmart.session import materialize
 
 
 def invalid_passport(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Transactions made after the holder's passport expired, or from the day on which it is blacklisted."""
-    held = by_card(transactions, with_listing(holders, blacklist), where=_passport_is_invalid())
+    held = _of_suspects(transactions, with_listing(holders, blacklist), _passport_is_invalid)
     return held.withColumn("event_type", F.lit(INVALID_PASSPORT))
 
 
 def invalid_account(transactions: DataFrame, holders: DataFrame) -> DataFrame:
-    """Transactions made after the last valid day of the card's account. They may be a stream."""
-    held = by_card(transactions, holders, where=_account_is_invalid())
+    """Transactions made after the last valid day of the card's account."""
+    held = _of_suspects(transactions, holders, _account_is_invalid)
     return held.withColumn("event_type", F.lit(INVALID_ACCOUNT))
 
 
@@ -82,8 +86,8 @@ def all_rules(
     lags = {**CITY_LAGS, **burst_lags(limits.burst_length)}
     judged = timeline(card_events(transactions), history, lags, attach=with_listing(holders, blacklist))
     tests = {
-        INVALID_PASSPORT: _passport_is_invalid(),
-        INVALID_ACCOUNT: _account_is_invalid(),
+        INVALID_PASSPORT: _passport_is_invalid(F.to_date("transaction_date")),
+        INVALID_ACCOUNT: _account_is_invalid(F.to_date("transaction_date")),
         SUSPICIOUS_LOCATION: changes_city_quickly(limits),
         SUSPICIOUS_SUM: follows_burst(limits),
     }
@@ -105,9 +109,20 @@ def as_report(hits: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def _passport_is_invalid() -> Column:
-    return F.expr("to_date(transaction_date) > passport_valid_to OR to_date(transaction_date) >= listed_from")
+def _of_suspects(transactions: DataFrame, holders: DataFrame, is_invalid_on: Callable[[Column], Column]) -> DataFrame:
+    """The transactions on whose day a document of the holder is invalid, which it then stays.
+
+    Only holders who are suspect by the last day are joined, and other cards' rows go before any shuffle.
+    """
+    (hot,), last_day = profile(transactions, [["card_num"]], F.unix_date(F.to_date("transaction_date")))
+    suspects = materialize(holders.where(is_invalid_on(F.date_from_unix_date(F.lit(last_day)))), "suspects")
+    candidates = thin_out(transactions, suspects, "card_num")
+    return by_card(candidates, suspects, where=is_invalid_on(F.to_date("transaction_date")), hot=hot)
+
+
+def _passport_is_invalid(day: Column) -> Column:
+    return (day > F.col("passport_valid_to")) | (day >= F.col("listed_from"))
 
 
-def _account_is_invalid() -> Column:
-    return F.expr("to_date(transaction_date) > account_valid_to")
+def _account_is_invalid(day: Column) -> Column:
+    return day > F.col("account_valid_to")

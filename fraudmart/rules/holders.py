@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup, salted_lookup
 from fraudmart.operators.skew import HotKeys
-from fraudmart.schemas import CARDHOLDERS
+from fraudmart.schemas import BLACKLIST, CARDHOLDERS
 
 
 def account_holders(clients: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -48,12 +48,18 @@ def listings(blacklist: DataFrame) -> DataFrame:
     return entries.agg(F.min("date_bl").alias("listed_from"), F.min("batch_date").alias("known_from"))
 
 
-def listed_earlier(blacklist: DataFrame, is_new: Column) -> DataFrame:
-    """Each ``passport`` that the new entries list for the first time, or with an earlier ``listed_from``."""
-    starts = blacklist.groupBy(F.col("passport_num").alias("passport")).agg(
-        F.min("date_bl").alias("listed_from"), F.min(F.when(~is_new, F.col("date_bl"))).alias("_before")
-    )
-    return starts.where("NOT listed_from <=> _before").drop("_before")
+def new_listings(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """Per passport and batch, the earliest of ``entries``, if that is news after ``known`` and the earlier batches.
+
+    Over any first days, these rows and ``known`` give the same :func:`listings` as all entries.
+    """
+    fresh = entries.where("passport_num IS NOT NULL").select(*BLACKLIST.names)
+    earlier = known.select("date_bl", "passport_num", F.lit(None).cast("date").alias("batch_date"))
+    batches = fresh.unionByName(earlier).groupBy("passport_num", "batch_date").agg(F.min("date_bl").alias("date_bl"))
+    before = Window.partitionBy("passport_num").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = batches.withColumns({"_seen": F.count("*").over(before), "_from": F.min("date_bl").over(before)})
+    is_news = "batch_date IS NOT NULL AND (_seen = 0 OR NOT least(date_bl, _from) <=> _from)"
+    return so_far.where(is_news).select(*BLACKLIST.names)
 
 
 def with_listing(holders: DataFrame, blacklist: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from fraudmart.functions.logic import true_labels
 from fraudmart.functions.names import full_name, full_name_given_first
 from fraudmart.functions.times import day_literal
+from fraudmart.operators.bloom import thin_out
 from fraudmart.operators.frames import union_all
-from fraudmart.operators.sequences import Sequences
 from fraudmart.operators.skew import HotKeys
 from fraudmart.rules.holders import by_card, with_listing
 from fraudmart.rules.policy import (
@@ -35,7 +35,18 @@ from fraudmart.rules.policy import (
     Limits,
 )
 from fraudmart.rules.terminals import with_every_city
-from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, changes_city, follows_burst, sequences_of
+from fraudmart.rules.timeline import (
+    CITY_LAGS,
+    HotSpots,
+    burst_lags,
+    card_events,
+    changes_city,
+    follows_burst,
+    hot_spots,
+    sequences_by,
+    timeline,
+)
+from fraudmart.session import materialize
 
 
 def invalid_passport(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame, cutoff: date) -> DataFrame:
@@ -50,12 +61,13 @@ def invalid_account(transactions: DataFrame, holders: DataFrame, cutoff: date) -
 
 def city_change(transactions: DataFrame, holders: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct time and city of a card that follows one in another city."""
-    return _city_changes(*_timed(transactions), holders, history)
+    events = card_events(transactions)
+    return _city_changes(events, holders, history, hot_spots(events))
 
 
 def reject_burst(transactions: DataFrame, holders: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Transactions that follow a quick run of rejections."""
-    return _after_bursts(*_timed(transactions), holders, limits)
+    return _after_bursts(_timed(transactions), holders, limits)
 
 
 def all_rules(
@@ -68,9 +80,10 @@ def all_rules(
 ) -> DataFrame:
     """The hits of all four rules. The two document rules share one join."""
     tests = {**_passport_test(cutoff), **_account_test(cutoff)}
-    events, cards = _timed(transactions)
-    by_document = _of_suspects(transactions, with_listing(holders, blacklist), tests, cards.hot)
-    by_sequence = _city_changes(events, cards, holders, history), _after_bursts(events, cards, holders, limits)
+    spots = hot_spots(transactions)
+    events = sequences_by(spots.owners).set_apart(_timed(transactions))
+    by_document = _of_suspects(transactions, with_listing(holders, blacklist), tests, spots.owners)
+    by_sequence = _city_changes(events, holders, history, spots), _after_bursts(events, holders, limits, spots)
     return union_all([by_document, *by_sequence])
 
 
@@ -94,24 +107,24 @@ def _of_suspects(
 ) -> DataFrame:
     event_type = F.explode(true_labels(tests)).alias("event_type")
     suspects = holders.select("card_num", "passport", full_name().alias("fio"), "phone", event_type)
-    held = by_card(transactions.select("card_num", "transaction_date"), suspects, hot=hot)
-    return held.drop("card_num").distinct()
+    suspects = materialize(suspects, "suspects")
+    candidates = thin_out(transactions.select("card_num", "transaction_date"), suspects, "card_num")
+    return by_card(candidates, suspects, hot=hot).drop("card_num").distinct()
 
 
-def _timed(transactions: DataFrame) -> tuple[DataFrame, Sequences]:
-    events = transactions.where("transaction_date IS NOT NULL")
-    return events, sequences_of(events)
+def _timed(transactions: DataFrame) -> DataFrame:
+    return transactions.where("transaction_date IS NOT NULL")
 
 
-def _city_changes(events: DataFrame, cards: Sequences, holders: DataFrame, history: DataFrame) -> DataFrame:
+def _city_changes(events: DataFrame, holders: DataFrame, history: DataFrame, spots: HotSpots) -> DataFrame:
     # Repeats of a time and city sort next to each other and show no change, so they need no distinct.
-    visits = replace(cards, order=["transaction_date", "city"])
-    ordered = visits.annotate(with_every_city(card_events(events), history), CITY_LAGS, attach=holders)
+    visits = replace(sequences_by(spots.owners), order=["transaction_date", "city"])
+    ordered = visits.annotate(with_every_city(card_events(events), history, spots.terminals), CITY_LAGS, attach=holders)
     return _sequence_hits(ordered.where(changes_city()), SUSPICIOUS_LOCATION)
 
 
-def _after_bursts(events: DataFrame, cards: Sequences, holders: DataFrame, limits: Limits) -> DataFrame:
-    ordered = cards.annotate(events, burst_lags(limits.burst_length), attach=holders)
+def _after_bursts(events: DataFrame, holders: DataFrame, limits: Limits, spots: HotSpots | None = None) -> DataFrame:
+    ordered = timeline(events, previous=burst_lags(limits.burst_length), attach=holders, spots=spots)
     return _sequence_hits(ordered.where(follows_burst(limits)), SUSPICIOUS_SUM)
 
 

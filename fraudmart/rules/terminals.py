@@ -11,6 +11,7 @@ from fraudmart.functions.logic import first_label
 from fraudmart.modes import Mode
 from fraudmart.operators.history import Versioning, join_versions
 from fraudmart.operators.joins import salted_lookup
+from fraudmart.operators.skew import HotKeys
 
 ATTRIBUTES = ("terminal_type", "terminal_city", "terminal_address")
 BY_TERMINAL = {"terminal": "terminal_id"}
@@ -32,13 +33,13 @@ def with_terminal(transactions: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def with_city(transactions: DataFrame, history: DataFrame) -> DataFrame:
+def with_city(transactions: DataFrame, history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the ``city`` that the terminal was in at the transaction's time; null if it wasn't listed."""
     live = history.where("deleted_flg = 0").selectExpr("terminal_id", "terminal_city AS city", "start_dttm", "end_dttm")
-    return join_versions(transactions, live, BY_TERMINAL, "transaction_date").drop("start_dttm", "end_dttm")
+    return join_versions(transactions, live, BY_TERMINAL, "transaction_date", hot).drop("start_dttm", "end_dttm")
 
 
-def with_every_city(transactions: DataFrame, history: DataFrame) -> DataFrame:
+def with_every_city(transactions: DataFrame, history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Pair each transaction with each ``city`` in any version of its terminal, whatever the time."""
     cities = history.selectExpr("terminal_id", "terminal_city AS city").distinct()
-    return salted_lookup(transactions, cities, BY_TERMINAL, salt="transaction_date")
+    return salted_lookup(transactions, cities, BY_TERMINAL, salt="transaction_date", hot=hot)

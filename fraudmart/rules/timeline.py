@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from fraudmart.functions.logic import all_of
 from fraudmart.functions.times import epoch_seconds, interval
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.sequences import Sequences
+from fraudmart.operators.skew import HotKeys, profile
 from fraudmart.rules.policy import Limits
 from fraudmart.rules.terminals import with_city
 from fraudmart.schemas import TRANSACTIONS
@@ -25,6 +27,13 @@ Lags = Mapping[str, tuple[str, int]]
 CITY_LAGS: Lags = {"previous_city": ("city", 1), "previous_ts": ("transaction_date", 1)}
 
 
+class HotSpots(NamedTuple):
+    """The owners of sequences, and the terminals, that have too many events for one task."""
+
+    owners: HotKeys
+    terminals: HotKeys
+
+
 def card_events(transactions: DataFrame) -> DataFrame:
     """The transactions that have a place in a card's sequence: those with a card and a time."""
     return transactions.where("card_num IS NOT NULL AND transaction_date IS NOT NULL")
@@ -35,10 +44,14 @@ def with_event_day(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("event_dt", F.to_date("transaction_date"))
 
 
-def sequences_of(events: DataFrame, owner: str = "card_num") -> Sequences:
-    """The sequences of each ``owner``'s timed ``events``, with the hot ones sliced by time."""
-    order = [name for name in ORDER if name != owner]
-    return Sequences.measure(events, [owner], order, epoch_seconds("transaction_date"))
+def hot_spots(events: DataFrame, owner: str = "card_num") -> HotSpots:
+    """The busiest owners and terminals of ``events``, from one narrow scan that all later steps share."""
+    return HotSpots(*profile(events, [[owner], ["terminal"]])[0])
+
+
+def sequences_by(hot: HotKeys, owner: str = "card_num") -> Sequences:
+    """The sequences of each ``owner``'s timed events, with the ``hot`` ones sliced by time."""
+    return Sequences([owner], [name for name in ORDER if name != owner], epoch_seconds("transaction_date"), hot)
 
 
 def timeline(
@@ -48,14 +61,19 @@ def timeline(
     running: Mapping[str, Column] | None = None,
     owner: str = "card_num",
     attach: DataFrame | None = None,
+    spots: HotSpots | None = None,
 ) -> DataFrame:
     """Put each ``owner``'s timed ``events`` in order and add lags and running sums.
 
     With a terminal ``history`` each event first gets its ``city``. ``attach`` adds the columns of
-    the owner's row in another table.
+    the owner's row in another table. Unless the hot ``spots`` are given, the events are counted first.
     """
-    rows = events if history is None else with_city(events, history)
-    return sequences_of(events, owner).annotate(rows, previous, running, attach=attach)
+    if history is None:
+        rows, hot = events, spots.owners if spots else HotKeys.find(events, [owner])
+    else:
+        spots = spots or hot_spots(events, owner)
+        rows, hot = with_city(events, history, spots.terminals), spots.owners
+    return sequences_by(hot, owner).annotate(rows, previous, running, attach=attach)
 
 
 def burst_lags(length: int) -> Lags:
