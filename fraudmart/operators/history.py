@@ -1,15 +1,16 @@
 """Type-2 history of any dimension that is delivered as daily full snapshots.
 
-A snapshot takes effect at the midnight that starts its ``batch_date``. A version holds from
-``start_dttm`` to ``end_dttm``; one with ``deleted_flg`` 1 is a tombstone, which says that the key
-was absent. A key has at most one version a day, so the calendar bounds every window used here.
+A snapshot takes effect at the midnight that starts its ``batch_date``, unless it is given a load
+time. A version holds from ``start_dttm`` to ``end_dttm``; one with ``deleted_flg`` 1 is a tombstone,
+which says that the key was absent. A key has at most one version a day, so the calendar bounds every
+window used here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from fraudmart.functions.logic import any_of, first_label
 from fraudmart.functions.times import day_literal, instant, interval
 from fraudmart.modes import Mode
 from fraudmart.operators.joins import Keys, lookup, salted_lookup
+from fraudmart.operators.skew import HotKeys
 
 # End of a version that still holds.
 OPEN_END = datetime(2999, 12, 31, 23, 59, 59)
@@ -72,28 +74,16 @@ class Versioning:
         """
         sightings = self._sightings(kept)
         if current is not None:
-            carried = current.select(
+            carried = self._with_days(current).select(
                 *self.identity,
                 F.struct(*self.tracked).alias("_values"),
-                F.to_date("start_dttm").alias("batch_date"),
+                F.col("opened_on").alias("batch_date"),
                 "deleted_flg",
             )
             sightings = sightings.unionByName(carried)
 
-        by_day = self._by_day()
-        if self.mode is Mode.PARITY:
-            differs = any_of(F.col(f"_values.{name}") != F.col(f"_first.{name}") for name in self.tracked)
-            opening = (
-                self._with_absences(sightings, deliveries, every_day=True)
-                .withColumns({"_first": F.first("_values").over(by_day), "_place": F.row_number().over(by_day)})
-                .where(F.expr("_place = 1 OR deleted_flg = 1") | differs)
-                .withColumn("_values", F.col("_first"))
-            )
-        else:
-            opening = self._transitions(sightings, deliveries)
-
-        next_start = F.lead("batch_date").over(by_day).cast("timestamp_ntz")
-        return opening.select(
+        next_start = F.lead("batch_date").over(self._by_day()).cast("timestamp_ntz")
+        return self._openings(sightings, deliveries).select(
             *self.identity,
             "_values.*",
             F.col("batch_date").cast("timestamp_ntz").alias("start_dttm"),
@@ -102,15 +92,47 @@ class Versioning:
         )
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
-        """What each snapshot changes: ``change_type`` with the tracked values as structs ``old`` and ``new``."""
-        steps = self._transitions(self._sightings(self.kept_rows(snapshots)), snapshots)
-        was_live, is_live = F.expr("_flag_before <=> 0"), F.expr("deleted_flg = 0")
+        """What each snapshot changes: ``change_type`` with the tracked values as structs ``old`` and ``new``.
+
+        There is one change for each version. In parity mode a key is therefore deleted again on each day
+        of absence and is never new twice, and its old values are the first-seen ones.
+        """
+        steps = self._openings(self._sightings(self.kept_rows(snapshots)), snapshots)
+        was_there = F.isnotnull("_flag_before") if self.mode is Mode.PARITY else F.expr("_flag_before <=> 0")
+        is_live = F.expr("deleted_flg = 0")
         return steps.select(
             "batch_date",
             *self.identity,
-            first_label({"new": ~was_live, "changed": is_live}, "deleted").alias("change_type"),
-            F.when(was_live, F.col("_values_before")).alias("old"),
-            F.when(is_live, F.col("_values")).alias("new"),
+            first_label({"new": ~was_there, "changed": is_live}, "deleted").alias("change_type"),
+            F.when(was_there, F.col("_values_before")).alias("old"),
+            F.when(is_live, F.col("_listed")).alias("new"),
+        )
+
+    def stamped(self, versions: DataFrame, load_times: Mapping[date, datetime]) -> DataFrame:
+        """Versions for storing: with ids, the days of the snapshots that bound them, and those days' load times."""
+
+        def load_time(day: str) -> Column:
+            times = ", ".join(f"DATE '{known}', TIMESTAMP_NTZ '{moment}'" for known, moment in load_times.items())
+            return F.expr(f"try_element_at(map({times}), {day})" if times else "CAST(NULL AS timestamp_ntz)")
+
+        bounds = {
+            "start_dttm": F.coalesce(load_time("opened_on"), "start_dttm"),
+            "end_dttm": F.coalesce(load_time("closed_on") - self._gap(), "end_dttm"),
+        }
+        return self._with_days(versions).withColumns(bounds).withColumn("version_id", self.version_id())
+
+    def loads(self, history: DataFrame) -> DataFrame:
+        """The :meth:`changes` that a stored history records, each with the version that it added and closed."""
+        by_day = Window.partitionBy(*self.identity).orderBy("opened_on")
+        flag_before = F.lag("deleted_flg").over(by_day)
+        is_new = flag_before.isNull() if self.mode is Mode.PARITY else ~flag_before.eqNullSafe(0)
+        return history.select(
+            F.col("opened_on").alias("batch_date"),
+            *self.identity,
+            first_label({"new": is_new, "changed": F.expr("deleted_flg = 0")}, "deleted").alias("change_type"),
+            *self.tracked,
+            "start_dttm",
+            *(F.lag(name).over(by_day).alias(f"closed_{name}") for name in ("start_dttm", "end_dttm")),
         )
 
     def as_of(self, history: DataFrame, moment: Column) -> DataFrame:
@@ -121,16 +143,18 @@ class Versioning:
 
     def known_on(self, history: DataFrame, day: date) -> DataFrame:
         """The history as it stood after the snapshot of ``day``, before any later one was applied."""
-        end = F.when(self.closed_on() > day_literal(day), instant(OPEN_END)).otherwise(F.col("end_dttm"))
-        return history.where(F.col("start_dttm") <= instant(datetime.combine(day, time()))).withColumn("end_dttm", end)
+        known = self._with_days(history).where(F.col("opened_on") <= day_literal(day))
+        end = F.when(F.col("closed_on") > day_literal(day), instant(OPEN_END)).otherwise(F.col("end_dttm"))
+        return known.withColumn("end_dttm", end).select(*history.columns)
 
     def across_feeds(self, history: DataFrame) -> DataFrame:
-        """A corrected history with one version at a time per key: where feeds overlap, the newest live one."""
+        """A corrected history with one version at a time per key: the newest live one, then the least feed's."""
         if not self.feed:
             return history
         moments = history.select(*self.keys, F.col("start_dttm").alias("_at")).distinct()
         live = lookup(moments, history.where("deleted_flg = 0"), self.keys, where=_holds_at(F.col("_at")))
-        newest = F.max(F.struct("start_dttm", *self.tracked)).alias("_newest")
+        age = (F.col("_at") - F.col("start_dttm")).alias("age")
+        newest = F.min(F.struct(age, *self.feed, *self.tracked)).alias("_newest")
         next_moment = F.lead("_at").over(Window.partitionBy(*self.keys).orderBy("_at"))
         return (
             live.groupBy(*self.keys, "_at")
@@ -140,14 +164,10 @@ class Versioning:
                 *(f"_newest.{name}" for name in self.tracked),
                 F.col("_at").alias("start_dttm"),
                 F.coalesce(next_moment, instant(OPEN_END)).alias("end_dttm"),
-                F.isnull("_newest.start_dttm").cast("int").alias("deleted_flg"),
+                F.isnull("_newest.age").cast("int").alias("deleted_flg"),
             )
         )
 
-    def closed_on(self) -> Column:
-        """The day of the snapshot that closed a version; for an open one, the day of its far end."""
-        return F.to_date(F.least(F.col("end_dttm") + self._gap(), instant(OPEN_END)))
-
     def version_id(self) -> Column:
         """A 128-bit id of a version that every rerun reproduces, and that needs no shared counter."""
         return F.md5(F.to_json(F.struct(*self.identity, "start_dttm")))
@@ -162,12 +182,25 @@ class Versioning:
         values = F.struct(*self.tracked).alias("_values")
         return kept.select(*self.identity, values, "batch_date", F.lit(0).alias("deleted_flg"))
 
-    def _transitions(self, sightings: DataFrame, deliveries: DataFrame) -> DataFrame:
-        """The days on which a key appears, changes or vanishes, each beside the state before it."""
-        by_day = self._by_day()
-        before = {"_values_before": F.lag("_values").over(by_day), "_flag_before": F.lag("deleted_flg").over(by_day)}
-        states = self._with_absences(sightings, deliveries, every_day=False).withColumns(before)
-        return states.where("NOT (_values <=> _values_before AND deleted_flg <=> _flag_before)")
+    def _with_days(self, versions: DataFrame) -> DataFrame:
+        """Add the snapshot days ``opened_on`` and ``closed_on``, which for an open version is that of its far end."""
+        if "opened_on" in versions.columns:
+            return versions
+        closed_on = F.to_date(F.least(F.col("end_dttm") + self._gap(), instant(OPEN_END)))
+        return versions.withColumns({"opened_on": F.to_date("start_dttm"), "closed_on": closed_on})
+
+    def _openings(self, sightings: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """The days on which a key gets a version: its ``_values``, the ``_listed`` ones, and the state before."""
+        by_day, is_parity = self._by_day(), self.mode is Mode.PARITY
+        values_before = (F.first if is_parity else F.lag)("_values").over(by_day)
+        before = {"_values_before": values_before, "_flag_before": F.lag("deleted_flg").over(by_day)}
+        states = self._with_absences(sightings, deliveries, every_day=is_parity)
+        states = states.withColumns({"_listed": F.col("_values"), **before})
+        if not is_parity:
+            return states.where("NOT (_values <=> _values_before AND deleted_flg <=> _flag_before)")
+        differs = any_of(F.col(f"_values.{name}") != F.col(f"_values_before.{name}") for name in self.tracked)
+        opening = states.where(F.expr("_flag_before IS NULL OR deleted_flg = 1") | differs)
+        return opening.withColumn("_values", F.col("_values_before"))
 
     def _with_absences(self, sightings: DataFrame, deliveries: DataFrame, every_day: bool) -> DataFrame:
         """Follow each sighting with a deleted copy for the first, or every, snapshot missed before the next."""
@@ -191,15 +224,15 @@ class Versioning:
         )
 
 
-def join_versions(facts: DataFrame, history: DataFrame, on: Keys, at: str) -> DataFrame:
+def join_versions(facts: DataFrame, history: DataFrame, on: Keys, at: str, hot: HotKeys | None = None) -> DataFrame:
     """Point-in-time join: give each fact the version, if any, that held at its time column ``at``."""
-    return salted_lookup(facts, history, on, salt=at, where=_holds_at(F.col(at)))
+    return salted_lookup(facts, history, on, salt=at, where=_holds_at(F.col(at)), hot=hot)
 
 
 def printed_versions(versions: DataFrame) -> DataFrame:
     """Versions for export: bounds as text, which spares tools the year 2999, and no storage columns."""
-    bounds = {name: F.col(name).cast("string") for name in ("start_dttm", "end_dttm")}
-    return versions.withColumns(bounds).drop("version_id", "closed_on")
+    bounds = {name: F.col(name).cast("string") for name in versions.columns if name.endswith("_dttm")}
+    return versions.withColumns(bounds).drop("version_id", "opened_on", "closed_on")
 
 
 def _holds_at(moment: Column) -> Column:

@@ -10,6 +10,7 @@ from fraudmart.analytics import customers, networks
 from fraudmart.functions.names import full_name
 from fraudmart.operators import bloom
 from fraudmart.plans.inputs import DEFAULT_DAY, Inputs, output_path
+from fraudmart.warehouse.holder_history import store_holder_history
 
 
 def enrich_cardholder(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -18,6 +19,12 @@ def enrich_cardholder(spark: SparkSession, input_dir: str) -> DataFrame:
     return Inputs(spark, input_dir).holders.select(*documents, full_name().alias("fio"), "phone")
 
 
+def cardholder_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Version the dimensions by their change dates, and tell who and what stood behind each card on any day."""
+    bank, root = Inputs(spark, input_dir), output_path(spark, output_dir, "dimension_history")
+    return store_holder_history(bank.clients, bank.accounts, bank.cards, root)
+
+
 def suspect_clients(spark: SparkSession, input_dir: str, cutoff: date = DEFAULT_DAY) -> DataFrame:
     """Clients to block because their passport is expired or blacklisted."""
     bank = Inputs(spark, input_dir)

@@ -17,20 +17,20 @@ from fraudmart.rules.terminals import ATTRIBUTES, terminal_versioning
 
 
 def new_terminals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Terminals that a snapshot lists although they were not current."""
-    return _changes(spark, input_dir, "new").select("batch_date", "terminal_id", "new.*")
+    """Terminals that a snapshot lists although they were not current, in each ``mode``."""
+    return _changes(spark, input_dir, "new").select("mode", "batch_date", "terminal_id", "new.*")
 
 
 def deleted_terminals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Current terminals that a snapshot leaves out, with their last values."""
-    return _changes(spark, input_dir, "deleted").select("batch_date", "terminal_id", "old.*")
+    """Current terminals that a snapshot leaves out, with their open version's values, in each ``mode``."""
+    return _changes(spark, input_dir, "deleted").select("mode", "batch_date", "terminal_id", "old.*")
 
 
 def changed_terminals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Terminals that a snapshot changes, with their old values and the names of the ``differing`` ones."""
+    """Terminals that a snapshot changes in each ``mode``, with their old values and the ``differing`` names."""
     differing = true_labels({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in ATTRIBUTES})
-    changed = _changes(spark, input_dir, "changed")
-    return changed.select("batch_date", "terminal_id", "old.*", F.array_join(differing, ",").alias("differing"))
+    changed = _changes(spark, input_dir, "changed").withColumn("differing", F.array_join(differing, ","))
+    return changed.select("mode", "batch_date", "terminal_id", "old.*", "differing")
 
 
 def live_versions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def parity_versions_at(spark: SparkSession, input_dir: str, moment: datetime = d
 
 
 def _changes(spark: SparkSession, input_dir: str, change_type: str) -> DataFrame:
-    changes = terminal_versioning().changes(Inputs(spark, input_dir).snapshots)
+    snapshots = Inputs(spark, input_dir).snapshots
+    changes = labelled_union({mode.value: terminal_versioning(mode).changes(snapshots) for mode in Mode}, "mode")
     return changes.where(F.col("change_type") == change_type)
 
 

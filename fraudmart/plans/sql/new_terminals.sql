@@ -1,4 +1,5 @@
 -- Terminals that a snapshot adds.
--- uses: snapshot_diff
-SELECT batch_date, terminal_id, new_type AS terminal_type, new_city AS terminal_city, new_address AS terminal_address
-FROM snapshot_diff WHERE change_type = 'new'
+-- uses: both_diffs
+SELECT mode, batch_date, terminal_id,
+       new_type AS terminal_type, new_city AS terminal_city, new_address AS terminal_address
+FROM both_diffs WHERE change_type = 'new'
