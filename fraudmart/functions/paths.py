@@ -19,6 +19,11 @@ def file_office(column: str = "file_path") -> Column:
     return F.regexp_extract(column, r"(?s)\A(.*)/", 1)
 
 
+def file_stem(column: str = "file_path") -> Column:
+    """The file's name without its folder, its extension and a final underscore with eight digits."""
+    return F.regexp_replace(F.substring_index(column, "/", -1), r"(?:_[0-9]{8})?(?:\.[^.]*)?\z", "")
+
+
 def is_daily_workbook(feed: str, column: str = "file_path") -> Column:
     """Whether the file is named ``<feed>_DDMMYYYY.xlsx``."""
     return F.col(column).rlike(rf"(?:\A|/)\Q{feed}\E_[0-9]{{8}}\.xlsx\z")

@@ -62,6 +62,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
 
 
+def serial_timestamp(text: Column) -> Column:
+    """The time of a workbook serial number, to the nearest second; null outside years 1 to 9999."""
+    days = text.try_cast("double")
+    seconds = F.when(days.between(*_SERIAL_RANGE), F.round(days * 86_400).cast("long"))
+    return F.expr(_SERIAL_ORIGIN).cast("timestamp_ntz") + seconds * interval(timedelta(seconds=1))
+
+
 def serial_date(text: Column) -> Column:
     """The day of a workbook serial number, fraction dropped; null outside years 1 to 9999."""
     days = text.try_cast("double").try_cast("int")

@@ -5,18 +5,22 @@ Paths of loose files are relative to the folder, which is searched at any depth.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraudmart.operators.joins import lookup
 from fraudmart.sources.filesystem import Folder
 
 # A file stream otherwise ignores a file that was modified a week before the newest one.
 ANY_AGE = "36500d"
 
+# The paths of a micro-batch are collected, so their number is bounded; further files wait for the next one.
+FILES_PER_BATCH = 10_000
+
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINES_PER_BLOCK = 4096
@@ -36,6 +40,14 @@ class PackedText:
         """The files whose ``file_path`` meets the condition."""
         return PackedText(self.files.where(condition))
 
+    def among(self, paths: DataFrame) -> PackedText:
+        """The files whose ``file_path`` is one of ``paths``."""
+        return PackedText(with_paths(self.files, paths))
+
+    def digests(self) -> DataFrame:
+        """Each ``file_path`` with a ``digest`` that changes when the file does."""
+        return content_digests(self.files)
+
     def lines(self, per_file: Mapping[str, Column]) -> DataFrame:
         """Each non-empty ``line`` with its ``line_no`` from 0; a file without any gives one null line.
 
@@ -55,21 +67,37 @@ class LooseText:
     """UTF-8 files of any size in a folder, with the methods of :class:`PackedText`. Spark splits large ones."""
 
     listing: DataFrame
+    stamps: DataFrame
     raw_lines: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, pattern: str) -> LooseText:
-        """The files whose names match the glob ``pattern``."""
-        text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    def read(cls, spark: SparkSession, folder: str, pattern: str, paths: Sequence[str] | None = None) -> LooseText:
+        """The files whose names match the glob ``pattern``: all under ``folder``, or those at the globs ``paths``."""
+        sources = [folder] if paths is None else list(paths)
+        options = dict(pathGlobFilter=pattern, recursiveFileLookup=True)
+        text = spark.read.text(sources, lineSep="\n", **options)
+        files = spark.read.load(sources, "binaryFile", **options)
         path = _relative_path(spark, folder, "_metadata.file_path")
         block = F.col("_metadata.file_block_start").alias("block")
-        return cls(_listing(text, folder), text.select(path, block, "value"))
+        return cls(_listing(text, folder), files.select(path, file_stamp()), text.select(path, block, "value"))
 
     def paths(self) -> DataFrame:
         return self.listing
 
     def where(self, condition: Column) -> LooseText:
-        return LooseText(self.listing.where(condition), self.raw_lines.where(condition))
+        return LooseText(*(part.where(condition) for part in (self.listing, self.stamps, self.raw_lines)))
+
+    def among(self, paths: DataFrame) -> LooseText:
+        return LooseText(*(with_paths(part, paths) for part in (self.listing, self.stamps, self.raw_lines)))
+
+    def digests(self) -> DataFrame:
+        """A file's length and time stand for its content; an empty file has only its path."""
+        digest = F.coalesce("stamp", F.xxhash64("file_path")).alias("digest")
+        return lookup(self.listing, self.stamps, "file_path").select("file_path", digest)
+
+    def empty_paths(self) -> DataFrame:
+        """The ``file_path`` of each file of length 0, which scans and streams pass over."""
+        return with_paths(self.listing, self.stamps, "left_anti")
 
     def lines(self, per_file: Mapping[str, Column]) -> DataFrame:
         # Rising ids record the order in which a task reads its split of a file.
@@ -98,27 +126,49 @@ class LooseText:
 TextFiles = PackedText | LooseText
 
 
-def read_binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(file_path, content)`` of the files whose names match the glob ``pattern``, empty ones too."""
-    found = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+def read_binary_files(spark: SparkSession, folder: str, pattern: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """``(file_path, content)`` of the files that :meth:`LooseText.read` would find, empty ones too."""
+    sources = [folder] if paths is None else list(paths)
+    found = spark.read.load(sources, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     filled = found.select(_relative_path(spark, folder, "_metadata.file_path"), "content")
     empty = _listing(found, folder).join(filled, "file_path", "left_anti")
     return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
-def stream_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(file_path, content)`` of UTF-8 files of up to 2 GB as they land, however old their times are."""
-    files = spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=pattern, recursiveFileLookup=True, maxFileAge=ANY_AGE
-    )
-    return files.select(_relative_path(spark, folder, "_metadata.file_path"), F.col("content").cast("string"))
+def stream_paths(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_path`` of each non-empty file as it lands, however old its time is. No content is read."""
+    options = dict(recursiveFileLookup=True, maxFileAge=ANY_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=pattern, **options)
+    return files.select(_relative_path(spark, folder, "_metadata.file_path"))
+
+
+def with_paths(rows: DataFrame, paths: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``file_path`` is one of ``paths``, or with ``'left_anti'`` none of them."""
+    return lookup(rows, paths.select("file_path"), "file_path", how)
+
+
+def content_digests(files: DataFrame) -> DataFrame:
+    """The ``file_path`` and a ``digest`` of each ``(file_path, content)`` row."""
+    return files.select("file_path", F.xxhash64("content").alias("digest"))
+
+
+def file_stamp() -> Column:
+    """For a row straight from a file scan, a hash of the path, length and time of its file."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
+
+
+def literal_glob(path: str) -> str:
+    """A glob that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _listing(files: DataFrame, folder: str) -> DataFrame:
     """The paths that Spark has already listed for a scan, which itself skips files of length 0."""
     spark = files.sparkSession
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    return uris.select(_relative_path(spark, folder, "uri"))
+    # The list is handed on inside the JVM; ``inputFiles`` would fetch each path into Python by itself.
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).select(_relative_path(spark, folder, "value"))
 
 
 def _relative_path(spark: SparkSession, folder: str, uri: str) -> Column:

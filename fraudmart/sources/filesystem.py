@@ -32,6 +32,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def exists(self) -> bool:
+        """Whether there is a folder, and not a file or nothing, at this path."""
+        return self._fs.isDirectory(self._root)
+
     def holds(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._fs.exists(self._entry(name))

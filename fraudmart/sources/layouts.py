@@ -16,8 +16,8 @@ from fraudmart.sources.files import TextFiles
 from fraudmart.sources.records import is_data
 from fraudmart.sources.tables import save_table
 
-_INTEGER = r"\A-?[0-9]{1,18}\z"
-_DECIMAL = r"\A-?[0-9]+(?:[.][0-9]+)?\z"
+INTEGER = r"\A-?[0-9]{1,18}\z"
+DECIMAL = r"\A-?[0-9]+(?:[.][0-9]+)?\z"
 
 
 def import_delimited(files: TextFiles, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def import_delimited(files: TextFiles, root: str) -> DataFrame:
     tables = columns.groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct("column_name", "inferred_type"))))
 
     def store(table_name: str, typed: list[tuple[str, str]]) -> None:
-        names = _distinct_ignoring_case([name for name, _ in typed])
+        names = distinct_ignoring_case([name for name, _ in typed])
         casts = (f"CAST(fields[{place}] AS {kind}) AS {quoted(names[place])}" for place, (_, kind) in enumerate(typed))
         rows = staged.where((F.col("table_name") == table_name) & is_data())
         save_table(rows.selectExpr(*casts), f"{root}/{table_name}")
@@ -56,8 +56,8 @@ def describe_columns(aligned: DataFrame) -> DataFrame:
         cells.withColumn("value", F.get("fields", "place"))
         .groupBy("table_name", F.array_join("header", SEPARATOR).alias("layout"), "column_name")
         .agg(
-            F.bool_and(value.rlike(_INTEGER)).alias("bigint"),
-            F.bool_and(value.rlike(_DECIMAL)).alias("double"),
+            F.bool_and(value.rlike(INTEGER)).alias("bigint"),
+            F.bool_and(value.rlike(DECIMAL)).alias("double"),
             F.count_if(is_data()).alias("n_rows"),
             F.count(value).alias("n_filled"),
         )
@@ -66,11 +66,15 @@ def describe_columns(aligned: DataFrame) -> DataFrame:
     return columns.select("table_name", "layout", "column_name", inferred, "n_rows", "n_filled")
 
 
+def usable_lines(records: DataFrame) -> DataFrame:
+    """The unbroken records of the text files whose header names are all filled and different."""
+    has_names = F.expr("array_size(header) > 0 AND header = array_distinct(array_remove(header, ''))")
+    return records.where(has_names & ~F.col("odd_header") & ~is_bad_line())
+
+
 def _aligned(records: DataFrame) -> DataFrame:
     """The usable records, with header and fields reordered by header name."""
-    has_names = F.expr("array_size(header) > 0 AND header = array_distinct(array_remove(header, ''))")
-    usable = records.where(has_names & ~F.col("odd_header") & ~is_bad_line())
-    return usable.withColumn("names", F.sort_array("header")).selectExpr(
+    return usable_lines(records).withColumn("names", F.sort_array("header")).selectExpr(
         "concat('layout_', md5(to_json(names))) AS table_name",
         "names AS header",
         "record_no",
@@ -78,7 +82,7 @@ def _aligned(records: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_ignoring_case(names: list[str]) -> list[str]:
+def distinct_ignoring_case(names: list[str]) -> list[str]:
     """Spark cannot store names that differ only by case, so the later ones get trailing underscores."""
     taken: dict[str, str] = {}
     for name in names:

@@ -58,22 +58,16 @@ def accepted_transactions(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def blacklist_records(files: DataFrame) -> DataFrame:
     """Records of the blacklist workbooks among ``files``, with ``date_bl`` and ``passport_num``."""
-    records = sheet_records(files.where(is_daily_workbook(BLACKLIST_FEED))).select(
-        "*",
-        field("date").alias("date_text"),
-        F.get("numeric", place_of("date")).alias("date_is_serial"),
-        field("passport").alias("passport_num"),
-    )
-    text = F.col("date_text")
-    return records.withColumn("date_bl", F.when(F.col("date_is_serial"), serial_date(text)).otherwise(parse_date(text)))
+    return _as_blacklist(sheet_records(files.where(is_daily_workbook(BLACKLIST_FEED))))
 
 
-def judge_blacklist_workbooks(records: DataFrame) -> DataFrame:
+def judge_blacklist_workbooks(records: DataFrame, check_widths: bool = False) -> DataFrame:
     """A verdict for each workbook of :func:`blacklist_records`."""
     faults = {
         "unreadable": F.isnotnull("error"),
         "missing header": lacks_headers(BLACKLIST_HEADERS),
         "bad date": F.expr("date_text IS NOT NULL AND date_bl IS NULL"),
+        "too long": is_too_long(["passport_num"]) & F.lit(check_widths),
     }
     return judge_files(records, faults)
 
@@ -89,9 +83,13 @@ def terminal_records(files: DataFrame) -> DataFrame:
     return records.withColumns({name: field(name) for name in TERMINAL.names})
 
 
-def judge_terminal_workbooks(records: DataFrame) -> DataFrame:
+def judge_terminal_workbooks(records: DataFrame, check_widths: bool = False) -> DataFrame:
     """A verdict for each workbook of :func:`terminal_records`. An empty list would delete every terminal."""
-    faults = {"unreadable": F.isnotnull("error"), "missing header": lacks_headers(TERMINAL.names)}
+    faults = {
+        "unreadable": F.isnotnull("error"),
+        "missing header": lacks_headers(TERMINAL.names),
+        "too long": is_too_long(TERMINAL.names) & F.lit(check_widths),
+    }
     return judge_files(records, faults, without_data="no data")
 
 
@@ -100,19 +98,37 @@ def accepted_snapshots(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     return of_accepted_files(records, verdicts).select(file_office().alias("office"), *TERMINAL.names, "batch_date")
 
 
+def judge_stray_workbooks(files: DataFrame) -> DataFrame:
+    """The verdict ``'bad name'`` for each workbook whose name is that of neither feed."""
+    strays = files.where(~is_daily_workbook(BLACKLIST_FEED) & ~is_daily_workbook(TERMINAL_FEED))
+    verdict = {"batch_date": file_day(), "status": F.lit("bad name"), "data_lines": F.lit(None).cast("long")}
+    return strays.select("file_path").withColumns(verdict)
+
+
 def invalid_times(transaction_files: TextFiles, workbook_files: DataFrame) -> DataFrame:
-    """Where each time or date text that is not a real one stands, in refused and accepted files alike."""
+    """Where each time or date text that is not a real one stands, in files of any name and verdict."""
     times = transaction_records(transaction_files).where("NOT odd_quotes")
     times = times.where(is_uncastable(F.col("transaction_date"), parse_timestamp)).selectExpr(
         "file_path", "record_no", "'transaction_date' AS column_name", "transaction_date AS raw_value"
     )
-    dates = blacklist_records(workbook_files).where("NOT date_is_serial")
+    dates = _as_blacklist(sheet_records(workbook_files)).where("NOT date_is_serial")
     dates = dates.where(is_uncastable(F.col("date_text"), parse_date)).selectExpr(
         "file_path", "record_no", "'date' AS column_name", "date_text AS raw_value"
     )
     return times.unionByName(dates)
 
 
+def _as_blacklist(records: DataFrame) -> DataFrame:
+    records = records.select(
+        "*",
+        field("date").alias("date_text"),
+        F.get("numeric", place_of("date")).alias("date_is_serial"),
+        field("passport").alias("passport_num"),
+    )
+    text = F.col("date_text")
+    return records.withColumn("date_bl", F.when(F.col("date_is_serial"), serial_date(text)).otherwise(parse_date(text)))
+
+
 def _line_faults() -> dict[str, Column]:
     """Tests on :func:`transaction_records`, gravest first."""
     return {

@@ -20,6 +20,8 @@ from fraudmart.schemas import COUNT, DATE, TEXT, declare
 ACCEPTED = "accepted"
 VERDICTS = declare(file_path=TEXT, batch_date=DATE, status=TEXT, data_lines=COUNT)
 
+_RECORDS_PER_BLOCK = 65_536
+
 
 def is_data() -> Column:
     """Whether the record is a data line or row, and not the one that stands for its file."""
@@ -59,5 +61,8 @@ def judge_files(
 
 def of_accepted_files(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The data records of the accepted files, with their ``batch_date``."""
-    accepted = verdicts.where(F.col("status") == ACCEPTED).select("file_path", "batch_date")
-    return lookup(records.where(is_data()), accepted, "file_path", "inner")
+    # One file may dwarf all others, so it is joined block by block.
+    every_block = F.expr(f"explode(sequence(0L, data_lines DIV {_RECORDS_PER_BLOCK})) AS _block")
+    accepted = verdicts.where(F.col("status") == ACCEPTED).select("file_path", "batch_date", every_block)
+    blocks = records.where(is_data()).withColumn("_block", F.expr(f"record_no DIV {_RECORDS_PER_BLOCK}"))
+    return lookup(blocks, accepted, ["file_path", "_block"], "inner").drop("_block")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart import schemas
-from fraudmart.sources.files import LooseText, PackedText, TextFiles, read_binary_files
+from fraudmart.operators.frames import union_all
+from fraudmart.sources.files import LooseText, PackedText, TextFiles, file_stamp, read_binary_files, with_paths
 from fraudmart.sources.filesystem import Folder
 
 TABLES = {
@@ -20,6 +21,8 @@ TABLES = {
     "fraud_reviews": schemas.REVIEWS,
     "transaction_files": schemas.TEXT_FILES,
     "workbook_files": schemas.BINARY_FILES,
+    "late_transaction_files": schemas.TEXT_FILES,
+    "late_workbook_files": schemas.BINARY_FILES,
 }
 TRANSACTION_FILE_NAMES = "transactions_*.txt"
 WORKBOOK_NAMES = "*.xlsx"
@@ -27,14 +30,17 @@ WORKBOOK_NAMES = "*.xlsx"
 
 @dataclass(frozen=True)
 class Staging:
-    """A folder of Parquet inputs named ``<table>.parquet``, each read against its declared schema.
+    """A folder of Parquet inputs named ``<table>.parquet``, each of which must have its declared columns.
 
     Office files may be packed into tables of ``(file_path, content)``, or lie loose anywhere under
-    the folder.
+    the folder. With ``late``, packed files include a second delivery from the tables ``late_<table>``,
+    whose files replace those of the same path.
     """
 
     spark: SparkSession
     folder: str
+    late: bool = False
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @property
     def clients(self) -> DataFrame:
@@ -66,25 +72,52 @@ class Staging:
 
     @property
     def transaction_files(self) -> TextFiles:
-        if self._holds("transaction_files"):
-            return PackedText(self._read("transaction_files"))
-        return LooseText.read(self.spark, self.folder, TRANSACTION_FILE_NAMES)
+        return self.text_files(TRANSACTION_FILE_NAMES)
 
     @property
     def workbook_files(self) -> DataFrame:
         if self._holds("workbook_files"):
-            return self._read("workbook_files")
+            return self._packed("workbook_files")
         return read_binary_files(self.spark, self.folder, WORKBOOK_NAMES)
 
-    def require_columns(self, *tables: str) -> None:
-        """Raise if a table lacks a declared column, which would otherwise be read as nulls."""
-        for table in tables:
-            found = {name.lower() for name in self.spark.read.parquet(f"{self.folder}/{table}.parquet").columns}
-            if missing := [name for name in TABLES[table].names if name not in found]:
-                raise ValueError(f"{table} in {self.folder} lacks the columns {missing}")
+    def text_files(self, pattern: str) -> TextFiles:
+        """All packed text files, or the loose ones whose names match the glob ``pattern``."""
+        if self._holds("transaction_files"):
+            return PackedText(self._packed("transaction_files"))
+        return LooseText.read(self.spark, self.folder, pattern)
+
+    def feed_stamps(self) -> DataFrame:
+        """Each ``batch_date`` of the staged feeds with the ``stamp`` of each Parquet file that holds rows of it."""
+        feeds = "card_transactions", "terminal_snapshots", "passport_blacklist"
+        return union_all(self._read(table).select("batch_date", file_stamp()) for table in feeds)
+
+    def file_stamps(self) -> DataFrame:
+        """Each office file's ``file_path`` with its own ``stamp``, or that of the Parquet file that holds it."""
+        stamps = []
+        for table, pattern in ("transaction_files", TRANSACTION_FILE_NAMES), ("workbook_files", WORKBOOK_NAMES):
+            if self._holds(table):
+                stamps += [delivery.select("file_path", file_stamp()) for delivery in self._deliveries(table)]
+            else:
+                stamps.append(LooseText.read(self.spark, self.folder, pattern).digests().toDF("file_path", "stamp"))
+        return union_all(stamps)
+
+    def _packed(self, table: str) -> DataFrame:
+        files, *later = self._deliveries(table)
+        return with_paths(files, later[0], "left_anti").unionByName(later[0]) if later else files
+
+    def _deliveries(self, table: str) -> list[DataFrame]:
+        tables = [table, f"late_{table}"] if self.late and self._holds(f"late_{table}") else [table]
+        return list(map(self._read, tables))
 
     def _holds(self, table: str) -> bool:
         return Folder(self.spark, self.folder).holds(f"{table}.parquet")
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        path = f"{self.folder}/{table}.parquet"
+        if table not in self._checked:
+            # Spark would read a missing column as nulls, and the rules would then find nothing.
+            found = {name.lower() for name in self.spark.read.parquet(path).columns}
+            if missing := [name for name in TABLES[table].names if name not in found]:
+                raise ValueError(f"{table} in {self.folder} lacks the columns {missing}")
+            self._checked.add(table)
+        return self.spark.read.schema(TABLES[table]).parquet(path)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timezone
 from typing import Any
@@ -123,11 +124,33 @@ class Table:
         """Add ``rows`` to the table."""
         self._publish(self._write(rows, before_publish), lambda folder: True, notes)
 
+    def draft(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` where no reader sees them yet, and return what :meth:`replace_by_draft` needs."""
+        return self._write(rows, None)
+
+    def replace_by_draft(self, draft: list[str]) -> None:
+        """Make the rows of a :meth:`draft` the whole table. This runs no job, and is safe to repeat."""
+        self._publish(draft, lambda folder: False, {})
+
+    def compact(self, max_writes: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite, through ``combine``, the partitions whose rows lie in more than ``max_writes`` writes."""
+        writes = Counter(map(_partition_of, self._folders()))
+        if scattered := [folder for folder in self._folders() if writes[_partition_of(folder)] > max_writes]:
+            self._publish(self._write(combine(self._scan(scattered)), None), lambda folder: folder not in scattered, {})
+
     def superseded(self) -> list[str]:
-        """Paths of the replaced and the failed writes, of which no part is live. Ask while no job writes."""
-        live = {folder.split("/")[0] for folder in self._folders()}
-        writes = (name for name in Folder(self.spark, self.path).names() if name.startswith("write="))
-        return [f"{self.path}/{name}" for name in writes if name not in live]
+        """Paths of all replaced and failed writes, or of their replaced partitions. Ask while no job writes."""
+        live, dead = set(self._folders()), []
+        partly_live = {folder.split("/")[0] for folder in live}
+        for write in (name for name in Folder(self.spark, self.path).names() if name.startswith("write=")):
+            dead += self._parts(write) if write in partly_live else [write]
+        return [f"{self.path}/{folder}" for folder in dead if folder not in live]
+
+    def _parts(self, write: str) -> list[str]:
+        """The folders of one write that are published and replaced each by itself."""
+        if not self.partition_by:
+            return [write]
+        return [f"{write}/{part}" for part in Folder(self.spark, f"{self.path}/{write}").names() if "=" in part]
 
     def _state(self) -> dict[str, Any]:
         with self._lock:
@@ -151,9 +174,7 @@ class Table:
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
-        written = [name]
-        if self.partition_by:
-            written = [f"{name}/{part}" for part in Folder(self.spark, f"{self.path}/{name}").names() if "=" in part]
+        written = self._parts(name)
         if before_publish:
             before_publish(self._scan(written))
         return written
@@ -199,6 +220,13 @@ class ScreenedTable(Table):
         """Loaded and refused rows together, with their ``status``."""
         return super().read(partitions).drop("quarantined")
 
+    def days_within(self, partition: PartitionValue) -> list[date]:
+        """The non-null dates that subdivide the loaded rows of a partition; answered from folder names alone."""
+        folders = (folder for folder in self._folders() if _partition_of(folder) in _partition_names([partition]))
+        listings = (Folder(self.spark, f"{self.path}/{folder}/quarantined=false").names() for folder in folders)
+        names = {_partition_of(name) for listing in listings for name in listing if "=" in name}
+        return sorted(map(date.fromisoformat, names - {_NULL_PARTITION}))
+
     def _write(self, rows: DataFrame, before_publish: Hook | None) -> list[str]:
         return super()._write(rows.withColumn("quarantined", F.col("status") != LOADED), before_publish)
 

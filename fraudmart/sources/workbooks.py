@@ -23,8 +23,10 @@ SHEET_RECORDS = declare(
     row_no=IntegerType(),
     fields=ArrayType(TEXT),
     numeric=ArrayType(FLAG),
+    dated=ArrayType(FLAG),
 )
 
+_CELL_COLUMNS = ("fields", "numeric", "dated")
 _RECORDS_PER_BATCH = 10_000
 
 
@@ -43,18 +45,25 @@ def sheet_records(files: DataFrame) -> DataFrame:
         schema, records = to_arrow_schema(SHEET_RECORDS), []
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                # Damage may show only in the last row, so earlier rows wait, packed, until the sheet is through.
+                file, packed, rows, record_no = {"file_path": path, "header": []}, [], [], 0
                 try:
-                    rows, error = xlsx.first_sheet(content.as_py()), None
+                    for row_no, *cells in xlsx.first_sheet(content.as_py()):
+                        if row_no == 1:
+                            file["header"] = cells[0]
+                            continue
+                        record_no += 1
+                        rows.append(dict(zip(_CELL_COLUMNS, cells), **file, record_no=record_no, row_no=row_no))
+                        if len(rows) == _RECORDS_PER_BATCH:
+                            packed, rows = [*packed, pa.RecordBatch.from_pylist(rows, schema)], []
                 except xlsx.UNREADABLE as problem:
-                    rows, error = [], f"{type(problem).__name__}: {problem}"
-                file = {"file_path": path, "header": next((cells for no, cells, _ in rows if no == 1), [])}
-                records.append(file | dict(record_no=0, error=error))
-                for record_no, (row_no, cells, numeric) in enumerate((row for row in rows if row[0] > 1), 1):
-                    records.append(file | dict(record_no=record_no, row_no=row_no, fields=cells, numeric=numeric))
+                    file, packed, rows = file | dict(header=[], error=f"{type(problem).__name__}: {problem}"), [], []
+                yield from packed
+                records += [file | dict(record_no=0), *rows]
                 if len(records) >= _RECORDS_PER_BATCH:
-                    yield from pa.Table.from_pylist(records, schema).to_batches(_RECORDS_PER_BATCH)
+                    yield pa.RecordBatch.from_pylist(records, schema)
                     records = []
-        yield from pa.Table.from_pylist(records, schema).to_batches()
+        yield pa.RecordBatch.from_pylist(records, schema)
 
     # Decoding costs far more than moving a compressed workbook, so even a small input is spread out.
     tasks = shuffle_partitions(files.sparkSession)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -25,11 +26,19 @@ UNREADABLE = (
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-SheetRow = tuple[int, list[str | None], list[bool]]
+# The built-in number formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# The parts of a format code that are no placeholders: quoted text, conditions and colours, and escapes.
+_FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
 
+SheetRow = tuple[int, list[str | None], list[bool], list[bool]]
 
-def first_sheet(content: bytes) -> list[SheetRow]:
-    """The rows of the first tab that are not wholly blank: number, cell texts, and which cells are numeric."""
+
+def first_sheet(content: bytes) -> Iterator[SheetRow]:
+    """The rows of the first tab that are not wholly blank, one by one.
+
+    Each is its number, its cells' texts, which cells are numeric, and which of those are formatted as dates.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         links = [dict(link.attrib) for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")]
         parts = {link["Id"]: posixpath.normpath(posixpath.join("/xl", link["Target"]))[1:] for link in links}
@@ -45,15 +54,26 @@ def first_sheet(content: bytes) -> list[SheetRow]:
             if link["Type"].endswith("/sharedStrings")
             for item in _elements(archive, parts[link["Id"]], "si")
         ]
-        rows, row_no = [], 0
+        styles = (parts[link["Id"]] for link in links if link["Type"].endswith("/styles"))
+        date_styles = {style for part in styles if part in archive.NameToInfo for style in _date_styles(archive, part)}
+        row_no = 0
         for row in _elements(archive, parts[tabs[0]], "row"):
             row_no = int(row.get("r") or row_no + 1)
             if not 1 <= row_no <= MAX_ROWS:
                 raise ValueError(f"row {row_no} lies outside the sheet")
-            values, numeric = _cells(row, shared)
-            if values:
-                rows.append((row_no, values, numeric))
-        return rows
+            if cells := _cells(row, shared, date_styles):
+                yield row_no, *map(list, zip(*cells))
+
+
+def _date_styles(archive: zipfile.ZipFile, part: str) -> set[str]:
+    """The numbers of the cell styles whose format shows a date or a time."""
+    styles = ElementTree.fromstring(archive.read(part))
+    shows_date = dict.fromkeys(map(str, _DATE_FORMATS), True)
+    for own in styles.iterfind("{*}numFmts/{*}numFmt"):
+        placeholders = re.sub(_FORMAT_LITERALS, "", own.get("formatCode", ""))
+        shows_date[own.get("numFmtId")] = bool(re.search("[ymdhs]", placeholders, re.IGNORECASE))
+    formats = (style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(number) for number, format_id in enumerate(formats) if shows_date.get(format_id)}
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
@@ -71,7 +91,7 @@ def _rich_text(item: ElementTree.Element) -> str:
     return "".join((part.text if part.tag == "t" else part.findtext("t")) or "" for part in item if part.tag != "rPh")
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> tuple[list[str | None], list[bool]]:
+def _cells(row: ElementTree.Element, shared: list[str], date_styles: set[str]) -> list[tuple[str | None, bool, bool]]:
     filled, column_no = {}, 0
     for cell in row.findall("c"):
         column_no = _column_no(cell.get("r", "")) or column_no + 1
@@ -81,9 +101,8 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> tuple[list[str | None
         elif kind == "s" and text:
             text = shared[int(text)]
         if text:
-            filled[column_no] = (text, kind == "n")
-    cells = [filled.get(number, (None, False)) for number in range(1, max(filled, default=0) + 1)]
-    return [text for text, _ in cells], [is_number for _, is_number in cells]
+            filled[column_no] = (text, kind == "n", kind == "n" and cell.get("s", "0") in date_styles)
+    return [filled.get(number, (None, False, False)) for number in range(1, max(filled, default=0) + 1)]
 
 
 def _column_no(address: str) -> int:
