@@ -1,8 +1,9 @@
-"""Keyed merges into a stored table that rewrite only the partitions they touch."""
+"""Keyed merges into stored tables that write only what changes; readers combine the parts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +12,47 @@ from fraudmart.operators.joins import lookup
 from fraudmart.session import cached
 from fraudmart.sources.tables import PartitionValue, Table
 
+# A partition that this many merges have added to is rewritten as one, which bounds the work of readers.
+MAX_WRITES = 16
 
-def merge_into(table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Insert the new keys of ``rows`` and merge the known ones, wherever in the table they are.
 
-    ``combine`` reduces rows in the table's columns to one per key. If it ignores order and repeats,
-    so does the merge. Of untouched partitions only the keys are read, and only in row groups that
-    reach the least new key, which for rising ids spares nearly all history.
+@dataclass(frozen=True)
+class CorrectedTable:
+    """One row per ``key``, where most keys come once: ``firsts`` is never rewritten, and ``corrections`` overrides it.
+
+    ``combine`` reduces rows in the tables' columns to one per key. If it ignores order and repeats, so do merges.
     """
-    incoming = rows.select(*table.schema.names)
-    if table.is_empty():
-        table.replace(combine(incoming))
-        return
-    stored_keys = table.read().where(F.col(key) >= rows.agg(F.min(key)).scalar()).select(key, table.partition_by[0])
-    with cached(lookup(stored_keys, rows.select(key).distinct(), key, "left_semi")) as known:
-        touched = partitions_of(table, known)
-        # Known keys are usually few, so Spark copies the other rows of their partitions without a shuffle.
-        stored = table.read(touched)
-        others, merging = (lookup(stored, known.select(key), key, how) for how in ("left_anti", "left_semi"))
-        table.replace_partitions(others.unionByName(combine(merging.unionByName(incoming))), touched)
-
-
-def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Insert or replace ``rows``, one per key, in a table whose partition follows from the key."""
-    others = lookup(table.read(partitions_of(table, rows)), rows.select(*key), key, "left_anti")
-    table.replace_partitions(others.unionByName(rows))
+
+    firsts: Table
+    corrections: Table
+    key: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert the new keys of ``rows``, and correct the known ones.
+
+        Only row groups that reach the least key of ``rows`` are read, which for rising ids spares nearly all history.
+        """
+        key, names = self.key, self.firsts.schema.names
+        with cached(self.combine(rows).select(*names)) as incoming:
+            in_reach = self.firsts.read().where(F.col(key) >= incoming.agg(F.min(key)).scalar())
+            with cached(lookup(in_reach, incoming.select(key), key, "left_semi")) as known:
+                if not self.firsts.is_empty():
+                    resent = lookup(incoming, known.select(key), key, "left_semi")
+                    self.corrections.append(self.combine(known.unionByName(resent)).select(*names).subtract(known))
+                self.firsts.append(lookup(incoming, known.select(key), key, "left_anti"))
+        self.corrections.compact(MAX_WRITES, self.combine)
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        corrected = self.combine(self.corrections.read())
+        return lookup(self.firsts.read(), corrected.select(self.key), self.key, "left_anti").unionByName(corrected)
+
+
+def latest_rows(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """For each ``key``, its row with the greatest ``version``."""
+    others = [name for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*others), version).alias("_row")).select(*key, "_row.*")
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[PartitionValue]:

@@ -12,7 +12,7 @@ from fraudmart.functions.names import full_name, full_name_given_first
 from fraudmart.functions.operations import is_rejected
 from fraudmart.functions.times import instant, interval, seconds_between
 from fraudmart.operators.frames import days_in, union_all
-from fraudmart.operators.joins import flag_members, lookup
+from fraudmart.operators.joins import flag_members, lookup, salted_lookup
 from fraudmart.plans.inputs import DEFAULT_DAY, Inputs, output_path
 from fraudmart.rules import corrected
 from fraudmart.rules.holders import account_holders, by_card, with_listing
@@ -20,7 +20,7 @@ from fraudmart.rules.policy import DEFAULT_LIMITS
 from fraudmart.rules.terminals import BY_TERMINAL, with_every_city
 from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, is_within, timeline, with_event_day
 from fraudmart.sources.tables import save_table
-from fraudmart.warehouse.catalog import Warehouse
+from fraudmart.warehouse.catalog import CURRENT_TERMINALS_VIEW, Warehouse
 from fraudmart.warehouse.loads import load_snapshots
 
 _EVENT = ("transaction_id", "card_num", "transaction_date")
@@ -82,8 +82,8 @@ def expired_passports(spark: SparkSession, input_dir: str, cutoff: date = DEFAUL
 
 
 def account_validity(spark: SparkSession, input_dir: str, cutoff: str = "2021-03-03 23:59:59") -> DataFrame:
-    """Whether each account is expired at a cutoff given as text. Only its date counts, not its time."""
-    is_expired = F.col("valid_to") < F.to_date(F.lit(cutoff))
+    """Whether each account is expired on the date of a cutoff given as text; one without an expiry never is."""
+    is_expired = (F.col("valid_to") < F.to_date(F.lit(cutoff))).eqNullSafe(True)
     return Inputs(spark, input_dir).unique_accounts.select("account", "valid_to", is_expired.alias("expired"))
 
 
@@ -150,16 +150,21 @@ def transactions_at_unknown_terminals(spark: SparkSession, input_dir: str) -> Da
     """Transactions that have no city in either edition, because no snapshot ever lists their terminal."""
     bank = Inputs(spark, input_dir)
     listed = bank.snapshots.select("terminal_id").distinct()
-    return lookup(bank.transactions, listed, BY_TERMINAL, "left_anti").select(*_EVENT, "terminal")
+    unknown = salted_lookup(bank.transactions, listed, BY_TERMINAL, salt="transaction_date", how="left_anti")
+    return unknown.select(*_EVENT, "terminal")
 
 
-def terminals_by_city(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the terminal history, and count today's terminals by city and type through its SQL view."""
+def terminals_by_city(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, moment: datetime | None = None
+) -> DataFrame:
+    """Update the terminal history, and count the latest terminals, or those at ``moment``, through its SQL view."""
     snapshots = Inputs(spark, input_dir).snapshots
     warehouse = Warehouse.create(spark, output_path(spark, output_dir, "warehouse"))
     load_snapshots(warehouse, snapshots, days_in(snapshots))
-    counts = "SELECT terminal_city, terminal_type, count(*) AS n_terminals FROM {terminals} GROUP BY ALL"
-    return spark.sql(counts, terminals=warehouse.current_terminals())
+    warehouse.define_current_view(moment)
+    return spark.sql(
+        f"SELECT terminal_city, terminal_type, count(*) AS n_terminals FROM {CURRENT_TERMINALS_VIEW} GROUP BY ALL"
+    )
 
 
 def card_visits(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,10 +12,15 @@ from fraudmart.schemas import BLACKLIST, OPERATION, TERMINAL, TRANSACTIONS
 from fraudmart.session import cached, concurrently
 from fraudmart.sources import office_files, workbooks
 from fraudmart.sources.layouts import import_delimited
+from fraudmart.sources.named_tables import import_named
 from fraudmart.sources.records import is_data
 from fraudmart.sources.tables import save_table
 from fraudmart.warehouse import file_loads
 from fraudmart.warehouse.catalog import Warehouse
+from fraudmart.warehouse.deliveries import delivery_counts, load_deliveries
+
+# The loose files that the jobs for unknown layouts take as text, unless they are given another pattern.
+TEXT_FILE_NAMES = "*.{csv,txt}"
 
 
 def load_transaction_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,6 +45,14 @@ def load_terminal_workbooks(spark: SparkSession, input_dir: str, output_dir: str
     return printed_versions(warehouse.history.read())
 
 
+def load_deliveries_strict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load each office's days up to its first faulty file, and tell what became of every delivery."""
+    bank = Inputs(spark, input_dir, late=True)
+    warehouse = Warehouse.create(spark, output_path(spark, output_dir, "strict_warehouse"), by_office=True)
+    load_deliveries(warehouse, bank.transaction_files, bank.workbook_files, bank.cards)
+    return delivery_counts(warehouse).drop("reason")
+
+
 def audit_transaction_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which transaction files can be loaded, and why the others cannot."""
     bank = Inputs(spark, input_dir)
@@ -64,10 +77,20 @@ def read_terminal_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
     return records.where(is_data()).select("file_path", "row_no", *TERMINAL.names)
 
 
-def read_delimited(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pattern: str = TEXT_FILE_NAMES
+) -> DataFrame:
     """Store text files of unknown layout as typed tables, and describe their columns."""
     root = output_path(spark, output_dir, "delimited")
-    return import_delimited(Inputs(spark, input_dir).transaction_files, root).drop("table_name")
+    return import_delimited(Inputs(spark, input_dir).text_files(pattern), root).drop("table_name")
+
+
+def load_named_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pattern: str = TEXT_FILE_NAMES
+) -> DataFrame:
+    """Store text files and workbooks of any layout as typed tables named after them, and describe their columns."""
+    bank = Inputs(spark, input_dir, late=True)
+    return import_named(bank.text_files(pattern), bank.workbook_files, output_path(spark, output_dir, "named_tables"))
 
 
 def read_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -41,10 +41,10 @@ def fraud_report_parity(
 def export_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_DAY
 ) -> DataFrame:
-    """Append the corrected hits to a table with the six parity columns, for readers that expect that layout."""
+    """Store the corrected hits in the six parity columns, for readers that expect them; a rerun replaces its day."""
     table = Table(spark, output_path(spark, output_dir, "exported_report"), PARITY_REPORT, ["report_dt"])
-    table.append(Inputs(spark, input_dir).report(run_date))
-    return table.read_last_write()
+    table.replace_partitions(Inputs(spark, input_dir).report(run_date), [run_date])
+    return table.read([run_date])
 
 
 def rule_invalid_passport(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from fraudmart.operators.history import printed_versions
 from fraudmart.plans.inputs import Inputs, output_path
 from fraudmart.rules.terminals import ATTRIBUTES, terminal_versioning, with_terminal
 from fraudmart.warehouse.catalog import Warehouse
-from fraudmart.warehouse.loads import load_snapshots
+from fraudmart.warehouse.loads import load_snapshot_at, load_snapshots
 
 
 def terminal_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,6 +37,17 @@ def terminal_history_by_day(spark: SparkSession, input_dir: str, output_dir: str
     return printed_versions(warehouse.history.read())
 
 
+def terminal_changes_parity(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, load_time: time = time(3, 15)
+) -> DataFrame:
+    """Merge each snapshot into the parity history at ``load_time`` on the next day, and list what it changed."""
+    snapshots = Inputs(spark, input_dir).snapshots
+    warehouse = Warehouse.create(spark, output_path(spark, output_dir, "nightly_parity_warehouse"), Mode.PARITY)
+    for day in days_in(snapshots):
+        load_snapshot_at(warehouse, snapshots, day, datetime.combine(day + timedelta(days=1), load_time))
+    return printed_versions(warehouse.versioning.loads(warehouse.history.read()))
+
+
 def snapshot_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """The new, changed and deleted terminals of each snapshot, with their old and new values."""
     sides = (f"{side}.{name} AS {name.replace('terminal', side)}" for side in ("old", "new") for name in ATTRIBUTES)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.modes import Mode
-from fraudmart.operators.frames import days_in
+from fraudmart.operators.frames import count_by_side, days_in
 from fraudmart.plans.inputs import DEFAULT_DAY, Inputs, output_path
-from fraudmart.rules.timeline import with_event_day
 from fraudmart.schemas import TRANSACTIONS
-from fraudmart.session import concurrently, materialize
+from fraudmart.session import concurrently, materialize, scratch_path
+from fraudmart.sources.tables import Table
 from fraudmart.warehouse import loads, status
 from fraudmart.warehouse.catalog import Warehouse
-from fraudmart.warehouse.cycle import DailyCycle, StagedFeeds, initialise, run_from_feeds, run_from_files
-from fraudmart.warehouse.registers import BlacklistRegister, LatestTransactions, store_by_event_day
-from fraudmart.warehouse.restatement import RestatedReport
+from fraudmart.warehouse.cycle import DailyCycle, initialise, run_from_feeds, run_from_files
+from fraudmart.warehouse.feeds import StagedFeeds
+from fraudmart.warehouse.registers import BlacklistRegister, LatestTransactions, file_by_event_day, store_by_event_day
+from fraudmart.warehouse.restatement import HIT, RestatedReport
 
 
 def init_warehouse(
@@ -66,7 +67,22 @@ def daily_cycle_from_files(
 ) -> DataFrame:
     """Run the parity daily job over the offices' text files and workbooks, and return its report."""
     root = output_path(spark, output_dir, "parity_office_warehouse")
-    return run_from_files(spark, input_dir, root, Mode.PARITY, cutoff).report.read()
+    return run_from_files(spark, input_dir, root, Mode.PARITY, cutoff, late=False).report.read()
+
+
+def daily_cycle_from_files_corrected(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the corrected daily job over the offices' files, late ones included, and return its report."""
+    return run_from_files(spark, input_dir, output_path(spark, output_dir, "office_warehouse")).report.read()
+
+
+def daily_cycle_late_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_ts: datetime | None = None
+) -> DataFrame:
+    """Run the corrected daily job before and after the late files come, and count each hit in both reports."""
+    root = output_path(spark, output_dir, "office_warehouse")
+    before = run_from_files(spark, input_dir, root, late=False, run_ts=run_ts).report.read()
+    after = run_from_files(spark, input_dir, root, late=True, run_ts=run_ts).report.read()
+    return count_by_side({"rows_before": before, "rows_after": after}, ["report_dt", *HIT.names])
 
 
 def daily_cycle_restart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,25 +103,27 @@ def daily_cycle_restart(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def report_restatement(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored report right as each batch arrives, and return the log of hits added and withdrawn."""
-    bank = Inputs(spark, input_dir)
-    days, holders, history = concurrently(
+    bank, root = Inputs(spark, input_dir), output_path(spark, output_dir, "restated_report")
+    days, transactions, holders, history = concurrently(
         spark,
         StagedFeeds.of(bank).days,
+        lambda: file_by_event_day(bank.transactions, f"{root}/transactions"),
         lambda: materialize(bank.holders, "holders"),
         lambda: materialize(bank.history, "history"),
     )
-    restated = RestatedReport(spark, output_path(spark, output_dir, "restated_report"))
+    restated = RestatedReport(spark, root)
     for day in days:
-        restated.advance_to(day, with_event_day(bank.transactions), holders, bank.blacklist, history)
+        restated.advance_to(day, transactions, holders, bank.blacklist, history)
     return restated.changes.read()
 
 
 def upsert_transactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the batches, one by one, into a table of the latest state of each transaction id."""
-    transactions = Inputs(spark, input_dir).transactions
+    batches = Table(spark, scratch_path(spark, "batches"), TRANSACTIONS, ["batch_date"])
+    batches.replace(Inputs(spark, input_dir).transactions)
     latest = LatestTransactions(spark, output_path(spark, output_dir, "latest_transactions"))
-    for day in days_in(transactions):
-        latest.merge(transactions, day)
+    for day in batches.days():
+        latest.merge(batches.read([day]), day)
     return latest.table.read()
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from fraudmart import schemas
+from fraudmart.functions.times import instant
 from fraudmart.modes import Mode
+from fraudmart.operators.history import OPEN_END
 from fraudmart.rules.terminals import terminal_versioning
 from fraudmart.schemas import COUNT, DATE, MONEY, TEXT, TIME, declare
 from fraudmart.session import concurrently
@@ -20,6 +23,10 @@ from fraudmart.sources.tables import LOADED, ScreenedTable, Table
 
 CURRENT_TERMINALS_VIEW = "current_terminals"
 
+Stamps = dict[date | None, str | None]
+
+_NO_PROGRESS = {"complete_days": [], "stale_days": [], "stamps": {}, "load_times": {}, "drafts": {}}
+
 
 class RefusedInput(ValueError):
     """A strict load met a row or file that it would have to refuse."""
@@ -29,12 +36,13 @@ class Warehouse:
     """An existing warehouse under ``root``; :meth:`create` makes one.
 
     Loads quarantine faulty rows and skip faulty files. With ``strict`` they fail instead, and leave
-    the table that they were loading as it was.
+    the table that they were loading as it was. Files are logged with ``run_ts``, by default the clock.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, root: str, strict: bool = False, run_ts: datetime | None = None):
         self.spark = spark
         self.strict = strict
+        self._run_ts = run_ts
         self._ledger = Ledger(spark, f"{root}/_ledger")
         settings = self._ledger.read()
         if not settings:
@@ -61,18 +69,27 @@ class Warehouse:
         stored = declare(schemas.TRANSACTIONS, amount_value=MONEY, file_path=TEXT, event_dt=DATE)
         self.transactions = screened("transactions", stored, "batch_date", "event_dt")
         self.blacklist = table("blacklist", declare(schemas.BLACKLIST, file_path=TEXT), "batch_date")
+        # The entries that list a passport for the first time or earlier than before; the rules need no others.
+        self.listings = table("listings", schemas.BLACKLIST, "batch_date")
         self.snapshots = screened("snapshots", declare(office, schemas.SNAPSHOTS), "batch_date", rebalance=False)
 
         # Versions are filed under the day that closed them, so a merge never rewrites older ones.
-        bounds = dict(start_dttm=TIME, end_dttm=TIME, deleted_flg=IntegerType(), version_id=TEXT, closed_on=DATE)
-        self.history = table("terminal_history", declare(office, schemas.TERMINAL, **bounds), "closed_on")
+        bounds = dict(start_dttm=TIME, end_dttm=TIME, deleted_flg=IntegerType(), version_id=TEXT)
+        versions = declare(office, schemas.TERMINAL, **bounds, opened_on=DATE, closed_on=DATE)
+        self.history = table("terminal_history", versions, "closed_on")
 
         report = schemas.PARITY_REPORT if self.mode is Mode.PARITY else schemas.REPORT
         self.report = table("fraud_report", report, "report_dt")
 
-        self.transaction_file_log = table("transaction_file_log", VERDICTS, "batch_date")
-        self.blacklist_file_log = table("blacklist_file_log", VERDICTS, "batch_date")
-        self.terminal_file_log = table("terminal_file_log", VERDICTS, "batch_date")
+        verdicts = declare(VERDICTS, run_ts=TIME)
+        self.transaction_file_log = table("transaction_file_log", verdicts, "batch_date")
+        self.blacklist_file_log = table("blacklist_file_log", verdicts, "batch_date")
+        self.terminal_file_log = table("terminal_file_log", verdicts, "batch_date")
+        if self.by_office:
+            self.stray_file_log = table("stray_file_log", verdicts, "batch_date")
+            self.receipts = table("receipts", declare(file_path=TEXT, digest=COUNT, batch_date=DATE), "batch_date")
+            deliveries = declare(office, batch_date=DATE, status=TEXT, faulty_file=TEXT, reason=TEXT)
+            self.delivery_log = table("delivery_log", deliveries, "batch_date")
 
     @classmethod
     def create(
@@ -92,11 +109,12 @@ class Warehouse:
         ledger = Ledger(spark, f"{root}/_ledger")
         found, wanted = ledger.read(), {"mode": Mode(mode).value, "by_office": by_office}
         if reset or not found:
-            ledger.update(**wanted, generation=found.get("generation", 0) + 1, complete_days=[])
+            ledger.update(**wanted, generation=found.get("generation", 0) + 1, **_NO_PROGRESS)
         elif not wanted.items() <= found.items():
             raise ValueError(f"the warehouse at {root} was not created with {wanted}; only a reset can change that")
         warehouse = cls(spark, root, strict)
         concurrently(spark, *(table.create for table in warehouse.tables.values()))
+        warehouse.publish_drafts()
         warehouse.define_current_view()
         return warehouse
 
@@ -105,15 +123,20 @@ class Warehouse:
         """All tables, by the names of their folders."""
         return {found.path.rpartition("/")[2]: found for found in vars(self).values() if isinstance(found, Table)}
 
-    def current_terminals(self) -> DataFrame:
-        """The terminal versions that hold when the result is read."""
-        return self.versioning.as_of(self.history.read(), F.localtimestamp()).select(
-            *self.versioning.identity, *self.versioning.tracked
-        )
+    @property
+    def run_ts(self) -> datetime:
+        """The time with which files are logged."""
+        return self._run_ts or datetime.now().replace(microsecond=0)
+
+    def current_terminals(self, moment: datetime | None = None) -> DataFrame:
+        """The terminal versions that hold at ``moment``, by default after the latest load."""
+        versions = self.history.read(None if moment else [OPEN_END.date()])
+        holding = self.versioning.as_of(versions, instant(moment) if moment else F.col("start_dttm"))
+        return holding.select(*self.versioning.identity, *self.versioning.tracked)
 
-    def define_current_view(self) -> None:
+    def define_current_view(self, moment: datetime | None = None) -> None:
         """Point the session's ``current_terminals`` view at the history as it is stored now."""
-        self.current_terminals().createOrReplaceTempView(CURRENT_TERMINALS_VIEW)
+        self.current_terminals(moment).createOrReplaceTempView(CURRENT_TERMINALS_VIEW)
 
     def define_views(self) -> None:
         """Let the session's SQL see every table, as it is stored now, under its name."""
@@ -130,13 +153,56 @@ class Warehouse:
             if faults:
                 raise RefusedInput(", ".join(f"{status}: {count}" for status, count in sorted(faults)))
 
+    def replace_together(self, **contents: DataFrame) -> None:
+        """Replace the named tables, all or none: they are written first, and one ledger entry then commits them."""
+        drafts = concurrently(self.spark, *(partial(self.tables[name].draft, rows) for name, rows in contents.items()))
+        self._ledger.update(drafts=dict(zip(contents, drafts)))
+        self.publish_drafts()
+
+    def publish_drafts(self) -> None:
+        """Finish a :meth:`replace_together` that was committed, also one whose job then failed."""
+        if drafts := self._progress("drafts"):
+            for name, draft in drafts.items():
+                self.tables[name].replace_by_draft(draft)
+            self._ledger.update(drafts={})
+
     def complete_days(self) -> list[date]:
         """The batch days whose loads and report are all stored, in order."""
-        return [date.fromisoformat(day) for day in self._ledger.read()["complete_days"]]
+        return list(map(date.fromisoformat, self._progress("complete_days")))
+
+    def stale_days(self) -> list[date]:
+        """The complete days whose report was made before an earlier day was loaded again, in order."""
+        return list(map(date.fromisoformat, self._progress("stale_days")))
 
     def mark_days(self, days: Iterable[date], complete: bool) -> None:
-        """Record that ``days`` are finished, or are about to be done again."""
-        before = set(self.complete_days())
-        after = before.union(days) if complete else before.difference(days)
-        if after != before:
-            self._ledger.update(complete_days=sorted(day.isoformat() for day in after))
+        """Record that ``days`` are finished, or are about to be loaded, which makes the later ones stale."""
+        days, done, stale = set(days), set(self.complete_days()), set(self.stale_days())
+        if days:
+            done = done | days if complete else done - days
+            stale = (stale if complete else stale | {day for day in done if day > min(days)}) - days
+            self._record(complete_days=sorted(map(str, done)), stale_days=sorted(map(str, stale)))
+
+    def unstamped(self, stamps: Stamps) -> list[date | None]:
+        """The days whose stamp is not the one with which they were last loaded or found unchanged."""
+        known = self._progress("stamps")
+        return [day for day, stamp in stamps.items() if stamp is None or stamp != known.get(str(day))]
+
+    def record_stamps(self, stamps: Stamps) -> None:
+        """Note that the stored days agree with the input that has these stamps."""
+        self._record(stamps=self._progress("stamps") | {str(day): stamp for day, stamp in stamps.items()})
+
+    def load_times(self) -> dict[date, datetime]:
+        """When the snapshots take effect that don't at the start of their day."""
+        times = self._progress("load_times")
+        return {date.fromisoformat(day): datetime.fromisoformat(moment) for day, moment in times.items()}
+
+    def record_load_times(self, times: Mapping[date, datetime]) -> None:
+        """Note when the snapshots of these days take effect; their next load stamps the history with it."""
+        self._record(load_times=self._progress("load_times") | {str(day): str(at) for day, at in times.items()})
+
+    def _progress(self, name: str):
+        return self._ledger.read().get(name, _NO_PROGRESS[name])
+
+    def _record(self, **progress) -> None:
+        if any(self._progress(name) != value for name, value in progress.items()):
+            self._ledger.update(**progress)

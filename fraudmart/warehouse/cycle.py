@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import partial
@@ -14,74 +14,24 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_literal, instant, is_one_of
 from fraudmart.modes import Mode
-from fraudmart.operators.frames import around, days_in
+from fraudmart.operators.frames import around
 from fraudmart.rules import corrected, parity
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.timeline import in_periods, periods_near
 from fraudmart.session import cached, concurrently
-from fraudmart.sources.files import TextFiles
-from fraudmart.sources.office_files import named_days
+from fraudmart.sources.records import ACCEPTED
 from fraudmart.sources.staging import Staging
-from fraudmart.warehouse import file_loads, loads
-from fraudmart.warehouse.catalog import Warehouse
+from fraudmart.sources.tables import LOADED
+from fraudmart.warehouse import loads
+from fraudmart.warehouse.catalog import RefusedInput, Warehouse
+from fraudmart.warehouse.feeds import OfficeFiles, StagedFeeds
 
+# How many days share one write per table. What is stored does not depend on it.
 DAYS_PER_PASS = 7
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class StagedFeeds:
-    """The three daily feeds as tables with a ``batch_date``."""
-
-    transactions: DataFrame
-    snapshots: DataFrame
-    blacklist: DataFrame
-
-    @classmethod
-    def of(cls, staging: Staging) -> StagedFeeds:
-        staging.require_columns("card_transactions", "terminal_snapshots", "passport_blacklist")
-        return cls(staging.transactions, staging.snapshots, staging.blacklist)
-
-    def days(self) -> list[date]:
-        """The days on which any feed delivered rows."""
-        return days_in(self.transactions, self.snapshots, self.blacklist)
-
-    def load(self, warehouse: Warehouse, days: Sequence[date]) -> None:
-        """Store the rows of ``days``."""
-        concurrently(
-            warehouse.spark,
-            partial(loads.load_transactions, warehouse, self.transactions, days),
-            partial(loads.load_snapshots, warehouse, self.snapshots, days),
-            partial(loads.load_blacklist, warehouse, self.blacklist, days),
-        )
-
-
-@dataclass(frozen=True)
-class OfficeFiles:
-    """The three daily feeds as text files and workbooks with the day in their names."""
-
-    transaction_files: TextFiles
-    workbook_files: DataFrame
-
-    @classmethod
-    def of(cls, staging: Staging) -> OfficeFiles:
-        return cls(staging.transaction_files, staging.workbook_files)
-
-    def days(self) -> list[date]:
-        """The days that any file is named for."""
-        return named_days(self.transaction_files.paths(), self.workbook_files)
-
-    def load(self, warehouse: Warehouse, days: Sequence[date]) -> None:
-        """Store the acceptable files of ``days``, and log the others."""
-        concurrently(
-            warehouse.spark,
-            partial(file_loads.load_transaction_files, warehouse, self.transaction_files, days),
-            partial(file_loads.load_terminal_workbooks, warehouse, self.workbook_files, days),
-            partial(file_loads.load_blacklist_workbooks, warehouse, self.workbook_files, days),
-        )
-
-
 @dataclass(frozen=True)
 class DailyCycle:
     """The daily job on a warehouse whose dimensions are loaded.
@@ -91,7 +41,8 @@ class DailyCycle:
     compared with ``cutoff``, by default the day itself.
 
     Every step replaces its own day, and a day is marked complete last. So a job that stopped
-    anywhere is repaired by running it again.
+    anywhere is repaired by running it again. A strict run stores the days before the first faulty
+    one and nothing of the others, and then raises.
     """
 
     warehouse: Warehouse
@@ -99,58 +50,100 @@ class DailyCycle:
     cutoff: date | None = None
     limits: Limits = DEFAULT_LIMITS
 
-    def run_day(self, day: date) -> None:
-        """Load and report one day, whether or not it was done before."""
+    def run_day(self, day: date, load_ts: datetime | None = None) -> None:
+        """Load and report one day, whether or not it was done before. Its snapshot may be given a ``load_ts``."""
+        if load_ts:
+            loads.set_load_time(self.warehouse, day, load_ts)
         self.run_days([day])
 
     def run_days(self, days: Sequence[date]) -> None:
         """Like :meth:`run_day` for each of ``days`` in order, but loading all of them in one pass."""
-        self.load(days)
-        self.report(days)
+        self._run(days, days, self.feeds.load)
 
     def backfill(self, days_per_pass: int = DAYS_PER_PASS) -> list[date]:
-        """Run all delivered days that are not complete, oldest first, and return them."""
-        complete = set(self.warehouse.complete_days())
-        pending = [day for day in self.feeds.days() if day not in complete]
+        """Bring the warehouse to where a first run on everything delivered would, and return the days done.
+
+        It loads the days that are not complete or whose delivery has changed, oldest first, and reports
+        them and all later days. Complete days before the first change are left alone.
+        """
+        warehouse, stamps = self.warehouse, self.feeds.stamped_days()
+        complete, touched = set(warehouse.complete_days()), warehouse.unstamped(stamps)
+        to_load = {day for day in stamps if day} - complete
+        if suspect := sorted(complete.intersection(touched)):
+            to_load.update(self.feeds.changed_days(warehouse, suspect))
+        later = (day for day in complete if to_load and day > min(to_load))
+        pending = sorted({*to_load, *later, *warehouse.stale_days()})
+        if None in touched and not to_load:
+            self.feeds.load_changes(warehouse, [])
         for days in batched(pending, days_per_pass):
-            self.run_days(days)
+            self._run([day for day in days if day in to_load], days, self.feeds.load_changes)
+        warehouse.record_stamps(stamps)
         return pending
 
     def load(self, days: Sequence[date]) -> None:
         """First half of a run: store the feeds and update the terminal history."""
-        self.warehouse.mark_days(days, complete=False)
-        self.feeds.load(self.warehouse, days)
-        _log.info("loaded %s", ", ".join(map(str, days)))
+        self._run(days, [], self.feeds.load)
 
     def report(self, days: Sequence[date]) -> None:
         """Second half of a run: store each day's report, and mark the days complete."""
         concurrently(self.warehouse.spark, *(partial(self._store_report, day) for day in days))
         self.warehouse.mark_days(days, complete=True)
-        _log.info("reported %s", ", ".join(map(str, days)))
+        _log.info("reported %s", ", ".join(map(str, days)) or "no day")
 
-    def _store_report(self, day: date) -> None:
+    def _run(self, to_load: Sequence[date], to_report: Sequence[date], load: Callable) -> None:
         warehouse = self.warehouse
+        warehouse.publish_drafts()
+        stop, faults = self._first_faults(to_load) if warehouse.strict and to_load else (date.max, "")
+        if days := [day for day in to_load if day < stop]:
+            warehouse.mark_days(days, complete=False)
+            warehouse.record_stamps(dict.fromkeys(days))
+            load(warehouse, days)
+            _log.info("loaded %s", ", ".join(map(str, days)))
+        self.report([day for day in to_report if day < stop])
+        if faults:
+            raise RefusedInput(faults)
+
+    def _first_faults(self, days: Sequence[date]) -> tuple[date, str]:
+        """The first of ``days`` that any feed has a fault on, and its faults. An undated file comes before all days."""
+        faulty = self.feeds.verdicts(self.warehouse, days).where(~F.col("status").isin(LOADED, ACCEPTED))
+        by_day = faulty.groupBy(F.coalesce("batch_date", day_literal(date.min)), "status")
+        found = sorted(by_day.agg(F.count("*"), F.min("origin")).collect())
+        if not found:
+            return date.max, ""
+        first = found[0][0]
+        faults = (f"{status}: {count}, such as in {origin}" for day, status, count, origin in found if day == first)
+        return first, f"refused {'undated files' if first == date.min else first} for {'; '.join(faults)}"
+
+    def _store_report(self, day: date) -> None:
+        warehouse, versioning = self.warehouse, self.warehouse.versioning
         so_far = F.col("batch_date") <= day_literal(day)
-        holders, blacklist = warehouse.cardholders.read(), warehouse.blacklist.read().where(so_far)
-        history = warehouse.versioning.known_on(warehouse.history.read(), day)
+        holders, listings = warehouse.cardholders.read(), warehouse.listings.read().where(so_far)
         if warehouse.mode is Mode.PARITY:
             transactions = warehouse.transactions.read().where(so_far)
-            hits = parity.all_rules(transactions, holders, blacklist, history, self.cutoff or day, self.limits)
+            history = versioning.known_on(warehouse.history.read(), day)
+            hits = parity.all_rules(transactions, holders, listings, history, self.cutoff or day, self.limits)
             warehouse.report.replace_partitions(parity.as_report(hits, day), [day])
             return
-        batch, history = warehouse.transactions.read([day]), warehouse.versioning.across_feeds(history)
-        with cached(self._predecessors(batch, day)) as predecessors:
-            hits = corrected.all_rules(batch.unionByName(predecessors), holders, blacklist, history, self.limits)
+        batch = warehouse.transactions.read([day])
+        event_days = around(warehouse.transactions.days_within(day), before=self.limits.horizon)
+        history = versioning.across_feeds(versioning.known_on(self._versions_from(min(event_days, default=day)), day))
+        with cached(self._predecessors(batch, day, event_days)) as predecessors:
+            hits = corrected.all_rules(batch.unionByName(predecessors), holders, listings, history, self.limits)
             warehouse.report.replace_partitions(corrected.as_report(loads.of_days(hits, [day]), day), [day])
 
-    def _predecessors(self, batch: DataFrame, day: date) -> DataFrame:
+    def _versions_from(self, first_day: date) -> DataFrame:
+        """The terminal versions that were not closed before ``first_day``; the folders of the others stay shut."""
+        history, load_times = self.warehouse.history, self.warehouse.load_times()
+        closing = {day: load_times[day].date() if day in load_times else day for day in history.days()}
+        return history.read(day for day, closed in closing.items() if closed >= first_day)
+
+    def _predecessors(self, batch: DataFrame, day: date, event_days: Sequence[date]) -> DataFrame:
         """The rows of earlier batches that lie shortly before a row of the day's ``batch``.
 
-        Only the event days that the batch touches are opened. Of past days, only rows near a late
+        Only the ``event_days`` that the batch touches are opened. Of past days, only rows near a late
         or just-after-midnight row of the same card are kept.
         """
         table, horizon = self.warehouse.transactions, self.limits.horizon
-        event_days = around(days_in(batch, column="event_dt"), before=horizon)
         earlier = table.read(other for other in table.days() if other < day).where(is_one_of("event_dt", event_days))
         reaching_back = batch.where(F.col("transaction_date") < instant(datetime.combine(day, time()) + horizon))
         wanted = periods_near(reaching_back, horizon, before=1, after=0)
@@ -167,7 +160,6 @@ def initialise(
     strict: bool = False,
 ) -> Warehouse:
     """Create or open the warehouse at ``root``, and load the staged dimensions into it."""
-    staging.require_columns("bank_clients", "bank_accounts", "bank_cards")
     warehouse = Warehouse.create(staging.spark, root, mode, by_office, reset, strict)
     loads.load_dimensions(warehouse, staging.clients, staging.accounts, staging.cards)
     return warehouse
@@ -184,10 +176,21 @@ def run_from_feeds(
 
 
 def run_from_files(
-    spark: SparkSession, input_dir: str, root: str, mode: Mode = Mode.CORRECTED, cutoff: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str,
+    mode: Mode = Mode.CORRECTED,
+    cutoff: date | None = None,
+    late: bool = True,
+    run_ts: datetime | None = None,
 ) -> Warehouse:
-    """Bring the warehouse at ``root`` up to date with the dimensions and office files in ``input_dir``."""
-    staging = Staging(spark, input_dir)
-    warehouse = initialise(staging, root, mode, by_office=True)
+    """Bring the warehouse at ``root`` up to date with the dimensions and office files in ``input_dir``.
+
+    ``late`` includes the second delivery of packed files. Files are logged with ``run_ts``, by default the clock.
+    """
+    staging = Staging(spark, input_dir, late)
+    run_ts = run_ts or datetime.now().replace(microsecond=0)
+    initialise(staging, root, mode, by_office=True)
+    warehouse = Warehouse(spark, root, run_ts=run_ts)
     DailyCycle(warehouse, OfficeFiles.of(staging), cutoff).backfill()
     return warehouse

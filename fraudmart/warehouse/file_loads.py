@@ -1,7 +1,8 @@
 """Loads of office files. A file is stored whole or not at all, and every verdict is logged.
 
-Like the staged loads, each takes the batch ``days`` to store and replaces exactly those. Files whose
-names hold no real date belong to no day; they are logged as ``'bad name'`` by every load.
+Like the staged loads, each takes the batch ``days`` to store and replaces exactly those; with
+``keep_others`` it replaces only the given files within them. Files whose names hold no real date
+belong to no day; they are logged as ``'bad name'`` by every load.
 """
 
 from __future__ import annotations
@@ -11,51 +12,82 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
-from fraudmart.functions.paths import file_day
-from fraudmart.functions.times import is_one_of
+from fraudmart.functions.paths import file_day, file_office
+from fraudmart.functions.times import instant, is_one_of
+from fraudmart.operators.joins import lookup
 from fraudmart.session import cached
 from fraudmart.sources import office_files
-from fraudmart.sources.files import TextFiles
+from fraudmart.sources.files import TextFiles, with_paths
 from fraudmart.sources.tables import Table
 from fraudmart.warehouse.catalog import Warehouse
 from fraudmart.warehouse.loads import as_stored_transactions, load_blacklist, load_snapshots
 
 
 def load_transaction_files(
-    warehouse: Warehouse, files: TextFiles, days: Sequence[date], cards: DataFrame | None = None
+    warehouse: Warehouse,
+    files: TextFiles,
+    days: Sequence[date],
+    cards: DataFrame | None = None,
+    keep_others: bool = False,
 ) -> None:
     """Store the transactions of the acceptable files. ``cards`` defaults to the warehouse's own."""
-    cards = warehouse.cards.read() if cards is None else cards
-    with cached(office_files.checked_lines(files.where(_is_due(days)))) as lines:
+    cards, files = warehouse.cards.read() if cards is None else cards, files.where(is_due(days))
+    with cached(office_files.checked_lines(files)) as lines:
         verdicts = office_files.judge_transaction_files(lines, cards)
-        logged = _logged(warehouse, warehouse.transaction_file_log, verdicts, days)
-        accepted = office_files.accepted_transactions(lines, logged)
-        warehouse.transactions.replace_partitions(as_stored_transactions(accepted), days)
+        logged = _logged(warehouse, warehouse.transaction_file_log, verdicts, files.paths(), days, keep_others)
+        rows = as_stored_transactions(office_files.accepted_transactions(lines, logged))
+        others = with_paths(warehouse.transactions.delivered(days if keep_others else []), logged, "left_anti")
+        warehouse.transactions.replace_partitions(rows.unionByName(others), days)
 
 
-def load_blacklist_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequence[date]) -> None:
+def load_blacklist_workbooks(
+    warehouse: Warehouse, files: DataFrame, days: Sequence[date], keep_others: bool = False
+) -> None:
     """Store the entries of the acceptable blacklist workbooks."""
-    with cached(office_files.blacklist_records(files.where(_is_due(days)))) as records:
-        logged = _logged(warehouse, warehouse.blacklist_file_log, office_files.judge_blacklist_workbooks(records), days)
-        load_blacklist(warehouse, office_files.accepted_blacklist(records, logged), days)
+    with cached(office_files.blacklist_records(files.where(is_due(days)))) as records:
+        verdicts = office_files.judge_blacklist_workbooks(records, warehouse.strict)
+        logged = _logged(warehouse, warehouse.blacklist_file_log, verdicts, files, days, keep_others)
+        others = with_paths(warehouse.blacklist.read(days if keep_others else []), logged, "left_anti")
+        load_blacklist(warehouse, office_files.accepted_blacklist(records, logged).unionByName(others), days)
 
 
-def load_terminal_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequence[date]) -> None:
+def load_terminal_workbooks(
+    warehouse: Warehouse, files: DataFrame, days: Sequence[date], keep_others: bool = False
+) -> None:
     """Merge the acceptable terminal workbooks into their offices' histories; a refused one deletes nothing."""
     if not warehouse.by_office:
         raise ValueError("each terminal workbook lists one office only: create the warehouse with by_office=True")
-    with cached(office_files.terminal_records(files.where(_is_due(days)))) as records:
-        logged = _logged(warehouse, warehouse.terminal_file_log, office_files.judge_terminal_workbooks(records), days)
-        load_snapshots(warehouse, office_files.accepted_snapshots(records, logged), days)
+    with cached(office_files.terminal_records(files.where(is_due(days)))) as records:
+        verdicts = office_files.judge_terminal_workbooks(records, warehouse.strict)
+        logged = _logged(warehouse, warehouse.terminal_file_log, verdicts, files, days, keep_others)
+        stored = warehouse.snapshots.delivered(days if keep_others else []).drop("status")
+        replaced = logged.select(file_office().alias("office"), "batch_date")
+        others = lookup(stored, replaced, ["office", "batch_date"], "left_anti")
+        load_snapshots(warehouse, office_files.accepted_snapshots(records, logged).unionByName(others), days)
 
 
-def _logged(warehouse: Warehouse, log: Table, verdicts: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Store the verdicts, also those on which a strict load then fails, and return the stored copy."""
-    log.replace_partitions(verdicts, days)
-    stored = log.read_last_write()
-    warehouse.vet(stored)
-    return stored
+def log_stray_workbooks(warehouse: Warehouse, files: DataFrame, days: Sequence[date], keep_others: bool) -> None:
+    """Log the workbooks that belong to neither feed, so that no delivered file goes unmentioned."""
+    verdicts = office_files.judge_stray_workbooks(files.where(is_due(days)))
+    _logged(warehouse, warehouse.stray_file_log, verdicts, files, days, keep_others)
+
 
+def replace_files(table: Table, rows: DataFrame, paths: DataFrame, days: Sequence[date], keep_others: bool) -> None:
+    """Make ``rows`` what a table holds about the files at ``paths``, which are undated or dated on ``days``."""
+    others = with_paths(table.read([*days, None] if keep_others else []), paths, "left_anti")
+    table.replace_partitions(rows.unionByName(others), days)
 
-def _is_due(days: Sequence[date]) -> Column:
+
+def is_due(days: Sequence[date]) -> Column:
+    """Whether a file is named for one of ``days``, or for none at all."""
     return is_one_of(file_day(), days) | file_day().isNull()
+
+
+def _logged(
+    warehouse: Warehouse, log: Table, verdicts: DataFrame, paths: DataFrame, days: Sequence[date], keep_others: bool
+) -> DataFrame:
+    """Store the verdicts on ``paths``, also those on which a strict load then fails, and return the stored copy."""
+    replace_files(log, verdicts.withColumn("run_ts", instant(warehouse.run_ts)), paths, days, keep_others)
+    stored = with_paths(log.read_last_write(), paths) if keep_others else log.read_last_write()
+    warehouse.vet(stored)
+    return stored

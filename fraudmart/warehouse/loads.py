@@ -7,8 +7,8 @@ exactly those days, so running it again changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
-from functools import partial
+from datetime import date, datetime, time
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from fraudmart.functions.money import amount_value
 from fraudmart.functions.times import day_literal, is_one_of
 from fraudmart.operators.constraints import is_too_long, orphans
 from fraudmart.operators.joins import flag_members, lookup
-from fraudmart.rules.holders import cardholders
-from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, OPERATION, text_columns
-from fraudmart.session import cached, concurrently, materialize
+from fraudmart.rules.holders import cardholders, new_listings
+from fraudmart.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, OPERATION, TERMINAL, text_columns
+from fraudmart.session import cached, materialize
 from fraudmart.sources.tables import LOADED
 from fraudmart.warehouse.catalog import Warehouse
 
@@ -37,13 +37,7 @@ def load_dimensions(warehouse: Warehouse, clients: DataFrame, accounts: DataFram
         for screened in (clients, accounts, cards):
             warehouse.vet(screened)
         holders = cardholders(clients.where(is_loaded), accounts.where(is_loaded), cards.where(is_loaded))
-        concurrently(
-            warehouse.spark,
-            partial(warehouse.clients.replace, clients),
-            partial(warehouse.accounts.replace, accounts),
-            partial(warehouse.cards.replace, cards),
-            partial(warehouse.cardholders.replace, holders),
-        )
+        warehouse.replace_together(clients=clients, accounts=accounts, cards=cards, cardholders=holders)
 
 
 def screen_dimension(
@@ -97,8 +91,15 @@ def as_stored_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def load_blacklist(warehouse: Warehouse, entries: DataFrame, days: Sequence[date]) -> None:
-    """Store blacklist entries as they came, repeats included."""
-    warehouse.blacklist.replace_partitions(_with_defaults(of_days(entries, days), file_path=F.lit(None)), days)
+    """Store blacklist entries as they came, repeats included, and bring the listings up to date."""
+    if not days:
+        return
+    entries, first_day = of_days(entries, days), min(days)
+    warehouse.vet(overlong_rows(entries, BLACKLIST))
+    warehouse.blacklist.replace_partitions(_with_defaults(entries, file_path=F.lit(None)), days)
+    redone = [day for day in {*warehouse.listings.days(), *warehouse.blacklist.days()} if day >= first_day]
+    known = warehouse.listings.read(day for day in warehouse.listings.days() if day < first_day)
+    warehouse.listings.replace_partitions(new_listings(warehouse.blacklist.read(redone), known), redone)
 
 
 def load_snapshots(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[date]) -> None:
@@ -110,6 +111,8 @@ def load_snapshots(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[da
     if not days:
         return
     versioning, delivered = warehouse.versioning, of_days(snapshots, days)
+    _check_rising({*warehouse.snapshots.days(), *days}, warehouse.load_times())
+    warehouse.vet(snapshot_faults(warehouse, delivered))
     kept = versioning.kept_rows(delivered).withColumn("status", F.lit(LOADED))
     screened = kept.unionByName(versioning.left_out_rows(delivered))
 
@@ -118,12 +121,33 @@ def load_snapshots(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[da
     if stored.get("load_no") != warehouse.history.notes.get("load_no"):
         first_day = min(first_day, date.fromisoformat(stored["changed_from"]))
     load_no = stored.get("load_no", 0) + 1
-    warehouse.snapshots.replace_partitions(
-        screened, days, warehouse.vet, load_no=load_no, changed_from=first_day.isoformat()
-    )
+    warehouse.snapshots.replace_partitions(screened, days, load_no=load_no, changed_from=first_day.isoformat())
     _redo_history(warehouse, first_day, load_no)
 
 
+def load_snapshot_at(warehouse: Warehouse, snapshots: DataFrame, day: date, load_ts: datetime | None = None) -> None:
+    """Like :func:`load_snapshots` for one day, whose snapshot takes effect at ``load_ts``, by default now."""
+    set_load_time(warehouse, day, load_ts or warehouse.run_ts)
+    load_snapshots(warehouse, snapshots, [day])
+
+
+def set_load_time(warehouse: Warehouse, day: date, load_ts: datetime) -> None:
+    """Let the snapshot of ``day`` take effect at ``load_ts``, after those of earlier days and before later ones."""
+    _check_rising({*warehouse.snapshots.days(), day}, warehouse.load_times() | {day: load_ts})
+    warehouse.record_load_times({day: load_ts})
+
+
+def snapshot_faults(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """The rows on which a strict load of ``snapshots`` fails, with the reason in ``status``."""
+    left_out = warehouse.versioning.left_out_rows(snapshots)
+    return left_out.unionByName(overlong_rows(snapshots, TERMINAL).select(*left_out.columns))
+
+
+def overlong_rows(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with over-long text in a column of ``schema``, with the ``status`` ``'too long'``."""
+    return rows.where(is_too_long(text_columns(schema))).withColumn("status", F.lit("too long"))
+
+
 def repair_history(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     """Load late snapshots, and return the history with the versions that they changed marked ``repaired``."""
     before = warehouse.history.read()
@@ -141,14 +165,21 @@ def _redo_history(warehouse: Warehouse, first_day: date, load_no: int) -> None:
     versioning = warehouse.versioning
     snapshot_days = [day for day in warehouse.snapshots.days() if day >= first_day]
     reopened = [day for day in warehouse.history.days() if day >= first_day]
-    current = warehouse.history.read(reopened).where(F.to_date("start_dttm") < day_literal(first_day))
+    current = warehouse.history.read(reopened).where(F.col("opened_on") < day_literal(first_day))
     versions = versioning.extend(
         current, warehouse.snapshots.read(snapshot_days), warehouse.snapshots.delivered(snapshot_days)
     )
-    versions = versions.withColumns({"version_id": versioning.version_id(), "closed_on": versioning.closed_on()})
-    warehouse.history.replace_partitions(versions, reopened, load_no=load_no)
+    stamped = versioning.stamped(versions, warehouse.load_times())
+    warehouse.history.replace_partitions(stamped, reopened, load_no=load_no)
     warehouse.define_current_view()
 
 
+def _check_rising(days: set[date], load_times: dict[date, datetime]) -> None:
+    effective = [(day, load_times.get(day, datetime.combine(day, time()))) for day in sorted(days)]
+    for (day, moment), (next_day, next_moment) in pairwise(effective):
+        if next_moment <= moment:
+            raise ValueError(f"the snapshot of {next_day} must take effect after that of {day}, at {moment}")
+
+
 def _with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
     return rows.select("*", *(value.alias(name) for name, value in defaults.items() if name not in rows.columns))

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.operators.frames import count_by_side
-from fraudmart.operators.merge import merge_into
+from fraudmart.operators.merge import CorrectedTable
 from fraudmart.rules.timeline import with_event_day
 from fraudmart.schemas import DATE, OPERATION, TEXT, TRANSACTIONS, declare
-from fraudmart.session import concurrently
+from fraudmart.session import cached
 from fraudmart.sources.tables import Table
 from fraudmart.warehouse.loads import of_days
 
@@ -20,24 +19,23 @@ from fraudmart.warehouse.loads import of_days
 class LatestTransactions:
     """The latest state of each transaction id.
 
-    The row of the latest batch wins whole; within a batch, the greatest row. Ids are filed under the
-    batch that first brought them, so a merge adds one partition and rewrites the few with resends.
-    Neither repeating a batch nor changing the order of batches changes the result.
+    The row of the latest batch wins whole; within a batch, the greatest row. A merge adds the new ids,
+    and stores the few that it changes apart, so it rewrites nothing. Neither repeating a batch nor
+    changing the order of batches changes the result.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = Table(spark, f"{root}/latest", declare(TRANSACTIONS, first_batch_date=DATE), ["first_batch_date"])
+        schema = declare(TRANSACTIONS, first_batch_date=DATE)
+        parts = (Table(spark, f"{root}/{name}", schema, ["first_batch_date"]) for name in ("first", "corrections"))
+        self.table = CorrectedTable(*parts, "transaction_id", self._winners)
         self.without_id = Table(spark, f"{root}/without_id", TRANSACTIONS, ["batch_date"])
 
     def merge(self, transactions: DataFrame, day: date) -> None:
-        """Merge the batch of ``day``, and quarantine its rows that have no id."""
-        batch = of_days(transactions, [day])
-        keyed = batch.where("transaction_id IS NOT NULL").withColumn("first_batch_date", F.col("batch_date"))
-        concurrently(
-            self.table.spark,
-            partial(merge_into, self.table, keyed, "transaction_id", self._winners),
-            partial(self.without_id.replace_partitions, batch.where("transaction_id IS NULL"), [day]),
-        )
+        """Merge the batch of ``day``, which is read once, and quarantine its rows that have no id."""
+        with cached(of_days(transactions, [day])) as batch:
+            self.without_id.replace_partitions(batch.where("transaction_id IS NULL"), [day])
+            keyed = batch.where("transaction_id IS NOT NULL")
+            self.table.merge(keyed.withColumn("first_batch_date", F.col("batch_date")))
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:
@@ -80,6 +78,14 @@ class BlacklistRegister:
         )
 
 
+def file_by_event_day(transactions: DataFrame, path: str) -> DataFrame:
+    """Store transactions by event day and, within it, by batch, so that a filter on either opens only its folders."""
+    schema = declare(TRANSACTIONS, event_dt=DATE)
+    table = Table(transactions.sparkSession, path, schema, ["event_dt", "batch_date"], rebalance=True)
+    table.replace(with_event_day(transactions))
+    return table.read()
+
+
 def store_by_event_day(transactions: DataFrame, path: str) -> Table:
     """Rewrite transactions into evenly sized files by the day they happened, so late rows join their day.
 

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_literal, is_one_of
+from fraudmart.operators.bloom import thin_out
 from fraudmart.operators.frames import around, count_by_side, days_in
 from fraudmart.operators.joins import lookup
 from fraudmart.rules import corrected
-from fraudmart.rules.holders import listed_earlier
+from fraudmart.rules.holders import by_card, new_listings
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.revision import Revision
 from fraudmart.rules.terminals import terminal_versioning
@@ -41,8 +42,8 @@ class RestatedReport:
     ) -> None:
         """Take in everything delivered since the last call, up to ``day``; a day already taken in is skipped.
 
-        The inputs are whole tables, and ``transactions`` has an ``event_dt`` to prune by. Only the
-        affected event days are replaced, and on past days only the affected hours are judged again.
+        The inputs are whole tables, and ``transactions`` should be stored by its ``event_dt``. Only the
+        affected event days are opened, and on past days only the affected hours are judged again.
         """
         notes, horizon = self.report.notes, self.limits.horizon
         done = date.fromisoformat(notes.get("through", date.min.isoformat()))
@@ -71,10 +72,13 @@ class RestatedReport:
 
 def _touched(past: DataFrame, holders: DataFrame, blacklist: DataFrame, is_new: Column) -> DataFrame:
     """The events of past days that have just arrived, or that a new listing covers."""
-    relisted = lookup(holders, listed_earlier(blacklist, is_new), "passport", "inner").select("card_num", "listed_from")
-    in_reach = past.where(F.col("event_dt") >= blacklist.where(is_new).agg(F.min("date_bl")).scalar())
-    covered = lookup(in_reach, relisted, "card_num", "left_semi", F.expr("event_dt >= listed_from"))
-    return past.where(is_new).unionByName(covered).select("card_num", "transaction_date", "event_dt")
+    news = new_listings(blacklist.where(is_new), blacklist.where(~is_new)).dropna()
+    relisted = lookup(holders, news, {"passport": "passport_num"}, "inner").select("card_num", "date_bl")
+    relisted = materialize(relisted, "relisted-cards")
+    in_reach = thin_out(past.where(F.col("event_dt") >= relisted.agg(F.min("date_bl")).scalar()), relisted, "card_num")
+    in_reach = materialize(in_reach.select("card_num", "transaction_date", "event_dt"), "relisted-events")
+    covered = by_card(in_reach, relisted, "left_semi", F.expr("event_dt >= date_bl"))
+    return past.where(is_new).select(*covered.columns).unionByName(covered)
 
 
 def _difference(before: DataFrame, after: DataFrame, day: date) -> DataFrame:
