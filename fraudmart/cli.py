@@ -8,7 +8,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +18,16 @@ from fraudmart.plans.registry import JOBS
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.session import session_builder
 from fraudmart.sources.database import SourceDatabase
-from fraudmart.sources.files import stream_text_files
-from fraudmart.sources.staging import TRANSACTION_FILE_NAMES, Staging
-from fraudmart.streaming.ingest import TransactionFileLoader
+from fraudmart.sources.named_tables import load_path
+from fraudmart.sources.staging import Staging
+from fraudmart.streaming.ingest import LooseFileLoader
 from fraudmart.warehouse import status
 from fraudmart.warehouse.catalog import Warehouse
-from fraudmart.warehouse.cycle import DailyCycle, OfficeFiles, StagedFeeds, initialise
+from fraudmart.warehouse.cycle import DailyCycle, initialise
 from fraudmart.warehouse.database_import import import_dimensions
+from fraudmart.warehouse.feeds import OfficeFiles, StagedFeeds
 
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, bool: json.loads}
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, time: time.fromisoformat, bool: json.loads}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("--input", required=True, help="folder with the daily feeds")
     run.add_argument("--day", type=date.fromisoformat, help="run only this day, even if it is complete")
+    run.add_argument("--load-ts", type=_moment, metavar="TIME", help="when that day's snapshot takes effect, or 'now'")
     run.add_argument("--cutoff", type=date.fromisoformat, help="expiry cutoff of the parity rules")
     run.add_argument("--city-gap", type=_minutes, default=DEFAULT_LIMITS.city_gap, metavar="MINUTES")
     run.add_argument("--burst-length", type=int, default=DEFAULT_LIMITS.burst_length, metavar="REJECTIONS")
@@ -74,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--input", required=True, help="folder in which transaction files land")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else catch up and stop")
 
+    load = add("load", _load, on_warehouse=False, prints=True)
+    load.add_argument("path", help="a file, a folder, or a pattern of file names")
+    load.add_argument("--into", required=True, help="folder for the tables")
+    load.add_argument("--table", help="one name for all files, in place of their own")
+
     add("status", _status, prints=True)
     add("sql", _sql, prints=True).add_argument("statement")
     add("jobs", _jobs, on_warehouse=False)
@@ -98,27 +105,34 @@ def _init(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Load and report every delivered day that is not complete, or one given day."""
+    """Load and report every delivered day that is not complete or has changed, or one given day."""
+    if options.load_ts and not options.day:
+        raise SystemExit("--load-ts needs --day")
     warehouse = Warehouse(_spark(), options.warehouse, options.strict)
     feeds = (OfficeFiles if warehouse.by_office else StagedFeeds).of(Staging(warehouse.spark, options.input))
     limits = Limits(options.city_gap, options.burst_length, options.burst_span)
     cycle = DailyCycle(warehouse, feeds, options.cutoff, limits)
     if options.day:
-        cycle.run_day(options.day)
+        cycle.run_day(options.day, options.load_ts)
     days = [options.day] if options.day else cycle.backfill()
     print("completed:", ", ".join(map(str, days)) or "nothing was pending")
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Load transaction files as they land, each exactly once."""
-    loader = TransactionFileLoader(Warehouse(_spark(), options.warehouse))
-    files = stream_text_files(loader.spark, options.input, TRANSACTION_FILE_NAMES)
+    loader = LooseFileLoader(Warehouse(_spark(), options.warehouse), options.input)
+    files = loader.arrivals()
     if options.every:
         loader.writer(files).trigger(processingTime=options.every).start().awaitTermination()
     else:
         loader.catch_up(files)
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Store workbooks and semicolon-separated files of any layout as typed tables."""
+    _deliver(load_path(_spark(), options.path, options.into, options.table), options)
+
+
 def _status(options: argparse.Namespace) -> None:
     """Count what the warehouse holds for each batch day, latest first."""
     _deliver(status.day_counts(Warehouse(_spark(), options.warehouse)).orderBy("batch_date", ascending=False), options)
@@ -139,9 +153,13 @@ def _jobs(_options: argparse.Namespace) -> None:
 
 
 def _job(options: argparse.Namespace) -> None:
-    """Run one ready-made job."""
-    job, settings = JOBS[options.name], {}
-    known = list(inspect.signature(job).parameters)[2:]
+    """Run one ready-made job. Its run dates, cutoffs and moments are the clock's unless they are set."""
+    job, now = JOBS[options.name], _moment("now")
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    known, by_clock = [parameter.name for parameter in parameters], {date: now.date(), datetime: now}
+    settings = {each.name: by_clock[type(each.default)] for each in parameters if type(each.default) in by_clock}
+    if "cutoff" in known:
+        settings.setdefault("cutoff", str(now))
     for name, _, text in (setting.partition("=") for setting in options.set):
         if name not in known:
             raise SystemExit(f"{options.name} has no parameter {name!r}; it takes: {', '.join(known) or 'none'}")
@@ -158,6 +176,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _moment(text: str) -> datetime:
+    return datetime.now().replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+
+
 def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 

@@ -1,73 +1,90 @@
-"""The streaming jobs, each backfilled by replaying an input folder through it in batch order."""
+"""The streaming jobs, each backfilled by replaying an input folder through it, ``days`` batches at a time.
+
+Running one again with the same ``output_dir`` resumes it, with whatever it has not seen yet.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.plans.inputs import Inputs
-from fraudmart.session import scratch_path
-from fraudmart.sources.files import PackedText, stream_text_files
-from fraudmart.sources.staging import TRANSACTION_FILE_NAMES
+from fraudmart.plans.inputs import Inputs, output_path
+from fraudmart.sources.files import PackedText
 from fraudmart.streaming import alerts, ingest, monitors
-from fraudmart.streaming.landing import replay
+from fraudmart.streaming.landing import by_batch_date, replay
 from fraudmart.warehouse.catalog import Warehouse
-from fraudmart.warehouse.cycle import StagedFeeds, initialise
+from fraudmart.warehouse.cycle import initialise
+from fraudmart.warehouse.feeds import StagedFeeds
 
 
-def stream_daily_cycle(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_daily_cycle(spark: SparkSession, input_dir: str, output_dir: str | None = None, days: int = 1) -> DataFrame:
     """Run the daily job by itself as whole days arrive, and return its report."""
     bank = Inputs(spark, input_dir)
-    job = ingest.DailyCycleStream(initialise(bank, scratch_path(spark, "warehouse")))
-    return replay(job, bank.transactions, bank.snapshots, bank.blacklist, ingest.seals_of(StagedFeeds.of(bank)))
+    job = ingest.DailyCycleStream(initialise(bank, output_path(spark, output_dir, "streamed_warehouse")))
+    feeds = bank.transactions, bank.snapshots, bank.blacklist
+    return replay(job, *feeds, ingest.seals_of(StagedFeeds(*feeds)), delivery_no=by_batch_date(days))
 
 
-def stream_transaction_files(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_transaction_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load transaction files as they land, in no particular order, each exactly once."""
     bank = Inputs(spark, input_dir)
-    job = ingest.TransactionFileLoader(Warehouse.create(spark, scratch_path(spark, "warehouse")), bank.cards)
+    warehouse = Warehouse.create(spark, output_path(spark, output_dir, "streamed_file_warehouse"))
     if isinstance(packed := bank.transaction_files, PackedText):
+        job = ingest.TransactionFileLoader(warehouse, bank.cards)
         return replay(job, packed.files, delivery_no=(F.xxhash64("file_path") >= 0).cast("int"))
-    job.catch_up(stream_text_files(spark, input_dir, TRANSACTION_FILE_NAMES))
+    job = ingest.LooseFileLoader(warehouse, input_dir, bank.cards)
+    job.catch_up(job.arrivals())
     return job.result()
 
 
-def stream_distinct_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_distinct_transactions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, days: int = 1
+) -> DataFrame:
     """Drop resent copies from the transaction stream."""
-    job = ingest.DistinctTransactions(spark, scratch_path(spark, "distinct"))
-    return replay(job, Inputs(spark, input_dir).transactions)
+    job = ingest.DistinctTransactions(spark, output_path(spark, output_dir, "distinct_transactions"))
+    return replay(job, Inputs(spark, input_dir).transactions, delivery_no=by_batch_date(days))
 
 
-def stream_invalid_account(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_invalid_account(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, days: int = 1
+) -> DataFrame:
     """Alert on transactions on expired accounts as they arrive."""
     bank = Inputs(spark, input_dir)
-    return replay(alerts.ExpiredAccountAlerts(spark, scratch_path(spark, "alerts"), bank.holders), bank.transactions)
+    job = alerts.ExpiredAccountAlerts(spark, output_path(spark, output_dir, "account_alerts"), bank.holders)
+    return replay(job, bank.transactions, delivery_no=by_batch_date(days))
 
 
-def stream_blacklist_hits(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_blacklist_hits(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, days: int = 1
+) -> DataFrame:
     """Match transactions with blacklist entries, also when a listing arrives after what it covers."""
     bank = Inputs(spark, input_dir)
-    job = alerts.BlacklistAlerts(spark, scratch_path(spark, "alerts"), bank.holders)
-    return replay(job, bank.transactions, bank.blacklist)
+    job = alerts.BlacklistAlerts(spark, output_path(spark, output_dir, "blacklist_alerts"), bank.holders)
+    return replay(job, bank.transactions, bank.blacklist, delivery_no=by_batch_date(days))
 
 
-def stream_city_change(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_city_change(spark: SparkSession, input_dir: str, output_dir: str | None = None, days: int = 1) -> DataFrame:
     """Detect quick changes of city across batches and despite late rows."""
     bank = Inputs(spark, input_dir)
-    return replay(alerts.CityChangeAlerts(spark, scratch_path(spark, "alerts"), bank.history), bank.transactions)
+    job = alerts.CityChangeAlerts(spark, output_path(spark, output_dir, "city_alerts"), bank.history)
+    return replay(job, bank.transactions, delivery_no=by_batch_date(days))
 
 
-def stream_reject_burst(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_reject_burst(spark: SparkSession, input_dir: str, output_dir: str | None = None, days: int = 1) -> DataFrame:
     """Detect bursts of rejections across batches and despite late rows."""
-    return replay(alerts.RejectBurstAlerts(spark, scratch_path(spark, "alerts")), Inputs(spark, input_dir).transactions)
+    job = alerts.RejectBurstAlerts(spark, output_path(spark, output_dir, "burst_alerts"))
+    return replay(job, Inputs(spark, input_dir).transactions, delivery_no=by_batch_date(days))
 
 
-def stream_terminal_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_terminal_rejects(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, days: int = 1
+) -> DataFrame:
     """Keep each terminal's hourly rejection rate up to date."""
-    job = monitors.TerminalRejectRates(spark, scratch_path(spark, "reject-rates"))
-    return replay(job, Inputs(spark, input_dir).transactions)
+    job = monitors.TerminalRejectRates(spark, output_path(spark, output_dir, "reject_rates"))
+    return replay(job, Inputs(spark, input_dir).transactions, delivery_no=by_batch_date(days))
 
 
-def stream_card_status(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_card_status(spark: SparkSession, input_dir: str, output_dir: str | None = None, days: int = 1) -> DataFrame:
     """Keep each card's latest operation and running counts up to date."""
-    return replay(monitors.CardStatus(spark, scratch_path(spark, "card-status")), Inputs(spark, input_dir).transactions)
+    job = monitors.CardStatus(spark, output_path(spark, output_dir, "card_status"))
+    return replay(job, Inputs(spark, input_dir).transactions, delivery_no=by_batch_date(days))

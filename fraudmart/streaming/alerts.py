@@ -17,14 +17,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fraudmart.functions.times import day_literal, is_one_of
+from fraudmart.operators.bloom import thin_out
 from fraudmart.operators.frames import around, days_in
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, salted_lookup
 from fraudmart.rules import corrected
-from fraudmart.rules.holders import listed_earlier, listings
+from fraudmart.rules.holders import by_card, new_listings
 from fraudmart.rules.policy import DEFAULT_LIMITS, Limits
 from fraudmart.rules.revision import Revision
 from fraudmart.rules.timeline import card_events, with_event_day
-from fraudmart.schemas import BLACKLIST, COUNT, DATE, TEXT, TIME, TRANSACTIONS, declare
+from fraudmart.schemas import BLACKLIST, DATE, TEXT, TIME, TRANSACTIONS, declare
 from fraudmart.session import cached, concurrently, materialize
 from fraudmart.sources.tables import Table
 from fraudmart.streaming.job import StreamJob, append_once
@@ -33,7 +34,7 @@ ALERT = declare(transaction_id=TEXT, card_num=TEXT, event_ts=TIME)
 
 
 class ExpiredAccountAlerts(StreamJob):
-    """Transactions on expired accounts: a stateless join with the static ``holders``."""
+    """Transactions on expired accounts: each micro-batch by itself is joined with the static ``holders``."""
 
     SCHEMA = declare(ALERT, account=TEXT, valid_to=DATE, phone=TEXT)
 
@@ -41,19 +42,26 @@ class ExpiredAccountAlerts(StreamJob):
         super().__init__(spark, root)
         expiring = holders.where("account_valid_to IS NOT NULL")
         self._holders = materialize(expiring.select("card_num", "account", "account_valid_to", "phone"), "holders")
+        self.alerts = Table(spark, f"{root}/alerts", self.SCHEMA)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
-        hits = corrected.invalid_account(transactions, self._holders)
-        alerts = hits.withColumnsRenamed({"transaction_date": "event_ts", "account_valid_to": "valid_to"})
-        sink = self._checkpointed(alerts.select(*self.SCHEMA.names))
-        return sink.format("parquet").option("path", f"{self.root}/alerts")
+        return self._for_each_batch(transactions, self._process)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/alerts")
+        return self.alerts.read()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        hits = corrected.invalid_account(batch, self._holders)
+        alerts = hits.withColumnsRenamed({"transaction_date": "event_ts", "account_valid_to": "valid_to"})
+        append_once(self.alerts, alerts, batch_id)
 
 
 class BlacklistAlerts(StreamJob):
-    """Transactions under a blacklisted passport, each alerted once, whichever of the two arrives first."""
+    """Transactions under a blacklisted passport, each alerted once, whichever of the two arrives first.
+
+    Only entries that list a cardholder for the first time, or earlier than before, are kept, and only
+    they make the job look back.
+    """
 
     SCHEMA = declare(ALERT, passport=TEXT, event_dt=DATE)
 
@@ -61,38 +69,37 @@ class BlacklistAlerts(StreamJob):
         super().__init__(spark, root)
         self._passports = materialize(holders.select("card_num", "passport").dropna(), "passports")
         self.events = Table(spark, f"{root}/events", self.SCHEMA, ["event_dt"])
-        self.entries = Table(spark, f"{root}/entries", declare(BLACKLIST, arrival=COUNT))
+        self.listings = Table(spark, f"{root}/listings", BLACKLIST)
         self.alerts = Table(spark, f"{root}/alerts", self.SCHEMA, ["event_dt"])
 
     def writer(self, transactions: DataFrame, blacklist: DataFrame) -> DataStreamWriter:
-        events = with_event_day(card_events(transactions)).withColumnRenamed("transaction_date", "event_ts")
-        both = events.select(*ALERT.names, "event_dt").unionByName(blacklist.dropna(), allowMissingColumns=True)
-        return self._for_each_batch(both, self._process)
+        events = card_events(transactions).select("transaction_id", "card_num", "transaction_date")
+        return self._for_each_batch(events.unionByName(blacklist.dropna(), allowMissingColumns=True), self._process)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("event_dt")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        entries = batch.where("passport_num IS NOT NULL").withColumn("arrival", F.lit(batch_id))
+        held = with_event_day(by_card(card_events(batch), self._passports))
+        holders = self._passports.select("passport").distinct()
+        entries = lookup(batch, holders, {"passport_num": "passport"}, "left_semi")
         concurrently(
             self.spark,
-            partial(append_once, self.events, lookup(batch, self._passports, "card_num", "inner"), batch_id),
-            partial(append_once, self.entries, entries, batch_id),
+            partial(append_once, self.events, held.withColumnRenamed("transaction_date", "event_ts"), batch_id),
+            partial(append_once, self.listings, new_listings(entries, self.listings.read()), batch_id),
         )
-        # Entries that only repeat what is known open no stored day.
-        new_events = self.events.read_last_write()
-        news = listed_earlier(self.entries.read(), F.col("arrival") == batch_id)
-        starts = days_in(new_events, news.selectExpr("listed_from AS event_dt"), column="event_dt")
-        days = [day for day in self.events.days() if starts and day >= starts[0]]
-
-        on_arrival = self._covered(new_events, listings(self.entries.read()))
-        in_hindsight = self._covered(self.events.read(days), news)
-        hits = on_arrival.unionByName(in_hindsight).distinct()
-        unseen = lookup(hits, self.alerts.read(days), ALERT.names, "left_anti", nulls_match=True)
-        append_once(self.alerts, unseen, batch_id)
+        new_events, news = self.events.read_last_write(), self.listings.read_last_write()
+        starts = days_in(news, column="date_bl")
+        past = self.events.read(day for day in self.events.days() if starts and day >= starts[0])
+        hits = self._covered(new_events, self.listings.read()).unionByName(self._covered(past, news)).distinct()
+        with cached(hits) as hits:
+            alerted = self.alerts.read(days_in(hits, column="event_dt"))
+            append_once(self.alerts, lookup(hits, alerted, ALERT.names, "left_anti", nulls_match=True), batch_id)
 
     def _covered(self, events: DataFrame, listed: DataFrame) -> DataFrame:
-        return lookup(events, listed, "passport", "left_semi", F.expr("event_dt >= listed_from"))
+        listed = listed.selectExpr("passport_num AS passport", "date_bl")
+        likely = thin_out(events, listed, "passport")
+        return salted_lookup(likely, listed, "passport", "event_ts", "left_semi", F.expr("event_dt >= date_bl"))
 
 
 class SequenceAlerts(StreamJob):

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fraudmart.operators.frames import union_all
+from fraudmart.functions.times import instant
+from fraudmart.operators.frames import count_by_side, days_in
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.merge import partitions_of
 from fraudmart.rules.timeline import with_event_day
 from fraudmart.schemas import BLACKLIST, COUNT, DATE, OPERATION, SNAPSHOTS, TEXT, TRANSACTIONS, declare
 from fraudmart.session import cached
 from fraudmart.sources import office_files
-from fraudmart.sources.files import PackedText
+from fraudmart.sources.files import LooseText, PackedText, TextFiles, literal_glob, stream_paths, with_paths
+from fraudmart.sources.staging import TRANSACTION_FILE_NAMES
 from fraudmart.sources.tables import Table
 from fraudmart.streaming.job import StreamJob, append_once
 from fraudmart.warehouse.catalog import Warehouse
-from fraudmart.warehouse.cycle import DailyCycle, StagedFeeds
+from fraudmart.warehouse.cycle import DailyCycle
+from fraudmart.warehouse.feeds import StagedFeeds
 from fraudmart.warehouse.loads import as_stored_transactions
 
-SEALS = declare(batch_date=DATE, n_rows=COUNT, previous_day=DATE)
+_SEALED = ("n_transactions", "n_terminals", "n_entries")
+SEALS = declare(batch_date=DATE, **dict.fromkeys(_SEALED, COUNT), previous_day=DATE)
+
+_log = logging.getLogger(__name__)
 
 
 class DistinctTransactions(StreamJob):
@@ -51,11 +59,11 @@ class DistinctTransactions(StreamJob):
 class TransactionFileLoader(StreamJob):
     """Adds each acceptable file of a stream of ``(file_path, content)`` to its batch, and logs all verdicts.
 
-    ``cards`` defaults to the warehouse's own.
+    A path is taken once; the daily job takes in files that are sent again. ``cards`` defaults to the warehouse's own.
     """
 
     def __init__(self, warehouse: Warehouse, cards: DataFrame | None = None):
-        super().__init__(warehouse.spark, f"{warehouse.path}/_streams/transaction_files")
+        super().__init__(warehouse.spark, f"{warehouse.path}/streams/transaction_files")
         self.warehouse = warehouse
         self._cards = cards
 
@@ -65,27 +73,59 @@ class TransactionFileLoader(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.transactions.read().select("file_path", *TRANSACTIONS.names)
 
-    def _process(self, files: DataFrame, batch_id: int) -> None:
-        log = self.warehouse.transaction_file_log
-        cards = self.warehouse.cards.read() if self._cards is None else self._cards
-        with cached(office_files.checked_lines(PackedText(files))) as lines:
-            append_once(log, office_files.judge_transaction_files(lines, cards), batch_id)
-            accepted = office_files.accepted_transactions(lines, log.read_last_write())
-            append_once(self.warehouse.transactions, as_stored_transactions(accepted), batch_id)
+    def _files(self, batch: DataFrame) -> TextFiles:
+        return PackedText(with_paths(batch, self.warehouse.transaction_file_log.read(), "left_anti"))
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        warehouse = self.warehouse
+        cards = warehouse.cards.read() if self._cards is None else self._cards
+        with cached(office_files.checked_lines(self._files(batch))) as lines:
+
+            def store(verdicts: DataFrame) -> None:
+                accepted = office_files.accepted_transactions(lines, verdicts)
+                append_once(warehouse.transactions, as_stored_transactions(accepted), batch_id)
+
+            # The log is published last, so that a repeated micro-batch finds the same files unlogged.
+            verdicts = office_files.judge_transaction_files(lines, cards)
+            verdicts = verdicts.withColumn("run_ts", instant(warehouse.run_ts))
+            append_once(warehouse.transaction_file_log, verdicts, batch_id, before_publish=store)
+
+
+class LooseFileLoader(TransactionFileLoader):
+    """The same for files of any size that land in a ``folder``: only their paths are streamed.
+
+    A file must appear whole, as by a rename. Each micro-batch reads its own files, in splits.
+    """
+
+    def __init__(self, warehouse: Warehouse, folder: str, cards: DataFrame | None = None):
+        super().__init__(warehouse, cards)
+        self.folder = folder.rstrip("/")
+
+    def arrivals(self) -> DataFrame:
+        """The stream to give to :meth:`writer`."""
+        return stream_paths(self.spark, self.folder, TRANSACTION_FILE_NAMES)
+
+    def _files(self, batch: DataFrame) -> TextFiles:
+        logged = self.warehouse.transaction_file_log.read()
+        paths = [f"{self.folder}/{literal_glob(path)}" for (path,) in with_paths(batch, logged, "left_anti").collect()]
+        files = LooseText.read(self.spark, self.folder, TRANSACTION_FILE_NAMES, paths)
+        # An empty file starts a micro-batch but gives it no row, so such files are found by listing.
+        empty = LooseText.read(self.spark, self.folder, TRANSACTION_FILE_NAMES).empty_paths()
+        return replace(files, listing=files.listing.unionByName(with_paths(empty, logged, "left_anti")))
 
 
 class DailyCycleStream(StreamJob):
-    """Runs the daily job on each day as soon as all of it has arrived.
+    """Runs the daily job on each day as soon as all of it has arrived, and again when it gains rows.
 
-    No feed can show that it is complete, so the sender also streams one *seal* per day: its number
-    of rows over the three feeds, and the batch day before it (see :func:`seals_of`). Rows wait in an
-    inbox until their count matches the seal and the previous day is done.
+    No feed can show that it is complete, so the sender also streams one *seal* per day: the size of
+    each feed, and the batch day before it (see :func:`seals_of`). Rows wait in an inbox until every feed
+    has reached its size and the previous day is done. Days that wait are logged after each micro-batch.
     """
 
     FEEDS = {"transactions": TRANSACTIONS, "snapshots": SNAPSHOTS, "blacklist": BLACKLIST}
 
     def __init__(self, warehouse: Warehouse, cutoff: date | None = None):
-        super().__init__(warehouse.spark, f"{warehouse.path}/_streams/daily_cycle")
+        super().__init__(warehouse.spark, f"{warehouse.path}/streams/daily_cycle")
         self.warehouse = warehouse
         self.cutoff = cutoff
         schema = declare(*self.FEEDS.values(), SEALS, feed=TEXT)
@@ -102,30 +142,55 @@ class DailyCycleStream(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.report.read()
 
+    def blocked_days(self) -> dict[date, str]:
+        """The days in the inbox that cannot be run yet, each with the reason."""
+        return {day: reason for day, reason in self._waiting_days().items() if reason}
+
     def _process(self, arrivals: DataFrame, batch_id: int) -> None:
         append_once(self.inbox, arrivals, batch_id)
-        if days := self._ready_days():
-            rows = self.inbox.read(days)
-            feeds = (rows.where(F.col("feed") == name).select(*schema.names) for name, schema in self.FEEDS.items())
-            DailyCycle(self.warehouse, StagedFeeds(*feeds), self.cutoff).run_days(days)
-
-    def _ready_days(self) -> list[date]:
-        done = set(self.warehouse.complete_days())
-        waiting = self.inbox.read(day for day in self.inbox.days() if day not in done).groupBy("batch_date")
-        counted = waiting.agg(F.max("previous_day"), F.expr("count_if(feed != 'seals') = max(n_rows) AS is_whole"))
-        ready = []
-        for day, previous_day, _ in sorted(counted.where("is_whole").collect()):
-            if previous_day is None or previous_day in done or previous_day in ready:
-                ready.append(day)
-        return ready
+        waiting = self._waiting_days()
+        grown = set(days_in(self.inbox.read_last_write())) - set(waiting)
+        if days := grown.union(day for day, reason in waiting.items() if not reason):
+            DailyCycle(self.warehouse, self._feeds(self.inbox.read(days)), self.cutoff).backfill()
+        for day in sorted(waiting.keys() - days):
+            _log.warning("%s is blocked: %s", day, waiting[day])
+
+    def _feeds(self, rows: DataFrame) -> StagedFeeds:
+        feeds = (rows.where(F.col("feed") == name).select(*schema.names) for name, schema in self.FEEDS.items())
+        return StagedFeeds(*feeds)
+
+    def _waiting_days(self) -> dict[date, str]:
+        """The days in the inbox that are not complete, each with what it waits for, if anything."""
+        settled = set(self.warehouse.complete_days())
+        days = [day for day in self.inbox.days() if day not in settled]
+        rows = self.inbox.read(days)
+        sizes = {row["batch_date"]: row.asDict() for row in _sizes(self._feeds(rows)).collect()}
+        seals = rows.where("feed = 'seals'").groupBy("batch_date")
+        seals = seals.agg(*(F.max(name).alias(name) for name in SEALS.names[1:]))
+        waiting = dict.fromkeys(days, "no seal")
+        for seal in sorted(seals.collect()):
+            day, previous_day = seal["batch_date"], seal["previous_day"]
+            found = sizes.get(day, dict.fromkeys(_SEALED, 0))
+            reasons = [f"{name} is {found[name]} of {seal[name]}" for name in _SEALED if found[name] < seal[name]]
+            if previous_day and previous_day not in settled:
+                reasons.append(f"{previous_day} is not done")
+            waiting[day] = ", ".join(reasons)
+            if not reasons:
+                settled.add(day)
+        return waiting
 
 
 def seals_of(feeds: StagedFeeds, after: date | None = None) -> DataFrame:
     """The seals that a sender adds to whole days of ``feeds``; ``after`` is the last day it sealed before."""
-    rows = union_all(feed.select("batch_date") for feed in (feeds.transactions, feeds.snapshots, feeds.blacklist))
-    counts = rows.groupBy("batch_date").agg(F.count("*").alias("n_rows"))
-    calendar = counts.agg(F.collect_list("batch_date")).scalar()
+    sizes = _sizes(feeds)
+    calendar = sizes.agg(F.collect_list("batch_date")).scalar()
     previous = F.expr("array_max(filter(calendar, day -> day < batch_date))")
-    return counts.withColumn("calendar", calendar).select(
-        "batch_date", "n_rows", F.coalesce(previous, F.lit(after).cast("date")).alias("previous_day")
+    return sizes.withColumn("calendar", calendar).select(
+        "batch_date", *_SEALED, F.coalesce(previous, F.lit(after).cast("date")).alias("previous_day")
     )
+
+
+def _sizes(feeds: StagedFeeds) -> DataFrame:
+    """Each feed's rows by day. Only distinct terminal rows count, or a resent one could hide one that is missing."""
+    counted = feeds.transactions, feeds.snapshots.distinct(), feeds.blacklist
+    return count_by_side(dict(zip(_SEALED, counted)), ["batch_date"])

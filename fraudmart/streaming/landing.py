@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudmart.session import concurrently, scratch_path
+from fraudmart.session import concurrently
 from fraudmart.sources.files import ANY_AGE
 from fraudmart.sources.filesystem import Folder
 from fraudmart.streaming.job import StreamJob
 
-DAYS_PER_DELIVERY = 3
-
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that appear under ``folder`` as a stream, about ``max_bytes`` per micro-batch."""
@@ -24,32 +23,34 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, max_bytes
     return reader.parquet(folder)
 
 
-def by_batch_date(days_per_delivery: int = DAYS_PER_DELIVERY) -> Column:
+def by_batch_date(days_per_delivery: int = 1) -> Column:
     """Delivery numbers that replay a feed in order of ``batch_date``, some days at a time."""
     return F.floor(F.unix_date("batch_date") / days_per_delivery)
 
 
 def replay(job: StreamJob, *feeds: DataFrame, delivery_no: Column | None = None) -> DataFrame:
-    """Pass stored ``feeds`` through a new ``job``, one input stream each, and return its result.
+    """Pass stored ``feeds`` through a ``job``, one input stream each, and return its result.
 
-    Each feed is split by the integer ``delivery_no`` in one scan. The deliveries then land in order,
-    and after each the job is started from its checkpoint and catches up.
+    Each feed is split by the integer ``delivery_no``, by default its day, in one scan. The deliveries then
+    land in order, and after each the job is started from its checkpoint and catches up. The landing
+    folders lie with the job, so replaying again resumes it: only rows that have not landed yet are delivered.
     """
-    spark, area = job.spark, scratch_path(job.spark, "replay")
+    spark, area = job.spark, f"{job.root}/waiting-{uuid.uuid4().hex}"
     delivery_no = by_batch_date() if delivery_no is None else delivery_no
-    waiting = [Folder(spark, f"{area}/waiting-{number}") for number in range(len(feeds))]
-    landings = [Folder(spark, f"{area}/landing-{number}") for number in range(len(feeds))]
+    waiting = [Folder(spark, f"{area}/{number}") for number in range(len(feeds))]
+    landings = [Folder(spark, f"{job.root}/landing-{number}") for number in range(len(feeds))]
 
-    def split(feed: DataFrame, folder: Folder) -> None:
+    def split(feed: DataFrame, folder: Folder, landing: Folder) -> None:
+        landing.create()
+        if landing.names():
+            feed = feed.exceptAll(spark.read.schema(feed.schema).parquet(landing.path, recursiveFileLookup=True))
         feed.withColumn("delivery", delivery_no).write.partitionBy("delivery").parquet(folder.path)
 
-    concurrently(spark, *(partial(split, feed, folder) for feed, folder in zip(feeds, waiting)))
+    concurrently(spark, *(partial(split, *parts) for parts in zip(feeds, waiting, landings)))
     deliveries = {int(name.partition("=")[2]) for folder in waiting for name in folder.names() if "=" in name}
-    for landing in landings:
-        landing.create()
     for number in sorted(deliveries or {0}):
         for source, landing in zip(waiting, landings):
             if source.holds(f"delivery={number}"):
-                source.move(f"delivery={number}", f"{landing.path}/{number}")
+                source.move(f"delivery={number}", f"{landing.path}/{number}-{uuid.uuid4().hex}")
         job.catch_up(*(read_landing(spark, landing.path, feed.schema) for feed, landing in zip(feeds, landings)))
     return job.result()

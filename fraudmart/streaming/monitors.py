@@ -13,24 +13,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
 from fraudmart.functions.operations import is_rejected
 from fraudmart.functions.times import hour_start
-from fraudmart.operators.merge import upsert
+from fraudmart.operators.merge import MAX_WRITES, latest_rows
 from fraudmart.rules.timeline import ORDER, card_events
 from fraudmart.schemas import COUNT, DATE, TEXT, TIME, declare
-from fraudmart.session import cached
 from fraudmart.sources.tables import Table
 from fraudmart.streaming.job import StreamJob
 
 
 class UpsertedAggregate(StreamJob):
-    """Writes the groups that each micro-batch changes over their stored rows, which is safe to repeat."""
+    """Appends the groups that each micro-batch changes, with its number; readers take each group's latest row.
 
-    def __init__(self, root: str, table: Table, key: Sequence[str]):
-        super().__init__(table.spark, root)
-        self.table = table
+    A partition is rewritten without its outdated rows once many micro-batches have added to it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], partition: str):
+        super().__init__(spark, root)
+        self.table = Table(spark, f"{root}/groups", declare(schema, batch_id=COUNT), [partition], rebalance=True)
         self._key = key
 
     @abstractmethod
@@ -41,12 +43,15 @@ class UpsertedAggregate(StreamJob):
         return self._for_each_batch(self.aggregate(transactions), self._store).outputMode("update")
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(*self.table.partition_by)
+        return self._latest(self.table.read()).drop("batch_id", *self.table.partition_by)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self._key, "batch_id")
 
-    def _store(self, changed: DataFrame, _batch_id: int) -> None:
-        # Sorting suits the write, and replaces the aggregation's own order, which Spark fails to cache.
-        with cached(changed.sortWithinPartitions(*self.table.partition_by)) as rows:
-            upsert(self.table, rows, self._key)
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        # A repeated micro-batch must be computed for its state to be saved, and its repeated rows do no harm.
+        self.table.append(changed.withColumn("batch_id", F.lit(batch_id)))
+        self.table.compact(MAX_WRITES, self._latest)
 
 
 class TerminalRejectRates(UpsertedAggregate):
@@ -57,8 +62,7 @@ class TerminalRejectRates(UpsertedAggregate):
     )
 
     def __init__(self, spark: SparkSession, root: str):
-        table = Table(spark, f"{root}/hours", self.SCHEMA, ["event_dt"], rebalance=True)
-        super().__init__(root, table, ["terminal", "window_start"])
+        super().__init__(spark, root, self.SCHEMA, ["terminal", "window_start"], "event_dt")
 
     def aggregate(self, transactions: DataFrame) -> DataFrame:
         return (
@@ -81,7 +85,7 @@ class CardStatus(UpsertedAggregate):
     )
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        super().__init__(root, Table(spark, f"{root}/cards", self.SCHEMA, ["bucket"], rebalance=True), ["card_num"])
+        super().__init__(spark, root, self.SCHEMA, ["card_num"], "bucket")
         self._buckets = buckets
 
     def aggregate(self, transactions: DataFrame) -> DataFrame:
@@ -104,4 +108,5 @@ class CardStatus(UpsertedAggregate):
     def of_card(self, card_num: str) -> DataFrame:
         """The stored status of one card."""
         bucket = F.pmod(F.xxhash64(F.lit(card_num)), F.lit(self._buckets))
-        return self.table.read().where((F.col("bucket") == bucket) & (F.col("card_num") == card_num)).drop("bucket")
+        rows = self.table.read().where((F.col("bucket") == bucket) & (F.col("card_num") == card_num))
+        return self._latest(rows).drop("batch_id", "bucket")
