@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections import Counter
 from datetime import date, datetime
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fraudmart import schemas
 from fraudmart.plans.definitions import sql_definition
 from fraudmart.sources.staging import TABLES
+from fraudmart.sources.tables import Table
 
 HEADER = ";".join(schemas.OPERATION.names)
 
@@ -55,6 +57,11 @@ def bag(result, *columns: str) -> Counter:
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
+def contents(warehouse) -> dict[str, Counter]:
+    """All rows of all tables of a warehouse, quarantined ones too, without the times of the runs."""
+    return {name: bag(Table.read(table).drop("run_ts")) for name, table in warehouse.tables.items()}
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over an input folder."""
     with duckdb.connect() as connection:
@@ -85,10 +92,27 @@ def assert_as_defined(result, folder: str, name: str) -> None:
     assert_matches_sql(result, folder, sql_definition(name))
 
 
+def rows_moved(spark, job) -> tuple[int, int]:
+    """How many rows the tasks of ``job`` read from files and caches, and how many they write."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
 def workbook(rows) -> bytes:
-    """A workbook of one sheet: text becomes inline strings, numbers numeric cells and None a gap."""
+    """A workbook of one sheet: text becomes inline strings, numbers and times numeric cells, and None a gap."""
 
     def cell(address: str, value) -> str:
+        if isinstance(value, datetime):
+            return f'<c r="{address}" s="1"><v>{(value - datetime(1899, 12, 30)).total_seconds() / 86_400}</v></c>'
         if isinstance(value, str):
             return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
@@ -110,9 +134,14 @@ def workbook_of_xml(rows: str, shared: str = "") -> bytes:
         "xl/_rels/workbook.xml.rels": "<Relationships>"
         f'<Relationship Id="one" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>'
         f'<Relationship Id="two" Type="{links}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
+        f'<Relationship Id="styles" Type="{links}/styles" Target="styles.xml"/>'
         f'<Relationship Id="texts" Type="{links}/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
         "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>",
+        # Styles 1 and 2 show dates; the letters in the format of style 3 are only a colour and a label.
+        "xl/styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="dd.mm.yyyy"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0&quot; days&quot;"/></numFmts><cellXfs>'
+        '<xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
         "xl/sharedStrings.xml": f"<sst {main}>{shared}</sst>",
     }
     content = io.BytesIO()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,12 @@ def test_a_job_takes_typed_parameters(spark, tmp_path):
         main([*job, "--set", "day=2021-03-02"])
 
 
+def test_a_job_runs_as_of_today_unless_told_otherwise(spark, tmp_path):
+    started = date.today()
+    main(["job", "fraud_report", "--input", worked_example.as_tables(tmp_path / "in"), "--save", f"{tmp_path}/out"])
+    assert set(bag(spark.read.parquet(f"{tmp_path}/out"), "report_dt")) in ({(started,)}, {(date.today(),)})
+
+
 def test_every_job_is_listed_with_a_description(capsys):
     main(["jobs"])
     listing = capsys.readouterr().out

@@ -5,10 +5,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fraudmart.operators.skew import HOT_KEY_ROWS
 from fraudmart.plans.definitions import has_definition
 from fraudmart.plans.registry import JOBS
+from fraudmart.rules import corrected
 from tests.support import assert_as_defined
 
 # The odd bank is run with its hot cards sliced, in a zone that skips an hour on one of its days.
@@ -20,20 +22,38 @@ SETTINGS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 def check(spark, name: str, folder: str, settings: dict[str, str]) -> None:
     session = spark.newSession()
     for key, value in settings.items():
         session.conf.set(key, value)
     result = JOBS[name](session, folder)
     assert_as_defined(result, folder, name)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def checked_writes():
+    """Makes every write check its plan, since that of a stored result is only a scan."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, checked_writes):
     """Starts the selected cases side by side: at this size each job leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["bank"]): pool.submit(
@@ -48,3 +68,10 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
 def test_job_matches_its_definition(outcomes, name, bank):
     outcomes[name, bank].result()
+
+
+def test_a_cross_join_behind_a_stored_result_is_noticed(spark, small_dir, checked_writes, monkeypatch):
+    report = corrected.as_report
+    monkeypatch.setattr(corrected, "as_report", lambda hits, day: report(hits.crossJoin(spark.range(1)), day))
+    with pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        check(spark, "fraud_report", small_dir, {})

@@ -15,7 +15,8 @@ from fraudmart.operators.history import OPEN_END, Versioning
 from fraudmart.rules.terminals import terminal_versioning, with_city
 from fraudmart.schemas import DATE, OPERATION, SNAPSHOTS, TERMINAL, TEXT, declare
 from fraudmart.warehouse.catalog import Warehouse
-from fraudmart.warehouse.loads import load_snapshots, repair_history
+from fraudmart.warehouse.loads import load_snapshot_at, load_snapshots, repair_history
+from tests import worked_example
 from tests.support import bag, frame, march
 
 DAYS = [march(day) for day in (1, 2, 4, 5, 9)]
@@ -121,6 +122,48 @@ def test_repair_marks_the_versions_that_a_late_snapshot_changes(spark, snapshots
     assert bag(repair_history(warehouse, snapshots, DAYS[1:2]), *VERSION, "repaired") == expected
 
 
+def test_parity_changes_of_the_worked_example(spark):
+    snapshots = frame(spark, SNAPSHOTS, worked_example.FEEDS["terminal_snapshots"])
+    changes = terminal_versioning(Mode.PARITY).changes(snapshots).where(F.col("batch_date") > march(1))
+    # T3 keeps its old city and so changes again, T4 is deleted twice, T5 stays deleted although it is back,
+    # and the address that T7 gains goes unnoticed.
+    assert set(bag(changes, "batch_date", "terminal_id", "change_type", "old.terminal_city", "new.terminal_city")) == {
+        (march(2), "T3", "changed", "North", "East"),
+        (march(3), "T3", "changed", "North", "East"),
+        (march(2), "T4", "deleted", "West", None),
+        (march(3), "T4", "deleted", "West", None),
+        (march(2), "T5", "deleted", "West", None),
+        (march(2), "T6", "new", None, "West"),
+    }
+
+
+@pytest.mark.parametrize("mode", Mode)
+def test_each_change_adds_one_version_and_deletions_the_tombstones(snapshots, mode):
+    changes = terminal_versioning(mode).changes(snapshots)
+    opened = changes.selectExpr("terminal_id", "to_timestamp_ntz(batch_date)", "int(change_type = 'deleted')")
+    assert bag(opened) == Counter((row[0], row[4], row[6]) for row in modelled_history(random_snapshots(), mode))
+
+
+@pytest.mark.parametrize(("mode", "closed_at"), [(Mode.CORRECTED, "03:15:00"), (Mode.PARITY, "03:14:59")])
+def test_versions_are_stamped_with_their_load_times(spark, tmp_path, mode, closed_at):
+    snapshots = frame(spark, SNAPSHOTS, worked_example.FEEDS["terminal_snapshots"])
+    warehouse = Warehouse.create(spark, str(tmp_path), mode)
+    for day in 2, 1:
+        load_snapshot_at(warehouse, snapshots, march(day), march(day + 1, "03:15:00"))
+    assert set(bag(warehouse.history.read().where("terminal_id = 'T4'"), "start_dttm", "end_dttm", "deleted_flg")) == {
+        (march(2, "03:15:00"), march(3, closed_at), 0),
+        (march(3, "03:15:00"), OPEN_END, 1),
+    }
+    with pytest.raises(ValueError, match="must take effect after"):
+        load_snapshots(warehouse, snapshots, [march(3)])
+
+    started = datetime.now().replace(microsecond=0)
+    load_snapshot_at(warehouse, snapshots, march(3))
+    assert started <= warehouse.history.read().agg(F.max("start_dttm")).first()[0] <= datetime.now()
+    recorded, expected = warehouse.versioning.loads(warehouse.history.read()), warehouse.versioning.changes(snapshots)
+    assert bag(recorded, *recorded.columns[:3]) == bag(expected, *recorded.columns[:3])
+
+
 def test_any_dimension_can_be_versioned(spark):
     schema = declare(bank=TEXT, branch=TEXT, manager=TEXT, batch_date=DATE)
     rows = [("a", "1", "x", march(1)), ("b", "1", "x", march(1)), ("a", "1", "y", march(2)), ("b", None, "x", march(2))]
@@ -131,6 +174,7 @@ def test_any_dimension_can_be_versioned(spark):
 
 def test_a_terminal_that_two_offices_list_is_in_one_city_at_a_time(spark):
     listed = {"a": {1: "North", 2: "North", 3: "North", 4: None}, "b": {2: "South", 3: None, 5: "West"}}
+    listed["c"] = {1: "Zenith", 2: None, 5: "Zenith"}
     rows = [
         (office, "T1" if city else None, "POS", city, None, march(day))
         for office, cities in listed.items()

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from fraudmart.plans import files, streams
 from fraudmart.plans.inputs import Inputs
 from fraudmart.sources.tables import Table
 from fraudmart.streaming import alerts, ingest, monitors
 from fraudmart.streaming.job import StreamJob
 from fraudmart.streaming.landing import by_batch_date, read_landing, replay
 from fraudmart.warehouse.catalog import Warehouse
-from fraudmart.warehouse.cycle import StagedFeeds, initialise
+from fraudmart.warehouse.cycle import initialise, run_from_feeds
+from fraudmart.warehouse.feeds import StagedFeeds
 from tests import worked_example
-from tests.support import assert_as_defined, bag, march
+from tests.support import HEADER, assert_as_defined, bag, contents, march, write_bank
+
+FEED_NAMES = list(worked_example.FEEDS)
 
 # By definition name: how to make the job, and the feeds that it reads.
 JOBS = {
@@ -46,11 +52,11 @@ def crash_after_each_table_write(monkeypatch, job: StreamJob) -> None:
             crashed.add(table.path)
             raise RuntimeError("made-up crash")
 
-    def catch_up_with_restarts(*streams):
+    def catch_up_with_restarts(*inputs):
         crashed.clear()
         while True:
             try:
-                return catch_up(*streams)
+                return catch_up(*inputs)
             except StreamingQueryException as failure:
                 assert "made-up crash" in str(failure)
 
@@ -66,9 +72,9 @@ def test_rows_in_any_order_with_crashes(spark, odd_dir, tmp_path, monkeypatch, n
 
 
 @pytest.mark.parametrize("name", ["stream_city_change", "stream_reject_burst", "stream_blacklist_hits"])
-def test_one_batch_at_a_time(spark, odd_dir, tmp_path, name):
+def test_several_batches_at_a_time(spark, odd_dir, tmp_path, name):
     job, *feeds = JOBS[name](Inputs(spark, odd_dir), str(tmp_path))
-    assert_as_defined(replay(job, *feeds, delivery_no=by_batch_date(1)), odd_dir, name)
+    assert_as_defined(replay(job, *feeds, delivery_no=by_batch_date(3)), odd_dir, name)
 
 
 def test_a_day_waits_until_it_is_whole_and_the_day_before_is_done(spark, tmp_path):
@@ -79,18 +85,60 @@ def test_a_day_waits_until_it_is_whole_and_the_day_before_is_done(spark, tmp_pat
     feeds = [bank.transactions, bank.snapshots.where(~is_held_back), bank.blacklist, seals]
     for number, feed in enumerate(feeds):
         feed.write.parquet(f"{tmp_path}/landing{number}")
-    streams = [read_landing(spark, f"{tmp_path}/landing{number}", feed.schema) for number, feed in enumerate(feeds)]
+    landed = [read_landing(spark, f"{tmp_path}/landing{number}", feed.schema) for number, feed in enumerate(feeds)]
 
-    job.catch_up(*streams)
+    job.catch_up(*landed)
     assert job.warehouse.complete_days() == [march(1)]
     assert job.warehouse.history.read().where("deleted_flg = 1").isEmpty()
 
     bank.snapshots.where(is_held_back).write.mode("append").parquet(f"{tmp_path}/landing1")
     restarted = ingest.DailyCycleStream(Warehouse(spark, f"{tmp_path}/warehouse"))
-    restarted.catch_up(*streams)
+    restarted.catch_up(*landed)
     assert_as_defined(restarted.result(), bank.folder, "daily_cycle")
 
 
+def test_resent_rows_rerun_their_day_and_hide_no_missing_terminal(spark, tmp_path, caplog):
+    transactions, snapshots, entries = worked_example.FEEDS.values()
+    bank = Inputs(spark, worked_example.as_tables(tmp_path / "sealed"))
+    job, seals = ingest.DailyCycleStream(initialise(bank, f"{tmp_path}/out")), ingest.seals_of(StagedFeeds.of(bank))
+
+    def deliver(name, *feeds):
+        sent = Inputs(spark, write_bank(tmp_path / name, **worked_example.DIMENSIONS, **dict(zip(FEED_NAMES, feeds))))
+        replay(job, sent.transactions, sent.snapshots, sent.blacklist, seals, delivery_no=F.lit(0))
+        return sent.folder
+
+    # Day 2 has a surplus transaction. On day 3 one terminal comes twice and another not at all.
+    deliver("first", [*transactions, transactions[4]], [*snapshots[:-1], snapshots[2]], entries)
+    assert job.warehouse.complete_days() == [march(1), march(2)]
+    assert job.blocked_days() == {march(3): "n_terminals is 5 of 6"} and "2021-03-03 is blocked" in caplog.text
+
+    whole = deliver("second", [*transactions, transactions[4], transactions[18]], [*snapshots, snapshots[2]], entries)
+    assert job.blocked_days() == {}
+    assert contents(job.warehouse) == contents(run_from_feeds(spark, whole, f"{tmp_path}/fresh"))
+
+
+def test_loose_files_of_any_size_are_streamed_as_they_are_loaded(spark, tmp_path):
+    session, folder = spark.newSession(), worked_example.as_loose_files(tmp_path / "in")
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    for path, text in {"[a] {b}/transactions_02032021.txt": f"{HEADER}\n1", "c/transactions_03032021.txt": ""}.items():
+        Path(folder, path).parent.mkdir()
+        Path(folder, path).write_text(text)
+        streamed = streams.stream_transaction_files(session, folder, f"{tmp_path}/out")
+    assert bag(streamed) == bag(files.load_transaction_files(spark, folder)) and streamed.count() == 27
+    log = Warehouse(spark, f"{tmp_path}/out/streamed_file_warehouse").transaction_file_log.read()
+    assert bag(log.drop("run_ts")) == bag(files.audit_transaction_files(spark, folder))
+
+
+@pytest.mark.parametrize("name", ["stream_card_status", "stream_invalid_account"])
+def test_a_job_takes_a_day_at_a_time_and_resumes_from_its_folder(spark, tmp_path, name):
+    transactions, job = worked_example.FEEDS["card_transactions"], getattr(streams, name)
+    early = [row for row in transactions[1:] if row[-1] < march(3)]
+    job(spark, write_bank(tmp_path / "early", **worked_example.DIMENSIONS, card_transactions=early), f"{tmp_path}/out")
+    folder = worked_example.as_tables(tmp_path / "all")
+    assert_as_defined(job(spark, folder, f"{tmp_path}/out"), folder, name)
+    assert len(list(tmp_path.glob("out/*/checkpoint/commits/[0-9]"))) == 4
+
+
 def test_one_card_can_be_looked_up(spark, tmp_path):
     bank, job = Inputs(spark, worked_example.as_tables(tmp_path / "in")), monitors.CardStatus(spark, f"{tmp_path}/out")
     replay(job, bank.transactions, delivery_no=F.lit(0))

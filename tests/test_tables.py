@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import unquote, urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +54,22 @@ def test_a_table_can_be_rewritten_from_itself_while_old_readers_go_on(spark, tab
     assert table.superseded() == [str(files.pop().parent.parent)]
 
 
+def test_replaced_partitions_of_a_partly_live_write_are_listed(spark, table, tmp_path):
+    for value in 4, 5:
+        table.replace_partitions(frame(spark, SCHEMA, [(value, None), (value, march(value))]))
+    live = {Path(unquote(urlparse(uri).path)).parent for uri in table.read().inputFiles()}
+    dead = {path.parent for path in tmp_path.rglob("*.parquet")} - live
+    assert len(dead) == 2 and set(map(Path, table.superseded())) == dead
+
+
+def test_only_scattered_partitions_are_compacted(spark, table):
+    untouched = table.read([march(2)]).inputFiles()
+    for value in 4, 5:
+        table.append(frame(spark, SCHEMA, [(value, march(1))]))
+    table.compact(2, lambda rows: rows.groupBy("day").agg(F.sum("value").alias("value")))
+    assert values(table.read()) == [2, 3, 10] and table.read([march(2)]).inputFiles() == untouched
+
+
 def test_a_failed_write_or_check_changes_nothing(table):
     def refuse(written):
         raise ValueError(f"refused {written.count()} rows")

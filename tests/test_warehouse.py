@@ -9,17 +9,18 @@ import pytest
 from fraudmart.modes import Mode
 from fraudmart.operators.constraints import key_violations, orphans
 from fraudmart.plans.inputs import Inputs
+from fraudmart.plans.rules import fraud_report
 from fraudmart.rules.timeline import with_event_day
 from fraudmart.schemas import TRANSACTIONS
-from fraudmart.sources.tables import Table
 from fraudmart.warehouse import file_loads, loads
 from fraudmart.warehouse.catalog import RefusedInput, Warehouse
-from fraudmart.warehouse.cycle import DailyCycle, StagedFeeds, initialise, run_from_feeds
+from fraudmart.warehouse.cycle import DailyCycle, initialise, run_from_feeds
+from fraudmart.warehouse.feeds import StagedFeeds
 from fraudmart.warehouse.registers import BlacklistRegister, LatestTransactions, store_by_event_day
 from fraudmart.warehouse.restatement import RestatedReport
 from tests import worked_example
 from tests.odd_bank import DAYS
-from tests.support import assert_as_defined, bag, march, write_bank
+from tests.support import assert_as_defined, bag, contents, march, write_bank
 
 
 @pytest.fixture(scope="module")
@@ -32,10 +33,6 @@ def finished(spark, odd_dir, tmp_path_factory):
     return run_from_feeds(spark, odd_dir, str(tmp_path_factory.mktemp("finished")))
 
 
-def contents(warehouse: Warehouse) -> dict[str, Counter]:
-    return {name: bag(Table.read(table)) for name, table in warehouse.tables.items()}
-
-
 def test_stored_dimensions_keep_their_constraints(finished):
     clients, accounts, cards = finished.clients.read(), finished.accounts.read(), finished.cards.read()
     for table in (clients, accounts, cards):
@@ -91,6 +88,20 @@ def test_a_feed_with_a_renamed_column_is_not_loaded_as_nulls(spark, odd, tmp_pat
     odd.snapshots.withColumnRenamed("terminal_id", "id").write.parquet(f"{folder}/terminal_snapshots.parquet")
     with pytest.raises(ValueError, match="terminal_snapshots .* lacks .*terminal_id"):
         run_from_feeds(spark, folder, f"{tmp_path}/warehouse")
+    with pytest.raises(ValueError, match="terminal_snapshots .* lacks .*terminal_id"):
+        fraud_report(spark, folder)
+
+
+def test_dimensions_are_replaced_all_or_none(spark, odd, finished, tmp_path, monkeypatch):
+    def dimensions(warehouse):
+        return [bag(warehouse.tables[name].read()) for name in ("clients", "accounts", "cards", "cardholders")]
+
+    warehouse = initialise(Inputs(spark, worked_example.as_tables(tmp_path / "in")), f"{tmp_path}/warehouse")
+    for failing_step, expected in ("draft", dimensions(warehouse)), ("replace_by_draft", dimensions(finished)):
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(warehouse.cards, failing_step, lambda: None)
+            loads.load_dimensions(warehouse, odd.clients, odd.accounts, odd.cards)
+        assert dimensions(Warehouse.create(spark, f"{tmp_path}/warehouse")) == expected
 
 
 def test_a_warehouse_is_reset_only_on_request(spark, odd, tmp_path):

@@ -53,9 +53,9 @@ def test_all_ways_of_storing_a_cell():
         '<row r="4"><c r="B4"/></row>'
         '<row><c r="AA5" t="str"><v>formula</v></c><c t="b"><v>1</v></c></row>'
     )
-    assert xlsx.first_sheet(workbook_of_xml(rows, shared)) == [
-        (1, ["runs ", None, "2.50"], [False, False, True]),
-        (5, [None] * 26 + ["formula", "1"], [False] * 28),
+    assert list(xlsx.first_sheet(workbook_of_xml(rows, shared))) == [
+        (1, ["runs ", None, "2.50"], [False, False, True], [False] * 3),
+        (5, [None] * 26 + ["formula", "1"], [False] * 28, [False] * 28),
     ]
 
 
@@ -64,7 +64,7 @@ def test_damage_anywhere_makes_a_workbook_unreadable_and_nothing_worse():
     for place in range(len(content)):
         for byte in (0, 14, 255):
             with suppress(*xlsx.UNREADABLE):
-                xlsx.first_sheet(content[:place] + bytes([byte]) + content[place + 1 :])
+                list(xlsx.first_sheet(content[:place] + bytes([byte]) + content[place + 1 :]))
 
 
 def test_blacklist_workbooks_are_loaded_whole_or_not_at_all(spark, tmp_path):
@@ -218,3 +218,49 @@ def test_daily_job_on_files_equals_the_definition_on_their_rows(
         passport_blacklist=scraped_blacklist,
     )
     assert_as_defined(warehousing.daily_cycle_from_files(spark, medium_dir), staged, "daily_cycle_parity")
+
+
+def both_deliveries(folder: str, table: str) -> dict:
+    delivered = read_table(folder, table) + read_table(folder, f"late_{table}")
+    return {file["file_path"]: file["content"] for file in delivered}
+
+
+def test_corrected_job_on_both_deliveries_equals_the_definition_on_their_rows(spark, medium_dir, tmp_path):
+    by_office, entries = {}, []
+    for path, content in both_deliveries(medium_dir, "workbook_files").items():
+        with suppress(KeyError, ValueError):
+            if re.search(r"/terminals_\d{8}\.", path):
+                rows = [(*(row[name] for name in TERMINAL.names), day_of(path)) for row in scraped(content)]
+                by_office.setdefault(path.split("/")[0], []).extend(rows)
+            elif re.search(r"/passport_blacklist_\d{8}\.", path):
+                entries += [(as_date(row["date"]), row["passport"], day_of(path)) for row in scraped(content)]
+
+    # One list a day, in which each terminal has the newest live version of any office, then the least office's.
+    versions = [version for office in sorted(by_office) for version in modelled_history(by_office[office])]
+    winners = {
+        (version[0], day): (*version[:4], day)
+        for day in {row[-1] for rows in by_office.values() for row in rows}
+        for version in sorted(reversed(versions), key=lambda version: version[4])
+        if not version[6] and version[4].date() <= day < version[5].date()
+    }
+    tables = {name: read_table(medium_dir, name) for name in ("bank_clients", "bank_accounts")}
+    loaded = {row[0] for row in run_sql(medium_dir, sql_definition("loaded_holders"))[1]}
+    tables["bank_cards"] = [card for card in read_table(medium_dir, "bank_cards") if card["card_num"] in loaded]
+    tables["transaction_files"] = both_deliveries(medium_dir, "transaction_files").items()
+    _, accepted = run_sql(write_bank(tmp_path / "files", **tables), sql_definition("load_transaction_files"))
+    tables |= dict(card_transactions=[row[1:] for row in accepted], terminal_snapshots=winners.values())
+    staged = write_bank(tmp_path / "staged", **tables, passport_blacklist=entries)
+    assert_as_defined(warehousing.daily_cycle_from_files_corrected(spark, medium_dir), staged, "daily_cycle")
+
+
+def test_sample_workbooks_as_named_tables(spark, medium_dir):
+    sheets = {}
+    for path, content in both_deliveries(medium_dir, "workbook_files").items():
+        sheets.setdefault(re.sub(r".*/|(_\d{8})?\.xlsx", "", path), []).extend(scraped(content))
+    found = {(row.table_name, row.column_name): row for row in files.load_named_tables(spark, medium_dir).collect()}
+    for table, rows in sheets.items():
+        for column in {column for row in rows for column in row}:
+            described = found[table, column]
+            assert (described.n_rows, described.n_filled) == (len(rows), sum(bool(row.get(column)) for row in rows))
+    kinds = {"terminal_id": "string", "daily_limit": "bigint", "fee_pct": "double", "checked_at": "timestamp"}
+    assert {column: found["cash_limits", column].inferred_type for column in kinds} == kinds
