@@ -17,7 +17,7 @@ CHUNK_BYTES = 1 << 17
 GOLDEN, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _ROW_OVERHEAD = 64
-_OUTPUT_BYTES = 1 << 22
+_OUTPUT_BYTES = 1 << 20
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -36,18 +36,20 @@ def text_slices(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def chunks(batches: Iterable[pa.RecordBatch], budget: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose column ``text`` holds about ``budget`` bytes."""
-    for batch in batches:
-        for rows in text_slices(batch["text"], budget):
+    for batch in merged(batches, budget * 3 // 4):
+        for rows in text_slices(batch["text"], budget * 5 // 4):
             yield batch[rows]
+        # Arrow would keep what it frees, and a worker lives as long as its executor.
+        pa.default_memory_pool().release_unused()
 
 
-def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches large enough to be worth sending."""
+def merged(batches: Iterable[pa.RecordBatch], at_least: int = _OUTPUT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``at_least`` bytes, but for the last."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= _OUTPUT_BYTES:
+        if size >= at_least:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:

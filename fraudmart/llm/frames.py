@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.llm.arrays import CHUNK_BYTES, text_slices
+from fraudmart.llm.arrays import CHUNK_BYTES, chunks, merged
 from fraudmart.schemas import quoted
 from fraudmart.session import materialize
 
@@ -37,9 +37,9 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Send Python 8 MB at a time, unless the session chooses a size. Workers hold several times a batch."""
+    """Send Python 1 MB at a time, unless the session chooses a size. Both sides keep several times a batch."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "1m")
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
@@ -87,8 +87,9 @@ def text_function(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
-        for texts in filter(len, batches):
-            yield pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, budget)])
+        inputs = chunks((pa.record_batch({"text": texts}) for texts in batches), budget)
+        for results in merged(pa.record_batch({"value": function(chunk["text"])}) for chunk in inputs):
+            yield results["value"]
 
     limit_batches(SparkSession.active())
     # Otherwise a filter on the result is pushed below it, and the function runs twice.
