@@ -39,6 +39,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On a mounted shared folder, Hadoop adds a checksum file to each file and starts several processes to set
+# the modes of both. Parquet has checksums of its own. Other file systems ignore these options.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def session_builder(app_name: str = "fraudmart") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and sizing are the caller's."""
@@ -78,7 +85,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**_WITHOUT_CHECKSUM_FILES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
