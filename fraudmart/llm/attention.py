@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
 
-# Logits are clipped to this size, which is cheaper than subtracting each row's maximum.
-_LOGIT_LIMIT = 30.0
+# Logits count in bits. Up to this size they can be raised as they are, without subtracting each token's maximum.
+_LOGIT_LIMIT = 60.0
 # Narrow matrices multiply about twice as fast in blocks so small that BLAS does not repack them.
-_BLOCK_ROWS = 512
+_BLOCK_TOKENS = 768
 
 
 @dataclass(frozen=True)
@@ -28,18 +29,21 @@ class Shape:
         """The shape of each weight array."""
         return {
             "embedding": (self.inputs, self.width),
-            "projections": (3, self.width, self.width),
+            "affinity": (self.width, self.width),
+            "value": (self.width, self.width),
             "positions": (self.context, self.context),
-            "expand": (self.width, self.hidden),
-            "contract": (self.hidden, self.width),
-            "output": (self.width + 1, self.classes),
+            "expand": (self.hidden, self.width),
+            "contract": (self.width, self.hidden),
+            "output": (self.classes, self.width + 1),
         }
 
 
 class Network:
     """Predicts a class at each position of a window from the inputs up to there.
 
-    All weights are views into the flat array ``weights``, which makes them easy to send and to average.
+    All weights are views into the flat array ``weights``, which makes them easy to send and to average. With one
+    head, the query and key projections matter only as their product, ``affinity``. Activations have one column per
+    token, so that NumPy's inner loops are long, and attention one row per key.
     """
 
     def __init__(self, shape: Shape, weights: np.ndarray):
@@ -47,7 +51,11 @@ class Network:
         self._gradient = np.zeros_like(weights)
         self.layers, self._slopes = self._views(self.weights), self._views(self._gradient)
         self._cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, shape.width)
-        self._causal = np.tri(shape.context, dtype=weights.dtype)
+        # BLAS transposes faster than NumPy does, so transposing is done by a product with this.
+        self._identity = np.eye(shape.width, dtype=weights.dtype)
+        # The residual carries a token's own input. If it could attend to that too, it would learn to see nothing else.
+        self._causal = np.tri(shape.context, k=-1, dtype=weights.dtype).T
+        self._causal[0, 0] = 1
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int) -> Network:
@@ -56,42 +64,50 @@ class Network:
         size = sum(math.prod(layer) for layer in shape.layers().values())
         network = cls(shape, random.normal(0, 0.5 / math.sqrt(shape.width), size).astype(np.float32))
         places = np.arange(shape.context)
-        network.layers.positions[:] = -np.log1p(np.abs(places[:, None] - places))
-        network.layers.output[-1] = np.log(np.maximum(class_shares, 1e-12))
+        network.layers.positions[:] = -np.log2(1 + np.abs(places[:, None] - places))
+        network.layers.output[:, -1] = np.log2(np.maximum(class_shares, 1e-12))
         return network
 
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The natural log probability of ``targets`` at the ``wanted`` flat positions of a batch of windows."""
-        odds, totals = self._predict(self._attend(inputs)[0].take(wanted, axis=0))[:2]
-        return np.log(odds.take(np.arange(len(wanted)) * self.shape.classes + targets) / totals)
+    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural log probability of ``targets`` at the last positions of a batch of windows."""
+        odds, totals = self._predict(self._attend(inputs, targets.shape[1])[0])[:2]
+        return np.log(odds.take(_cells_of(targets)) / totals).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy over a batch of windows; the next call overwrites it."""
-        layers, slopes, width = self.layers, self._slopes, self.shape.width
-        mixed, embedded, (queries, keys, values), attention = self._attend(inputs)
+        """The gradient of the mean cross-entropy in bits over a batch of windows; the next call overwrites it."""
+        layers, slopes, windows = self.layers, self._slopes, partial(_windows, number=len(inputs))
+        mixed, embedded, columns, queries, attention, read = self._attend(inputs, self.shape.context)
         errors, totals, features, hidden = self._predict(mixed)
 
         # The errors stay multiplied by the softmax totals; dividing the narrow arrays beside them is cheaper.
-        errors.reshape(-1)[np.arange(targets.size) * self.shape.classes + targets.ravel()] -= totals
-        scale = (1 / (totals * targets.size))[:, None]
-        slopes.output[:] = _correlation(features * scale, errors)
-        d_mixed = _product(errors, layers.output[:-1].T) * scale
-        slopes.contract[:] = _correlation(hidden, d_mixed)
-        d_hidden = _product(d_mixed, layers.contract.T)
+        errors.reshape(-1)[_cells_of(targets)] -= totals
+        scale = 1 / (totals * targets.size)
+        features *= scale
+        slopes.output[:, :-1] = sum(errors[:, block] @ features[:-1, block].T for block in _blocks(errors))
+        slopes.output[:, -1] = errors @ scale
+        d_mixed = _product(layers.output[:, :-1].T, errors)
+        d_mixed *= scale
+        slopes.contract[:] = d_mixed @ hidden.T
+        d_hidden = layers.contract.T @ d_mixed
         d_hidden *= hidden > 0
-        slopes.expand[:] = _correlation(mixed, d_hidden)
-        d_mixed += _product(d_hidden, layers.expand.T)
+        slopes.expand[:] = d_hidden @ mixed.T
+        d_mixed += layers.expand.T @ d_hidden
 
-        d_read = d_mixed.reshape(values.shape)
-        d_scores = d_read @ values.mT
-        d_scores -= _row_totals(d_mixed * (mixed - embedded)).reshape(*inputs.shape, 1)
+        slopes.value[:] = d_mixed @ read.T
+        d_read = layers.value.T @ d_mixed
+        d_scores = _by_window(embedded, windows(d_read))
+        d_scores -= np.einsum("ij,ij->j", d_read, read)
         d_scores *= attention
-        slopes.positions[:] = d_scores.sum(axis=0)
-        for place, slope in enumerate((d_scores @ keys, d_scores.mT @ queries, attention.mT @ d_read)):
-            slopes.projections[place] = embedded.T @ slope.reshape(-1, width)
-            d_mixed += _product(slope.reshape(-1, width), layers.projections[place].T)
+        d_scores *= math.log(2)
+        slopes.positions[:] = np.ones(len(inputs), d_scores.dtype) @ d_scores.reshape(-1, *inputs.shape)
+        d_queries = _by_window(embedded.mT, windows(d_scores))
+        slopes.affinity[:] = d_queries @ columns.T
+        d_mixed += layers.affinity.T @ d_queries
+        d_embedded = windows(d_scores) @ windows(queries).mT
+        d_embedded += windows(attention) @ windows(d_read).mT
+        d_embedded += windows(d_mixed).mT @ self._identity
         slopes.embedding[:] = 0
-        np.add.at(slopes.embedding.reshape(-1), self._cells.take(inputs.ravel(), axis=0).ravel(), d_mixed.ravel())
+        np.add.at(slopes.embedding.reshape(-1), self._cells.take(inputs.ravel(), axis=0).ravel(), d_embedded.ravel())
         return self._gradient
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, batches: list[np.ndarray], rate: float) -> None:
@@ -106,24 +122,29 @@ class Network:
             size = rate * (1 - (step - 1) / len(batches)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             self.weights -= size * momentum / (np.sqrt(energy) + 1e-6)
 
-    def _attend(self, inputs: np.ndarray):
-        embedded = self.layers.embedding.take(inputs.ravel(), axis=0)
-        queries, keys, values = projected = (embedded @ self.layers.projections).reshape(3, *inputs.shape, -1)
-        attention = queries @ keys.mT
-        attention += self.layers.positions
-        _exponentiate(attention)
-        attention *= self._causal
-        attention /= _row_totals(attention)[..., None]
-        return embedded + (attention @ values).reshape(embedded.shape), embedded, projected, attention
+    def _attend(self, inputs: np.ndarray, n_queries: int):
+        embedded = self.layers.embedding.take(inputs, axis=0)
+        columns = self._identity @ embedded[:, -n_queries:].reshape(-1, self.shape.width).T
+        queries = self.layers.affinity @ columns
+        attention = _by_window(embedded, _windows(queries, len(inputs)))
+        by_position = np.tile((np.exp2(self.layers.positions) * self._causal)[:, -n_queries:], len(inputs))
+        _exponentiate(attention, by_position)
+        attention *= by_position
+        attention *= 1 / attention.sum(axis=0)
+        read = _by_window(embedded.mT, _windows(attention, len(inputs)))
+        mixed = self.layers.value @ read
+        mixed += columns
+        return mixed, embedded, columns, queries, attention, read
 
     def _predict(self, mixed: np.ndarray):
-        hidden = _product(mixed, self.layers.expand)
+        hidden = self.layers.expand @ mixed
         hidden.clip(0, np.inf, out=hidden)
-        features = np.ones((len(mixed), self.shape.width + 1), mixed.dtype)
-        features[:, :-1] = mixed + _product(hidden, self.layers.contract)
-        odds = _product(features, self.layers.output)
+        features = np.empty((len(mixed) + 1, mixed.shape[1]), mixed.dtype)
+        np.add(self.layers.contract @ hidden, mixed, out=features[:-1])
+        features[-1] = 1
+        odds = _product(self.layers.output, features)
         _exponentiate(odds)
-        return odds, _row_totals(odds), features, hidden
+        return odds, np.ones(len(odds), odds.dtype) @ odds, features, hidden
 
     def _views(self, flat: np.ndarray) -> SimpleNamespace:
         layers = self.shape.layers()
@@ -131,25 +152,38 @@ class Network:
         return SimpleNamespace(**{name: part.reshape(layer) for (name, layer), part in zip(layers.items(), parts)})
 
 
-def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``rows @ weights``, in blocks."""
-    weights, result = np.ascontiguousarray(weights), np.empty((len(rows), weights.shape[1]), rows.dtype)
-    for first in range(0, len(rows), _BLOCK_ROWS):
-        np.matmul(rows[first : first + _BLOCK_ROWS], weights, out=result[first : first + _BLOCK_ROWS])
-    return result
+def _windows(columns: np.ndarray, number: int) -> np.ndarray:
+    """A view with one matrix per window."""
+    return columns.reshape(len(columns), number, -1).swapaxes(0, 1)
+
+
+def _by_window(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The products of each window's matrices, side by side."""
+    columns = np.empty((left.shape[1], len(right) * right.shape[2]), right.dtype)
+    np.matmul(left, right, out=_windows(columns, len(right)))
+    return columns
 
 
-def _correlation(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``left.T @ right``, in blocks."""
-    blocks = (slice(first, first + _BLOCK_ROWS) for first in range(0, len(left), _BLOCK_ROWS))
-    return sum(left[block].T @ right[block] for block in blocks)
+def _blocks(columns: np.ndarray) -> list[slice]:
+    return [slice(first, first + _BLOCK_TOKENS) for first in range(0, columns.shape[1], _BLOCK_TOKENS)]
+
+
+def _product(weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``weights @ columns``, in blocks."""
+    result = np.empty((len(weights), columns.shape[1]), columns.dtype)
+    for block in _blocks(columns):
+        np.matmul(weights, columns[:, block], out=result[:, block])
+    return result
 
 
-def _exponentiate(logits: np.ndarray) -> None:
-    np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _cells_of(targets: np.ndarray) -> np.ndarray:
+    """Where each token's target lies in a flattened array of classes by tokens."""
+    return targets.ravel() * targets.size + np.arange(targets.size)
 
 
-def _row_totals(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, as a matrix product, which is several times faster for short rows."""
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(values.shape[:-1])
+def _exponentiate(logits: np.ndarray, weights: np.ndarray | float = 1.0) -> None:
+    """Turn each column into numbers in proportion to its softmax, wherever ``weights`` is not 0."""
+    if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
+        logits -= logits.max(axis=0, where=weights > 0, initial=-np.inf)
+        logits.clip(-_LOGIT_LIMIT, 0, out=logits)
+    np.exp2(logits, out=logits)

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.llm.arrays import ranges, row_sums, text_slices, unpack
+from fraudmart.llm.arrays import offsets_of, ranges, row_sums, text_slices, unpack
 from fraudmart.llm.attention import Network, Shape
 from fraudmart.llm.frames import column, summed
 from fraudmart.llm.subwords import Subwords
@@ -29,7 +30,7 @@ _CLUSTER_STEPS = 3
 _SMOOTHING = 0.1
 
 _BATCH_TOKENS = 2048
-_FIRST_RATE, _LATER_RATE = 0.02, 0.005
+_FIRST_RATE, _LATER_RATE = 0.03, 0.007
 # A corpus too small for this many steps is gone through again, a few times at most.
 _MIN_STEPS, _MAX_EPOCHS = 400, 4
 # Each stage of training has this many times the shards of the one before.
@@ -163,7 +164,9 @@ class _Trainer:
         inputs, targets = np.resize(self.input_rows[np.roll(ids, 1)], grid), np.resize(self.classes[ids], grid)
         random, steps = np.random.default_rng(seed), math.ceil(len(ids) / _BATCH_TOKENS)
         epochs = range(min(math.ceil(_MIN_STEPS / steps), _MAX_EPOCHS))
-        batches = [batch for _ in epochs for batch in np.array_split(random.permutation(grid[0]), steps)]
+        # An odd number of windows keeps the rows of the activations from competing for the same cache lines.
+        size = _BATCH_TOKENS // network.shape.context | 1
+        batches = [batch for _ in epochs for batch in np.split(random.permutation(grid[0]), range(size, grid[0], size))]
         network.train(inputs, targets, batches, self.rate)
         return network.weights, len(ids)
 
@@ -199,18 +202,21 @@ def _train_side_by_side(streams: DataFrame, n_shards: int, trainer: _Trainer) ->
 def _score(model: AttentionModel, streams: pa.Array, overlap: int) -> np.ndarray:
     ids, offsets = unpack(streams, np.min_scalar_type(len(model.classes) - 1))
     network, context = Network(model.shape, model.weights), model.shape.context
-    # Every stream closes with the end id, so shifting by one also makes that the first input of each.
-    inputs, targets = model.input_rows[np.roll(ids, 1)], model.classes[ids]
-    stride, places = context - overlap, np.arange(context)
-    n_windows = np.maximum(-((overlap - np.diff(offsets)) // stride), 1)
-    numbers = ranges(0, n_windows)
-    starts, stops = np.repeat(offsets[:-1], n_windows) + stride * numbers, np.repeat(offsets[1:], n_windows)
-
-    scores, step = model.log_shares[ids], max(_BATCH_TOKENS // context, 1)
+    stride, lengths = context - overlap, np.diff(offsets)
+    n_windows = -(-lengths // stride)
+    done = stride * ranges(0, n_windows)
+    starts, remaining = np.repeat(offsets[:-1], n_windows) + done, np.repeat(lengths, n_windows) - done
+    # Before each stream its closing end id is repeated, to fill the overlap of its first window.
+    padded = np.insert(ids, np.repeat(offsets[:-1], overlap + 1), len(model.classes) - 1)
+    spans = sliding_window_view(np.pad(padded, (0, stride)), context + 1)
+    starts += np.repeat(np.arange(len(lengths)) * (overlap + 1), n_windows)
+
+    scores, step = np.zeros((len(starts), stride), np.float32), max(_BATCH_TOKENS // stride, 1)
     for first in range(0, len(starts), step):
-        batch = slice(first, first + step)
-        tokens = starts[batch, None] + places
-        wanted = np.flatnonzero((tokens < stops[batch, None]) & ((places >= overlap) | (numbers[batch, None] == 0)))
-        scored = tokens.ravel()[wanted]
-        scores[scored] += network.log_probabilities(inputs.take(tokens, mode="clip"), targets[scored], wanted)
-    return row_sums(scores, offsets) / math.log(10)
+        batch = spans[starts[first : first + step]].astype(np.intp)
+        inputs, targets = model.input_rows.take(batch[:, :-1]), model.classes.take(batch[:, -stride:])
+        scores[first : first + step] = network.log_probabilities(inputs, targets)
+    last = np.flatnonzero(remaining < stride)
+    scores[last] *= np.arange(stride) < remaining[last, None]
+    by_class = row_sums(scores.ravel(), offsets_of(n_windows) * stride, np.float64)
+    return (by_class + row_sums(model.log_shares.take(ids), offsets)) / math.log(10)

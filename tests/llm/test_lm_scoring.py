@@ -59,7 +59,7 @@ def test_gradient_equals_finite_differences():
     inputs, targets = draw.integers(7, size=(4, 5)), draw.integers(3, size=(4, 5))
 
     def loss(changed):
-        return -Network(shape, changed).log_probabilities(inputs, targets.ravel(), np.arange(20)).mean()
+        return -Network(shape, changed).log_probabilities(inputs, targets).mean() / math.log(2)
 
     numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     assert Network(shape, weights).gradient(inputs, targets) == pytest.approx(numeric, abs=1e-7)
@@ -72,18 +72,18 @@ def test_windows_score_each_token_once_from_its_past_alone(spark, subwords, mode
     network = Network(model.shape, model.weights)
     for doc, text in enumerate(texts):
         pieces = [piece for word in words(text) for piece in merger.encode_ordinary(f" {word}")]
-        ids, total = [subwords.end, *pieces, subwords.end], 0
-        for place, target in enumerate(ids[1:]):
-            past = ids[max(place - 4, 0) // 12 * 12 : place + 1]
+        ids, total = [*[subwords.end] * 5, *pieces, subwords.end], 0
+        for place, target in enumerate(ids[5:]):
+            past = ids[place // 12 * 12 : place + 5]
             window = model.input_rows[past + [0] * (16 - len(past))][None]
-            total += network.log_probabilities(window, model.classes[[target]], np.array([len(past) - 1]))[0]
+            total += network.log_probabilities(window, np.full((1, 16), model.classes[target]))[0, len(past) - 1]
             total += model.log_shares[target]
         assert found[doc].score == pytest.approx(total / math.log(10), rel=1e-4)
 
 
 def test_probabilities_add_up_to_one(model):
-    network, window = Network(model.shape, model.weights), np.arange(16)[None]
-    logs = network.log_probabilities(window, model.classes, np.full(len(model.classes), 9)) + model.log_shares
+    network, windows = Network(model.shape, model.weights), np.tile(np.arange(16), (len(model.classes), 1))
+    logs = network.log_probabilities(windows, model.classes[:, None])[:, 0] + model.log_shares
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
