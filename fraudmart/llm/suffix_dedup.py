@@ -95,7 +95,7 @@ def _suspect_segments(texts: DataFrame, window: int) -> DataFrame:
 
 def _split_by_window(segments: DataFrame, hot: HotKeys, window: int) -> DataFrame:
     """Cut the segments of anchors that have too many different ones into single windows, dealt by their own hash."""
-    is_hot = hot.bucket(["anchor"]).isin(list(hot.sizes))
+    is_hot = hot.is_hot(["anchor"])
     shifted = segments.where(is_hot).selectExpr("*", f"explode(sequence(0, length(bytes) - {window})) AS shift")
     single = shifted.selectExpr(*KEY, "start + shift AS start", f"substring(bytes, shift + 1, {window}) AS bytes")
     others = segments.where(~is_hot).drop("digest")
