@@ -28,6 +28,7 @@ Matcher = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 # A tile holds two lanes, and a lane about this many members and bytes at most.
 LANE_MEMBERS = 512
 _LANE_BYTES = 1 << 22
+_FIRST_PORTION = 4
 
 
 def confirmed_links(
@@ -141,9 +142,12 @@ def _spanning_forest(matches, lane: np.ndarray, facing: np.ndarray, linked: np.n
     group = np.where(linked, -1, places)
     forest = []
     for place in places[lane <= facing]:
-        others = places[(places > place) & (lane == facing[place]) & (group != group[place])]
-        if len(others) and len(found := others[matches(place, others)]):
-            joined, first = np.unique(group[found], return_index=True)
-            group[np.isin(group, joined)] = group[place]
-            forest += [(place, other) for other in found[first]]
+        # One match settles a whole group, so the others are tried in growing portions.
+        waiting, portion = places[(places > place) & (lane == facing[place])], _FIRST_PORTION
+        while len(waiting := waiting[group[waiting] != group[place]]):
+            others, waiting, portion = waiting[:portion], waiting[portion:], 8 * portion
+            if len(found := others[matches(place, others)]):
+                joined, first = np.unique(group[found], return_index=True)
+                group[np.isin(group, joined)] = group[place]
+                forest += [(place, other) for other in found[first]]
     return forest
