@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import struct
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from fraudmart.llm.character_rules import CharacterRules
+
 MARKER = "▁"
 
 # Kinds of pieces and of models, as the file format numbers them.
@@ -58,12 +61,14 @@ class PieceModel:
             squeezes_spaces=bool(last(normaliser, 4, True)),
         )
 
+    def character_rules(self) -> Callable[[str], str]:
+        """The first step of the normaliser, which a text takes before the :meth:`tokenizer`."""
+        return CharacterRules(self.character_map, self._of_kind(USER_DEFINED)) if self.character_map else str
+
     def tokenizer(self) -> Tokenizer:
-        """The same normaliser, space marker, scores and byte fallback as a ``tokenizers`` pipeline."""
+        """The same treatment of spaces, space marker, scores and byte fallback as a ``tokenizers`` pipeline."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
-        if self.squeezes_spaces:
-            steps += [normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), "")]
+        steps = [normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), "")] * self.squeezes_spaces
         tokenizer.normalizer = normalizers.Sequence(steps + [normalizers.Prepend(MARKER)] * self.adds_prefix)
         cuts = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
         if whole := sorted(self._of_kind(USER_DEFINED), key=len, reverse=True):

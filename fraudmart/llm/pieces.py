@@ -79,12 +79,13 @@ class _Encoder:
         os.environ["RAYON_NUM_THREADS"] = str(self._threads)
         os.environ["TOKENIZERS_PARALLELISM"] = str(self._threads > 1).lower()
         model = PieceModel.parse(model_file)
-        self._by_word = model.keeps_words_apart()
+        self._by_word, self._has_map = model.keeps_words_apart(), bool(model.character_map)
+        self._rewrite = model.character_rules()
         self._tokenizer, self._original = model.tokenizer(), SentencePieceProcessor(model_proto=model_file)
         self._cache, self._decode = WordCache(self._encode_and_check), _Decoder(model)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, by_text = _cut_at_spaces(texts, self._by_word)
+        words, by_text = _cut_at_spaces(texts, self._may_cut(texts))
         coded = words.dictionary_encode()
         results = self._cache(coded.dictionary).take(coded.indices)
         ids, by_word = unpack_lists(results.field("ids"))
@@ -93,22 +94,31 @@ class _Encoder:
         round_trip = pc.equal(self._decode(ids), texts).fill_null(True)
         return pa.record_batch({"ids": ids, "parity": faults == 0, "round_trip": round_trip}).to_struct_array()
 
+    def _may_cut(self, texts: pa.Array) -> np.ndarray | bool:
+        """For each byte, whether its text gives the same ids word by word."""
+        if not (self._by_word and self._has_map):
+            return self._by_word
+        # A map may blank what follows a literal marker, which would then end its word and be trimmed like a space.
+        marked = pc.match_substring(texts, MARKER).fill_null(False).to_numpy(zero_copy_only=False)
+        return np.repeat(~marked, np.diff(unpack(texts)[1]))
+
     def _encode_and_check(self, words: pa.Array) -> pa.Array:
         schema = pa.schema({"ids": pa.list_(pa.int32()), "parity": pa.bool_()})
         parts = [pa.record_batch([[], []], schema)]
         for rows in text_slices(words):
             batch = [word.decode(errors="replace") for word in words[rows].cast(pa.binary()).to_numpy(False)]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(list(map(self._rewrite, batch)), add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
             expected = self._original.encode(batch, num_threads=self._threads)
             parts.append(pa.record_batch([ids, list(map(list.__eq__, ids, expected))], schema))
         return pa.concat_batches(parts).to_struct_array()
 
 
-def _cut_at_spaces(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
+def _cut_at_spaces(texts: pa.Array, may_cut: np.ndarray | bool) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the texts' offsets. The one space dropped at a cut returns as the word's prefix."""
     data, offsets = unpack(texts)
     before = np.roll(data, 1)
-    cuts = np.append(by_word & (data == SPACE) & (before != SPACE) & (before != MARKER.encode()[-1]), False)
+    cuts = np.append(may_cut & (data == SPACE) & (before != SPACE) & (before != MARKER.encode()[-1]), False)
     cuts[offsets] = cuts[offsets - 1] = False
     places = np.flatnonzero(cuts)
     n_before = np.searchsorted(places, offsets)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import struct
+import unicodedata
+from importlib.resources import files
 from pathlib import Path
 
 import pytest
@@ -17,11 +19,13 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import read_table
 
 FRAGMENTS = [" ", " ", "   ", " " * 13, "\n", "a", "b", "aaa", "ab", "the", "...", "--", "<x>", *"=é▁語🦜"]
+# Wide, joined and decomposed letters, and kinds of white space, all of which a character map rewrites.
+UNNORMALISED = [*"Ａﬁ①™\t\u00a0\u200b\u3000", "THE", "\r\n", "e\u0301", "\u0301", "\u1112\u1161\u11ab", "ｶﾞ"]
 
 
-def jumbles(count):
+def jumbles(count, fragments=FRAGMENTS):
     draw = random.Random(0)
-    return ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 14))) for _ in range(count)]
+    return ["".join(draw.choices(fragments, k=draw.randint(1, 14))) for _ in range(count)]
 
 
 def field(number: int, value: int | float | bytes) -> bytes:
@@ -49,6 +53,13 @@ def small_model(algorithm: int, byte_fallback: bool, prefix: bool, squeeze: bool
     return listed + field(2, trainer) + field(3, field(3, int(prefix)) + field(4, int(squeeze)))
 
 
+def normalising_model(rule: str, prefix: bool, squeeze: bool) -> bytes:
+    """A small unigram model with one of the standard character maps, and a user's piece that the map would change."""
+    character_map = (files("sentencepiece") / "package_data" / f"{rule}.bin").read_bytes()
+    protected = field(1, field(1, "<ＫEPT>".encode()) + field(3, USER_DEFINED))
+    return small_model(UNIGRAM, True, prefix, squeeze, []) + protected + field(3, field(2, character_map))
+
+
 def assert_agrees_with_sentencepiece(spark, path, texts):
     original = SentencePieceProcessor(model_file=path)
     found = by_id(decode_pieces(encode_pieces(documents(spark, enumerate(texts)), path), path))
@@ -73,6 +84,22 @@ def test_other_kinds_of_model_agree(spark, tmp_path, algorithm, settings):
     assert_agrees_with_sentencepiece(spark, str(path), [*ODD_TEXTS, *jumbles(500)])
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_character_rules_agree_on_every_character_and_its_decomposition(rule):
+    model = normalising_model(rule, prefix=False, squeeze=False)
+    assigned = "".join(chr(point) for point in range(0x20000) if unicodedata.category(chr(point)) not in ("Cn", "Cs"))
+    text = f"{assigned}{unicodedata.normalize('NFD', assigned)}<ＫEPT><ＫEP>"
+    found = PieceModel.parse(model).character_rules()(text).replace(" ", "▁")
+    assert list(found) == list(SentencePieceProcessor(model_proto=model).normalize(text))
+
+
+@pytest.mark.parametrize(("rule", "squeeze"), [("nmt_nfkc", True), ("nmt_nfkc", False), ("nfkc_cf", True)])
+def test_models_with_a_character_map_agree(spark, tmp_path, rule, squeeze):
+    path = tmp_path / "normalising.model"
+    path.write_bytes(normalising_model(rule, prefix=True, squeeze=squeeze))
+    assert_agrees_with_sentencepiece(spark, str(path), [*ODD_TEXTS, *jumbles(1000, FRAGMENTS + UNNORMALISED)])
+
+
 def test_rebuilt_pipeline_round_trips_by_itself():
     tokenizer = PieceModel.parse(Path(tokenizer_file(DEFAULT_MODEL)).read_bytes()).tokenizer()
     text = "  Two spaces,\na line feed and 🦜"
