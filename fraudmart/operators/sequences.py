@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,6 +63,18 @@ class Sequences:
         stored = materialize(rows.where(is_hot), "hot-rows").withColumn("_hot", F.lit(True))
         return rows.where(~is_hot).withColumn("_hot", F.lit(False)).unionByName(stored)
 
+    def enrich(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a ``step`` that treats each row alone, such as a join, and keep the hot rows :meth:`set_apart`.
+
+        Spark moves no filter below a salted join. Had the join both sides as one input, each pass over
+        the hot rows would read and join all the others too.
+        """
+        if not self.hot:
+            return step(rows)
+        rows = self.set_apart(rows)
+        hot, others = (step(rows.where(side).drop("_hot")) for side in ("_hot", "NOT _hot"))
+        return others.withColumn("_hot", F.lit(False)).unionByName(hot.withColumn("_hot", F.lit(True)))
+
     def annotate(
         self,
         rows: DataFrame,

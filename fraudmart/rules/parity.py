@@ -19,9 +19,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.logic import true_labels
+from fraudmart.functions.logic import any_of, true_labels
 from fraudmart.functions.names import full_name, full_name_given_first
-from fraudmart.functions.times import day_literal
+from fraudmart.functions.times import day_literal, epoch_seconds
 from fraudmart.operators.bloom import thin_out
 from fraudmart.operators.frames import union_all
 from fraudmart.operators.skew import HotKeys
@@ -38,6 +38,7 @@ from fraudmart.rules.terminals import with_every_city
 from fraudmart.rules.timeline import (
     CITY_LAGS,
     HotSpots,
+    Lags,
     burst_lags,
     card_events,
     changes_city,
@@ -48,6 +49,8 @@ from fraudmart.rules.timeline import (
 )
 from fraudmart.session import materialize
 
+_BEFORE_ALL_TIMES = -(2**44)
+
 
 def invalid_passport(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame, cutoff: date) -> DataFrame:
     """Transactions of clients whose passport has an expiry, and is blacklisted or expired before ``cutoff``."""
@@ -67,7 +70,9 @@ def city_change(transactions: DataFrame, holders: DataFrame, history: DataFrame)
 
 def reject_burst(transactions: DataFrame, holders: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Transactions that follow a quick run of rejections."""
-    return _after_bursts(_timed(transactions), holders, limits)
+    timed = transactions.where("transaction_date IS NOT NULL")
+    ordered = timeline(timed, previous=burst_lags(limits.burst_length), attach=holders)
+    return _sequence_hits(ordered.where(follows_burst(limits)), SUSPICIOUS_SUM)
 
 
 def all_rules(
@@ -78,13 +83,17 @@ def all_rules(
     cutoff: date,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The hits of all four rules. The two document rules share one join."""
-    tests = {**_passport_test(cutoff), **_account_test(cutoff)}
+    """The hits of all four rules. The document rules use the burst rule's pass, in which all holders are joined."""
     spots = hot_spots(transactions)
-    events = sequences_by(spots.owners).set_apart(_timed(transactions))
-    by_document = _of_suspects(transactions, with_listing(holders, blacklist), tests, spots.owners)
-    by_sequence = _city_changes(events, holders, history, spots), _after_bursts(events, holders, limits, spots)
-    return union_all([by_document, *by_sequence])
+    events = sequences_by(spots.owners).set_apart(transactions)
+    judged = _untimed_first(events, spots.owners, burst_lags(limits.burst_length), with_listing(holders, blacklist))
+    tests = {**_passport_test(cutoff), **_account_test(cutoff), SUSPICIOUS_SUM: follows_burst(limits)}
+    flagged = judged.where(any_of(tests.values())).withColumn("event_type", F.explode(true_labels(tests)))
+    is_burst = F.col("event_type") == SUSPICIOUS_SUM
+    fio = F.when(is_burst, full_name_given_first()).otherwise(full_name()).alias("fio")
+    hits = materialize(flagged.select("transaction_date", "passport", fio, "phone", "event_type"), "hits")
+    moves = _city_changes(events, holders, history, spots)
+    return union_all([hits.where(~is_burst).distinct(), moves, hits.where(is_burst)])
 
 
 def as_report(hits: DataFrame, run_date: date) -> DataFrame:
@@ -102,32 +111,30 @@ def _account_test(cutoff: date) -> Mapping[str, Column]:
     return {INVALID_ACCOUNT: F.col("account_valid_to") < day_literal(cutoff)}
 
 
-def _of_suspects(
-    transactions: DataFrame, holders: DataFrame, tests: Mapping[str, Column], hot: HotKeys | None = None
-) -> DataFrame:
+def _of_suspects(transactions: DataFrame, holders: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     event_type = F.explode(true_labels(tests)).alias("event_type")
     suspects = holders.select("card_num", "passport", full_name().alias("fio"), "phone", event_type)
     suspects = materialize(suspects, "suspects")
     candidates = thin_out(transactions.select("card_num", "transaction_date"), suspects, "card_num")
-    return by_card(candidates, suspects, hot=hot).drop("card_num").distinct()
+    return by_card(candidates, suspects).drop("card_num").distinct()
 
 
-def _timed(transactions: DataFrame) -> DataFrame:
-    return transactions.where("transaction_date IS NOT NULL")
+def _untimed_first(events: DataFrame, hot: HotKeys, previous: Lags, holders: DataFrame) -> DataFrame:
+    """A timeline that keeps rows without a time. They come first, so a run that holds one has no start and no hit."""
+    placed = events.withColumn("_second", F.coalesce(epoch_seconds("transaction_date"), F.lit(_BEFORE_ALL_TIMES)))
+    timed = sequences_by(hot)
+    sequences = replace(timed, order=["_second", *timed.order], position=F.col("_second"))
+    return sequences.annotate(placed, previous, attach=holders)
 
 
 def _city_changes(events: DataFrame, holders: DataFrame, history: DataFrame, spots: HotSpots) -> DataFrame:
     # Repeats of a time and city sort next to each other and show no change, so they need no distinct.
     visits = replace(sequences_by(spots.owners), order=["transaction_date", "city"])
-    ordered = visits.annotate(with_every_city(card_events(events), history, spots.terminals), CITY_LAGS, attach=holders)
+    located = visits.enrich(card_events(events), lambda side: with_every_city(side, history, spots.terminals))
+    ordered = visits.annotate(located, CITY_LAGS, attach=holders)
     return _sequence_hits(ordered.where(changes_city()), SUSPICIOUS_LOCATION)
 
 
-def _after_bursts(events: DataFrame, holders: DataFrame, limits: Limits, spots: HotSpots | None = None) -> DataFrame:
-    ordered = timeline(events, previous=burst_lags(limits.burst_length), attach=holders, spots=spots)
-    return _sequence_hits(ordered.where(follows_burst(limits)), SUSPICIOUS_SUM)
-
-
 def _sequence_hits(held: DataFrame, event_type: str) -> DataFrame:
     fio = full_name_given_first().alias("fio")
     return held.select("transaction_date", "passport", fio, "phone", F.lit(event_type).alias("event_type"))

@@ -77,6 +77,13 @@ def test_a_hot_card_costs_three_scans_and_some_passes_over_its_own_rows(unaided,
     assert_as_defined(results[0], folder, job.__name__)
 
 
+def test_the_parity_report_scans_once_more_for_its_own_order_of_cities(unaided, folder):
+    results = []
+    read, _ = rows_moved(unaided, lambda: results.append(rules.fraud_report_parity(unaided, folder)))
+    assert 4 * HISTORY < read < 4 * HISTORY + 6 * HISTORY / 3 + HISTORY / 2
+    assert_as_defined(results[0], folder, "fraud_report_parity")
+
+
 def test_only_the_transactions_of_suspects_reach_the_join(unaided, folder):
     bank = Inputs(unaided, folder)
     hits = corrected.invalid_account(bank.transactions, bank.holders)
