@@ -62,8 +62,9 @@ def unusual_amounts(transactions: DataFrame, min_rows: int = 10, deviations: int
 
     medians = lower_median(histogram, ["card_num"], "amount_value", "count")
     medians = medians.where(F.col("count") >= min_rows).selectExpr("card_num", "amount_value AS median_amount")
-    distances = salted_lookup(histogram, materialize(medians, "medians"), "card_num", "amount_value", "inner")
-    distances = distances.withColumn("median_deviation", F.expr("abs(amount_value - median_amount)"))
+    centred = salted_lookup(histogram, materialize(medians, "medians"), "card_num", "amount_value", "inner")
+    distance = F.expr("abs(amount_value - median_amount) AS median_deviation")
+    distances = materialize(centred.select("card_num", "median_amount", distance, "count"), "distances")
     usual = lower_median(distances, ["card_num", "median_amount"], "median_deviation", "count").drop("count")
     is_far = F.expr("amount_value - median_amount") > F.col("median_deviation") * deviations
     return salted_lookup(amounts, usual.where("median_deviation > 0"), "card_num", "transaction_id", "inner", is_far)
