@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import unicodedata
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.llm.arrays import chunks, merged, offsets_of, owners, ranges
-from fraudmart.llm.edit_distance import are_similar
-from fraudmart.llm.frames import KEY, attach, column, keyed, stored, text_function
-from fraudmart.llm.linking import confirmed_links, group_leaders
-from fraudmart.llm.simhash import GRAM, neighbourhoods, simhashes
+from fraudmart.llm.edit_join import similar_links
+from fraudmart.llm.frames import KEY, attach, column, keyed, stored
+from fraudmart.llm.linking import group_leaders
 from fraudmart.llm.text import SPACE, CharacterMap
 from fraudmart.operators.joins import lookup, salted_lookup
 
@@ -27,38 +25,31 @@ _NEWLINE = ord("\n")
 def remove_repeated_lines(
     docs: DataFrame,
     similarity: float = 0.9,
-    distance: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Keep one occurrence of each group of like lines, and add ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds. They are compared in lower case, with each run of characters other than
-    letters and digits as one space. Two lines are linked if their SimHash fingerprints differ in at
-    most ``distance`` bits and their edit similarity is at least ``similarity``. Of each connected
-    group, the first line of the document with the least id stays, a null id being the least.
+    letters and digits as one space. Any two lines whose edit similarity is at least ``similarity`` are
+    linked. Of each connected group, the first line of the document with the least id stays, a null
+    id being the least.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines; a text
     that loses all its lines becomes empty. Rows with the same id and text are one document and get
     the same result; other columns pass through.
     """
     texts = keyed(docs, id_col, text_col)
-    schema = "id long, version long, line int, node binary, simhash long"
-    lines = stored(texts.mapInArrow(lambda batches: merged(_describe_lines(batches)), schema), "lines")
+    schema = "id long, version long, line int, node binary, length long, text string"
+    described = texts.mapInArrow(lambda batches: merged(_describe_lines(batches)), schema)
+    lines = stored(described.select(*KEY, "line", "node"), "lines")
     place = F.struct(*KEY, "line")
-    nodes = lines.groupBy("node", "simhash").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    nodes = lines.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     nodes = stored(nodes, "distinct-lines")
 
-    def normalised_lines(wanted: DataFrame) -> DataFrame:
-        firsts = lookup(nodes, wanted, "node", "left_semi").select("node", "first.*")
-        picks = firsts.groupBy(*KEY).agg(F.collect_list(F.struct("node", "line")).alias("picks"))
-        chosen = lookup(texts, picks, KEY, "inner", nulls_match=True)
-        chosen = chosen.select(F.split("text", "\n").alias("all"), "picks").select("all", F.inline("picks"))
-        payload = text_function(lambda: partial(_payloads, CharacterMap(_fold)), "binary")(F.expr("all[line]"))
-        return chosen.select("node", payload.alias("payload")).dropDuplicates(["node"])
-
-    matcher = partial(_line_matcher, similarity=Fraction(similarity).limit_denominator(10**6), distance=distance)
-    leaders = group_leaders(nodes, confirmed_links(_candidates(nodes, distance), normalised_lines, matcher))
+    # Normalising a second time saves storing the text of every copy.
+    spellings = stored(described.select("node", "length", "text").distinct(), "spellings")
+    leaders = group_leaders(nodes, similar_links(spellings, Fraction(similarity).limit_denominator(10**6)))
     repeated = lookup(nodes, leaders, "node").where("copies > 1 OR leader IS NOT NULL")
     keepers = repeated.selectExpr("node", "coalesce(leader, first) AS keeper")
     surplus = salted_lookup(lines, keepers, "node", salt="id", how="inner").where(place != F.col("keeper"))
@@ -66,15 +57,6 @@ def remove_repeated_lines(
     return _without_lines(docs, removals, id_col, text_col)
 
 
-def _candidates(nodes: DataFrame, distance: int) -> DataFrame:
-    """Buckets of distinct lines, such that any two whose fingerprints are near or equal share one."""
-    prints = stored(nodes.groupBy("simhash").agg(F.count("*").alias("lines")), "fingerprints")
-    equal = prints.where("lines > 1").selectExpr("simhash AS bucket", "simhash")
-    buckets = neighbourhoods(prints, distance).union(equal).distinct()
-    members = salted_lookup(nodes, buckets, "simhash", salt="node", how="inner")
-    return stored(members.select("bucket", "node"), "candidates")
-
-
 def _without_lines(docs: DataFrame, removals: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows, name = attach(docs, removals, id_col, text_col)
     removed = F.coalesce(F.col(name)["lines"], F.array().cast("array<int>"))
@@ -108,39 +90,14 @@ def _normalise(fold: CharacterMap, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     return points[points != _NEWLINE], np.concatenate([[0], ends - np.arange(len(ends))]), n_lines
 
 
-def _fingerprints(points: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """A digest and a SimHash of each line. A line too short for a gram takes its SimHash from its digest."""
-    digests = [xxhash.xxh3_128_digest(points[start:stop]) for start, stop in pairwise(offsets.tolist())]
-    from_digests = np.frombuffer(b"".join(digests), np.int64)[::2]
-    return digests, np.where(np.diff(offsets) < GRAM, from_digests, simhashes(points, offsets))
-
-
 def _describe_lines(batches):
     fold = CharacterMap(_fold)
     for chunk in chunks(batches):
         points, offsets, n_lines = _normalise(fold, chunk["text"])
-        digests, prints = _fingerprints(points, offsets)
+        joined = points.tobytes().decode("utf-32-le")
+        texts = [joined[start:stop].encode() for start, stop in pairwise(offsets.tolist())]
         documents = owners(offsets_of(n_lines))
         lines = {name: chunk[name].take(documents) for name in KEY}
-        lines |= {"line": ranges(0, n_lines).astype(np.int32), "node": digests, "simhash": prints}
+        lines |= {"line": ranges(0, n_lines).astype(np.int32), "node": list(map(xxhash.xxh3_128_digest, texts))}
+        lines |= {"length": np.diff(offsets), "text": pa.array(texts, pa.string())}
         yield pa.record_batch(lines).filter(np.diff(offsets) > 0)
-
-
-def _payloads(fold: CharacterMap, lines: pa.Array) -> pa.Array:
-    """Each line's SimHash, followed by its normalised text."""
-    points, offsets, _ = _normalise(fold, lines)
-    text, prints = points.tobytes().decode("utf-32-le"), _fingerprints(points, offsets)[1]
-    bounds = pairwise(offsets.tolist())
-    return pa.array([value.tobytes() + text[start:stop].encode() for value, (start, stop) in zip(prints, bounds)])
-
-
-def _line_matcher(payloads: list[bytes], similarity: Fraction, distance: int):
-    prints = np.frombuffer(b"".join(payload[:8] for payload in payloads), np.uint64)
-    lines = [payload[8:].decode() for payload in payloads]
-
-    def matches(place: int, others: np.ndarray) -> np.ndarray:
-        alike = np.bitwise_count(prints[others] ^ prints[place]) <= distance
-        alike[alike] = [are_similar(lines[place], lines[other], similarity) for other in others[alike]]
-        return alike
-
-    return matches

@@ -8,10 +8,12 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fraudmart.llm import edit_join
 from fraudmart.llm.arrays import offsets_of
 from fraudmart.llm.edit_distance import are_similar, edit_distance
 from fraudmart.llm.line_dedup import remove_repeated_lines
@@ -51,12 +53,10 @@ def test_result_equals_that_of_all_pairs(slicing_spark):
     split = [text.split("\n") if text is not None else [] for text in texts]
     places = {(doc, no): line for doc, own in enumerate(split) for no, line in enumerate(own)}
     plain = {place: text for place, line in places.items() if (text := " ".join(re.findall(r"[^\W_]+", line.lower())))}
-    prints = dict(zip(plain, fingerprints(list(plain.values()))))
 
     def linked(a, b):
-        near = min(len(plain[a]), len(plain[b])) > 3 and (prints[a] ^ prints[b]).bit_count() <= 5
         longer = max(len(plain[a]), len(plain[b]))
-        return plain[a] == plain[b] or near and 10 * edit_distance(plain[a], plain[b]) <= longer
+        return 10 * edit_distance(plain[a], plain[b], longer // 10) <= longer
 
     least = least_connected(plain, [pair for pair in combinations(plain, 2) if linked(*pair)])
     assert sum(plain[place] != plain[first] for place, first in least.items()) > 100
@@ -67,6 +67,47 @@ def test_result_equals_that_of_all_pairs(slicing_spark):
         assert (found[doc].text, found[doc].n_lines, found[doc].n_removed) == expected
 
 
+def test_scattered_edits_are_linked_up_to_the_threshold_and_no_further(spark):
+    # The lines and their corruptions are made up for the test.
+    rows, expected = [], {}
+    for length in 10, 19, 20, 35, 60, 100, 350, 2000:
+        for kind, (edit, extra) in enumerate([("x", 0), ("", 0), ("x", 1), ("", 1)]):
+            line = prose(f"{length} {kind}", length).replace(" ", "")[:length]
+            places = {*range(5, length // 10 * 10, 10), *range(extra)}
+            copy = "".join(edit if place in places else letter for place, letter in enumerate(line))
+            expected |= {len(rows): line, len(rows) + 1: copy if extra else ""}
+            rows += [(len(rows), line), (len(rows) + 1, copy)]
+    assert {key: row.text for key, row in by_id(remove_repeated_lines(documents(spark, rows))).items()} == expected
+
+
+def loose_copies(similarity):
+    """Corrupted lines, made up for the test, and the groups that comparing all their pairs gives."""
+    lines = [prose(seed % 12, 3 + seed % 12, "abé😀"[: 1 + seed % 4]) for seed in range(200)]
+    lines = sorted({with_typos(line, seed, seed % 7) for seed, line in enumerate(lines)} | {"a", "ab", "b"})
+    pairs = [pair for pair in combinations(lines, 2) if edit_distance(*pair) <= (1 - similarity) * max(map(len, pair))]
+    return lines, least_connected(lines, pairs)
+
+
+def test_lanes_lose_no_link(spark):
+    lines, expected = loose_copies(Fraction(9, 10))
+    strings = spark.createDataFrame([(line.encode(), line, len(line)) for line in lines], ["node", "text", "length"])
+    links = edit_join.similar_links(strings, Fraction(9, 10), lane_characters=250).collect()
+    assert least_connected(lines, [(a.decode(), b.decode()) for a, b in links]) == expected
+
+
+@pytest.mark.parametrize("crowded", [0, 10**9])
+@pytest.mark.parametrize("similarity", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+def test_the_segment_index_loses_no_link(monkeypatch, similarity, crowded):
+    monkeypatch.setattr(edit_join, "_CROWDED", crowded)
+    (lines, expected), links = loose_copies(similarity), []
+    for band in {len(line) // 8 for line in lines}:
+        held = [line for line in lines if len(line) // 8 == band]
+        places = np.array([held.index(line) if line in held else -1 for line in lines])
+        index = edit_join._SegmentIndex(pa.array(held), similarity)
+        links += [(lines[row], held[member]) for row, member in index.links(pa.array(lines), places)]
+    assert least_connected(lines, links) == expected
+
+
 def test_long_lines_many_lines_and_repeated_rows(spark):
     long, halves = prose(1, 60_000), (prose(2, 200), prose(3, 200))
     rows = [(1, long), (2, with_typos(long, 0, 40)), (3, "again\n" * 50_000), (4, "twice"), (4, "twice")]
