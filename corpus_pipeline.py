@@ -13,6 +13,8 @@ from fraudmart.llm.near_dedup import find_near_duplicates
 from fraudmart.llm.queries import read_table, rotating_weights, tokenised
 
 MIN_LANGUAGE_SCORE = 0.5
+# A text's language must explain it at least as well as a blend of all languages and random n-grams does.
+MIN_LANGUAGE_FIT = 0.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.where(F.col("text").rlike(r"\p{L}"))
     name = spare_name(docs)
     verdict = F.col(name)
-    judged = docs.withColumn(name, language_of(spark, F.col("text"), model))
+    judged = docs.withColumn(name, language_of(spark, F.col("text"), model, MIN_LANGUAGE_FIT))
     return judged.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= MIN_LANGUAGE_SCORE)).drop(name)
 
 

@@ -28,12 +28,16 @@ _MARK = 1 << 21
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods[bucket, language]`` of the n-grams of up to ``max_order`` characters, and ``log_priors``."""
+    """``log_likelihoods[bucket, language]`` of the n-grams of up to ``max_order`` characters, and ``log_priors``.
+
+    ``log_background[bucket]`` is that of an even blend of all the languages and of random n-grams.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
     max_order: int
+    log_background: np.ndarray
 
 
 def fit_language_model(
@@ -65,7 +69,8 @@ def fit_language_model(
     background = (shares.sum(axis=0) + 1 / _N_BUCKETS) / (shares.sum() + 1)
     likelihoods = (1 - smoothing) * shares + smoothing * background
     priors = np.array([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(languages, np.log(priors), np.log(likelihoods.T).astype(np.float32, order="C"), max_order)
+    log_likelihoods = np.log(likelihoods.T).astype(np.float32, order="C")
+    return LanguageModel(languages, np.log(priors), log_likelihoods, max_order, np.log(background).astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -77,10 +82,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return with_fields(docs, language_of(docs.sparkSession, column(text_col), model))
 
 
-def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """The struct of ``lang_pred`` and ``score`` that :func:`identify_language` adds."""
+def language_of(spark: SparkSession, text: Column, model: LanguageModel, min_fit: float | None = None) -> Column:
+    """The struct of ``lang_pred`` and ``score`` that :func:`identify_language` adds.
+
+    The score only ranks the learnt languages. A text's fit is its mean log-likelihood ratio per n-gram of
+    the best of them to the background; below ``min_fit``, if that is given, the text gets ``und`` and 0.
+    """
     languages, log_priors, max_order = [*model.languages, UNDETERMINED], model.log_priors, model.max_order
     log_likelihoods = spark.sparkContext.broadcast(model.log_likelihoods)
+    log_background = None if min_fit is None else spark.sparkContext.broadcast(model.log_background)
 
     def predict(fold: CharacterMap, texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
@@ -92,6 +102,11 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
             evidence = _product(buckets, repeats, offsets, log_likelihoods.value)[known] / max_order + log_priors
             best[known] = evidence.argmax(axis=1)
             score[known] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            if min_fit is not None:
+                chosen = np.repeat(np.where(known, best, 0), np.diff(offsets))
+                ratios = log_likelihoods.value[buckets, chosen] - log_background.value[buckets]
+                foreign = row_sums((ratios - min_fit) * repeats, offsets) < 0
+                best[foreign], score[foreign] = len(log_priors), 0
         return pa.record_batch({"lang_pred": pa.array(languages).take(best), "score": score}).to_struct_array()
 
     return text_function(lambda: partial(predict, CharacterMap(_fold)), "lang_pred string, score double")(text)

@@ -48,6 +48,16 @@ def test_each_stage_takes_effect(spark):
     assert len(encoded) == docs.count() and all(row.round_trip and row.parity for row in encoded)
 
 
+@pytest.mark.parametrize("alphabets", [["abcdefghi"], ["abcdefghi", "aeilmnopr"]])
+def test_texts_in_no_learnt_language_are_dropped(spark, alphabets):
+    # The languages and the junk are made up for the test.
+    rows = [(prose(seed, 100, letters), letters) for letters in alphabets for seed in range(20)]
+    rows += [(prose("unlabelled", 30, letters), None) for letters in alphabets]
+    foreign = [prose(1, 50, "абвгдежзик"), prose(2, 50, "aeikstuvy"), "qxzj wvkq zzxq jjkw"]
+    docs = documents(spark, [(doc, *row) for doc, row in enumerate(rows + [(text, None) for text in foreign])])
+    assert set(by_id(corpus_pipeline.keep_known_languages(spark, docs, ""))) == set(range(len(rows)))
+
+
 def test_pipeline_tokenises_the_sample_corpus(spark, small_dir):
     rows = corpus_pipeline.run(spark, small_dir).collect()
     assert len({row.doc_id for row in rows}) > 100
