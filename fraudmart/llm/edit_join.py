@@ -9,29 +9,44 @@ that are as long or a little shorter. No filter drops a like pair, and edit simi
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.llm.arrays import GOLDEN, chunks, offsets_of, owners, ranges, row_sums, run_offsets, slices, text_slices
+from fraudmart.llm.arrays import (
+    GOLDEN,
+    chunks,
+    merged,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    run_offsets,
+    slices,
+    text_slices,
+    unpack,
+)
 from fraudmart.llm.edit_distance import are_similar
 from fraudmart.llm.frames import stored
-from fraudmart.llm.text import gram_hashes, gram_starts
-from fraudmart.session import shuffle_partitions
+from fraudmart.llm.text import gram_starts
 
 # A task indexes about this many characters at most, each string counting for _ROW_WEIGHT more than it has.
 LANE_CHARACTERS = 1 << 24
 _ROW_WEIGHT = 64
-# The strings that ask a lane are dealt out to one more task for every so many lanes of the band.
+# The strings that ask a lane are dealt out to one more task for every so many lanes that they fill.
 _LANES_PER_PART = 4
 _MIN_LANES_PER_WAVE = 16
+_COPIES_PER_WAVE = 2
 _BAND_RATIO = 1.1
 _MAX_SEGMENT = 8
 # A string with more hits than this is likely one of many copies, and skips the group that it has joined.
@@ -39,78 +54,122 @@ _CROWDED = 1 << 13
 _HITS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 11
 _FIRST_ENTRIES = 4
+_LINKS = "a binary, b binary"
 
 
-def similar_links(strings: DataFrame, similarity: Fraction, lane_characters: int = LANE_CHARACTERS) -> DataFrame:
+class _Tile(NamedTuple):
+    """The work of one task: a ``lane``, and one of the ``parts`` into which the strings that ask it are dealt."""
+
+    weight: int
+    lane: int
+    part: int
+    parts: int
+
+
+def similar_links(
+    strings: DataFrame, similarity: Fraction, lane_characters: int = LANE_CHARACTERS, lengths: DataFrame | None = None
+) -> DataFrame:
     """Links (``a``, ``b``) that connect the same nodes as all pairs of at least this edit ``similarity`` would.
 
-    ``strings`` has distinct rows of a binary ``node``, a ``text`` that is not empty and its ``length``,
-    and is read more than once. A band of lengths too large for one index is cut into lanes, and every
-    string within reach asks each lane, so the work grows with the square of a band's lanes.
+    ``strings`` has distinct rows of a binary ``node``, a ``text`` that is not empty and its ``length``.
+    It is read twice, or once if ``lengths`` gives the same column ``length`` more cheaply. In order of
+    length the strings are cut into lanes. Each asks its own lane and the later ones within reach, so
+    the work grows with the square of the number of lanes of about one length.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
 
-    spark, length = strings.sparkSession, F.col("length")
-    reach = F.sequence(_band(length), _band(F.ceil(length / float(similarity))))
-    rows = strings.select("node", "text", "length", F.posexplode(reach).alias("step", "band"))
-    weight = length + _ROW_WEIGHT
-    bands = rows.groupBy("band").agg(F.sum(F.when(F.col("step") == 0, weight)), F.sum(weight)).dropna().collect()
-    lanes = {band: math.ceil(held / lane_characters) for band, held, _ in bands}
-    layouts = pa.table({"band": np.fromiter(lanes, np.int64), "lanes": np.fromiter(lanes.values(), np.int64)})
-    seats = _seats(rows.join(F.broadcast(spark.createDataFrame(layouts)), "band"))
-
-    # Tiles are searched in waves, so that shuffle files hold about one copy of the strings at a time.
-    wave_size = max(sum(held for _, held, _ in bands), _MIN_LANES_PER_WAVE * lane_characters)
-    n_waves = sum(asking * lanes[band] for band, _, asking in bands) // wave_size + 1
-
-    def links(wave: int) -> DataFrame:
-        tiles = seats.where(f"(band + seat) % {n_waves} = {wave}").drop("band", "seat")
-        tiles = tiles.repartition(shuffle_partitions(spark), "tile").sortWithinPartitions("tile", "guest")
-        return stored(tiles.mapInArrow(partial(_search, similarity=similarity), "a binary, b binary"), "links")
-
-    return reduce(DataFrame.union, map(links, range(n_waves)))
-
-
-def _band(length: Column) -> Column:
-    return F.floor(F.log(_BAND_RATIO, length))
-
-
-def _seats(rows: DataFrame) -> DataFrame:
-    """Each ``tile`` of its band in which a string is indexed or is a ``guest``, and whether it ``asks`` there."""
-    rows = rows.withColumn("parts", F.ceil(F.col("lanes") / _LANES_PER_PART))
-    rows = rows.selectExpr("*", "pmod(xxhash64(node), lanes) AS lane", "pmod(xxhash64(node, 1), parts) AS part")
-    asking = "sequence(part, lanes * parts - 1, parts)"
-    held = "sequence(lane * parts, (lane + 1) * parts - 1)"
-    return rows.selectExpr("*", f"explode(if(step = 0, array_union({asking}, {held}), {asking})) AS seat").selectExpr(
-        "band",
-        "seat",
-        "shiftleft(band, 48) + seat AS tile",
-        "step > 0 OR seat DIV parts != lane AS guest",
-        "seat % parts = part AS asks",
-        "node",
-        "text",
+    spark = strings.sparkSession
+    # There are fewer distinct lengths than the square root of twice all characters.
+    counts = (strings if lengths is None else lengths).groupBy("length").count().toArrow().sort_by("length")
+    if not len(counts):
+        return spark.createDataFrame([], _LINKS)
+    layout, tiles = _layout(counts["length"].to_numpy(), counts["count"].to_numpy(), similarity, lane_characters)
+    placed = strings.join(F.broadcast(spark.createDataFrame(layout)), "length").selectExpr(
+        "base + (start + pmod(xxhash64(node), weight)) DIV width AS home", "farthest", "node", "text"
     )
+    placed = placed.sortWithinPartitions(F.expr("shiftleft(home, 32) + farthest"))
+    blocks = stored(placed.mapInArrow(_pack, "home long, farthest long, salt long, block binary"), "spellings")
 
+    # Tiles are searched in waves, so that shuffle files hold a bounded number of copies of the blocks.
+    wave_size = max(_COPIES_PER_WAVE * pc.sum(layout["weight"]).as_py(), _MIN_LANES_PER_WAVE * lane_characters)
+    waves = slices(np.array([tile.weight for tile in tiles]), wave_size)
+    return reduce(DataFrame.union, (_links_in(tiles[wave], blocks, similarity) for wave in waves))
 
-def _search(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    """Index the rows that each tile holds, and stream them and then its guests past the index."""
 
-    def runs():
-        for batch in batches:
-            keys = 2 * batch["tile"].to_numpy() + batch["guest"].to_numpy(zero_copy_only=False)
-            yield from (batch[start:stop] for start, stop in pairwise(run_offsets(keys).tolist()))
+def _layout(
+    lengths: np.ndarray, counts: np.ndarray, similarity: Fraction, lane_characters: int
+) -> tuple[pa.Table, list[_Tile]]:
+    """Where the strings of each of the rising ``lengths`` lie and the ``farthest`` lane they ask, and all tiles.
+
+    A band of lengths is cut into lanes of one ``width``, numbered from its ``base``. A length takes up
+    its ``weight`` of the band from its ``start`` on, and so may span many lanes.
+    """
+    weights = counts * (lengths + _ROW_WEIGHT)
+    bands, before = run_offsets(np.floor(np.log(lengths) / math.log(_BAND_RATIO))), offsets_of(weights)
+    band, totals = owners(bands), np.diff(before[bands])
+    n_lanes = -(-totals // lane_characters)
+    widths = -(-totals // n_lanes)
+    base, start, width = offsets_of(n_lanes)[band], before[:-1] - before[bands][band], widths[band]
+    first, last = base + start // width, base + (start + weights - 1) // width
+    farthest = last[np.searchsorted(lengths, lengths * similarity.denominator // similarity.numerator, "right") - 1]
+
+    tiles = []
+    for lane in np.unique(ranges(first, last - first + 1)).tolist():
+        own, shortest = np.searchsorted(last, lane), np.searchsorted(farthest, lane)
+        guests = before[own] - start[own] + (lane - base[own]) * width[own] - before[shortest]
+        parts = math.ceil((guests + width[own]) / (_LANES_PER_PART * lane_characters))
+        tiles += [_Tile(int(width[own] + guests // parts), lane, part, parts) for part in range(parts)]
+    columns = dict(length=lengths, weight=weights, base=base, start=start, width=width, farthest=farthest)
+    return pa.table(columns), tiles
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the strings that ask the same lanes into blocks, once for all the tiles that they travel to."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in merged(batches):
+        homes, farthest, blocks = batch["home"].to_numpy(), batch["farthest"].to_numpy(), []
+        for start, stop in pairwise(run_offsets(homes << 32 | farthest).tolist()):
+            run = batch[start:stop].select(["node", "text"])
+            for rows in text_slices(run["text"]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, run.schema, options=options) as writer:
+                    writer.write_batch(run[rows])
+                salt, block = zlib.crc32(run["node"][rows.start].as_py()), sink.getvalue().to_pybytes()
+                blocks.append({"home": homes[start], "farthest": farthest[start], "salt": salt, "block": block})
+        if blocks:
+            yield pa.RecordBatch.from_pylist(blocks)
+
+
+def _links_in(tiles: list[_Tile], blocks: DataFrame, similarity: Fraction) -> DataFrame:
+    """The links that ``tiles`` of consecutive lanes find. Each gets a task of its own, the heaviest first."""
+    tasks = [{"task": task, **tile._asdict()} for task, tile in enumerate(sorted(tiles, reverse=True))]
+    tasks = blocks.sparkSession.createDataFrame(pa.Table.from_pylist(tasks))
+    in_reach = blocks.where(f"home <= {tiles[-1].lane} AND farthest >= {tiles[0].lane}")
+    seats = in_reach.withColumn("lane", F.explode(F.sequence("home", "farthest"))).join(F.broadcast(tasks), "lane")
+    seats = seats.where("home = lane OR salt % parts = part")
+    seats = seats.selectExpr("int(task) AS task", "part", "parts", "home != lane AS guest", "block")
+    seats = seats.repartitionById(len(tiles), "task").sortWithinPartitions("task", "guest")
+    return stored(seats.mapInArrow(partial(_search, similarity=similarity), _LINKS), "links")
+
 
-    for _, tile in groupby(runs(), lambda run: run["tile"][0].as_py()):
+def _search(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    """Index the strings that each tile holds, and stream its part of them and then its guests past the index."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    seats = (seat for batch in batches for seat in batch.to_pylist())
+    for (_, part, parts), tile in groupby(seats, itemgetter("task", "part", "parts")):
         index = held = None
-        for guests, rows in groupby(tile, lambda run: run["guest"][0].as_py()):
+        for guests, run in groupby(tile, itemgetter("guest")):
+            rows = (pa.ipc.open_stream(seat["block"], options=options).read_next_batch() for seat in run)
             if not guests:
                 held = pa.concat_batches(list(rows))
+                pa.default_memory_pool().release_unused()
                 index = _SegmentIndex(held["text"], similarity)
-                rows = [held.append_column("place", pa.array(np.arange(len(held))))]
+                own = slice(len(held) * part // parts, len(held) * (part + 1) // parts)
+                rows = [held.append_column("place", pa.array(np.arange(len(held))))[own]]
             elif index is None:
                 break
-            for chunk in filter(len, (chunk.filter(chunk["asks"]) for chunk in chunks(rows))):
+            for chunk in chunks(rows):
                 places = np.full(len(chunk), -1) if guests else chunk["place"].to_numpy()
                 if links := list(index.links(chunk["text"], places)):
                     askers, members = np.array(links).T
@@ -138,15 +197,21 @@ class _SegmentIndex:
         self._bigrams = np.empty((len(texts), 256), np.uint8)
         counts = np.zeros(1 << self._bits, np.int32)
         for rows in runs:
-            points, offsets = _code_points(texts[rows])
+            points, offsets = _letters(texts[rows])
             starts = np.repeat(offsets[:-1], n_segments[rows]) + self._size * ranges(0, n_segments[rows])
-            segments.append(gram_hashes(points, self._size)[starts])
-            np.add.at(counts, self._slots(segments[-1], np.int64(0)), np.int32(1))
+            segments.append(_grams(points, self._size)[starts])
+            np.add.at(counts, self._codes(segments[-1], np.int64(0)) >> 3, np.int32(1))
             self._bigrams[rows] = _bigram_counts(points, offsets)
         entries = (self._entries(rows, hashes, counts) for rows, hashes in zip(runs, segments))
         self._keys, self._members, self._spots = map(np.concatenate, zip(*entries))
         del counts, segments
+        self._present = _presence(self._bigrams)
 
+        self._marks = np.zeros(1 << self._bits, np.uint8)
+        for bit in range(8):
+            self._marks[self._keys[self._keys & 7 == bit] >> 3] |= 1 << bit
+        self._keys >>= 3
+        self._keys <<= 32
         self._starts = np.zeros((1 << self._bits) + 1, np.int32)
         np.add.at(self._starts[1:], self._keys >> 32, np.int32(1))
         np.cumsum(self._starts, dtype=np.int32, out=self._starts)
@@ -158,27 +223,34 @@ class _SegmentIndex:
 
         ``places`` tells which member each text is, or is -1.
         """
-        points, offsets = _code_points(texts)
-        lengths, bigrams, rows = np.diff(offsets), _bigram_counts(points, offsets), owners(offsets)
-        spots = 2 * np.arange(len(points)) - np.repeat(2 * offsets[:-1] + lengths, lengths)
-        slots = self._slots(gram_hashes(points, self._size), spots)
+        points, offsets = _letters(texts)
+        lengths, bigrams = np.diff(offsets), _bigram_counts(points, offsets)
+        absent = ~_presence(bigrams)
+        spots = np.arange(0, 2 * len(points), 2)
+        spots -= np.repeat(2 * offsets[:-1] + lengths, lengths)
+        codes = self._codes(_grams(points, self._size), spots)
+        # Most grams are in no entry, and one byte of a small table tells so.
+        marked = (self._marks.take(codes >> 3) >> (codes.astype(np.uint8) & 7) & 1).view(bool)
+        found = np.flatnonzero(marked & gram_starts(offsets, self._size))
+        bounds = np.searchsorted(found, offsets)
+        rows, spots, slots = owners(bounds), spots.take(found).astype(np.int32), codes.take(found) >> 3
         starts = self._starts.take(slots)
         sizes = self._starts[1:].take(slots) - starts
-        found = np.flatnonzero((sizes > 0) & gram_starts(offsets, self._size))
-        rows, spots, slots, starts, sizes = (values.take(found) for values in (rows, spots, slots, starts, sizes))
-        bounds = np.searchsorted(found, offsets)
         n_hits, homes = row_sums(sizes, bounds, np.int64), places.tolist()
 
         def confirmed(pairs: np.ndarray, votes: np.ndarray) -> Iterator[tuple[int, int]]:
             pairs = pairs[votes >= self._needed.take(pairs & 0xFFFFFFFF)]
+            # An edit takes at most two bigrams from a string. Those that are missing altogether are quickest to count.
+            held = pairs & 0xFFFFFFFF
+            missing = np.bitwise_count(self._present.take(held, axis=0) & absent.take(pairs >> 32, axis=0))
+            pairs = pairs[sum(missing.T, np.int16(0)) <= 2 * self._edits.take(held)]
             for first in range(0, len(pairs), _PAIRS_AT_ONCE):
                 askers, members = np.divmod(pairs[first : first + _PAIRS_AT_ONCE], 1 << 32)
                 surplus = self._lengths[members] - lengths[askers]
                 fit = (surplus >= 0) & (surplus <= self._edits[members]) & (members != places[askers])
                 askers, members = askers[fit], members[fit]
-                # An edit takes at most two bigrams from a string.
-                own = self._bigrams[members]
-                fit = (own - np.minimum(own, bigrams[askers])).sum(axis=1, dtype=np.uint16) <= 2 * self._edits[members]
+                own, other = self._bigrams.take(members, axis=0), bigrams.take(askers, axis=0)
+                fit = (own - np.minimum(own, other)).sum(axis=1, dtype=np.uint16) <= 2 * self._edits[members]
                 for row, member in zip(askers[fit].tolist(), members[fit].tolist()):
                     if self._join(texts, homes, row, member):
                         yield row, member
@@ -201,21 +273,24 @@ class _SegmentIndex:
             if self._avoidable > 2 * len(self._keys):
                 self._sort_by_group()
 
-    def _slots(self, hashes: np.ndarray, spots: np.ndarray) -> np.ndarray:
-        cells = (spots // (2 * self._reach + 1)).view(np.uint64)
-        return ((hashes * GOLDEN + cells) * GOLDEN >> (64 - self._bits)).view(np.int64)
+    def _codes(self, grams: np.ndarray, spots: np.ndarray) -> np.ndarray:
+        """A hash of each gram and the cell of its spot: a slot, and below it three bits that name one of its marks."""
+        codes = (spots // (2 * self._reach + 1) * GOLDEN.view(np.int64)).view(np.uint64) + grams
+        codes *= GOLDEN
+        codes >>= 61 - self._bits
+        return codes.view(np.int64)
 
     def _entries(self, rows: slice, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The key, member and spot of the rarest segments of some members, for each slot that edits can reach."""
+        """The code, member and spot of the rarest segments of some members, for each cell that edits can reach."""
         n_segments = self._lengths[rows] // self._size
         offsets = offsets_of(n_segments)
         members = owners(offsets) + rows.start
         spots = 2 * self._size * ranges(0, n_segments) - self._lengths[members]
-        by_rarity = np.argsort(members << 32 | counts[self._slots(hashes, np.int64(0))])
+        by_rarity = np.argsort(members << 32 | counts[self._codes(hashes, np.int64(0)) >> 3])
         chosen = by_rarity[ranges(offsets[:-1], self._edits[rows] + self._needed[rows])]
-        low, high = (self._slots(hashes[chosen], spots[chosen] + way * self._edits[members[chosen]]) for way in (-1, 1))
-        chosen, slots = np.concatenate([chosen, chosen[low != high]]), np.concatenate([low, high[low != high]])
-        return slots << 32, members[chosen].astype(np.int32), spots[chosen].astype(np.int32)
+        low, high = (self._codes(hashes[chosen], spots[chosen] + way * self._edits[members[chosen]]) for way in (-1, 1))
+        chosen, codes = np.concatenate([chosen, chosen[low != high]]), np.concatenate([low, high[low != high]])
+        return codes, members[chosen].astype(np.int32), spots[chosen].astype(np.int32)
 
     def _sort_by_group(self) -> None:
         """Order the entries by their keys: the slot, and below it the label of the member's present group."""
@@ -269,13 +344,25 @@ class _SegmentIndex:
         return member
 
 
-def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
-    return points, offsets_of(pc.utf8_length(texts).to_numpy())
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The last UTF-8 byte of each character, and the texts' offsets. Characters that share it only add candidates."""
+    flat, offsets = unpack(texts)[0], offsets_of(pc.utf8_length(texts).to_numpy())
+    return (flat if len(flat) == offsets[-1] else flat[np.roll(flat, -1) & 0xC0 != 0x80]), offsets
+
+
+def _grams(points: np.ndarray, size: int) -> np.ndarray:
+    """For each position, the ``size`` bytes from there on, eight at most, as one integer; zeros follow the last."""
+    words = np.ndarray(len(points), "<u8", np.concatenate([points, np.zeros(8, np.uint8)]), strides=(1,))
+    return words & np.uint64((1 << 8 * size) - 1)
 
 
 def _bigram_counts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each row of characters, how many of its bigrams fall in each of 256 buckets, counted up to 255."""
-    cells = owners(offsets) << 8 | (gram_hashes(points, 2) * GOLDEN >> 56).view(np.int64)
+    cells = owners(offsets) << 8 | (_grams(points, 2) * GOLDEN >> 56).view(np.int64)
     counts = np.bincount(cells[gram_starts(offsets, 2)], minlength=256 * (len(offsets) - 1))
     return np.minimum(counts, 255).astype(np.uint8).reshape(-1, 256)
+
+
+def _presence(bigrams: np.ndarray) -> np.ndarray:
+    """For each row of bigram counts, four words whose bits tell which counts are not 0."""
+    return np.packbits(bigrams, axis=1).view(np.uint64)

@@ -42,14 +42,15 @@ def remove_repeated_lines(
     texts = keyed(docs, id_col, text_col)
     schema = "id long, version long, line int, node binary, length long, text string"
     described = texts.mapInArrow(lambda batches: merged(_describe_lines(batches)), schema)
-    lines = stored(described.select(*KEY, "line", "node"), "lines")
+    lines = stored(described.select(*KEY, "line", "node", "length"), "lines")
     place = F.struct(*KEY, "line")
-    nodes = lines.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    nodes = lines.groupBy("node", "length").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     nodes = stored(nodes, "distinct-lines")
 
     # Normalising a second time saves storing the text of every copy.
-    spellings = stored(described.select("node", "length", "text").distinct(), "spellings")
-    leaders = group_leaders(nodes, similar_links(spellings, Fraction(similarity).limit_denominator(10**6)))
+    spellings = described.select("node", "length", "text").distinct()
+    links = similar_links(spellings, Fraction(similarity).limit_denominator(10**6), lengths=nodes)
+    leaders = group_leaders(nodes, links)
     repeated = lookup(nodes, leaders, "node").where("copies > 1 OR leader IS NOT NULL")
     keepers = repeated.selectExpr("node", "coalesce(leader, first) AS keeper")
     surplus = salted_lookup(lines, keepers, "node", salt="id", how="inner").where(place != F.col("keeper"))

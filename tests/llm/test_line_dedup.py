@@ -95,6 +95,15 @@ def test_lanes_lose_no_link(spark):
     assert least_connected(lines, [(a.decode(), b.decode()) for a, b in links]) == expected
 
 
+def test_two_lanes_of_one_length_meet_once(spark):
+    # The lines and their corruptions are made up for the test.
+    stems = [prose(seed, 60)[:99] for seed in range(150)]
+    rows = [((stem + end).encode(), stem + end, 100) for stem in stems for end in "xé"]
+    strings = spark.createDataFrame(rows, ["node", "text", "length"])
+    links = edit_join.similar_links(strings, Fraction(9, 10), lane_characters=5000).collect()
+    assert sorted(sorted((a.decode(), b.decode())) for a, b in links) == sorted([s + "x", s + "é"] for s in stems)
+
+
 @pytest.mark.parametrize("crowded", [0, 10**9])
 @pytest.mark.parametrize("similarity", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
 def test_the_segment_index_loses_no_link(monkeypatch, similarity, crowded):
