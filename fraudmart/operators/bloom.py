@@ -39,9 +39,9 @@ def possible_members(rows: DataFrame, column: str, path: str) -> DataFrame:
     return lookup(probes, words.read(), "word_no", "left_semi", F.expr("bits & _mask = _mask")).select(*rows.columns)
 
 
-def thin_out(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+def thin_out(rows: DataFrame, members: DataFrame, column: str, n_words: int = _BROADCAST_WORDS) -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose value in ``column`` is none of those in ``members``."""
-    word_no = _word_no(column, _BROADCAST_WORDS)
+    word_no = _word_no(column, n_words)
     words = members.groupBy(word_no.alias("_word_no")).agg(F.bit_or(_mask(column)).alias("_bits"))
     may_be_member = (word_no == F.col("_word_no")) & (F.bitwise_not("_bits").bitwiseAND(_mask(column)) == 0)
     return rows.join(F.broadcast(words), may_be_member, "left_semi")

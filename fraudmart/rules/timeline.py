@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.logic import all_of
 from fraudmart.functions.times import epoch_seconds, interval
+from fraudmart.operators.bloom import thin_out
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.sequences import Sequences
 from fraudmart.operators.skew import HotKeys, profile
@@ -26,6 +27,9 @@ Lags = Mapping[str, tuple[str, int]]
 
 CITY_LAGS: Lags = {"previous_city": ("city", 1), "previous_ts": ("transaction_date", 1)}
 
+# Several days are judged at once, each with a Bloom filter of its own, so those are kept small.
+_FILTER_WORDS = 1 << 20
+
 
 class HotSpots(NamedTuple):
     """The owners of sequences, and the terminals, that have too many events for one task."""
@@ -115,6 +119,8 @@ def periods_near(events: DataFrame, length: timedelta, before: int, after: int)
 
 
 def in_periods(events: DataFrame, periods: DataFrame, length: timedelta) -> DataFrame:
-    """The events that fall in the ``(card_num, period)`` pairs of :func:`periods_near`."""
-    numbered = events.withColumn("period", period_no(length))
-    return lookup(numbered, periods, ["card_num", "period"], "left_semi").drop("period")
+    """The events that fall in the ``(card_num, period)`` pairs of :func:`periods_near`; few others are shuffled."""
+    pair = F.xxhash64("card_num", "period").alias("_pair")
+    numbered = events.withColumn("period", period_no(length)).select("*", pair)
+    likely = thin_out(numbered, periods.select(pair), "_pair", _FILTER_WORDS).drop("_pair")
+    return lookup(likely, periods, ["card_num", "period"], "left_semi").drop("period")

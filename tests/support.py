@@ -94,6 +94,21 @@ def assert_as_defined(result, folder: str, name: str) -> None:
 
 def rows_moved(spark, job) -> tuple[int, int]:
     """How many rows the tasks of ``job`` read from files and caches, and how many they write."""
+    stages = _stages_of(spark, job)
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def rows_shuffled(spark, job) -> int:
+    """How many rows the tasks of ``job`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def working_memory(spark, job) -> int:
+    """How many bytes the tasks of ``job`` take for sorts, joins and aggregates."""
+    return sum(stage.peakExecutionMemory() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark, job) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -103,8 +118,7 @@ def rows_moved(spark, job) -> tuple[int, int]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
-    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+    return [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
 
 
 def workbook(rows) -> bytes:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from fraudmart.operators.skew import HOT_KEY_ROWS
 from fraudmart.plans import drilldowns, rules
 from fraudmart.plans.inputs import Inputs
 from fraudmart.rules import corrected
+from fraudmart.rules.timeline import in_periods, periods_near
 from fraudmart.schemas import BLACKLIST
 from fraudmart.streaming import alerts, monitors
 from fraudmart.streaming.landing import read_landing
@@ -18,7 +19,7 @@ from fraudmart.warehouse.cycle import DailyCycle, initialise
 from fraudmart.warehouse.feeds import StagedFeeds
 from fraudmart.warehouse.registers import LatestTransactions, file_by_event_day
 from fraudmart.warehouse.restatement import RestatedReport
-from tests.support import assert_as_defined, frame, march, rows_moved, write_bank
+from tests.support import assert_as_defined, bag, frame, march, rows_moved, rows_shuffled, write_bank
 
 N_CARDS, N_DAYS, PER_DAY, BATCH = 2000, 20, 3000, 50
 HISTORY = N_DAYS * PER_DAY
@@ -155,3 +156,10 @@ def test_a_small_micro_batch_costs_little_after_a_long_stream(spark, folder, bat
     arrivals = batch.union(late).drop("batch_date").unionByName(repeated, allowMissingColumns=True)
     read, written = rows_moved(spark, lambda: hits._process(arrivals, 1))
     assert read < 3 * N_CARDS and written < 2 * BATCH
+
+
+def test_the_past_is_not_shuffled_to_find_the_neighbours_of_a_late_row(unaided):
+    hour, found = timedelta(hours=1), []
+    near = in_periods(operations(unaided, 0, HISTORY), periods_near(operations(unaided, 1, 1), hour, 1, 1), hour)
+    assert rows_shuffled(unaided, lambda: found.append(bag(near, "transaction_id"))) < BATCH
+    assert found == [{("00000001",): 1}]
