@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -46,6 +46,8 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def session_builder(app_name: str = "fraudmart") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and sizing are the caller's."""
@@ -78,6 +80,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fraudmart/{label}-{uuid.uuid4().hex}"
 
 
+def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write Parquet with a folder for each value of ``partition_by``.
+
+    Spark would first sort each task's rows by folder, and spill them. Unless the session chooses a number,
+    a task instead keeps up to 32 files open, and sorts only the rows that remain beyond that.
+    """
+    if rows.sparkSession.conf.get(_OPEN_FILES, None) is None:
+        rows.sparkSession.conf.set(_OPEN_FILES, "32")
+    rows.write.partitionBy(*partition_by).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder.
 

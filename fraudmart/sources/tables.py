@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudmart.schemas import FLAG, TEXT, conform, declare, empty, quoted
+from fraudmart.session import write_folders
 from fraudmart.sources.filesystem import Folder, Ledger
 
 LOADED = "loaded"
@@ -173,7 +174,7 @@ class Table:
         rows = conform(rows, self.schema)
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        write_folders(rows, f"{self.path}/{name}", self.partition_by)
         written = self._parts(name)
         if before_publish:
             before_publish(self._scan(written))

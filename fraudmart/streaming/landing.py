@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudmart.session import concurrently
+from fraudmart.session import concurrently, write_folders
 from fraudmart.sources.files import ANY_AGE
 from fraudmart.sources.filesystem import Folder
 from fraudmart.streaming.job import StreamJob
@@ -44,7 +44,7 @@ def replay(job: StreamJob, *feeds: DataFrame, delivery_no: Column | None = None)
         landing.create()
         if landing.names():
             feed = feed.exceptAll(spark.read.schema(feed.schema).parquet(landing.path, recursiveFileLookup=True))
-        feed.withColumn("delivery", delivery_no).write.partitionBy("delivery").parquet(folder.path)
+        write_folders(feed.withColumn("delivery", delivery_no), folder.path, ["delivery"])
 
     concurrently(spark, *(partial(split, *parts) for parts in zip(feeds, waiting, landings)))
     deliveries = {int(name.partition("=")[2]) for folder in waiting for name in folder.names() if "=" in name}

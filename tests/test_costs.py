@@ -12,14 +12,15 @@ from fraudmart.plans import drilldowns, rules
 from fraudmart.plans.inputs import Inputs
 from fraudmart.rules import corrected
 from fraudmart.rules.timeline import in_periods, periods_near
-from fraudmart.schemas import BLACKLIST
+from fraudmart.schemas import BLACKLIST, TRANSACTIONS
+from fraudmart.sources.tables import Table
 from fraudmart.streaming import alerts, monitors
 from fraudmart.streaming.landing import read_landing
 from fraudmart.warehouse.cycle import DailyCycle, initialise
 from fraudmart.warehouse.feeds import StagedFeeds
 from fraudmart.warehouse.registers import LatestTransactions, file_by_event_day
 from fraudmart.warehouse.restatement import RestatedReport
-from tests.support import assert_as_defined, bag, frame, march, rows_moved, rows_shuffled, write_bank
+from tests.support import assert_as_defined, bag, frame, march, rows_moved, rows_shuffled, working_memory, write_bank
 
 N_CARDS, N_DAYS, PER_DAY, BATCH = 2000, 20, 3000, 50
 HISTORY = N_DAYS * PER_DAY
@@ -163,3 +164,9 @@ def test_the_past_is_not_shuffled_to_find_the_neighbours_of_a_late_row(unaided):
     near = in_periods(operations(unaided, 0, HISTORY), periods_near(operations(unaided, 1, 1), hour, 1, 1), hour)
     assert rows_shuffled(unaided, lambda: found.append(bag(near, "transaction_id"))) < BATCH
     assert found == [{("00000001",): 1}]
+
+
+def test_rows_are_filed_by_day_without_a_sort(unaided, tmp_path):
+    table = Table(unaided, str(tmp_path), TRANSACTIONS, ["batch_date"])
+    assert working_memory(unaided, lambda: table.append(operations(unaided, 0, 3 * PER_DAY))) == 0
+    assert bag(table.read(), "batch_date") == {(march(day),): PER_DAY for day in (1, 2, 3)}
