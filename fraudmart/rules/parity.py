@@ -41,10 +41,12 @@ from fraudmart.rules.timeline import (
     Lags,
     burst_lags,
     card_events,
+    cards_with_quick_rejections,
     changes_city,
     follows_burst,
     hot_spots,
     sequences_by,
+    thin_to_cards,
     timeline,
 )
 from fraudmart.session import materialize
@@ -82,12 +84,22 @@ def all_rules(
     history: DataFrame,
     cutoff: date,
     limits: Limits = DEFAULT_LIMITS,
+    screen: bool = False,
 ) -> DataFrame:
-    """The hits of all four rules. The document rules use the burst rule's pass, in which all holders are joined."""
+    """The hits of all four rules. The document rules use the burst rule's pass, in which all holders are joined.
+
+    ``screen`` spends one more narrow scan to keep the cards that these three rules cannot flag out of that shuffle.
+    """
     spots = hot_spots(transactions)
     events = sequences_by(spots.owners).set_apart(transactions)
-    judged = _untimed_first(events, spots.owners, burst_lags(limits.burst_length), with_listing(holders, blacklist))
-    tests = {**_passport_test(cutoff), **_account_test(cutoff), SUSPICIOUS_SUM: follows_burst(limits)}
+    documents = {**_passport_test(cutoff), **_account_test(cutoff)}
+    candidates, listed = events, with_listing(holders, blacklist)
+    if screen:
+        suspects = listed.where(any_of(documents.values())).select("card_num")
+        cards = materialize(suspects.union(cards_with_quick_rejections(transactions, limits)), "suspects")
+        candidates, listed = thin_to_cards(events, cards), with_listing(thin_to_cards(holders, cards), blacklist)
+    judged = _untimed_first(candidates, spots.owners, burst_lags(limits.burst_length), listed)
+    tests = {**documents, SUSPICIOUS_SUM: follows_burst(limits)}
     flagged = judged.where(any_of(tests.values())).withColumn("event_type", F.explode(true_labels(tests)))
     is_burst = F.col("event_type") == SUSPICIOUS_SUM
     fio = F.when(is_burst, full_name_given_first()).otherwise(full_name()).alias("fio")

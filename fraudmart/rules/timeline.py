@@ -118,6 +118,18 @@ def periods_near(events: DataFrame, length: timedelta, before: int, after: int)
     return events.select("card_num", F.explode(F.sequence(period - before, period + after)).alias("period")).distinct()
 
 
+def cards_with_quick_rejections(events: DataFrame, limits: Limits) -> DataFrame:
+    """Each ``card_num``, null included, that may have a burst: one lies within two periods as long as its span."""
+    period, rejections = period_no(limits.burst_span), events.where(F.col("oper_result") == limits.burst_result)
+    spans = rejections.select("card_num", F.explode(F.array(period, period + 1)).alias("period"))
+    return spans.groupBy("card_num", "period").count().where(F.col("count") >= limits.burst_length).select("card_num")
+
+
+def thin_to_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    """All rows of ``cards`` and of a few other cards, which are the same whatever the ``rows``."""
+    return thin_out(rows, cards, "card_num", _FILTER_WORDS)
+
+
 def in_periods(events: DataFrame, periods: DataFrame, length: timedelta) -> DataFrame:
     """The events that fall in the ``(card_num, period)`` pairs of :func:`periods_near`; few others are shuffled."""
     pair = F.xxhash64("card_num", "period").alias("_pair")

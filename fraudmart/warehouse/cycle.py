@@ -120,8 +120,8 @@ class DailyCycle:
         holders, listings = warehouse.cardholders.read(), warehouse.listings.read().where(so_far)
         if warehouse.mode is Mode.PARITY:
             transactions = warehouse.transactions.read().where(so_far)
-            history = versioning.known_on(warehouse.history.read(), day)
-            hits = parity.all_rules(transactions, holders, listings, history, self.cutoff or day, self.limits)
+            history, cutoff = versioning.known_on(warehouse.history.read(), day), self.cutoff or day
+            hits = parity.all_rules(transactions, holders, listings, history, cutoff, self.limits, screen=True)
             warehouse.report.replace_partitions(parity.as_report(hits, day), [day])
             return
         batch = warehouse.transactions.read([day])

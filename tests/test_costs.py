@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fraudmart.operators.skew import HOT_KEY_ROWS
 from fraudmart.plans import drilldowns, rules
 from fraudmart.plans.inputs import Inputs
-from fraudmart.rules import corrected
+from fraudmart.rules import corrected, parity
 from fraudmart.rules.timeline import in_periods, periods_near
 from fraudmart.schemas import BLACKLIST, TRANSACTIONS
 from fraudmart.sources.tables import Table
@@ -170,3 +170,10 @@ def test_rows_are_filed_by_day_without_a_sort(unaided, tmp_path):
     table = Table(unaided, str(tmp_path), TRANSACTIONS, ["batch_date"])
     assert working_memory(unaided, lambda: table.append(operations(unaided, 0, 3 * PER_DAY))) == 0
     assert bag(table.read(), "batch_date") == {(march(day),): PER_DAY for day in (1, 2, 3)}
+
+
+def test_screening_keeps_blameless_cards_out_of_the_burst_pass(unaided, folder):
+    bank, day, hits = Inputs(unaided, folder), march(3), []
+    inputs = bank.transactions, bank.holders, bank.blacklist, bank.parity_history, day
+    assert rows_shuffled(unaided, lambda: hits.append(parity.all_rules(*inputs, screen=True))) < HISTORY * 3 / 4
+    assert_as_defined(parity.as_report(hits[0], day), folder, "fraud_report_parity")
