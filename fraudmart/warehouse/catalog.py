@@ -67,7 +67,8 @@ class Warehouse:
 
         # Event days subdivide each batch, so a day's job finds late rows' neighbours without a full scan.
         stored = declare(schemas.TRANSACTIONS, amount_value=MONEY, file_path=TEXT, event_dt=DATE)
-        self.transactions = screened("transactions", stored, "batch_date", "event_dt")
+        # Only rows from the offices' many small files are worth a shuffle into larger ones.
+        self.transactions = screened("transactions", stored, "batch_date", "event_dt", rebalance=self.by_office)
         self.blacklist = table("blacklist", declare(schemas.BLACKLIST, file_path=TEXT), "batch_date")
         # The entries that list a passport for the first time or earlier than before; the rules need no others.
         self.listings = table("listings", schemas.BLACKLIST, "batch_date")

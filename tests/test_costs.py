@@ -16,8 +16,10 @@ from fraudmart.schemas import BLACKLIST, TRANSACTIONS
 from fraudmart.sources.tables import Table
 from fraudmart.streaming import alerts, monitors
 from fraudmart.streaming.landing import read_landing
+from fraudmart.warehouse.catalog import Warehouse
 from fraudmart.warehouse.cycle import DailyCycle, initialise
 from fraudmart.warehouse.feeds import StagedFeeds
+from fraudmart.warehouse.loads import load_transactions
 from fraudmart.warehouse.registers import LatestTransactions, file_by_event_day
 from fraudmart.warehouse.restatement import RestatedReport
 from tests.support import assert_as_defined, bag, frame, march, rows_moved, rows_shuffled, working_memory, write_bank
@@ -177,3 +179,10 @@ def test_screening_keeps_blameless_cards_out_of_the_burst_pass(unaided, folder):
     inputs = bank.transactions, bank.holders, bank.blacklist, bank.parity_history, day
     assert rows_shuffled(unaided, lambda: hits.append(parity.all_rules(*inputs, screen=True))) < HISTORY * 3 / 4
     assert_as_defined(parity.as_report(hits[0], day), folder, "fraud_report_parity")
+
+
+def test_staged_transactions_are_stored_without_being_shuffled(spark, folder, tmp_path):
+    bank, warehouse = Inputs(spark, folder), Warehouse.create(spark, str(tmp_path))
+    days = [march(day) for day in range(1, N_DAYS + 1)]
+    assert rows_shuffled(spark, lambda: load_transactions(warehouse, bank.transactions, days, bank.cards)) < HISTORY / 3
+    assert warehouse.transactions.read().count() == HISTORY
