@@ -81,7 +81,7 @@ class BlacklistRegister:
 def file_by_event_day(transactions: DataFrame, path: str) -> DataFrame:
     """Store transactions by event day and, within it, by batch, so that a filter on either opens only its folders."""
     schema = declare(TRANSACTIONS, event_dt=DATE)
-    table = Table(transactions.sparkSession, path, schema, ["event_dt", "batch_date"], rebalance=True)
+    table = Table(transactions.sparkSession, path, schema, ["event_dt", "batch_date"])
     table.replace(with_event_day(transactions))
     return table.read()
 

@@ -57,7 +57,9 @@ class RestatedReport:
         # The days after the last call are affected also through new snapshots, whichever batch brought their rows.
         affected = around(days_in(touched, events.where(~is_settled), column="event_dt"), after=horizon)
 
-        with cached(revision.needed(events.where(is_one_of("event_dt", around(affected, before=horizon))))) as judged:
+        in_reach = events.where(is_one_of("event_dt", around(affected, before=horizon)))
+        with cached(revision.needed(in_reach.where(is_settled))) as neighbours:
+            judged = in_reach.where(~is_settled).unionByName(neighbours)
             history = terminal_versioning().known_on(history, day)
             hits = corrected.all_rules(judged, holders, blacklist, history, self.limits)
             before = self.report.read(affected)

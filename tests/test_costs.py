@@ -186,3 +186,9 @@ def test_staged_transactions_are_stored_without_being_shuffled(spark, folder, tm
     days = [march(day) for day in range(1, N_DAYS + 1)]
     assert rows_shuffled(spark, lambda: load_transactions(warehouse, bank.transactions, days, bank.cards)) < HISTORY / 3
     assert warehouse.transactions.read().count() == HISTORY
+
+
+def test_filing_by_event_day_shuffles_nothing(spark, tmp_path):
+    rows, filed = operations(spark, 0, 2 * PER_DAY), []
+    assert rows_shuffled(spark, lambda: filed.append(file_by_event_day(rows, str(tmp_path)))) == 0
+    assert bag(filed[0], *rows.columns) == bag(rows)
