@@ -41,10 +41,20 @@ def possible_members(rows: DataFrame, column: str, path: str) -> DataFrame:
 
 def thin_out(rows: DataFrame, members: DataFrame, column: str, n_words: int = _BROADCAST_WORDS) -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose value in ``column`` is none of those in ``members``."""
+    return rows.join(*_probe(members, column, n_words), "left_semi")
+
+
+def thinned_away(rows: DataFrame, members: DataFrame, column: str, n_words: int = _BROADCAST_WORDS) -> DataFrame:
+    """Exactly the rows that :func:`thin_out` drops. None of them has a value of ``members``."""
+    return rows.join(*_probe(members, column, n_words), "left_anti")
+
+
+def _probe(members: DataFrame, column: str, n_words: int) -> tuple[DataFrame, Column]:
+    """The filter of ``members``, and the condition on which a row that may be one of them joins it."""
     word_no = _word_no(column, n_words)
     words = members.groupBy(word_no.alias("_word_no")).agg(F.bit_or(_mask(column)).alias("_bits"))
     may_be_member = (word_no == F.col("_word_no")) & (F.bitwise_not("_bits").bitwiseAND(_mask(column)) == 0)
-    return rows.join(F.broadcast(words), may_be_member, "left_semi")
+    return F.broadcast(words), may_be_member
 
 
 def _word_no(column: str, n_words: int) -> Column:

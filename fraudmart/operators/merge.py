@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.bloom import thin_out, thinned_away
 from fraudmart.operators.joins import lookup
 from fraudmart.session import cached
 from fraudmart.sources.tables import PartitionValue, Table
@@ -20,7 +21,8 @@ MAX_WRITES = 16
 class CorrectedTable:
     """One row per ``key``, where most keys come once: ``firsts`` is never rewritten, and ``corrections`` overrides it.
 
-    ``combine`` reduces rows in the tables' columns to one per key. If it ignores order and repeats, so do merges.
+    ``combine`` reduces rows in the tables' columns to one per key, and leaves a key's only row as it is.
+    If it ignores order and repeats, so do merges.
     """
 
     firsts: Table
@@ -32,21 +34,30 @@ class CorrectedTable:
         """Insert the new keys of ``rows``, and correct the known ones.
 
         Only row groups that reach the least key of ``rows`` are read, which for rising ids spares nearly all history.
+        Of a key that comes for the first time and once, only the key is shuffled. ``rows`` is read several times.
         """
         key, names = self.key, self.firsts.schema.names
-        with cached(self.combine(rows).select(*names)) as incoming:
-            in_reach = self.firsts.read().where(F.col(key) >= incoming.agg(F.min(key)).scalar())
-            with cached(lookup(in_reach, incoming.select(key), key, "left_semi")) as known:
-                if not self.firsts.is_empty():
-                    resent = lookup(incoming, known.select(key), key, "left_semi")
-                    self.corrections.append(self.combine(known.unionByName(resent)).select(*names).subtract(known))
-                self.firsts.append(lookup(incoming, known.select(key), key, "left_anti"))
+        rows = rows.select(*names)
+        in_reach = self.firsts.read().where(F.col(key) >= rows.agg(F.min(key)).scalar())
+        with (
+            cached(thin_out(in_reach, rows, key)) as likely,
+            cached(rows.union(likely).groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")) as repeated,
+            cached(self.combine(thin_out(rows, repeated, key)).select(*names)) as incoming,
+            cached(lookup(likely, incoming.select(key), key, "left_semi")) as known,
+        ):
+            if not self.firsts.is_empty():
+                resent = lookup(incoming, known.select(key), key, "left_semi")
+                self.corrections.append(self.combine(known.unionByName(resent)).select(*names).subtract(known))
+            unknown = lookup(incoming, known.select(key), key, "left_anti")
+            self.firsts.append(thinned_away(rows, repeated, key).unionByName(unknown))
         self.corrections.compact(MAX_WRITES, self.combine)
 
     def read(self) -> DataFrame:
-        """The current row of each key."""
-        corrected = self.combine(self.corrections.read())
-        return lookup(self.firsts.read(), corrected.select(self.key), self.key, "left_anti").unionByName(corrected)
+        """The current row of each key. Few rows without a correction are shuffled."""
+        key, firsts, corrections = self.key, self.firsts.read(), self.corrections.read()
+        corrected = self.combine(corrections)
+        spared = lookup(thin_out(firsts, corrections, key), corrected.select(key), key, "left_anti")
+        return thinned_away(firsts, corrections, key).unionByName(spared).unionByName(corrected)
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:

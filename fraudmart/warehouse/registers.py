@@ -11,7 +11,6 @@ from fraudmart.operators.frames import count_by_side
 from fraudmart.operators.merge import CorrectedTable
 from fraudmart.rules.timeline import with_event_day
 from fraudmart.schemas import DATE, OPERATION, TEXT, TRANSACTIONS, declare
-from fraudmart.session import cached
 from fraudmart.sources.tables import Table
 from fraudmart.warehouse.loads import of_days
 
@@ -31,11 +30,10 @@ class LatestTransactions:
         self.without_id = Table(spark, f"{root}/without_id", TRANSACTIONS, ["batch_date"])
 
     def merge(self, transactions: DataFrame, day: date) -> None:
-        """Merge the batch of ``day``, which is read once, and quarantine its rows that have no id."""
-        with cached(of_days(transactions, [day])) as batch:
-            self.without_id.replace_partitions(batch.where("transaction_id IS NULL"), [day])
-            keyed = batch.where("transaction_id IS NOT NULL")
-            self.table.merge(keyed.withColumn("first_batch_date", F.col("batch_date")))
+        """Merge the batch of ``day``, which should be cheap to read, and quarantine its rows that have no id."""
+        batch = of_days(transactions, [day])
+        self.without_id.replace_partitions(batch.where("transaction_id IS NULL"), [day])
+        self.table.merge(batch.where("transaction_id IS NOT NULL").withColumn("first_batch_date", F.col("batch_date")))
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:

@@ -192,3 +192,13 @@ def test_filing_by_event_day_shuffles_nothing(spark, tmp_path):
     rows, filed = operations(spark, 0, 2 * PER_DAY), []
     assert rows_shuffled(spark, lambda: filed.append(file_by_event_day(rows, str(tmp_path)))) == 0
     assert bag(filed[0], *rows.columns) == bag(rows)
+
+
+def test_one_old_id_in_a_batch_does_not_shuffle_the_stored_rows(unaided, tmp_path):
+    latest, found = LatestTransactions(unaided, str(tmp_path)), []
+    latest.merge(operations(unaided, 0, PER_DAY), march(1))
+    second = operations(unaided, PER_DAY, BATCH).union(operations(unaided, 0, 1))
+    second = second.withColumn("batch_date", F.lit(march(2)))
+    assert rows_shuffled(unaided, lambda: latest.merge(second, march(2))) < PER_DAY / 10
+    assert rows_shuffled(unaided, lambda: found.append(bag(latest.table.read(), "batch_date"))) < BATCH
+    assert found == [{(march(1),): PER_DAY - 1, (march(2),): BATCH + 1}]
