@@ -11,7 +11,7 @@ from fraudmart.operators.skew import HOT_KEY_ROWS
 from fraudmart.plans import drilldowns, rules
 from fraudmart.plans.inputs import Inputs
 from fraudmart.rules import corrected, parity
-from fraudmart.rules.timeline import in_periods, periods_near
+from fraudmart.rules.timeline import in_periods, periods_near, with_event_day
 from fraudmart.schemas import BLACKLIST, TRANSACTIONS
 from fraudmart.sources.tables import Table
 from fraudmart.streaming import alerts, monitors
@@ -202,3 +202,15 @@ def test_one_old_id_in_a_batch_does_not_shuffle_the_stored_rows(unaided, tmp_pat
     assert rows_shuffled(unaided, lambda: latest.merge(second, march(2))) < PER_DAY / 10
     assert rows_shuffled(unaided, lambda: found.append(bag(latest.table.read(), "batch_date"))) < BATCH
     assert found == [{(march(1),): PER_DAY - 1, (march(2),): BATCH + 1}]
+
+
+def shuffled_for_late_rows(spark, job) -> int:
+    """The rows shuffled by a micro-batch that brings one late row for each of three stored days."""
+    past = with_event_day(operations(spark, 0, 3 * PER_DAY)).where("card_num != 'K0'")
+    job._process(past, 0)
+    return rows_shuffled(spark, lambda: job._process(past.where(f"int(transaction_id) % {PER_DAY} = 1"), 1))
+
+
+def test_late_rows_cost_the_city_alerts_no_shuffle_of_their_days(unaided, folder, tmp_path):
+    job = alerts.CityChangeAlerts(unaided, str(tmp_path), Inputs(unaided, folder).history)
+    assert shuffled_for_late_rows(unaided, job) < PER_DAY / 3
