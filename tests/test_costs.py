@@ -214,3 +214,7 @@ def shuffled_for_late_rows(spark, job) -> int:
 def test_late_rows_cost_the_city_alerts_no_shuffle_of_their_days(unaided, folder, tmp_path):
     job = alerts.CityChangeAlerts(unaided, str(tmp_path), Inputs(unaided, folder).history)
     assert shuffled_for_late_rows(unaided, job) < PER_DAY / 3
+
+
+def test_late_rows_cost_the_burst_alerts_no_shuffle_of_their_days(unaided, tmp_path):
+    assert shuffled_for_late_rows(unaided, alerts.RejectBurstAlerts(unaided, str(tmp_path))) < PER_DAY / 3
