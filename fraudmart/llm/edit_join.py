@@ -148,16 +148,16 @@ def _links_in(tiles: list[_Tile], blocks: DataFrame, similarity: Fraction) -> Da
     in_reach = blocks.where(f"home <= {tiles[-1].lane} AND farthest >= {tiles[0].lane}")
     seats = in_reach.withColumn("lane", F.explode(F.sequence("home", "farthest"))).join(F.broadcast(tasks), "lane")
     seats = seats.where("home = lane OR salt % parts = part")
-    seats = seats.selectExpr("int(task) AS task", "part", "parts", "home != lane AS guest", "block")
+    seats = seats.selectExpr("int(task) AS task", "part", "home != lane AS guest", "block")
     seats = seats.repartitionById(len(tiles), "task").sortWithinPartitions("task", "guest")
     return stored(seats.mapInArrow(partial(_search, similarity=similarity), _LINKS), "links")
 
 
 def _search(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    """Index the strings that each tile holds, and stream its part of them and then its guests past the index."""
+    """Index the strings that each tile holds, and stream them and then its guests past the index."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
     seats = (seat for batch in batches for seat in batch.to_pylist())
-    for (_, part, parts), tile in groupby(seats, itemgetter("task", "part", "parts")):
+    for (_, part), tile in groupby(seats, itemgetter("task", "part")):
         index = held = None
         for guests, run in groupby(tile, itemgetter("guest")):
             rows = (pa.ipc.open_stream(seat["block"], options=options).read_next_batch() for seat in run)
@@ -165,8 +165,8 @@ def _search(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator
                 held = pa.concat_batches(list(rows))
                 pa.default_memory_pool().release_unused()
                 index = _SegmentIndex(held["text"], similarity)
-                own = slice(len(held) * part // parts, len(held) * (part + 1) // parts)
-                rows = [held.append_column("place", pa.array(np.arange(len(held))))[own]]
+                # Blocks reach each tile in another order, so the first tile alone matches the lane with itself.
+                rows = [] if part else [held.append_column("place", pa.array(np.arange(len(held))))]
             elif index is None:
                 break
             for chunk in chunks(rows):
