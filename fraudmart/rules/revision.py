@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import day_literal, interval
 from fraudmart.operators.frames import labelled_union
 from fraudmart.operators.joins import flag_members
-from fraudmart.rules.timeline import in_periods, period_no, periods_near
+from fraudmart.rules.timeline import period_no, periods_near, thin_to_periods
 
 
 @dataclass(frozen=True)
@@ -28,11 +28,15 @@ class Revision:
     horizon: timedelta
 
     def needed(self, events: DataFrame) -> DataFrame:
-        """Those of ``events`` that the rules must see."""
-        reaches_new_days = F.to_date(F.col("transaction_date") + interval(self.horizon)) > day_literal(self.settled)
+        """Those of ``events`` that the rules must see, and a few more, whose hits :meth:`apply` leaves out.
+
+        Events that are stored by their ``event_dt`` are read once, but for the days next to the new ones.
+        """
+        settled, n_days = day_literal(self.settled), -(-self.horizon // timedelta(days=1))
+        reaches_new_days = F.to_date(F.col("transaction_date") + interval(self.horizon)) > settled
         periods = periods_near(self.touched, self.horizon, before=1, after=1)
-        past = in_periods(events.where(~reaches_new_days), periods, self.horizon)
-        return events.where(reaches_new_days).unionByName(past)
+        past = thin_to_periods(events.where(~reaches_new_days), periods, self.horizon)
+        return events.where(F.date_add("event_dt", n_days) > settled).where(reaches_new_days).unionByName(past)
 
     def apply(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """The ``fresh`` hits where the rules were run again in full, and the ``stored`` ones elsewhere."""

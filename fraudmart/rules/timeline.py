@@ -113,9 +113,9 @@ def period_no(length: timedelta, column: str = "transaction_date") -> Column:
 
 
 def periods_near(events: DataFrame, length: timedelta, before: int, after: int) -> DataFrame:
-    """Each ``(card_num, period)`` with an event, and the given numbers of periods before and after it."""
+    """For each event its ``(card_num, period)``, and the given numbers of periods before and after it."""
     period = period_no(length)
-    return events.select("card_num", F.explode(F.sequence(period - before, period + after)).alias("period")).distinct()
+    return events.select("card_num", F.explode(F.sequence(period - before, period + after)).alias("period"))
 
 
 def cards_with_quick_rejections(events: DataFrame, limits: Limits) -> DataFrame:
@@ -130,9 +130,14 @@ def thin_to_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
     return thin_out(rows, cards, "card_num", _FILTER_WORDS)
 
 
+def thin_to_periods(events: DataFrame, periods: DataFrame, length: timedelta) -> DataFrame:
+    """All events that fall in these ``(card_num, period)`` pairs, and a few others. No event is shuffled."""
+    paired = events.withColumn("_pair", F.xxhash64("card_num", period_no(length)))
+    pairs = periods.select(F.xxhash64("card_num", "period").alias("_pair"))
+    return thin_out(paired, pairs, "_pair", _FILTER_WORDS).drop("_pair")
+
+
 def in_periods(events: DataFrame, periods: DataFrame, length: timedelta) -> DataFrame:
     """The events that fall in the ``(card_num, period)`` pairs of :func:`periods_near`; few others are shuffled."""
-    pair = F.xxhash64("card_num", "period").alias("_pair")
-    numbered = events.withColumn("period", period_no(length)).select("*", pair)
-    likely = thin_out(numbered, periods.select(pair), "_pair", _FILTER_WORDS).drop("_pair")
-    return lookup(likely, periods, ["card_num", "period"], "left_semi").drop("period")
+    likely = thin_to_periods(events, periods, length).withColumn("period", period_no(length))
+    return lookup(likely, periods.distinct(), ["card_num", "period"], "left_semi").drop("period")

@@ -47,6 +47,8 @@ _WITHOUT_CHECKSUM_FILES = {
 }
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_ROW_GROUP_SIZE = "parquet.block.size"
+_ROW_GROUP_BYTES = 1 << 22
 
 
 def session_builder(app_name: str = "fraudmart") -> SparkSession.Builder:
@@ -85,10 +87,15 @@ def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> No
 
     Spark would first sort each task's rows by folder, and spill them. Unless the session chooses a number,
     a task instead keeps up to 32 files open, and sorts only the rows that remain beyond that.
+
+    Rows that come in order give each folder only a few files, and no two tasks can share a row group.
+    Row groups are therefore small, again unless the session chooses, so that all cores can read one folder.
     """
-    if rows.sparkSession.conf.get(_OPEN_FILES, None) is None:
-        rows.sparkSession.conf.set(_OPEN_FILES, "32")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    conf = rows.sparkSession.conf
+    if conf.get(_OPEN_FILES, None) is None:
+        conf.set(_OPEN_FILES, "32")
+    size = conf.get(_ROW_GROUP_SIZE, None) or conf.get(f"spark.hadoop.{_ROW_GROUP_SIZE}", str(_ROW_GROUP_BYTES))
+    rows.write.option(_ROW_GROUP_SIZE, size).partitionBy(*partition_by).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

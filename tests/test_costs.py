@@ -11,6 +11,7 @@ from fraudmart.operators.skew import HOT_KEY_ROWS
 from fraudmart.plans import drilldowns, rules
 from fraudmart.plans.inputs import Inputs
 from fraudmart.rules import corrected, parity
+from fraudmart.rules.revision import Revision
 from fraudmart.rules.timeline import in_periods, periods_near, with_event_day
 from fraudmart.schemas import BLACKLIST, TRANSACTIONS
 from fraudmart.sources.tables import Table
@@ -218,3 +219,20 @@ def test_late_rows_cost_the_city_alerts_no_shuffle_of_their_days(unaided, folder
 
 def test_late_rows_cost_the_burst_alerts_no_shuffle_of_their_days(unaided, tmp_path):
     assert shuffled_for_late_rows(unaided, alerts.RejectBurstAlerts(unaided, str(tmp_path))) < PER_DAY / 3
+
+
+def test_a_day_that_one_task_stored_is_read_by_several(unaided, tmp_path):
+    unaided.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    table, rows = Table(unaided, str(tmp_path), TRANSACTIONS, ["batch_date"]), operations(unaided, 0, 150_000)
+    day = rows.withColumns({"transaction_id": F.sha2("transaction_id", 512), "batch_date": F.lit(LAST_DAY)})
+    table.append(day.coalesce(1))
+    per_task = [count for _, count in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 150_000 and max(per_task) < sum(per_task) / 2
+
+
+def test_stored_days_are_read_once_to_find_the_neighbours_of_late_rows(unaided, tmp_path):
+    stored, found = file_by_event_day(operations(unaided, 0, HISTORY), str(tmp_path)), []
+    needed = Revision(operations(unaided, 1, 1), LAST_DAY, timedelta(hours=1)).needed(stored)
+    read, _ = rows_moved(unaided, lambda: found.extend(int(row.transaction_id) for row in needed.collect()))
+    assert read < HISTORY + 2 * PER_DAY
+    assert sorted(found) == [1, *range(HISTORY - PER_DAY // 24, HISTORY)]
