@@ -26,7 +26,15 @@ from fraudmart.rules.policy import (
     SUSPICIOUS_SUM,
     Limits,
 )
-from fraudmart.rules.timeline import CITY_LAGS, burst_lags, card_events, changes_city_quickly, follows_burst, timeline
+from fraudmart.rules.timeline import (
+    CITY_LAGS,
+    burst_lags,
+    card_events,
+    changes_city_quickly,
+    follows_burst,
+    near_quick_rejections,
+    timeline,
+)
 from fraudmart.session import materialize
 
 
@@ -57,9 +65,11 @@ def after_bursts(
 ) -> DataFrame:
     """Transactions, whatever their result, that follow a quick run of rejections starting at ``first_ts``.
 
-    The columns of ``holders``, if given, are added in the same pass.
+    Only those near enough rejections are shuffled and sorted. The columns of ``holders``, if given, are
+    added in the same pass.
     """
-    ordered = timeline(card_events(transactions), previous=burst_lags(limits.burst_length), attach=holders)
+    candidates = materialize(near_quick_rejections(card_events(transactions), limits), "burst-candidates")
+    ordered = timeline(candidates, previous=burst_lags(limits.burst_length), attach=holders)
     return ordered.where(follows_burst(limits))
 
 

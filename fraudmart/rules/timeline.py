@@ -120,9 +120,24 @@ def periods_near(events: DataFrame, length: timedelta, before: int, after: int)
 
 def cards_with_quick_rejections(events: DataFrame, limits: Limits) -> DataFrame:
     """Each ``card_num``, null included, that may have a burst: one lies within two periods as long as its span."""
+    return _periods_after_rejections(events, limits).select("card_num")
+
+
+def near_quick_rejections(events: DataFrame, limits: Limits) -> DataFrame:
+    """The events that may follow a burst, with all of their card's in the span before them, and a few others.
+
+    The gaps that this leaves make no burst: an event with enough recent rejections has lost no recent predecessor.
+    """
+    ends = _periods_after_rejections(events, limits)
+    periods = ends.selectExpr("card_num", "explode(array(period - 1, period)) AS period")
+    return thin_to_periods(events, periods, limits.burst_span)
+
+
+def _periods_after_rejections(events: DataFrame, limits: Limits) -> DataFrame:
+    """Each ``(card_num, period)`` that, together with the period before it, has enough rejections for a burst."""
     period, rejections = period_no(limits.burst_span), events.where(F.col("oper_result") == limits.burst_result)
     spans = rejections.select("card_num", F.explode(F.array(period, period + 1)).alias("period"))
-    return spans.groupBy("card_num", "period").count().where(F.col("count") >= limits.burst_length).select("card_num")
+    return spans.groupBy("card_num", "period").count().where(F.col("count") >= limits.burst_length).drop("count")
 
 
 def thin_to_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:

@@ -236,3 +236,12 @@ def test_stored_days_are_read_once_to_find_the_neighbours_of_late_rows(unaided,
     read, _ = rows_moved(unaided, lambda: found.extend(int(row.transaction_id) for row in needed.collect()))
     assert read < HISTORY + 2 * PER_DAY
     assert sorted(found) == [1, *range(HISTORY - PER_DAY // 24, HISTORY)]
+
+
+def test_burst_alerts_shuffle_only_rows_near_rejections(unaided, tmp_path):
+    # The busy card has one run of three rejections, across a half hour; all other rejections stand alone.
+    result = F.expr("if(int(transaction_id) IN (57, 60, 63) OR int(transaction_id) % 99 = 1, 'REJECT', 'SUCCESS')")
+    day = with_event_day(operations(unaided, 0, PER_DAY)).withColumn("oper_result", result)
+    job = alerts.RejectBurstAlerts(unaided, str(tmp_path))
+    assert rows_shuffled(unaided, lambda: job._process(day, 0)) < PER_DAY / 10
+    assert bag(job.result(), "transaction_id", "card_num") == {("00000066", "K0"): 1}
