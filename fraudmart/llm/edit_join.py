@@ -36,9 +36,8 @@ from fraudmart.llm.arrays import (
     text_slices,
     unpack,
 )
-from fraudmart.llm.edit_distance import are_similar
+from fraudmart.llm.edit_distance import are_similar, which_are_similar
 from fraudmart.llm.frames import stored
-from fraudmart.llm.text import gram_starts
 
 # A task indexes about this many characters at most, each string counting for _ROW_WEIGHT more than it has.
 LANE_CHARACTERS = 1 << 24
@@ -54,6 +53,12 @@ _CROWDED = 1 << 13
 _HITS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 11
 _FIRST_ENTRIES = 4
+# Candidates are few, so those of this many bytes of strings wait to be compared together.
+_ASKED_AT_ONCE = 1 << 22
+_COMPARED_AT_ONCE = 1 << 20
+_MIN_WIDE_CELL = 16
+_BIGRAM_FACTOR = 157
+_NO_CELL = np.uint64(0)
 _LINKS = "a binary, b binary"
 
 
@@ -169,7 +174,7 @@ def _search(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator
                 rows = [] if part else [held.append_column("place", pa.array(np.arange(len(held))))]
             elif index is None:
                 break
-            for chunk in chunks(rows):
+            for chunk in chunks(rows, _ASKED_AT_ONCE):
                 places = np.full(len(chunk), -1) if guests else chunk["place"].to_numpy()
                 if links := list(index.links(chunk["text"], places)):
                     askers, members = np.array(links).T
@@ -191,54 +196,100 @@ class _SegmentIndex:
         n_segments = lengths // self._size
         # A third of the segments to spare raise the hits that a pair needs; the rest, the commonest, are left out.
         self._needed = (n_segments - edits + 2) // 3
+        self._least_needed = int(self._needed.min())
         self._bits = int(n_segments.sum()).bit_length() + 2
 
         runs, segments = list(text_slices(texts)), []
         self._bigrams = np.empty((len(texts), 256), np.uint8)
-        counts = np.zeros(1 << self._bits, np.int32)
         for rows in runs:
             points, offsets = _letters(texts[rows])
             starts = np.repeat(offsets[:-1], n_segments[rows]) + self._size * ranges(0, n_segments[rows])
-            segments.append(_grams(points, self._size)[starts])
-            np.add.at(counts, self._codes(segments[-1], np.int64(0)) >> 3, np.int32(1))
+            segments.append(_grams(points, self._size, starts))
             self._bigrams[rows] = _bigram_counts(points, offsets)
+        self._present = _presence(self._bigrams)
+        counts = np.zeros(1 << self._bits - 1, np.uint16)
+        for hashes in segments:
+            np.add.at(counts, self._codes(hashes, _NO_CELL) >> 4, np.uint16(1))
         entries = (self._entries(rows, hashes, counts) for rows, hashes in zip(runs, segments))
-        self._keys, self._members, self._spots = map(np.concatenate, zip(*entries))
+        codes, postings = map(np.concatenate, zip(*entries))
         del counts, segments
-        self._present = _presence(self._bigrams)
 
+        self._postings = postings.take(_sort_with_order(codes), axis=0)
+        del postings
+        bits = np.uint8(1) << (codes.astype(np.uint8) & 7)
+        codes >>= 3
+        bounds = run_offsets(codes)
+        slots = codes.take(bounds[:-1])
         self._marks = np.zeros(1 << self._bits, np.uint8)
-        for bit in range(8):
-            self._marks[self._keys[self._keys & 7 == bit] >> 3] |= 1 << bit
-        self._keys >>= 3
-        self._keys <<= 32
+        self._marks[slots] = np.bitwise_or.reduceat(bits, bounds[:-1])
         self._starts = np.zeros((1 << self._bits) + 1, np.int32)
-        np.add.at(self._starts[1:], self._keys >> 32, np.int32(1))
+        self._starts[1:][slots] = np.diff(bounds)
         np.cumsum(self._starts, dtype=np.int32, out=self._starts)
         self._parents = list(range(len(texts)))
-        self._sort_by_group()
+        # Only a crowded string needs the entries sorted by group, so that waits for the first one.
+        self._keys, self._labels = np.left_shift(codes, 32, out=codes), None
 
     def links(self, texts: pa.Array, places: np.ndarray) -> Iterator[tuple[int, int]]:
         """Rows of ``texts``, each with a like member of every other group that has one at least as long.
 
         ``places`` tells which member each text is, or is -1.
         """
+        homes, waiting = places.tolist(), []
+        for rows in text_slices(texts):
+            for row, member, is_crowded in self._candidates(texts[rows], places[rows], homes, rows.start):
+                if not self._are_apart(homes[row], member):
+                    continue
+                if not is_crowded:
+                    waiting.append((row, member))
+                elif are_similar(texts[row].as_py(), self._texts[member].as_py(), self._similarity):
+                    self._join(homes, row, member)
+                    yield row, member
+                if len(waiting) >= _PAIRS_AT_ONCE:
+                    yield from self._confirmed(texts, homes, waiting)
+                    waiting = []
+        yield from self._confirmed(texts, homes, waiting)
+
+    def _confirmed(self, texts: pa.Array, homes: list[int], pairs: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """Those ``pairs`` of a row and a member that are alike and join two groups.
+
+        One link often settles all of a row's pairs, so they are compared in growing portions.
+        """
+        portion = 1
+        while pairs := [(row, member) for row, member in pairs if self._are_apart(homes[row], member)]:
+            table = np.array(pairs)
+            is_due = ranges(0, np.diff(run_offsets(table[:, 0]))) < portion
+            due, pairs, portion = table[is_due], table[~is_due].tolist(), 8 * portion
+            for run in slices(self._lengths[due[:, 1]], _COMPARED_AT_ONCE):
+                lefts, rights = texts.take(due[run, 0]).to_pylist(), self._texts.take(due[run, 1]).to_pylist()
+                for row, member in due[run][which_are_similar(lefts, rights, self._similarity)].tolist():
+                    if self._are_apart(homes[row], member):
+                        self._join(homes, row, member)
+                        yield row, member
+
+    def _candidates(
+        self, texts: pa.Array, places: np.ndarray, homes: list[int], first_row: int
+    ) -> Iterator[tuple[int, int, bool]]:
+        """Each row, counted from ``first_row``, with each member that no filter rules out, and whether it is crowded.
+
+        The ``homes`` of crowded rows are looked up as they change.
+        """
         points, offsets = _letters(texts)
         lengths, bigrams = np.diff(offsets), _bigram_counts(points, offsets)
         absent = ~_presence(bigrams)
-        spots = np.arange(0, 2 * len(points), 2)
-        spots -= np.repeat(2 * offsets[:-1] + lengths, lengths)
-        codes = self._codes(_grams(points, self._size), spots)
+        codes = self._codes(_grams(points, self._size), self._cells_of_all(lengths))
         # Most grams are in no entry, and one byte of a small table tells so.
-        marked = (self._marks.take(codes >> 3) >> (codes.astype(np.uint8) & 7) & 1).view(bool)
-        found = np.flatnonzero(marked & gram_starts(offsets, self._size))
+        bits = np.uint8(1) << (codes.astype(np.uint8) & 7)
+        codes >>= 3
+        found = np.flatnonzero(self._marks.take(codes) & bits != 0)
         bounds = np.searchsorted(found, offsets)
-        rows, spots, slots = owners(bounds), spots.take(found).astype(np.int32), codes.take(found) >> 3
+        rows, slots = owners(bounds), codes.take(found)
+        spots = (2 * found - (2 * offsets[:-1] + lengths).take(rows)).astype(np.int32)
         starts = self._starts.take(slots)
         sizes = self._starts[1:].take(slots) - starts
-        n_hits, homes = row_sums(sizes, bounds, np.int64), places.tolist()
+        n_hits = row_sums(sizes, bounds, np.int64)
+        crowded = n_hits > _CROWDED
 
-        def confirmed(pairs: np.ndarray, votes: np.ndarray) -> Iterator[tuple[int, int]]:
+        def likely(pairs: np.ndarray, votes: np.ndarray) -> Iterator[tuple[int, int, bool]]:
             pairs = pairs[votes >= self._needed.take(pairs & 0xFFFFFFFF)]
             # An edit takes at most two bigrams from a string. Those that are missing altogether are quickest to count.
             held = pairs & 0xFFFFFFFF
@@ -251,68 +302,85 @@ class _SegmentIndex:
                 askers, members = askers[fit], members[fit]
                 own, other = self._bigrams.take(members, axis=0), bigrams.take(askers, axis=0)
                 fit = (own - np.minimum(own, other)).sum(axis=1, dtype=np.uint16) <= 2 * self._edits[members]
-                for row, member in zip(askers[fit].tolist(), members[fit].tolist()):
-                    if self._join(texts, homes, row, member):
-                        yield row, member
+                askers, members = askers[fit], members[fit]
+                yield from zip((askers + first_row).tolist(), members.tolist(), crowded[askers].tolist())
 
-        crowded = n_hits > _CROWDED
         uncrowded_sizes = np.where(crowded[rows], 0, sizes)
         for run in slices(np.where(crowded, 0, n_hits), _HITS_AT_ONCE):
             grams = slice(bounds[run.start], bounds[run.stop])
-            yield from confirmed(*self._votes(rows[grams], spots[grams], starts[grams], uncrowded_sizes[grams]))
+            hits = self._hits(rows[grams], spots[grams], starts[grams], uncrowded_sizes[grams])
+            yield from likely(*_repeated(hits, self._least_needed))
         for row in np.flatnonzero(crowded).tolist():
             grams = slice(bounds[row], bounds[row + 1])
-            if homes[row] < 0:
+            if homes[first_row + row] < 0:
                 few = np.minimum(sizes[grams], _FIRST_ENTRIES)
-                yield from confirmed(*self._votes(rows[grams], spots[grams], starts[grams], few))
-            votes = self._votes_outside(homes[row], spots[grams], slots[grams])
+                yield from likely(*_repeated(self._hits(rows[grams], spots[grams], starts[grams], few)))
+            votes = self._votes_outside(homes[first_row + row], spots[grams], slots[grams])
             members = np.flatnonzero(votes >= self._needed)
-            yield from confirmed(row << 32 | members, votes[members])
+            yield from likely(row << 32 | members, votes[members])
             # Sorting anew pays once the hits that it might have saved have cost as much.
             self._avoidable += int(votes[members].sum())
             if self._avoidable > 2 * len(self._keys):
                 self._sort_by_group()
 
-    def _codes(self, grams: np.ndarray, spots: np.ndarray) -> np.ndarray:
-        """A hash of each gram and the cell of its spot: a slot, and below it three bits that name one of its marks."""
-        codes = (spots // (2 * self._reach + 1) * GOLDEN.view(np.int64)).view(np.uint64) + grams
+    def _cells(self, spots: np.ndarray) -> np.ndarray:
+        """A hash of the cell in which each spot lies."""
+        return (spots // (2 * self._reach + 1)).view(np.uint64) * GOLDEN
+
+    def _cells_of_all(self, lengths: np.ndarray) -> np.ndarray:
+        """The :meth:`_cells` of all positions in strings of these ``lengths``, worked out once for each cell."""
+        width, longest = 2 * self._reach + 1, int(lengths.max(initial=0))
+        if width < _MIN_WIDE_CELL:
+            return self._cells(2 * ranges(0, lengths) - np.repeat(lengths, lengths))
+        edges = width * np.arange(-longest // width, longest // width + 2)
+        starts = np.clip((edges + lengths[:, None] + 1) >> 1, 0, lengths[:, None])
+        return np.repeat(np.tile(self._cells(edges[:-1]), len(lengths)), np.diff(starts).ravel())
+
+    def _codes(self, grams: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """A hash of each gram and its cell: a slot, and below it three bits that name one of its marks."""
+        codes = cells + grams
         codes *= GOLDEN
         codes >>= 61 - self._bits
         return codes.view(np.int64)
 
-    def _entries(self, rows: slice, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The code, member and spot of the rarest segments of some members, for each cell that edits can reach."""
+    def _entries(self, rows: slice, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code and posting of the rarest segments of some members, for each cell that edits can reach.
+
+        A posting is the member and the spot, side by side so that one read from memory fetches both.
+        """
         n_segments = self._lengths[rows] // self._size
         offsets = offsets_of(n_segments)
-        members = owners(offsets) + rows.start
-        spots = 2 * self._size * ranges(0, n_segments) - self._lengths[members]
-        by_rarity = np.argsort(members << 32 | counts[self._codes(hashes, np.int64(0)) >> 3])
-        chosen = by_rarity[ranges(offsets[:-1], self._edits[rows] + self._needed[rows])]
-        low, high = (self._codes(hashes[chosen], spots[chosen] + way * self._edits[members[chosen]]) for way in (-1, 1))
-        chosen, codes = np.concatenate([chosen, chosen[low != high]]), np.concatenate([low, high[low != high]])
-        return codes, members[chosen].astype(np.int32), spots[chosen].astype(np.int32)
+        members = owners(offsets)
+        by_rarity = _sort_with_order(members << 16 | counts.take(self._codes(hashes, _NO_CELL) >> 4))
+        chosen = by_rarity.take(ranges(offsets[:-1], self._edits[rows] + self._needed[rows]))
+        hashes, members = hashes.take(chosen), members.take(chosen)
+        spots = 2 * self._size * chosen - (2 * self._size * offsets[:-1] + self._lengths[rows]).take(members)
+        edits = self._edits[rows].take(members)
+        low, high = (self._codes(hashes, self._cells(moved)) for moved in (spots - edits, spots + edits))
+        postings, twice = np.stack([members + rows.start, spots], axis=1, dtype=np.int32), np.flatnonzero(low != high)
+        return np.concatenate([low, high.take(twice)]), np.concatenate([postings, postings.take(twice, axis=0)])
 
     def _sort_by_group(self) -> None:
         """Order the entries by their keys: the slot, and below it the label of the member's present group."""
         self._labels = np.array([self._root(member) for member in range(len(self._parents))], np.int32)
         self._keys &= -1 << 32
-        self._keys |= self._labels[self._members]
-        order = np.argsort(self._keys)
-        self._keys.sort()
-        self._members, self._spots, self._avoidable = self._members[order], self._spots[order], 0
-
-    def _votes(self, rows, spots, starts, sizes) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a row and a member, in one integer, that these runs of entries hit, and how often."""
-        entries = ranges(starts, sizes)
-        near = np.flatnonzero(np.abs(self._spots.take(entries) - np.repeat(spots, sizes)) <= self._reach)
-        pairs = np.repeat(rows << 32, sizes).take(near) | self._members.take(entries.take(near))
-        pairs.sort()
-        runs = run_offsets(pairs)
-        return pairs[runs[:-1]], np.diff(runs)
+        self._keys |= self._labels[self._postings[:, 0]]
+        order = np.argsort(self._keys, kind="stable")
+        self._keys, self._postings, self._avoidable = self._keys.take(order), self._postings.take(order, axis=0), 0
+
+    def _hits(self, rows, spots, starts, sizes) -> np.ndarray:
+        """A row and a member, in one integer, for each entry of these runs that lies near enough."""
+        offsets = offsets_of(sizes)
+        runs = np.cumsum(np.bincount(offsets[1:], minlength=offsets[-1] + 1)[:-1])
+        members, own_spots = self._postings.take((starts - offsets[:-1]).take(runs) + np.arange(len(runs)), axis=0).T
+        near = np.flatnonzero(np.abs(own_spots - spots.take(runs)) <= self._reach)
+        return rows.take(runs.take(near)) << 32 | members[near]
 
     def _votes_outside(self, home: int, spots: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """How often one text hits each member, leaving out those that are sorted into the group of ``home``."""
         starts, stops = self._starts[slots], self._starts[slots + 1]
+        if self._labels is None:
+            self._sort_by_group()
         if home >= 0:
             full = np.flatnonzero(stops - starts > _FIRST_ENTRIES)
             keys = slots[full] << 32 | self._labels[home]
@@ -321,20 +389,18 @@ class _SegmentIndex:
             stops[full] = np.searchsorted(self._keys, keys)
         votes, sizes = np.zeros(len(self._lengths), np.int64), stops - starts
         for run in slices(sizes, _HITS_AT_ONCE):
-            members, hits = self._votes(np.zeros_like(spots[run]), spots[run], starts[run], sizes[run])
+            members, hits = _repeated(self._hits(np.zeros_like(spots[run]), spots[run], starts[run], sizes[run]))
             votes[members] += hits
         return votes
 
-    def _join(self, texts: pa.Array, homes: list[int], row: int, member: int) -> bool:
-        """Join a text to a like ``member`` of another group. ``homes`` has a member of each text's group, or -1."""
-        if homes[row] >= 0 and self._root(homes[row]) == self._root(member):
-            return False
-        if not are_similar(texts[row].as_py(), self._texts[member].as_py(), self._similarity):
-            return False
+    def _are_apart(self, home: int, member: int) -> bool:
+        return home < 0 or self._root(home) != self._root(member)
+
+    def _join(self, homes: list[int], row: int, member: int) -> None:
+        """Join a text to the group of a like ``member``. ``homes`` has a member of each text's group, or -1."""
         if homes[row] < 0:
             homes[row] = member
         self._parents[self._root(member)] = self._root(homes[row])
-        return True
 
     def _root(self, member: int) -> int:
         parents = self._parents
@@ -346,21 +412,47 @@ class _SegmentIndex:
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The last UTF-8 byte of each character, and the texts' offsets. Characters that share it only add candidates."""
-    flat, offsets = unpack(texts)[0], offsets_of(pc.utf8_length(texts).to_numpy())
-    return (flat if len(flat) == offsets[-1] else flat[np.roll(flat, -1) & 0xC0 != 0x80]), offsets
+    flat, offsets = unpack(texts)
+    is_last = np.roll(flat, -1) & 0xC0 != 0x80
+    return flat[is_last], offsets - np.searchsorted(np.flatnonzero(~is_last), offsets)
 
 
-def _grams(points: np.ndarray, size: int) -> np.ndarray:
-    """For each position, the ``size`` bytes from there on, eight at most, as one integer; zeros follow the last."""
+def _grams(points: np.ndarray, size: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The ``size`` bytes, eight at most, from each position ``at`` on as one integer; zeros follow the last."""
     words = np.ndarray(len(points), "<u8", np.concatenate([points, np.zeros(8, np.uint8)]), strides=(1,))
-    return words & np.uint64((1 << 8 * size) - 1)
+    return words[at] & np.uint64((1 << 8 * size) - 1)
+
+
+def _repeated(values: np.ndarray, at_least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur ``at_least`` so often, and how often. This sorts ``values``."""
+    values.sort()
+    later = values[at_least - 1 :]
+    values = later[later == values[: len(later)]]
+    runs = run_offsets(values)
+    return values.take(runs[:-1]), np.diff(runs) + at_least - 1
+
+
+def _sort_with_order(values: np.ndarray) -> np.ndarray:
+    """Sort small natural numbers in place and tell where each was, which is several times faster than ``argsort``."""
+    shift = len(values).bit_length()
+    values <<= shift
+    values |= np.arange(len(values))
+    values.sort()
+    order = values & (1 << shift) - 1
+    values >>= shift
+    return order
 
 
 def _bigram_counts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each row of characters, how many of its bigrams fall in each of 256 buckets, counted up to 255."""
-    cells = owners(offsets) << 8 | (_grams(points, 2) * GOLDEN >> 56).view(np.int64)
-    counts = np.bincount(cells[gram_starts(offsets, 2)], minlength=256 * (len(offsets) - 1))
-    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, 256)
+    """For each row of characters and a closing zero, how many bigrams fall in each of 256 buckets, up to 255."""
+    buckets, last = points * np.uint8(_BIGRAM_FACTOR), offsets[1:] - 1
+    closing = buckets[last]
+    buckets[:-1] += points[1:]
+    buckets[last] = closing
+    cells = np.repeat(np.arange(len(last)) << 8, np.diff(offsets))
+    cells |= buckets
+    counts = np.bincount(cells, minlength=256 * len(last))
+    return np.minimum(counts, 255, out=counts).astype(np.uint8).reshape(-1, 256)
 
 
 def _presence(bigrams: np.ndarray) -> np.ndarray:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import unicodedata
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,25 +80,24 @@ def _fold(character: str) -> int:
     return _NEWLINE if character == "\n" else SPACE
 
 
-def _normalise(fold: CharacterMap, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The characters of all normalised lines, the offsets of the lines, and the number of lines in each text."""
-    points, offsets = fold(texts)
-    n_lines = np.diff(np.searchsorted(np.flatnonzero(points == _NEWLINE), offsets)) + 1
-    points = np.insert(points, offsets[1:], _NEWLINE)
-    points = points[(points != SPACE) | (np.roll(points, -1) > SPACE)]
-    points = points[(points != SPACE) | (np.roll(points, 1) != _NEWLINE)]
-    ends = np.flatnonzero(points == _NEWLINE)
-    return points[points != _NEWLINE], np.concatenate([[0], ends - np.arange(len(ends))]), n_lines
+def _normalise(fold: CharacterMap, texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """All normalised lines as UTF-8, and the number of lines in each text."""
+    nothing, newline = pa.array([b"", b"\n"], pa.large_binary())
+    points, offsets = fold(pc.binary_join_element_wise(texts.cast(nothing.type).fill_null(nothing), nothing, newline))
+    n_lines = np.diff(np.searchsorted(np.flatnonzero(points == _NEWLINE), offsets))
+    stays = points != SPACE
+    stays[:-1] |= points[1:] > SPACE
+    lines = str(points[stays].data, "utf-32-le").encode().split(b"\n")[:-1]
+    return list(map(bytes.lstrip, lines)), n_lines
 
 
 def _describe_lines(batches):
     fold = CharacterMap(_fold)
     for chunk in chunks(batches):
-        points, offsets, n_lines = _normalise(fold, chunk["text"])
-        joined = points.tobytes().decode("utf-32-le")
-        texts = [joined[start:stop].encode() for start, stop in pairwise(offsets.tolist())]
-        documents = owners(offsets_of(n_lines))
+        texts, n_lines = _normalise(fold, chunk["text"])
+        spellings = pa.array(texts, pa.binary()).view(pa.string())
+        lengths, documents = pc.utf8_length(spellings).to_numpy().astype(np.int64), owners(offsets_of(n_lines))
         lines = {name: chunk[name].take(documents) for name in KEY}
-        lines |= {"line": ranges(0, n_lines).astype(np.int32), "node": list(map(xxhash.xxh3_128_digest, texts))}
-        lines |= {"length": np.diff(offsets), "text": pa.array(texts, pa.string())}
-        yield pa.record_batch(lines).filter(np.diff(offsets) > 0)
+        lines["line"] = ranges(0, n_lines).astype(np.int32)
+        lines["node"] = pa.array(list(map(xxhash.xxh3_128_digest, texts)), pa.binary())
+        yield pa.record_batch(lines | {"length": lengths, "text": spellings}).filter(lengths > 0)

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from fraudmart.llm import edit_join
 from fraudmart.llm.arrays import offsets_of
-from fraudmart.llm.edit_distance import are_similar, edit_distance
+from fraudmart.llm.edit_distance import are_similar, edit_distance, which_are_similar
 from fraudmart.llm.line_dedup import remove_repeated_lines
 from fraudmart.llm.simhash import neighbourhoods, simhashes
 from tests.llm.support import ODD_TEXTS, by_id, documents, least_connected, prose
@@ -164,3 +164,30 @@ def test_the_band_loses_no_path_within_the_limit(seed):
     distance = levenshtein(left, right)
     for pair in (left, right), (right, left):
         assert edit_distance(*pair, distance) == distance <= edit_distance(*pair, distance - 1)
+
+
+@pytest.mark.parametrize("letters", ["a", "ab", "abé😀", "".join(map(chr, range(0x4E00, 0x5000)))], ids=len)
+@pytest.mark.parametrize("similarity", [Fraction(1, 10), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+def test_pairs_compared_side_by_side_get_their_exact_verdicts(similarity, letters):
+    # The lines and their corruptions are made up for the test.
+    lines = [prose(seed, 1 + seed % 60, letters) for seed in range(400)]
+    copies = [with_typos(line, seed, len(line) * (seed % 7) // 25)[seed % 3 :] for seed, line in enumerate(lines)]
+    lefts, rights = [*lines, *copies, *lines, ""], [*copies, *lines, *reversed(lines), ""]
+    expected = [edit_distance(*pair) <= (1 - similarity) * max(map(len, pair)) for pair in zip(lefts, rights)]
+    assert which_are_similar(lefts, rights, similarity).tolist() == expected
+
+
+def test_candidates_are_not_compared_one_pair_at_a_time(monkeypatch):
+    # The lines and their corruptions are made up for the test.
+    lines, alone = [prose(seed, 150)[:400] for seed in range(600)], []
+    copies = [with_typos(line, seed, 20 + seed % 20)[:400] for seed, line in enumerate(lines)]
+    expected = [(row, row) for row, pair in enumerate(zip(lines, copies)) if edit_distance(*pair) <= 40]
+
+    def counted(*pair):
+        alone.append(pair)
+        return edit_distance(*pair)
+
+    monkeypatch.setattr("fraudmart.llm.edit_distance.edit_distance", counted)
+    index = edit_join._SegmentIndex(pa.array(lines), Fraction(9, 10))
+    assert sorted(index.links(pa.array(copies), np.full(len(copies), -1))) == expected
+    assert 100 < len(expected) < 500 and not alone
