@@ -108,6 +108,12 @@ def padded(flat: np.ndarray, offsets: np.ndarray, width: int = 0, fill=0) -> np.
     return matrix
 
 
+def kept(flat: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """``flat[stays]``, read-only, and several times faster where nearly all elements stay."""
+    bits = pa.py_buffer(np.packbits(stays, bitorder="little"))
+    return pa.array(flat).filter(pa.Array.from_buffers(pa.bool_(), len(flat), [None, bits])).to_numpy()
+
+
 def offsets_of(lengths) -> np.ndarray:
     """The offsets of rows of these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -5,18 +5,16 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import repeat
 
 import numpy as np
 
-from fraudmart.llm.arrays import offsets_of, slices
-
 _ANCHOR = 12
 _COLUMNS_PER_STEP = 256
-# Pairs are compared side by side in runs of this many characters. Fewer or longer ones are quicker one at a time.
-_CHARACTERS_AT_ONCE = 1 << 19
-_MIN_PAIRS = 16
-_MAX_EDITS = 512
-_WORDS_PER_STEP = 8
+# Pairs are compared side by side in integers of about this many bits. Longer ones are quicker one at a time.
+_BITS_AT_ONCE = 1 << 14
+_MAX_EDITS = 1 << 13
+_COLUMNS_PER_TALLY = 128
 
 
 def are_similar(left: str, right: str, threshold: Fraction) -> bool:
@@ -37,14 +35,17 @@ def are_similar(left: str, right: str, threshold: Fraction) -> bool:
 
 def which_are_similar(lefts: list[str], rights: list[str], threshold: Fraction) -> np.ndarray:
     """:func:`are_similar` for many pairs of about one length."""
-    longer = np.array([max(len(left), len(right)) for left, right in zip(lefts, rights)], np.int64)
+    pairs = [sorted(pair, key=len) for pair in zip(lefts, rights)]
+    shorter, longer = np.array([(len(left), len(right)) for left, right in pairs], np.int64).reshape(-1, 2).T
     allowed = longer * (threshold.denominator - threshold.numerator) // threshold.denominator
-    similar = np.zeros(len(lefts), bool)
-    for run in slices(longer, _CHARACTERS_AT_ONCE):
-        if run.stop - run.start >= _MIN_PAIRS and 0 < allowed[run].max() <= _MAX_EDITS:
-            similar[run] = _within_edits(lefts[run], rights[run], allowed[run])
-        else:
-            similar[run] = [are_similar(left, right, threshold) for left, right in zip(lefts[run], rights[run])]
+    if allowed.max(initial=0) > _MAX_EDITS:
+        return np.array([are_similar(*pair, threshold) for pair in pairs])
+
+    similar = longer - shorter <= allowed
+    near, step = np.flatnonzero(similar), _BITS_AT_ONCE // _band_bits(allowed)
+    for first in range(0, len(near), step):
+        run = near[first : first + step]
+        similar[run] = _within_edits([pairs[place] for place in run], allowed[run])
     return similar
 
 
@@ -78,60 +79,56 @@ def edit_distance(left: str, right: str, limit: int | None = None) -> int:
     return distance + rises.bit_count() - falls.bit_count() + len(left) - high
 
 
-def _within_edits(lefts: list[str], rights: list[str], allowed: np.ndarray) -> np.ndarray:
-    """Whether the Levenshtein distance of each pair is at most its ``allowed`` one.
+def _within_edits(pairs: list[list[str]], allowed: np.ndarray) -> np.ndarray:
+    """Whether the Levenshtein distance of each pair, the shorter string first, is at most its ``allowed`` one.
+
+    This is the bit-vector method on a diagonal band (Hyyrö, Nordic Journal of Computing, 2003), with the bands of
+    all pairs in one integer. Each band starts with a diagonal that is too far out for an allowed path. Everything
+    matches there, so its distance stays as it is, and it parts the band from the one before.
+    """
+    shorter, longer = np.array([(len(left), len(right)) for left, right in pairs]).T
+    distances, bits = longer - shorter, _band_bits(allowed)
+    outermost = (allowed + distances) // 2 + 1
+    texts = [("\0" * margin + left, right) for margin, (left, right) in zip(outermost.tolist(), pairs)]
+    falling, before_goal = (np.arange(bits) < end[:, None] for end in (outermost, outermost - distances))
+    bands = np.packbits([~falling, falling, before_goal], axis=2, bitorder="little")
+
+    # Distances never fall along the diagonal of the strings' ends, so a pair leaves as soon as that is too great.
+    live, first = np.arange(len(pairs)), 0
+    while (undecided := (longer[live] > first) & (distances[live] <= allowed[live])).any():
+        live, bands = live[undecided], bands[:, undecided]
+        n_columns, size = min(_COLUMNS_PER_TALLY, int(longer[live].max()) - first), bands[0].size
+        rises, falls = (int.from_bytes(band.tobytes(), "little") for band in bands[:2])
+        for equal in _equalities([texts[pair] for pair in live.tolist()], first, n_columns, bits):
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            no_gain, below = (level | rises) ^ falls, level >> 1
+            both = no_gain & below
+            rises, falls = level & rises | no_gain ^ both, below ^ both
+        for band, value in zip(bands, (rises, falls)):
+            band[:] = np.frombuffer(value.to_bytes(size + n_columns, "little"), np.uint8, size).reshape(band.shape)
+        n_rises, n_falls = np.bitwise_count(bands[:2] & bands[2]).sum(axis=2, dtype=np.int64)
+        distances[live], first = outermost[live] + n_rises - n_falls, first + n_columns
+    return distances <= allowed
+
+
+def _band_bits(allowed: np.ndarray) -> int:
+    """A bit for each diagonal that an allowed path can touch and for one more, in whole bytes."""
+    return (int(allowed.max(initial=0)) + 9) // 8 * 8
+
+
+def _equalities(pairs: list[tuple[str, str]], first: int, n_columns: int, bits: int) -> Iterator[int]:
+    """For each column from ``first`` on, which of the next ``bits`` left characters equal the right one, pair by pair.
 
-    This is the method of Ukkonen (Information and Control, 1985), for all pairs in step: with each further
-    edit, ``front`` tells how far into the left string a path gets on each diagonal of the distance table.
+    Zeros continue both strings, which leaves their distance as it is.
     """
-    texts, most = lefts + rights, int(allowed.max())
-    (words, bits), offsets = _words("".join(texts)), offsets_of([len(text) for text in texts])
-    (starts, other_starts), (lengths, other_lengths) = offsets[:-1].reshape(2, -1), np.diff(offsets).reshape(2, -1)
-    goals, diagonals = other_lengths - lengths, np.arange(-most - 1, most + 2)[:, None]
-    # A diagonal is worth following while the edits that are left can still lead to that of the strings' ends.
-    in_table = (diagonals >= -lengths) & (diagonals <= other_lengths)
-    last_step = np.where(in_table, allowed - np.abs(diagonals - goals), -1).astype(np.int32)
-    front, within = np.full(last_step.shape, -1, np.int32), np.zeros(len(lefts), bool)
-    for edits in range(most + 1):
-        low, high = most + 1 - edits, most + 2 + edits
-        live = last_step[low:high] >= edits
-        shifts, pairs = np.nonzero(live)
-        shifts -= edits
-        edited = np.maximum(np.maximum(front[low:high], front[low + 1 : high + 1]) + 1, front[low - 1 : high - 1])
-        stops = np.minimum(lengths[pairs], other_lengths[pairs] - shifts)
-        places, own, other = np.minimum(edited[live], stops), starts[pairs], other_starts[pairs] + shifts
-        places += _common_lengths(words, bits, own + places, other + places, stops - places)
-        front[low:high][live] = places
-        ended = np.flatnonzero(places == stops)
-        done = pairs[ended[shifts[ended] == goals[pairs[ended]]]]
-        within[done], last_step[:, done] = True, -1
-    return within
-
-
-def _words(text: str) -> tuple[np.ndarray, int]:
-    """For each position and the end, the characters from there on that fit 64 bits, and the bits that one takes."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
-    numbers = np.cumsum(np.bincount(points) > 0)
-    letters = np.pad(numbers.astype(np.min_scalar_type(numbers[-1])).take(points), (0, 8))
-    return np.ndarray(len(text) + 1, "<u8", letters, strides=letters.strides).copy(), 8 * letters.itemsize
-
-
-def _common_lengths(words: np.ndarray, bits: int, own: np.ndarray, other: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """How many characters of :func:`_words` agree from each two positions on, ``room`` at most."""
-    step, skipped = 64 // bits, np.zeros(len(own), np.int64)
-    differing = words.take(own) ^ words.take(other)
-    long = going = np.flatnonzero((differing == 0) & (room > step))
-    ahead = step * np.arange(1, _WORDS_PER_STEP + 1)
-    while len(going):
-        here, there = ((start[going] + skipped[going])[:, None] + ahead for start in (own, other))
-        unequal = words.take(here, mode="clip") != words.take(there, mode="clip")
-        first = unequal.argmax(axis=1)
-        all_equal = (first == 0) & ~unequal[:, 0]
-        skipped[going] += np.where(all_equal, ahead[-1], ahead[first])
-        going = going[all_equal & (skipped[going] < room[going])]
-    here, there = own[long] + skipped[long], other[long] + skipped[long]
-    differing[long] = words.take(here, mode="clip") ^ words.take(there, mode="clip")
-    return np.minimum(skipped + np.bitwise_count(~differing & differing - 1) // bits, room)
+    span = n_columns + bits - 1
+    points = np.array([text[first : first + span] for pair in pairs for text in pair], f"U{span}").view(np.uint32)
+    points = points.astype(np.min_scalar_type(points.max())).reshape(-1, 2, span)
+    strides = points.itemsize, points.strides[0], points.itemsize
+    windows = np.ndarray((n_columns, len(pairs), bits), points.dtype, points, strides=strides)
+    packed = np.packbits(np.equal(windows, points[:, 1].T[:n_columns, :, None], order="C"), bitorder="little")
+    packed[:: bits // 8] |= 1
+    return map(int.from_bytes, packed.view(f"V{len(packed) // n_columns}").tolist(), repeat("little"))
 
 
 def _differences(left: str, right: str) -> Iterator[tuple[str, str]]:

@@ -4,6 +4,9 @@
 ``n`` therefore occur in a like string, at nearly the same place (Qin and others, SIGMOD 2011). A task
 indexes the rarest segments of strings of about one length, and looks up every gram of the strings
 that are as long or a little shorter. No filter drops a like pair, and edit similarity alone decides.
+
+``n`` of the intact segments have, on either side, no more edits than segments (Li and others, VLDB 2012).
+So a segment is placed from the nearer end of its string, and sought only that far from its place.
 """
 
 from __future__ import annotations
@@ -24,11 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.llm.arrays import (
+    CHUNK_BYTES,
     GOLDEN,
     chunks,
+    kept,
     merged,
     offsets_of,
     owners,
+    pack,
     ranges,
     row_sums,
     run_offsets,
@@ -36,7 +42,7 @@ from fraudmart.llm.arrays import (
     text_slices,
     unpack,
 )
-from fraudmart.llm.edit_distance import are_similar, which_are_similar
+from fraudmart.llm.edit_distance import which_are_similar
 from fraudmart.llm.frames import stored
 
 # A task indexes about this many characters at most, each string counting for _ROW_WEIGHT more than it has.
@@ -48,17 +54,25 @@ _MIN_LANES_PER_WAVE = 16
 _COPIES_PER_WAVE = 2
 _BAND_RATIO = 1.1
 _MAX_SEGMENT = 8
-# A string with more hits than this is likely one of many copies, and skips the group that it has joined.
+# Positions are cut into cells, and a cell has so many more bits in its codes than its segments need.
+_CELLS_PER_STRING = 16
+_MIN_CELL_WIDTH = 6
+_SPARE_BITS = 4
+# A string with more hits than this for each _CROWDED_LENGTH characters is likely one of many copies,
+# and skips the group that it has joined.
 _CROWDED = 1 << 13
-_HITS_AT_ONCE = 1 << 17
-_PAIRS_AT_ONCE = 1 << 11
+_CROWDED_LENGTH = 1 << 11
 _FIRST_ENTRIES = 4
-# Candidates are few, so those of this many bytes of strings wait to be compared together.
+# This many bytes of strings pass one cell before the next, and their candidates are compared together.
 _ASKED_AT_ONCE = 1 << 22
+_LETTERS_AT_ONCE = 1 << 19
+_GRAMS_AT_ONCE = 1 << 16
+_HITS_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 13
 _COMPARED_AT_ONCE = 1 << 20
-_MIN_WIDE_CELL = 16
 _BIGRAM_FACTOR = 157
-_NO_CELL = np.uint64(0)
+# Read as signed, the bytes that continue a UTF-8 character lie below all others.
+_LEAST_FIRST_BYTE = -64
 _LINKS = "a binary, b binary"
 
 
@@ -181,226 +195,292 @@ def _search(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator
                     yield pa.record_batch({"a": chunk["node"].take(askers), "b": held["node"].take(members)})
 
 
-class _SegmentIndex:
-    """The rarest segments of some strings, the members, and the groups into which links have joined those.
+class _Cell(NamedTuple):
+    """The segments that may lie in one stretch of positions. A negative ``start`` counts from a string's end.
 
-    A spot is twice a segment's start less its string's length. ``k`` edits move it by ``k`` at most.
+    Each code of a segment sets one bit of ``marks`` and has one run of postings. ``ranks`` numbers the last run
+    before each 32 bits, so that counting bits finds any run.
     """
 
+    start: int
+    marks: np.ndarray
+    ranks: np.ndarray
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the code of each gram in this matrix that has the code of a segment."""
+        codes = _codes(grams, len(self.marks).bit_length() + 2).ravel()
+        bits = codes.astype(np.uint8) & 7
+        narrow = codes.astype(np.int32)
+        codes >>= 3
+        found = np.flatnonzero((self.marks.take(codes, mode="wrap") >> bits & 1).view(bool))
+        return found.astype(np.int32) // grams.shape[1], narrow.take(found, mode="wrap")
+
+    def runs(self, codes: np.ndarray) -> np.ndarray:
+        """The run of each of the ``codes`` that were found."""
+        words = (codes >> 5).astype(np.intp)
+        earlier = self.marks.view("<u4").take(words, mode="wrap") << (~codes & 31).view(np.uint32)
+        return self.ranks.take(words, mode="wrap") + np.bitwise_count(earlier)
+
+
+class _Strings:
+    """Some ``texts`` with one byte for each character, and the bigrams of those that have been candidates."""
+
+    def __init__(self, texts: pa.Array, margin: int):
+        self.texts = texts
+        self.letters, self.offsets = _letters(texts, margin)
+        self.lengths = np.diff(self.offsets)
+        self.bigrams, self.present = np.empty((len(texts), 256), np.uint8), np.empty((len(texts), 4), np.uint64)
+        self._uncounted = np.ones(len(texts), bool)
+
+    def grams(self, starts: np.ndarray, number: int, size: int, step: int = 1) -> np.ndarray:
+        """From each of ``starts`` on, this ``number`` of grams ``step`` apart: ``size`` bytes as one integer."""
+        span = (number - 1) * step + _MAX_SEGMENT
+        stretches = np.ndarray(len(self.letters) - span + 1, f"V{span}", self.letters, strides=(1,))[starts]
+        words = np.ndarray((len(starts), number), "<u8", stretches, strides=(span, step))
+        return words if size == _MAX_SEGMENT else words & np.uint64((1 << 8 * size) - 1)
+
+    def count_bigrams(self, rows: np.ndarray) -> None:
+        """Fill in ``bigrams`` for these rows, and ``present``, whose bits tell which counts are not 0."""
+        rows = np.flatnonzero(np.bincount(rows[self._uncounted.take(rows)]))
+        self._uncounted[rows], spellings = False, pack(self.letters, self.offsets)
+        for run in slices(self.lengths[rows] + 256, CHUNK_BYTES):
+            own = rows[run]
+            self.bigrams[own] = counts = _bigram_counts(*unpack(spellings.take(own)))
+            self.present[own] = np.packbits(counts, axis=1).view(np.uint64)
+
+
+class _SegmentIndex:
+    """The rarest segments of some strings, the members, and the groups into which links have joined those."""
+
     def __init__(self, texts: pa.Array, similarity: Fraction):
-        self._texts, self._similarity = texts, similarity
-        self._lengths = lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        margin = pc.max(pc.binary_length(texts)).as_py() + _MAX_SEGMENT
+        self._members, self._similarity = _Strings(texts, margin), similarity
+        lengths = self._members.lengths
         self._edits = edits = lengths * (similarity.denominator - similarity.numerator) // similarity.denominator
         self._size = min(_MAX_SEGMENT, int((lengths // (edits + 1)).min()))
-        self._reach = int(edits.max())
-        n_segments = lengths // self._size
-        # A third of the segments to spare raise the hits that a pair needs; the rest, the commonest, are left out.
-        self._needed = (n_segments - edits + 2) // 3
-        self._least_needed = int(self._needed.min())
-        self._bits = int(n_segments.sum()).bit_length() + 2
-
-        runs, segments = list(text_slices(texts)), []
-        self._bigrams = np.empty((len(texts), 256), np.uint8)
-        for rows in runs:
-            points, offsets = _letters(texts[rows])
-            starts = np.repeat(offsets[:-1], n_segments[rows]) + self._size * ranges(0, n_segments[rows])
-            segments.append(_grams(points, self._size, starts))
-            self._bigrams[rows] = _bigram_counts(points, offsets)
-        self._present = _presence(self._bigrams)
-        counts = np.zeros(1 << self._bits - 1, np.uint16)
-        for hashes in segments:
-            np.add.at(counts, self._codes(hashes, _NO_CELL) >> 4, np.uint16(1))
-        entries = (self._entries(rows, hashes, counts) for rows, hashes in zip(runs, segments))
-        codes, postings = map(np.concatenate, zip(*entries))
-        del counts, segments
-
-        self._postings = postings.take(_sort_with_order(codes), axis=0)
-        del postings
-        bits = np.uint8(1) << (codes.astype(np.uint8) & 7)
-        codes >>= 3
-        bounds = run_offsets(codes)
-        slots = codes.take(bounds[:-1])
-        self._marks = np.zeros(1 << self._bits, np.uint8)
-        self._marks[slots] = np.bitwise_or.reduceat(bits, bounds[:-1])
-        self._starts = np.zeros((1 << self._bits) + 1, np.int32)
-        self._starts[1:][slots] = np.diff(bounds)
-        np.cumsum(self._starts, dtype=np.int32, out=self._starts)
-        self._parents = list(range(len(texts)))
-        # Only a crowded string needs the entries sorted by group, so that waits for the first one.
-        self._keys, self._labels = np.left_shift(codes, 32, out=codes), None
+        self._width = max(_MIN_CELL_WIDTH, int(lengths.max()) // _CELLS_PER_STRING)
+        # Two of the segments to spare, or a third, raise the hits that a pair needs; the commonest are left out.
+        spare = lengths // self._size - edits
+        self._needed = np.maximum(np.minimum(spare, 2), (spare + 2) // 3)
+
+        segments, members, first, last = map(np.concatenate, zip(*self._rarest_segments()))
+        self._cells, self._postings = [], np.empty(int((last - first + 1).sum()), np.uint32)
+        starts, n_runs, n_postings = [], 0, 0
+        for cell in range(first.min(), last.max() + 1):
+            if not len(own := np.flatnonzero((first <= cell) & (cell <= last))):
+                continue
+            bits = len(own).bit_length() + _SPARE_BITS
+            entries = _codes(segments.take(own), bits) << 32 | members.take(own)
+            entries.sort()
+            self._postings[n_postings : n_postings + len(own)] = entries
+            entries >>= 32
+            bounds = run_offsets(entries)[:-1]
+            marks = np.zeros(1 << bits, bool)
+            marks[entries.take(bounds)] = True
+            marks = np.packbits(marks, bitorder="little")
+            ranks = offsets_of(np.bitwise_count(marks.view(np.uint32))) + (n_runs - 1)
+            self._cells.append(_Cell(cell * self._width, marks, ranks.astype(np.int32)))
+            starts.append((bounds + n_postings).astype(np.int32))
+            n_runs, n_postings = n_runs + len(bounds), n_postings + len(own)
+        self._starts = np.concatenate([*starts, [n_postings]], dtype=np.int32)
+        del segments, members, starts
+        self._heads, self._parents = self._first_postings(), np.arange(len(texts))
+        # Only a crowded string needs the postings sorted by group, so that waits for the first one.
+        self._keys = self._labels = None
 
     def links(self, texts: pa.Array, places: np.ndarray) -> Iterator[tuple[int, int]]:
         """Rows of ``texts``, each with a like member of every other group that has one at least as long.
 
-        ``places`` tells which member each text is, or is -1.
+        ``places`` tells which member each text is, or is -1. Of two members of one length, the first asks the second.
         """
-        homes, waiting = places.tolist(), []
-        for rows in text_slices(texts):
-            for row, member, is_crowded in self._candidates(texts[rows], places[rows], homes, rows.start):
-                if not self._are_apart(homes[row], member):
-                    continue
-                if not is_crowded:
-                    waiting.append((row, member))
-                elif are_similar(texts[row].as_py(), self._texts[member].as_py(), self._similarity):
-                    self._join(homes, row, member)
-                    yield row, member
-                if len(waiting) >= _PAIRS_AT_ONCE:
-                    yield from self._confirmed(texts, homes, waiting)
-                    waiting = []
-        yield from self._confirmed(texts, homes, waiting)
-
-    def _confirmed(self, texts: pa.Array, homes: list[int], pairs: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-        """Those ``pairs`` of a row and a member that are alike and join two groups.
-
-        One link often settles all of a row's pairs, so they are compared in growing portions.
+        askers = _Strings(texts, max(abs(cell.start) for cell in self._cells) + self._width + _MAX_SEGMENT)
+        homes, firsts, others, n_hits = places.copy(), [], [], np.zeros(len(texts), np.int64)
+        for rows, runs in self._matches(askers):
+            heads = self._heads.take(runs, mode="wrap")
+            more = np.flatnonzero((heads.astype(np.uint8) & 1).view(bool))
+            firsts.append((rows, runs, self._pairs(len(texts), rows) + (heads >> 1)))
+            rows, runs = rows.take(more), runs.take(more)
+            starts = self._starts.take(runs) + 1
+            others.append((rows, starts, sizes := self._starts[1:].take(runs) - starts))
+            n_hits += np.bincount(rows, sizes, len(texts)).astype(np.int64)
+
+        crowded, postponed, waiting = n_hits > _CROWDED * (1 + askers.lengths // _CROWDED_LENGTH), [], []
+        if crowded.any():
+            edges = np.flatnonzero(np.diff(crowded, prepend=False, append=False))
+            postponed = [_between(edges, rows, runs) for rows, runs, _ in firsts]
+        for run in slices(np.where(crowded, 0, n_hits), _HITS_AT_ONCE):
+            edges = run.start + np.flatnonzero(np.diff(crowded[run], prepend=True, append=True))
+            hits = [_between(edges, rows, pairs)[1] for rows, _, pairs in firsts]
+            hits = np.concatenate(hits + [self._hits(len(texts), *_between(edges, *more)) for more in others])
+            waiting.append(self._candidates(askers, places, homes, hits))
+            if run.stop == len(texts) or sum(len(rows) for rows, _ in waiting) >= _PAIRS_AT_ONCE:
+                yield from self._confirmed(askers, homes, *map(np.concatenate, zip(*waiting)))
+                waiting = []
+        if postponed:
+            del firsts, others
+            postponed, _ = _repeated(np.concatenate([rows.astype(np.int64) << 32 | runs for rows, runs in postponed]))
+            for hits in self._crowded_hits(homes, postponed):
+                yield from self._confirmed(askers, homes, *self._candidates(askers, places, homes, hits))
+
+    def _rarest_segments(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """For some members at a time: the chosen segments, their members, and the first and last cell of each.
+
+        Members are of about one length, so their segments form a matrix.
         """
-        portion = 1
-        while pairs := [(row, member) for row, member in pairs if self._are_apart(homes[row], member)]:
-            table = np.array(pairs)
-            is_due = ranges(0, np.diff(run_offsets(table[:, 0]))) < portion
-            due, pairs, portion = table[is_due], table[~is_due].tolist(), 8 * portion
-            for run in slices(self._lengths[due[:, 1]], _COMPARED_AT_ONCE):
-                lefts, rights = texts.take(due[run, 0]).to_pylist(), self._texts.take(due[run, 1]).to_pylist()
-                for row, member in due[run][which_are_similar(lefts, rights, self._similarity)].tolist():
-                    if self._are_apart(homes[row], member):
-                        self._join(homes, row, member)
-                        yield row, member
+        strings, size = self._members, self._size
+        lengths, n_chosen = np.array([strings.lengths, self._edits + self._needed], np.int32)[:, :, None]
+        starts = np.arange(0, lengths.max() - size + 1, size, dtype=np.int32)
+        step, bits = max(1, _GRAMS_AT_ONCE // len(starts)), (len(lengths) * len(starts)).bit_length() + 1
+        runs = [slice(first, first + step) for first in range(0, len(lengths), step)]
 
-    def _candidates(
-        self, texts: pa.Array, places: np.ndarray, homes: list[int], first_row: int
-    ) -> Iterator[tuple[int, int, bool]]:
-        """Each row, counted from ``first_row``, with each member that no filter rules out, and whether it is crowded.
+        def segments(rows: slice) -> np.ndarray:
+            return strings.grams(strings.offsets[:-1][rows], len(starts), size, size)
 
-        The ``homes`` of crowded rows are looked up as they change.
+        counts = np.zeros(1 << bits, np.uint16)
+        for rows in runs:
+            np.add.at(counts, _codes(segments(rows), bits).ravel(), np.uint16(1))
+        for rows in runs:
+            grams = segments(rows)
+            # The start makes a string's costs distinct, and what reaches beyond its end costs most.
+            costs = counts.take(_codes(grams, bits)).astype(np.int64) << 32 | starts
+            costs[starts > lengths[rows] - size] = 1 << 48
+            chosen = costs <= np.take_along_axis(np.sort(costs), n_chosen[rows] - 1, axis=1)
+            before = np.cumsum(chosen, axis=1, dtype=np.int32) - 1
+            after = n_chosen[rows] - 1 - before
+            spots, reach = starts - (after < before) * lengths[rows], np.minimum(before, after)
+            first, last = ((moved // self._width).astype(np.int8) for moved in (spots - reach, spots + reach))
+            members = owners(offsets_of(n_chosen[rows]), np.uint32) + rows.start
+            chosen = np.flatnonzero(chosen)
+            yield grams.take(chosen), members, first.take(chosen), last.take(chosen)
+
+    def _first_postings(self) -> np.ndarray:
+        """The first member of each run, and below it a bit that tells whether more follow. Mostly none do."""
+        heads = self._postings[self._starts[:-1]] << 1
+        heads |= np.diff(self._starts) > 1
+        return heads
+
+    def _matches(self, askers: _Strings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each cell, the rising rows that have a segment there, and its run. A cell fits a processor's cache."""
+        step = max(1, _GRAMS_AT_ONCE // self._width)
+        for cell in self._cells:
+            starts = (askers.offsets[1:] if cell.start < 0 else askers.offsets[:-1]) + cell.start
+            found = []
+            for first in range(0, len(starts), step):
+                rows, codes = cell.find(askers.grams(starts[first : first + step], self._width, self._size))
+                found.append((rows + first, codes))
+            rows, codes = map(np.concatenate, zip(*found))
+            yield rows, cell.runs(codes)
+
+    def _pairs(self, n_rows: int, rows: np.ndarray) -> np.ndarray:
+        """The number of each row's pair with the first member, in a type as narrow as can be, to sort faster."""
+        return rows.astype(np.int64 if n_rows * len(self._parents) >> 32 else np.uint32) * len(self._parents)
+
+    def _hits(self, n_rows: int, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The number of the pair of a row and a member, for each of these postings."""
+        return np.repeat(self._pairs(n_rows, rows), sizes) + self._postings.take(ranges(starts, sizes), mode="wrap")
+
+    def _crowded_hits(self, homes: np.ndarray, matches: np.ndarray) -> Iterator[np.ndarray]:
+        """The hits of the rising ``matches`` of a row and a run, in portions that are judged before the next is made.
+
+        A few postings of each run find most copies their group, whose other postings they then skip.
         """
-        points, offsets = _letters(texts)
-        lengths, bigrams = np.diff(offsets), _bigram_counts(points, offsets)
-        absent = ~_presence(bigrams)
-        codes = self._codes(_grams(points, self._size), self._cells_of_all(lengths))
-        # Most grams are in no entry, and one byte of a small table tells so.
-        bits = np.uint8(1) << (codes.astype(np.uint8) & 7)
-        codes >>= 3
-        found = np.flatnonzero(self._marks.take(codes) & bits != 0)
-        bounds = np.searchsorted(found, offsets)
-        rows, slots = owners(bounds), codes.take(found)
-        spots = (2 * found - (2 * offsets[:-1] + lengths).take(rows)).astype(np.int32)
-        starts = self._starts.take(slots)
-        sizes = self._starts[1:].take(slots) - starts
-        n_hits = row_sums(sizes, bounds, np.int64)
-        crowded = n_hits > _CROWDED
-
-        def likely(pairs: np.ndarray, votes: np.ndarray) -> Iterator[tuple[int, int, bool]]:
-            pairs = pairs[votes >= self._needed.take(pairs & 0xFFFFFFFF)]
-            # An edit takes at most two bigrams from a string. Those that are missing altogether are quickest to count.
-            held = pairs & 0xFFFFFFFF
-            missing = np.bitwise_count(self._present.take(held, axis=0) & absent.take(pairs >> 32, axis=0))
-            pairs = pairs[sum(missing.T, np.int16(0)) <= 2 * self._edits.take(held)]
-            for first in range(0, len(pairs), _PAIRS_AT_ONCE):
-                askers, members = np.divmod(pairs[first : first + _PAIRS_AT_ONCE], 1 << 32)
-                surplus = self._lengths[members] - lengths[askers]
-                fit = (surplus >= 0) & (surplus <= self._edits[members]) & (members != places[askers])
-                askers, members = askers[fit], members[fit]
-                own, other = self._bigrams.take(members, axis=0), bigrams.take(askers, axis=0)
-                fit = (own - np.minimum(own, other)).sum(axis=1, dtype=np.uint16) <= 2 * self._edits[members]
-                askers, members = askers[fit], members[fit]
-                yield from zip((askers + first_row).tolist(), members.tolist(), crowded[askers].tolist())
-
-        uncrowded_sizes = np.where(crowded[rows], 0, sizes)
-        for run in slices(np.where(crowded, 0, n_hits), _HITS_AT_ONCE):
-            grams = slice(bounds[run.start], bounds[run.stop])
-            hits = self._hits(rows[grams], spots[grams], starts[grams], uncrowded_sizes[grams])
-            yield from likely(*_repeated(hits, self._least_needed))
-        for row in np.flatnonzero(crowded).tolist():
-            grams = slice(bounds[row], bounds[row + 1])
-            if homes[first_row + row] < 0:
-                few = np.minimum(sizes[grams], _FIRST_ENTRIES)
-                yield from likely(*_repeated(self._hits(rows[grams], spots[grams], starts[grams], few)))
-            votes = self._votes_outside(homes[first_row + row], spots[grams], slots[grams])
-            members = np.flatnonzero(votes >= self._needed)
-            yield from likely(row << 32 | members, votes[members])
+        bounds = run_offsets(matches >> 32)
+        for run in slices(np.diff(bounds), _HITS_AT_ONCE // _FIRST_ENTRIES):
+            own = matches[bounds[run.start] : bounds[run.stop]]
+            rows, runs = np.divmod(own[homes[own >> 32] < 0], 1 << 32)
+            starts, stops = self._starts[runs], self._starts[runs + 1]
+            yield self._hits(len(homes), rows, starts, np.minimum(stops - starts, _FIRST_ENTRIES))
+
+        done, portion = 0, 1
+        while done < len(bounds) - 1:
             # Sorting anew pays once the hits that it might have saved have cost as much.
-            self._avoidable += int(votes[members].sum())
-            if self._avoidable > 2 * len(self._keys):
+            if self._labels is None or self._avoidable > 2 * len(self._postings):
                 self._sort_by_group()
-
-    def _cells(self, spots: np.ndarray) -> np.ndarray:
-        """A hash of the cell in which each spot lies."""
-        return (spots // (2 * self._reach + 1)).view(np.uint64) * GOLDEN
-
-    def _cells_of_all(self, lengths: np.ndarray) -> np.ndarray:
-        """The :meth:`_cells` of all positions in strings of these ``lengths``, worked out once for each cell."""
-        width, longest = 2 * self._reach + 1, int(lengths.max(initial=0))
-        if width < _MIN_WIDE_CELL:
-            return self._cells(2 * ranges(0, lengths) - np.repeat(lengths, lengths))
-        edges = width * np.arange(-longest // width, longest // width + 2)
-        starts = np.clip((edges + lengths[:, None] + 1) >> 1, 0, lengths[:, None])
-        return np.repeat(np.tile(self._cells(edges[:-1]), len(lengths)), np.diff(starts).ravel())
-
-    def _codes(self, grams: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """A hash of each gram and its cell: a slot, and below it three bits that name one of its marks."""
-        codes = cells + grams
-        codes *= GOLDEN
-        codes >>= 61 - self._bits
-        return codes.view(np.int64)
-
-    def _entries(self, rows: slice, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The code and posting of the rarest segments of some members, for each cell that edits can reach.
-
-        A posting is the member and the spot, side by side so that one read from memory fetches both.
-        """
-        n_segments = self._lengths[rows] // self._size
-        offsets = offsets_of(n_segments)
-        members = owners(offsets)
-        by_rarity = _sort_with_order(members << 16 | counts.take(self._codes(hashes, _NO_CELL) >> 4))
-        chosen = by_rarity.take(ranges(offsets[:-1], self._edits[rows] + self._needed[rows]))
-        hashes, members = hashes.take(chosen), members.take(chosen)
-        spots = 2 * self._size * chosen - (2 * self._size * offsets[:-1] + self._lengths[rows]).take(members)
-        edits = self._edits[rows].take(members)
-        low, high = (self._codes(hashes, self._cells(moved)) for moved in (spots - edits, spots + edits))
-        postings, twice = np.stack([members + rows.start, spots], axis=1, dtype=np.int32), np.flatnonzero(low != high)
-        return np.concatenate([low, high.take(twice)]), np.concatenate([postings, postings.take(twice, axis=0)])
+            offsets = bounds[done : done + portion + 1]
+            rows, runs = np.divmod(matches[offsets[0] : offsets[-1]], 1 << 32)
+            starts, sizes = self._around_group(homes[rows], runs)
+            work = row_sums(sizes[:, 0] + sizes[:, 1] + _FIRST_ENTRIES, offsets - offsets[0])
+            portion = next(slices(work, _HITS_AT_ONCE)).stop
+            due = slice(offsets[portion] - offsets[0])
+            yield self._hits(len(homes), rows[due].repeat(2), starts[due].ravel(), sizes[due].ravel())
+            self._avoidable += int(sizes[due].sum())
+            done, portion = done + portion, 2 * portion
+
+    def _around_group(self, homes: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each run's postings before, and after, those sorted into the group of its home."""
+        edges = self._starts[runs[:, None] + [0, 1, 1, 1]]
+        full = np.flatnonzero((edges[:, 1] - edges[:, 0] > _FIRST_ENTRIES) & (homes >= 0))
+        keys = runs[full] << 32 | self._labels[homes[full]]
+        edges[full, 1:3] = np.searchsorted(self._keys, keys[:, None] + [0, 1])
+        return edges[:, ::2], edges[:, 1::2] - edges[:, ::2]
 
     def _sort_by_group(self) -> None:
-        """Order the entries by their keys: the slot, and below it the label of the member's present group."""
-        self._labels = np.array([self._root(member) for member in range(len(self._parents))], np.int32)
-        self._keys &= -1 << 32
-        self._keys |= self._labels[self._postings[:, 0]]
-        order = np.argsort(self._keys, kind="stable")
-        self._keys, self._postings, self._avoidable = self._keys.take(order), self._postings.take(order, axis=0), 0
-
-    def _hits(self, rows, spots, starts, sizes) -> np.ndarray:
-        """A row and a member, in one integer, for each entry of these runs that lies near enough."""
-        offsets = offsets_of(sizes)
-        runs = np.cumsum(np.bincount(offsets[1:], minlength=offsets[-1] + 1)[:-1])
-        members, own_spots = self._postings.take((starts - offsets[:-1]).take(runs) + np.arange(len(runs)), axis=0).T
-        near = np.flatnonzero(np.abs(own_spots - spots.take(runs)) <= self._reach)
-        return rows.take(runs.take(near)) << 32 | members[near]
-
-    def _votes_outside(self, home: int, spots: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """How often one text hits each member, leaving out those that are sorted into the group of ``home``."""
-        starts, stops = self._starts[slots], self._starts[slots + 1]
-        if self._labels is None:
-            self._sort_by_group()
-        if home >= 0:
-            full = np.flatnonzero(stops - starts > _FIRST_ENTRIES)
-            keys = slots[full] << 32 | self._labels[home]
-            starts = np.concatenate([starts, np.searchsorted(self._keys, keys, "right")])
-            stops, spots = np.concatenate([stops, stops[full]]), np.concatenate([spots, spots[full]])
-            stops[full] = np.searchsorted(self._keys, keys)
-        votes, sizes = np.zeros(len(self._lengths), np.int64), stops - starts
-        for run in slices(sizes, _HITS_AT_ONCE):
-            members, hits = _repeated(self._hits(np.zeros_like(spots[run]), spots[run], starts[run], sizes[run]))
-            votes[members] += hits
-        return votes
-
-    def _are_apart(self, home: int, member: int) -> bool:
-        return home < 0 or self._root(home) != self._root(member)
-
-    def _join(self, homes: list[int], row: int, member: int) -> None:
-        """Join a text to the group of a like ``member``. ``homes`` has a member of each text's group, or -1."""
+        """Order the postings by their keys: the run, and below it the label of the member's present group."""
+        self._labels, self._avoidable = self._roots(np.arange(len(self._parents))).astype(np.int32), 0
+        self._keys = owners(self._starts)
+        self._keys <<= 32
+        self._keys |= self._labels[self._postings]
+        self._postings = self._postings.take(np.argsort(self._keys, kind="stable"))
+        self._keys.sort(kind="stable")
+        self._heads = self._first_postings()
+
+    def _candidates(
+        self, askers: _Strings, places: np.ndarray, homes: np.ndarray, hits: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rising rows and the members of those pairs with enough ``hits`` that no filter rules out."""
+        held = self._members
+        pairs, votes = _repeated(hits, int(self._needed.min()))
+        rows = (pairs // len(self._parents)).astype(np.int64)
+        members = pairs - rows * len(self._parents)
+        surplus = held.lengths.take(members) - askers.lengths.take(rows)
+        fit = (surplus >= (members <= places.take(rows))) & (surplus <= self._edits.take(members))
+        fit = np.flatnonzero(fit & (votes >= self._needed.take(members)))
+        rows, members = rows.take(fit), members.take(fit)
+        askers.count_bigrams(rows)
+        held.count_bigrams(members)
+
+        # An edit takes at most two bigrams from a string. Those that are missing altogether are quickest to count.
+        fit = np.zeros(len(rows), bool)
+        for first in range(0, len(rows), _PAIRS_AT_ONCE):
+            own, other = members[first : first + _PAIRS_AT_ONCE], rows[first : first + _PAIRS_AT_ONCE]
+            missing = np.bitwise_count(held.present.take(own, axis=0) & ~askers.present.take(other, axis=0))
+            near = np.flatnonzero(sum(missing.T, np.int16(0)) <= 2 * self._edits.take(own))
+            near = near[self._are_apart(homes[other[near]], own[near])]
+            has, gets = held.bigrams.take(own[near], axis=0), askers.bigrams.take(other[near], axis=0)
+            lost = (has - np.minimum(has, gets)).sum(axis=1, dtype=np.uint16)
+            fit[first + near] = lost <= 2 * self._edits[own[near]]
+        return rows[fit], members[fit]
+
+    def _confirmed(
+        self, askers: _Strings, homes: np.ndarray, rows: np.ndarray, members: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Those pairs of the rising ``rows`` and the ``members`` that are alike and join two groups.
+
+        ``homes`` has a member of each row's group, or -1. One link often settles all of a row's pairs, so they
+        are compared in growing portions.
+        """
+        portion = 1
+        while len(rows):
+            is_due = ranges(0, np.diff(run_offsets(rows))) < portion
+            due = np.stack([rows[is_due], members[is_due]], axis=1)
+            for run in slices(self._members.lengths[due[:, 1]], _COMPARED_AT_ONCE):
+                lefts, rights = askers.texts.take(due[run, 0]), self._members.texts.take(due[run, 1])
+                alike = which_are_similar(lefts.to_pylist(), rights.to_pylist(), self._similarity)
+                yield from (pair for pair in map(tuple, due[run][alike].tolist()) if self._join(homes, *pair))
+            waits = ~is_due & self._are_apart(homes[rows], members)
+            rows, members, portion = rows[waits], members[waits], 8 * portion
+
+    def _are_apart(self, homes: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return (homes < 0) | (self._roots(homes) != self._roots(members))
+
+    def _join(self, homes: np.ndarray, row: int, member: int) -> bool:
+        """Join a row to the group of a like ``member``, and tell whether they were apart."""
         if homes[row] < 0:
             homes[row] = member
-        self._parents[self._root(member)] = self._root(homes[row])
+            return True
+        low, high = sorted((self._root(homes[row]), self._root(member)))
+        self._parents[high] = low
+        return low != high
 
     def _root(self, member: int) -> int:
         parents = self._parents
@@ -409,18 +489,38 @@ class _SegmentIndex:
             member = parents[member]
         return member
 
+    def _roots(self, members: np.ndarray) -> np.ndarray:
+        while not np.array_equal(roots := self._parents[members], self._parents[roots]):
+            self._parents = self._parents[self._parents]
+        return roots
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The last UTF-8 byte of each character, and the texts' offsets. Characters that share it only add candidates."""
-    flat, offsets = unpack(texts)
-    is_last = np.roll(flat, -1) & 0xC0 != 0x80
-    return flat[is_last], offsets - np.searchsorted(np.flatnonzero(~is_last), offsets)
 
+def _letters(texts: pa.Array, margin: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last UTF-8 byte of each character, between two margins of zeros, and the texts' offsets.
+
+    Characters that share that byte only add candidates.
+    """
+    offsets = margin + offsets_of(pc.utf8_length(texts).to_numpy())
+    letters, (flat, starts) = np.zeros(offsets[-1] + margin, np.uint8), unpack(texts)
+    for rows in slices(np.diff(starts), _LETTERS_AT_ONCE):
+        own = flat[starts[rows.start] : starts[rows.stop]]
+        is_last = np.append(own[1:].view(np.int8) >= _LEAST_FIRST_BYTE, True)
+        letters[offsets[rows.start] : offsets[rows.stop]] = kept(own, is_last)
+    return letters, offsets
+
+
+def _between(edges: np.ndarray, rows: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The rising ``rows`` from the first of the ``edges`` up to the second, and so on, and the same of ``columns``."""
+    starts, stops = np.searchsorted(rows, edges.astype(rows.dtype)).reshape(-1, 2).T
+    own = slice(starts[0], stops[0]) if len(starts) == 1 else ranges(starts, stops - starts)
+    return [values[own] for values in (rows, *columns)]
 
-def _grams(points: np.ndarray, size: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
-    """The ``size`` bytes, eight at most, from each position ``at`` on as one integer; zeros follow the last."""
-    words = np.ndarray(len(points), "<u8", np.concatenate([points, np.zeros(8, np.uint8)]), strides=(1,))
-    return words[at] & np.uint64((1 << 8 * size) - 1)
+
+def _codes(grams: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of so many ``bits`` for each gram."""
+    codes = np.multiply(grams, GOLDEN, order="C")
+    codes >>= 64 - bits
+    return codes.view(np.int64)
 
 
 def _repeated(values: np.ndarray, at_least: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -453,8 +553,3 @@ def _bigram_counts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cells |= buckets
     counts = np.bincount(cells, minlength=256 * len(last))
     return np.minimum(counts, 255, out=counts).astype(np.uint8).reshape(-1, 256)
-
-
-def _presence(bigrams: np.ndarray) -> np.ndarray:
-    """For each row of bigram counts, four words whose bits tell which counts are not 0."""
-    return np.packbits(bigrams, axis=1).view(np.uint64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import unicodedata
 from fractions import Fraction
 
@@ -12,14 +13,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.llm.arrays import chunks, merged, offsets_of, owners, ranges
+from fraudmart.llm.arrays import chunks, kept, merged, offsets_of, owners, ranges
 from fraudmart.llm.edit_join import similar_links
 from fraudmart.llm.frames import KEY, attach, column, keyed, stored
-from fraudmart.llm.linking import group_leaders
 from fraudmart.llm.text import SPACE, CharacterMap
-from fraudmart.operators.joins import lookup, salted_lookup
+from fraudmart.operators.graphs import connected_components
+from fraudmart.operators.joins import salted_lookup
 
 _NEWLINE = ord("\n")
+_NORMALISED_AT_ONCE = 1 << 20
+_LINE_TYPES = {"id": "long", "version": "long", "line": "int", "node": "binary", "length": "long", "text": "string"}
 
 
 def remove_repeated_lines(
@@ -40,24 +43,30 @@ def remove_repeated_lines(
     the same result; other columns pass through.
     """
     texts = keyed(docs, id_col, text_col)
-    schema = "id long, version long, line int, node binary, length long, text string"
-    described = texts.mapInArrow(lambda batches: merged(_describe_lines(batches)), schema)
-    lines = stored(described.select(*KEY, "line", "node", "length"), "lines")
-    place = F.struct(*KEY, "line")
-    nodes = lines.groupBy("node", "length").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    nodes = stored(nodes, "distinct-lines")
+    lines = stored(_lines(texts, *KEY, "line", "node", "length"), "lines")
+    nodes = stored(lines.groupBy("node", "length").count(), "distinct-lines")
 
     # Normalising a second time saves storing the text of every copy.
-    spellings = described.select("node", "length", "text").distinct()
+    spellings = _lines(texts, "node", "length", "text").distinct()
     links = similar_links(spellings, Fraction(similarity).limit_denominator(10**6), lengths=nodes)
-    leaders = group_leaders(nodes, links)
-    repeated = lookup(nodes, leaders, "node").where("copies > 1 OR leader IS NOT NULL")
-    keepers = repeated.selectExpr("node", "coalesce(leader, first) AS keeper")
-    surplus = salted_lookup(lines, keepers, "node", salt="id", how="inner").where(place != F.col("keeper"))
+
+    # Most lines have neither a copy nor a link, so only the others are ordered to find each group's first.
+    repeated = nodes.where("count > 1").select("node").join(connected_components(links), "node", "full")
+    groups = repeated.selectExpr("node", "coalesce(component, node) AS component")
+    members = salted_lookup(lines, groups, "node", salt="id", how="inner")
+    members, place = stored(members.select(*KEY, "line", "component"), "repeated-lines"), F.struct(*KEY, "line")
+    keepers = members.groupBy("component").agg(F.min(place).alias("keeper"))
+    surplus = salted_lookup(members, keepers, "component", salt="id", how="inner").where(place != F.col("keeper"))
     removals = stored(surplus.groupBy(*KEY).agg(F.collect_set("line").alias("lines")), "surplus-lines")
     return _without_lines(docs, removals, id_col, text_col)
 
 
+def _lines(texts: DataFrame, *names: str) -> DataFrame:
+    """The columns of these ``names`` for each line that has a letter or digit. Only those leave Python."""
+    schema = ", ".join(f"{name} {_LINE_TYPES[name]}" for name in names)
+    return texts.mapInArrow(lambda batches: merged(lines.select(names) for lines in _describe_lines(batches)), schema)
+
+
 def _without_lines(docs: DataFrame, removals: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows, name = attach(docs, removals, id_col, text_col)
     removed = F.coalesce(F.col(name)["lines"], F.array().cast("array<int>"))
@@ -80,20 +89,48 @@ def _fold(character: str) -> int:
     return _NEWLINE if character == "\n" else SPACE
 
 
+_ASCII_FOLDS = bytes(_fold(chr(byte)) if byte < 0x80 else byte for byte in range(256))
+
+
+def _folded(fold: CharacterMap, text: bytes) -> np.ndarray:
+    """Valid UTF-8 with each character folded. Only those beyond ASCII are decoded for that."""
+    letters = np.frombuffer(bytearray(text).translate(_ASCII_FOLDS), np.uint8)
+    wide = np.flatnonzero(letters >= 0x80)
+    before = letters.take(wide)
+    points, _ = fold(pa.array([before.tobytes()]))
+    after = np.frombuffer(str(points.data, "utf-32-le").encode(), np.uint8)
+    starts, new_starts = (np.flatnonzero(spelling & 0xC0 != 0x80) for spelling in (before, after))
+    if len(before) != len(after) or (starts != new_starts).any():
+        # Some characters changed their width. None folds to zero, so zeros mark the places of the ASCII ones.
+        wide = ranges(wide.take(starts) - starts + new_starts, np.diff(new_starts, append=len(after)))
+        narrow = kept(letters, letters < 0x80)
+        letters = np.zeros(len(narrow) + len(after), np.uint8)
+        letters[wide] = after
+        letters[letters == 0] = narrow
+    else:
+        letters[wide] = after
+    return letters
+
+
 def _normalise(fold: CharacterMap, texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
-    """All normalised lines as UTF-8, and the number of lines in each text."""
-    nothing, newline = pa.array([b"", b"\n"], pa.large_binary())
-    points, offsets = fold(pc.binary_join_element_wise(texts.cast(nothing.type).fill_null(nothing), nothing, newline))
-    n_lines = np.diff(np.searchsorted(np.flatnonzero(points == _NEWLINE), offsets))
-    stays = points != SPACE
-    stays[:-1] |= points[1:] > SPACE
-    lines = str(points[stays].data, "utf-32-le").encode().split(b"\n")[:-1]
-    return list(map(bytes.lstrip, lines)), n_lines
+    """All normalised lines as UTF-8, and the number of lines in each text. Invalid UTF-8 reads as U+FFFD."""
+    encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    joined = b"\n".join([*encoded, b""])
+    ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == _NEWLINE)
+    n_lines = np.diff(np.searchsorted(ends, offsets_of([len(text) + 1 for text in encoded])))
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        joined = joined.decode(errors="replace").encode()
+    letters = _folded(fold, joined)
+    stays = letters != SPACE
+    stays[:-1] |= letters[1:] > SPACE
+    return list(map(bytes.strip, io.BytesIO(kept(letters, stays)))), n_lines
 
 
 def _describe_lines(batches):
     fold = CharacterMap(_fold)
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _NORMALISED_AT_ONCE):
         texts, n_lines = _normalise(fold, chunk["text"])
         spellings = pa.array(texts, pa.binary()).view(pa.string())
         lengths, documents = pc.utf8_length(spellings).to_numpy().astype(np.int64), owners(offsets_of(n_lines))

@@ -191,3 +191,64 @@ def test_candidates_are_not_compared_one_pair_at_a_time(monkeypatch):
     index = edit_join._SegmentIndex(pa.array(lines), Fraction(9, 10))
     assert sorted(index.links(pa.array(copies), np.full(len(copies), -1))) == expected
     assert 100 < len(expected) < 500 and not alone
+
+
+def links_among(lines, similarity=Fraction(9, 10)):
+    index = edit_join._SegmentIndex(pa.array(lines), similarity)
+    return list(index.links(pa.array(lines), np.arange(len(lines))))
+
+
+def test_a_crowd_of_copies_is_not_compared_one_pair_at_a_time(monkeypatch):
+    # The line and its corruptions are made up for the test.
+    lines, alone = sorted({with_typos(prose(0, 150)[:400], seed, 8) for seed in range(800)}), []
+    monkeypatch.setattr("fraudmart.llm.edit_distance._differences", lambda *pair: alone.append(pair) or [pair])
+    assert set(least_connected(range(len(lines)), links_among(lines)).values()) == {0}
+    assert not alone
+
+
+def test_two_members_of_one_length_are_compared_once(monkeypatch):
+    # The lines, and the copies that just miss the threshold, are made up for the test.
+    stems, compared = [prose(seed, 150)[:359] for seed in range(50)], []
+
+    def counted(lefts, rights, similarity):
+        compared.extend(left[:359] for left, right in zip(lefts, rights) if left[:359] == right[:359])
+        return which_are_similar(lefts, rights, similarity)
+
+    monkeypatch.setattr(edit_join, "which_are_similar", counted)
+    assert not links_among([stem + 41 * end for stem in stems for end in "01"])
+    assert sorted(compared) == sorted(stems)
+
+
+@pytest.mark.parametrize("length", [10, 39, 80, 170, 403, 1500])
+def test_edits_that_move_segments_as_far_as_they_can_lose_no_link(length):
+    # The line and its corruptions are made up for the test.
+    draw, edits, copies = random.Random(length), length // 10, []
+    line = "".join(draw.choices("abcdefghijklmnopqrstuvwé", k=length))
+    for spacing, added in (1, 0), (1, edits // 2), (8, 0), (8, edits // 2):
+        for start in range(length - spacing * (edits - 1)):
+            for places in (own := range(start, start + spacing * edits, spacing)), own[::-1]:
+                letters = list(line)
+                for number, place in enumerate(places):
+                    letters[place] = "x" + line[place] if number < added else ""
+                copies.append("".join(letters))
+    index = edit_join._SegmentIndex(pa.array([line]), Fraction(9, 10))
+    assert sorted(index.links(pa.array(copies), np.full(len(copies), -1))) == [(row, 0) for row in range(len(copies))]
+
+
+def test_folding_may_change_the_width_of_a_character(spark):
+    # The broken UTF-8 is made up for the test.
+    texts = ["Ⱥ İx — É\nother".encode(), "ⱥ ix é\nown".encode(), b"cut\xe2\x80off\xc3", b"\xa9Cut off\nlast"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    found = sorted(remove_repeated_lines(docs.selectExpr("doc_id", "string(text) AS text")).collect())
+    assert [row.n_removed for row in found] == [0, 1, 0, 1]
+    assert (found[1].text, found[3].text) == ("own", "last")
+
+
+def test_sorting_the_index_for_a_crowd_loses_no_later_link(monkeypatch):
+    # The lines and their corruptions are made up for the test.
+    lines = pa.array(["abcdefghij", "vwxyzfghi1", "abcdefghi1"])
+    index = edit_join._SegmentIndex(lines, Fraction(9, 10))
+    assert list(index.links(lines, np.arange(3))) == [(0, 2)]
+    for crowded in 0, 10**9:
+        monkeypatch.setattr(edit_join, "_CROWDED", crowded)
+        assert list(index.links(pa.array(["2bcdefghi1"]), np.array([-1]))) == [(0, 2)]
