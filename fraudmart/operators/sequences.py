@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ class Sequences:
     order: Sequence[str]
     position: Column
     hot: HotKeys
+    widths: Mapping[int, int] | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], position: Column) -> Sequences:
@@ -63,6 +64,14 @@ class Sequences:
         stored = materialize(rows.where(is_hot), "hot-rows").withColumn("_hot", F.lit(True))
         return rows.where(~is_hot).withColumn("_hot", F.lit(False)).unionByName(stored)
 
+    def sliced_like(self, rows: DataFrame) -> Sequences:
+        """These sequences with the widths of their slices measured on ``rows``, best already :meth:`set_apart`.
+
+        :meth:`annotate` otherwise measures its own input, which runs any join in it once more. Widths
+        affect balance only, so the rows before such a join will do.
+        """
+        return replace(self, widths=self._widths(self.set_apart(rows).where("_hot"))) if self.hot else self
+
     def enrich(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a ``step`` that treats each row alone, such as a join, and keep the hot rows :meth:`set_apart`.
 
@@ -120,7 +129,7 @@ class Sequences:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add to hot ``rows`` their ``_slice``, a number that rises along the order of each key."""
-        widths = self._widths(rows)
+        widths = self._widths(rows) if self.widths is None else self.widths
         width = self.hot.by_bucket(self.key, widths)
         sliced = rows.withColumn("_slice", F.floor(self.position.cast("double") / width))
         if crowded := [number for number in self.hot.sizes if number not in widths]:

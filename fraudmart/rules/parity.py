@@ -142,8 +142,9 @@ def _untimed_first(events: DataFrame, hot: HotKeys, previous: Lags, holders: Dat
 def _city_changes(events: DataFrame, holders: DataFrame, history: DataFrame, spots: HotSpots) -> DataFrame:
     # Repeats of a time and city sort next to each other and show no change, so they need no distinct.
     visits = replace(sequences_by(spots.owners), order=["transaction_date", "city"])
-    located = visits.enrich(card_events(events), lambda side: with_every_city(side, history, spots.terminals))
-    ordered = visits.annotate(located, CITY_LAGS, attach=holders)
+    timed = visits.set_apart(card_events(events))
+    located = visits.enrich(timed, lambda side: with_every_city(side, history, spots.terminals))
+    ordered = visits.sliced_like(timed).annotate(located, CITY_LAGS, attach=holders)
     return _sequence_hits(ordered.where(changes_city()), SUSPICIOUS_LOCATION)
 
 

@@ -182,6 +182,13 @@ def test_screening_keeps_blameless_cards_out_of_the_burst_pass(unaided, folder):
     assert_as_defined(parity.as_report(hits[0], day), folder, "fraud_report_parity")
 
 
+def test_slicing_a_hot_card_does_not_join_its_cities(unaided, folder):
+    bank, hits = Inputs(unaided, folder), []
+    inputs = bank.transactions, bank.holders, bank.parity_history
+    assert rows_shuffled(unaided, lambda: hits.append(parity.city_change(*inputs))) < HISTORY / 10
+    assert_as_defined(parity.as_report(hits[0], march(3)), folder, "rule_city_change_parity")
+
+
 def test_staged_transactions_are_stored_without_being_shuffled(spark, folder, tmp_path):
     bank, warehouse = Inputs(spark, folder), Warehouse.create(spark, str(tmp_path))
     days = [march(day) for day in range(1, N_DAYS + 1)]

@@ -69,6 +69,21 @@ def test_a_hot_key_is_spread_over_tasks(slicing_spark, shape):
     assert max(per_task.values()) < 0.4 * per_task.total()
 
 
+@pytest.mark.parametrize("shape", HOT_POSITIONS)
+def test_slices_measured_before_rows_multiply_keep_results_and_balance(spark, slicing_spark, shape):
+    slicing_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def annotated(session):
+        rows = frame(session, ROWS, skewed_rows(shape))
+        doubled = rows.withColumn("value", F.explode(F.array("value", F.lit(9))))
+        return measure(rows).sliced_like(rows).annotate(doubled, {"before": ("value", 1)})
+
+    result = annotated(slicing_spark)
+    assert bag(result) == bag(annotated(spark))
+    per_task = Counter(task for key, task in result.select("key", F.spark_partition_id()).collect() if key == "hot")
+    assert max(per_task.values()) < 0.4 * per_task.total()
+
+
 @pytest.mark.parametrize("hot_key_rows", ["200", "1000000"])
 def test_attaching_a_table_shuffles_only_the_table(slicing_spark, hot_key_rows):
     slicing_spark.conf.set("spark.fraudmart.hotKeyRows", hot_key_rows)
